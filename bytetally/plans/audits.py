@@ -1,0 +1,48 @@
+"""Checks on the price list, the history and the collector."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from bytetally.operators import audits, price_history, runs, sketches
+from bytetally.operators.points import size_deliveries
+from bytetally.plans.cost import price_lookup
+from bytetally.sources.inputs import ATTEMPTS, HISTORY, POINTS, POLLED_SERIES, PRICING
+
+
+def sku_disposition_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every SKU of the newest export, whether it feeds the price lookup or which rule removes it."""
+    return audits.sku_dispositions(PRICING.read(spark, data_dir))
+
+
+def price_list_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The SKUs that were added, removed or repriced between consecutive exports."""
+    return price_history.price_list_changes(PRICING.read(spark, data_dir))
+
+
+def unpriced_usage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The regions and classes in the history that get no price, with the cause and the rows affected."""
+    return audits.unpriced_usage(HISTORY.read(spark, data_dir), price_lookup(spark, data_dir))
+
+
+def duplicate_snapshot_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per project and day, the exact repeats and the observations that carry several sizes."""
+    return audits.duplicate_snapshots(HISTORY.read(spark, data_dir))
+
+
+def collection_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches of days on which a project has no snapshot, with what the run log says about them."""
+    return runs.collection_gaps(HISTORY.read(spark, data_dir), ATTEMPTS.read(spark, data_dir))
+
+
+def run_retry_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One outcome per collector run, with its retries and its last error."""
+    return runs.run_outcomes(ATTEMPTS.read(spark, data_dir))
+
+
+def points_missed_by_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each successful run, the series it saw stale or not at all because points arrived late."""
+    return runs.points_missed_by_runs(ATTEMPTS.read(spark, data_dir), size_deliveries(POINTS.read(spark, data_dir)))
+
+
+def approx_label_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The label keys that series carry, how often each is blank, and about how many values it has."""
+    return sketches.label_cardinality(POLLED_SERIES.read(spark, data_dir))

@@ -1,0 +1,77 @@
+"""Collecting snapshots from monitoring responses."""
+
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from bytetally.jobs.collector import ALL_PROJECTS, RunSettings, collect_pages, collect_series, run_daily_collection
+from bytetally.jobs.derived_tables import PointHistory
+from bytetally.operators import points
+from bytetally.operators.pages import audit_pages
+from bytetally.operators.polls import check_series, summarise_polls
+from bytetally.operators.pricing import price_lookup
+from bytetally.operators.reports import daily_cost_by_bucket, price_snapshots
+from bytetally.plans.workspace import Workspace
+from bytetally.schemas import DAY, SIZE_METRIC
+from bytetally.sources.inputs import HISTORY, PAGES, POINTS, POLLED_SERIES, PRICING
+from bytetally.sources.json_files import land_pages
+from bytetally.sources.scratch import write_report
+
+
+def collect_snapshots(spark: SparkSession, data_dir: str, metric_type: str = SIZE_METRIC) -> DataFrame:
+    """Collect every poll into an empty snapshot table, and return what was stored."""
+    work = Workspace(spark, "collect_snapshots")
+    table = work.snapshot_table()
+    collect_series(POLLED_SERIES.read(spark, data_dir), table, work.reports, metric_type)
+    return table.scan()
+
+
+def daily_collection_run(spark: SparkSession, data_dir: str, poll_time: datetime | None = None) -> DataFrame:
+    """Collect each project's newest poll onto the history, and return its outcome and its stored rows."""
+    work = Workspace(spark, "daily_collection_run")
+    table = work.snapshot_table(HISTORY.read(spark, data_dir))
+    settings = RunSettings([ALL_PROJECTS], poll_time, table.database, table.table)
+    run = run_daily_collection(POLLED_SERIES.read(spark, data_dir), settings, work.reports)
+    stored = table.scan().groupBy(F.col("gcp_project").alias("poll_project")).agg(F.count("*").alias("rows_in_table"))
+    return run.outcomes.join(stored, "poll_project", "left").fillna({"rows_in_table": 0})
+
+
+def collect_from_response_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the response pages as JSON files, collect them from there, and return what was stored."""
+    work = Workspace(spark, "collect_from_response_files")
+    table, landing = work.snapshot_table(), work.path("landing")
+    land_pages(PAGES.read(spark, data_dir), landing)
+    collect_pages(PAGES.scan(spark, landing, "json"), table, work.reports)
+    return table.scan()
+
+
+def collect_and_price(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Collect the new polls onto the history, then publish each bucket's daily cost from the stored table."""
+    work = Workspace(spark, "collect_and_price")
+    table = work.snapshot_table(HISTORY.read(spark, data_dir))
+    collect_series(POLLED_SERIES.read(spark, data_dir), table, work.reports)
+    priced = price_snapshots(table.scan(), price_lookup(PRICING.read(spark, data_dir)))
+    return write_report(daily_cost_by_bucket(priced), f"{work.reports}/daily_cost_by_bucket")
+
+
+def poll_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per poll: series fetched, records retrieved and inserted, and the error that failed it."""
+    return summarise_polls(check_series(POLLED_SERIES.read(spark, data_dir)))
+
+
+def response_page_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per poll: whether all its pages arrived and can be read."""
+    return audit_pages(PAGES.read(spark, data_dir))
+
+
+def latest_point_per_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest point of every size series in the flat feed."""
+    return points.latest_point_per_series(POINTS.read(spark, data_dir))
+
+
+def flatten_series_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every measurement of the overlapping polls once, by day, and return the stored points."""
+    history = PointHistory(spark, Workspace(spark, "flatten_series_points").path("points"))
+    history.add_polls(POLLED_SERIES.read(spark, data_dir))
+    return history.read().drop(DAY)

@@ -1,0 +1,68 @@
+"""Prices, and the monthly rate of what is stored."""
+
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+
+from bytetally.operators import estimates, price_history, pricing
+from bytetally.operators.reports import cost_report, price_snapshots
+from bytetally.operators.usage import daily_usage
+from bytetally.plans.workspace import Workspace
+from bytetally.sources.inputs import HISTORY, PRICING
+
+
+def price_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest monthly price per GiB of each region and storage class."""
+    return pricing.price_lookup(PRICING.read(spark, data_dir))
+
+
+def daily_cost_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole history at the newest prices, by day, project, region and class."""
+    return cost_report(HISTORY.read(spark, data_dir), PRICING.read(spark, data_dir))
+
+
+def daily_cost_by_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each bucket's daily size and monthly rate at the newest prices."""
+    return cost_report(HISTORY.read(spark, data_dir), PRICING.read(spark, data_dir), by_bucket=True)
+
+
+def priced_snapshots_for_period(
+    spark: SparkSession,
+    data_dir: str,
+    first_day: date | None = date(2025, 2, 1),
+    last_day: date | None = date(2025, 4, 30),
+) -> DataFrame:
+    """Store the history by day, read one period's partitions, and price every snapshot in it."""
+    table = Workspace(spark, "priced_snapshots_for_period").snapshot_table(HISTORY.read(spark, data_dir))
+    return price_snapshots(table.scan(first_day, last_day), price_lookup(spark, data_dir))
+
+
+def cost_at_historical_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's usage at the price that was in force on that day."""
+    periods = price_history.price_periods(PRICING.read(spark, data_dir))
+    return price_history.cost_at_historical_prices(daily_usage(HISTORY.read(spark, data_dir)), periods)
+
+
+def cost_change_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each project's daily change in monthly rate, split into growth, prices, arrivals and departures."""
+    return price_history.cost_change_breakdown(cost_at_historical_prices(spark, data_dir))
+
+
+def tiered_project_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each project's daily usage priced through all volume tiers, beside the first-tier estimate."""
+    candidates = pricing.current_candidates(PRICING.read(spark, data_dir))
+    return estimates.tiered_project_cost(daily_usage(HISTORY.read(spark, data_dir)), candidates)
+
+
+def multi_region_cost_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lowest and highest rate that each project's multi-region storage could really have."""
+    candidates = pricing.current_candidates(PRICING.read(spark, data_dir))
+    return estimates.multi_region_cost_range(daily_usage(HISTORY.read(spark, data_dir)), candidates)
+
+
+def colder_class_savings(
+    spark: SparkSession, data_dir: str, last_day: date = date(2025, 4, 30), days: int = 30, min_observed_days: int = 20
+) -> DataFrame:
+    """Storage that has stood still for a month, and the monthly saving from moving it to a colder class."""
+    snapshots, prices = HISTORY.read(spark, data_dir), price_lookup(spark, data_dir)
+    return estimates.colder_class_savings(snapshots, prices, last_day, days, min_observed_days)

@@ -1,0 +1,71 @@
+"""Forecasts, clusters and other fitted results. Each fit stores and logs how good it is."""
+
+import logging
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from bytetally.models import baseline, clusters, forecast, idle, rates, segments, spikes
+from bytetally.operators.usage import bucket_sizes, daily_usage
+from bytetally.plans.cost import cost_at_historical_prices
+from bytetally.plans.workspace import Workspace
+from bytetally.schemas import BUCKET
+from bytetally.sources.inputs import BILL, HISTORY
+from bytetally.sources.scratch import write_report
+
+log = logging.getLogger(__name__)
+
+
+def _report_quality(one_row: DataFrame, work: Workspace) -> None:
+    log.info("quality of the fit: %s", write_report(one_row, f"{work.reports}/quality").first().asDict())
+
+
+def size_level_segments(spark: SparkSession, data_dir: str, penalty: float = 0.5) -> DataFrame:
+    """Each bucket's history cut into levels at its change points."""
+    return segments.size_levels(bucket_sizes(HISTORY.read(spark, data_dir)), penalty)
+
+
+def clipped_growth_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The normal daily growth of each region and class, once outliers are removed."""
+    return baseline.clipped_baseline(baseline.daily_growth(daily_usage(HISTORY.read(spark, data_dir))))
+
+
+def bucket_size_forecast(spark: SparkSession, data_dir: str, origin: date = date(2025, 4, 16)) -> DataFrame:
+    """Each bucket's forecast size for the two weeks after the origin, beside the held-back real one."""
+    work = Workspace(spark, "bucket_size_forecast")
+    tested = write_report(forecast.backtest(HISTORY.read(spark, data_dir), origin), f"{work.reports}/forecast")
+    _report_quality(forecast.backtest_errors(tested), work)
+    return tested.select(*BUCKET, "forecast_date", "predicted_gib", "actual_gib")
+
+
+def idle_bucket_prediction(spark: SparkSession, data_dir: str, origin: date = date(2025, 3, 31)) -> DataFrame:
+    """Each bucket's chance of not changing in the 30 days after the origin, beside what happened."""
+    work = Workspace(spark, "idle_bucket_prediction")
+    predictions = idle.predict_idle(bucket_sizes(HISTORY.read(spark, data_dir)), origin)
+    _report_quality(idle.prediction_errors(predictions), work)
+    return predictions
+
+
+def growth_profile_clusters(
+    spark: SparkSession, data_dir: str, first_day: date = date(2025, 1, 6), weeks: int = 16
+) -> DataFrame:
+    """Buckets grouped by the shape of their growth. The centres and member counts are stored."""
+    work = Workspace(spark, "growth_profile_clusters")
+    clustering = clusters.cluster_growth(HISTORY.read(spark, data_dir), first_day, weeks)
+    write_report(clustering.centres, f"{work.reports}/centres")
+    return clustering.members
+
+
+def effective_rate_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a GiB-month really costs in each region and class, learned from the bills."""
+    work = Workspace(spark, "effective_rate_fit")
+    fit = rates.fit_rates(daily_usage(HISTORY.read(spark, data_dir)), BILL.read(spark, data_dir))
+    losses = F.lit(fit.loss).alias("loss"), F.lit(fit.zero_rate_loss).alias("zero_rate_loss")
+    _report_quality(spark.range(1, numPartitions=1).select(*losses), work)
+    return fit.rates
+
+
+def spend_spike_explanation(spark: SparkSession, data_dir: str, max_slices: int = 3) -> DataFrame:
+    """Unusual rises in the estate's spend, each with the few slices of it that explain the rise."""
+    return spikes.explain_spikes(cost_at_historical_prices(spark, data_dir), max_slices)

@@ -1,0 +1,51 @@
+"""Validating, describing, appending and exporting records."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from bytetally.functions.times import utc_date
+from bytetally.jobs.writer import append_batches, append_new_snapshots, quarantine_invalid, report_rejected_rows
+from bytetally.operators import validation
+from bytetally.plans.workspace import Workspace
+from bytetally.schemas import DAY
+from bytetally.sources.inputs import HISTORY, STAGED
+from bytetally.sources.json_files import read_insert_rows, write_insert_rows
+
+
+def validate_records(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """Every staged record with the rules it breaks. With ``strict``, a bad record is an error instead."""
+    staged = STAGED.read(spark, data_dir)
+    flagged = validation.flag_records(validation.require_valid(staged) if strict else staged)
+    return flagged.select("record_id", "is_valid", "first_error", "errors")
+
+
+def rejected_rows_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the insert error report, one line per invalid staged record, and return its lines."""
+    return report_rejected_rows(STAGED.read(spark, data_dir), Workspace(spark, "rejected_rows_report").reports)
+
+
+def describe_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every valid staged record as its log line."""
+    return validation.describe_records(STAGED.read(spark, data_dir))
+
+
+def append_record_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the staged batches that are wholly valid to an empty table, and return what was stored."""
+    work = Workspace(spark, "append_record_batches")
+    table = work.snapshot_table()
+    append_batches(STAGED.read(spark, data_dir), table, work.reports)
+    return table.scan()
+
+
+def append_retry_safe(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the valid staged records that the history still lacks, and return the added rows."""
+    work = Workspace(spark, "append_retry_safe")
+    table = work.snapshot_table(HISTORY.read(spark, data_dir))
+    batches = quarantine_invalid(STAGED.read(spark, data_dir), work.reports)
+    return append_new_snapshots(batches, table, work.reports).withColumn(DAY, utc_date("observed_at"))
+
+
+def export_snapshots_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the history as JSON lines in the warehouse's insert format, and return them read back."""
+    folder = Workspace(spark, "export_snapshots_json").path("rows")
+    write_insert_rows(HISTORY.read(spark, data_dir), folder)
+    return read_insert_rows(spark, folder)

@@ -1,0 +1,53 @@
+"""Money spent per calendar month, estimated and billed."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from bytetally.operators import billing, spend
+from bytetally.operators.usage import daily_usage
+from bytetally.plans.cost import price_lookup
+from bytetally.sources.inputs import BILL, HISTORY, PRICING
+
+
+def _daily_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spend.daily_spend(daily_usage(HISTORY.read(spark, data_dir)), price_lookup(spark, data_dir))
+
+
+def monthly_spend_by_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each bucket cost in each calendar month, for chargeback."""
+    return spend.monthly_spend_by_bucket(_daily_spend(spark, data_dir))
+
+
+def project_month_to_date_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each project's daily spend, its running total, and the month's end at the current rate."""
+    return spend.project_month_to_date(_daily_spend(spark, data_dir))
+
+
+def spend_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly usage, spend and bucket counts, with subtotals by project, region and class."""
+    return spend.spend_cube(_daily_spend(spark, data_dir))
+
+
+def top_buckets_per_project(spark: SparkSession, data_dir: str, top: int = 5) -> DataFrame:
+    """The dearest buckets of each project and month, with their share of its spend."""
+    return spend.top_buckets_per_project(monthly_spend_by_bucket(spark, data_dir), top)
+
+
+def spend_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All buckets ranked by monthly spend, with the cumulative share of the estate's."""
+    return spend.spend_concentration(monthly_spend_by_bucket(spark, data_dir))
+
+
+def allocate_billed_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The charges that the bill gives only per project, split among the project's buckets."""
+    return billing.allocate_billed_cost(BILL.read(spark, data_dir), monthly_spend_by_bucket(spark, data_dir))
+
+
+def reconcile_estimate_with_bill(spark: SparkSession, data_dir: str, tolerance: float = 0.1) -> DataFrame:
+    """Each project's estimated monthly storage spend against what was billed."""
+    return billing.reconcile_with_bill(BILL.read(spark, data_dir), _daily_spend(spark, data_dir), tolerance)
+
+
+def multi_region_billed_class(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The real class of multi-region buckets, and which are dual-region, according to the bill."""
+    snapshots, lines, pricing = (table.read(spark, data_dir) for table in (HISTORY, BILL, PRICING))
+    return billing.multi_region_billed_class(snapshots, lines, pricing)

@@ -1,0 +1,30 @@
+"""What each plan returns, stated as plain DuckDB SQL over views named after the input tables.
+
+The statements favour being obvious over being fast, and the tests hold the plans to them. A file may
+name others on a ``-- uses:`` line and then select from them.
+"""
+
+import re
+from importlib.resources import files
+
+_USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
+
+
+def has_reference_sql(name: str) -> bool:
+    """Whether SQL can state this plan's result. It cannot for estimates and fitted models."""
+    return files(__name__).joinpath(f"{name}.sql").is_file()
+
+
+def _with_prerequisites(name: str) -> dict[str, str]:
+    text = files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+    statements: dict[str, str] = {}
+    for line in _USES.findall(text):
+        for used in line.split(", "):
+            statements |= _with_prerequisites(used)
+    return statements | {name: text}
+
+
+def reference_sql(name: str) -> str:
+    """One self-contained query for the named result."""
+    parts = (f"{part} AS (\n{text})" for part, text in _with_prerequisites(name).items())
+    return "WITH " + ",\n".join(parts) + f"\nSELECT * FROM {name}"

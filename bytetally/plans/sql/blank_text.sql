@@ -1,0 +1,2 @@
+-- The pattern of text that is empty or only white space.
+SELECT '^[\x09-\x0D\x1C-\x20\x{1680}\x{2000}-\x{2006}\x{2008}-\x{200A}\x{2028}\x{2029}\x{205F}\x{3000}]*$' AS blank

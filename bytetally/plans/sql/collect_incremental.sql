@@ -1,0 +1,2 @@
+-- uses: collect_snapshots
+SELECT * FROM collect_snapshots

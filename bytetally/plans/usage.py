@@ -1,0 +1,93 @@
+"""What is stored, and how it changes."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from bytetally.jobs.derived_tables import BucketSketches
+from bytetally.operators import classes, growth, moves, points, reports, sketches
+from bytetally.operators.usage import bucket_sizes, daily_usage
+from bytetally.plans.cost import price_lookup
+from bytetally.plans.workspace import Workspace
+from bytetally.sources.inputs import HISTORY, POINTS
+
+
+def latest_snapshot_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The snapshots taken at the newest time in the whole history, largest first."""
+    return reports.latest_snapshot(HISTORY.read(spark, data_dir))
+
+
+def latest_snapshot_per_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every bucket's snapshots at its own newest time, largest first."""
+    return reports.latest_snapshot_per_bucket(HISTORY.read(spark, data_dir))
+
+
+def storage_growth_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The average size per day and bucket name, newest day first."""
+    return reports.storage_growth(HISTORY.read(spark, data_dir))
+
+
+def bucket_size_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each bucket's change since its last observation and since a week ago, with a 30-day average."""
+    return growth.size_changes(bucket_sizes(HISTORY.read(spark, data_dir)))
+
+
+def gap_filled_daily_sizes(spark: SparkSession, data_dir: str, longest_carry: int = 7) -> DataFrame:
+    """Daily sizes with the last known one carried over the days that missed runs left empty."""
+    return growth.fill_gaps(daily_usage(HISTORY.read(spark, data_dir)), longest_carry)
+
+
+def storage_class_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each project's daily storage with one column per class, and the share in cold classes."""
+    return classes.class_mix(daily_usage(HISTORY.read(spark, data_dir)))
+
+
+def bucket_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each day, the buckets that are active, new, back after a gap, or gone."""
+    return growth.bucket_turnover(HISTORY.read(spark, data_dir))
+
+
+def unchanged_size_periods(spark: SparkSession, data_dir: str, min_observed_days: int = 14) -> DataFrame:
+    """The long stretches in which a bucket's storage in one class did not change by a byte."""
+    return growth.unchanged_periods(daily_usage(HISTORY.read(spark, data_dir)), min_observed_days)
+
+
+def class_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days on which a bucket's data moved to a colder class."""
+    return classes.class_transitions(HISTORY.read(spark, data_dir))
+
+
+def size_anomalies(spark: SparkSession, data_dir: str, deviations: float = 6.0, min_share: float = 0.25) -> DataFrame:
+    """The days on which a bucket's size is far from its own recent level."""
+    return growth.size_anomalies(bucket_sizes(HISTORY.read(spark, data_dir)), deviations, min_share)
+
+
+def bucket_growth_trend(spark: SparkSession, data_dir: str, horizon_days: int = 30) -> DataFrame:
+    """A growth line through each bucket's history, and the size it leads to."""
+    return growth.growth_trend(bucket_sizes(HISTORY.read(spark, data_dir)), horizon_days)
+
+
+def bucket_move_chains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Buckets whose data was copied from one to the next, each traced back to the first."""
+    return moves.move_chains(moves.move_links(bucket_sizes(HISTORY.read(spark, data_dir))))
+
+
+def time_weighted_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Irregular size readings integrated into GiB-hours per bucket, class and day."""
+    return points.time_weighted_usage(points.clean_readings(points.size_deliveries(POINTS.read(spark, data_dir))))
+
+
+def storage_type_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What live, noncurrent and soft-deleted data cost each project on each day."""
+    deliveries = points.size_deliveries(POINTS.read(spark, data_dir))
+    return points.storage_type_breakdown(deliveries, price_lookup(spark, data_dir))
+
+
+def approx_active_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store a small summary per day and region, and estimate daily and 30-day bucket counts from those."""
+    summaries = BucketSketches(spark, Workspace(spark, "approx_active_buckets").path("bucket_sketches"))
+    summaries.add(HISTORY.read(spark, data_dir))
+    return sketches.active_buckets(summaries.read())
+
+
+def approx_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The estimated median and upper percentiles of stored size, per day and class."""
+    return sketches.size_quantiles(daily_usage(HISTORY.read(spark, data_dir)))
