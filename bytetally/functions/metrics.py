@@ -10,6 +10,8 @@ from bytetally.functions.times import MICROS_PER_SECOND
 
 LOOKBACK = timedelta(hours=24)
 MISSING_LABEL = "unknown"
+# A lead that no two values of the 32-bit nanosecond field can make up for.
+_CLEAR_LEAD_SECONDS = 5
 
 # For each column, the label map it is read from and its key there.
 LABELS = {
@@ -79,3 +81,30 @@ def point_objects(point: Column) -> Column:
 def decode_point(point: Column) -> list[Column]:
     """A size point as the columns ``observed_at`` and ``total_bytes``."""
     return [point_time(point).alias("observed_at"), point_bytes(point).alias("total_bytes")]
+
+
+def filter_lookback(points: Column, as_of: Column, lookback: timedelta = LOOKBACK) -> Column:
+    """The points of a list that lie in the look-back."""
+    return F.filter(points, lambda point: in_lookback(point, as_of, lookback))
+
+
+def newest_point(points: Column) -> Column:
+    """The newest point of a list in any order, ties going to the first listed. Null if there is none."""
+
+    def ranked(point: Column, position: Column) -> Column:
+        return F.struct(point_time(point), spare_nanos(point), -position, point.alias("point"))
+
+    return F.array_max(F.transform(points, ranked))["point"]
+
+
+def newest_in_lookback(points: Column, as_of: Column, lookback: timedelta = LOOKBACK) -> Column:
+    """The newest point of the look-back, or null.
+
+    Spark interprets lambdas element by element, which is slow. Most lists come newest first, and that
+    can be confirmed with compiled array functions, so only the other lists are searched.
+    """
+    first, seconds = F.get(points, 0), points["interval"]["end_time"]["seconds"]
+    runner_up = F.greatest(F.array_max(F.slice(seconds, 2, F.array_size(seconds))), F.lit(0))
+    leads = F.try_subtract(F.get(seconds, 0), runner_up) >= _CLEAR_LEAD_SECONDS
+    searched = newest_point(filter_lookback(points, as_of, lookback))
+    return F.when(leads & in_lookback(first, as_of, lookback), first).otherwise(searched)

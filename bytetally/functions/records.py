@@ -12,7 +12,8 @@ DESCRIPTION_FORMAT = "GcsMetric[gcpProjectId=%s bucket=%s, region=%s, class=%s,
 
 def is_blank(text: Column) -> Column:
     """Whether text is null, empty or only white space. A no-break space counts as content."""
-    return text.isNull() | ~text.rlike(r"\P{javaWhitespace}")
+    # Nearly all text starts with a visible ASCII character, which spares it the pattern.
+    return text.isNull() | ~(text.between("!", "~") | text.rlike(r"\P{javaWhitespace}"))
 
 
 def _faults() -> list[tuple[Column, str]]:

@@ -12,7 +12,7 @@ from bytetally.functions.choices import first_match
 from bytetally.functions.metrics import LOOKBACK
 from bytetally.operators.pages import check_pages
 from bytetally.operators.polls import accepted_records, check_series, failed_polls, summarise_polls
-from bytetally.operators.skew import broadcast_if_small
+from bytetally.operators.skew import store_for_join
 from bytetally.schemas import POLL, SIZE_METRIC
 from bytetally.sources.scratch import materialize, write_report
 from bytetally.sources.snapshot_table import DEFAULT_DATABASE, DEFAULT_TABLE, SnapshotTable
@@ -125,7 +125,7 @@ def run_daily_collection(series: DataFrame, settings: RunSettings, report_dir: s
         as_of, due = F.col("as_of"), settings.poll_time
         series = series.where((as_of > due - LOOKBACK) & (as_of <= due))
 
-    polls = broadcast_if_small(_choose_polls(series, settings))
+    polls = store_for_join(_choose_polls(series, settings))
     collection = collect_series(series.join(polls, list(POLL), "left_semi"), table, report_dir, settings.metric_type)
 
     never_polled = polls.where(F.col("as_of").isNull())

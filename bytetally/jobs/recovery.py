@@ -10,7 +10,7 @@ from bytetally.jobs.merge import merge_into
 from bytetally.jobs.writer import quarantine_invalid
 from bytetally.operators.points import newest_size, replay_schedule, size_deliveries
 from bytetally.operators.runs import failed_runs, readings_for_runs
-from bytetally.operators.skew import broadcast_if_small
+from bytetally.operators.skew import store_for_join
 from bytetally.schemas import DAY, HOLDING, RUN, SERIES, SERIES_LABELS
 from bytetally.sources.days import distinct_days, on_days
 from bytetally.sources.scratch import materialize, write_report
@@ -31,7 +31,7 @@ def backfill(points: DataFrame, table: SnapshotTable, report_dir: str, run_time:
     replayed = materialize(replay_schedule(points, run_time).withColumn(DAY, utc_date("observed_at")))
     records = quarantine_invalid(replayed, report_dir)
     covered = table.scan().where(on_days(distinct_days(records))).select(*HOLDING, DAY).distinct()
-    lacking = records.join(broadcast_if_small(covered), [*HOLDING, DAY], "left_anti")
+    lacking = records.join(store_for_join(covered), [*HOLDING, DAY], "left_anti")
     added = write_report(lacking, f"{report_dir}/backfilled")
     log.info("backfilled %d rows into %s", table.append(added), table.name)
     return added

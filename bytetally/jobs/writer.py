@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from bytetally.functions.times import utc_date
 from bytetally.operators.history import missing_copies
-from bytetally.operators.skew import broadcast_if_small
+from bytetally.operators.skew import store_for_join
 from bytetally.operators.validation import invalid_records, rejected_rows, require_valid, valid_records
 from bytetally.sources.days import distinct_days, on_days
 from bytetally.sources.scratch import write_report
@@ -45,7 +45,7 @@ def append_batches(staged: DataFrame, table: SnapshotTable, report_dir: str) ->
     """Append every batch that has no invalid record, and report the others. Nothing is deduplicated."""
     table.require()
     rejected = report_rejected_rows(staged, report_dir)
-    refused = broadcast_if_small(rejected.select("batch_id").distinct())
+    refused = store_for_join(rejected.select("batch_id").distinct())
     inserted = table.append(staged.join(refused, "batch_id", "left_anti"))
     log.info("inserted %d rows into %s; refused batches are in %s/rejected_rows", inserted, table.name, report_dir)
     return BatchAppend(inserted, rejected)

@@ -32,7 +32,9 @@ def growth_profiles(snapshots: DataFrame, first_day: date, weeks: int) -> DataFr
     return weekly.groupBy(*BUCKET).agg(F.when(has_shape, shape).alias("profile")).dropna()
 
 
-def cluster_growth(snapshots: DataFrame, first_day: date, weeks: int = 16, clusters: int = 6, seed: int = 1) -> Clustering:
+def cluster_growth(
+    snapshots: DataFrame, first_day: date, weeks: int = 16, clusters: int = 6, seed: int = 1
+) -> Clustering:
     """Cluster the growth profiles of ``weeks`` weeks from ``first_day`` on with k-means."""
     profiles = materialize(growth_profiles(snapshots, first_day, weeks))
     if profiles.isEmpty():
@@ -42,8 +44,8 @@ def cluster_growth(snapshots: DataFrame, first_day: date, weeks: int = 16, clust
         k_means = KMeans(predictionCol="cluster_id", k=clusters, seed=seed, maxIter=100, tol=1e-3)
         assigned = k_means.fit(vectors).transform(vectors)
 
-    centre = F.array(*(F.avg(F.col("profile")[week]) for week in range(weeks)))
-    centres = broadcast_if_small(assigned.groupBy("cluster_id").agg(centre.alias("centre"), F.count("*").alias("members")))
+    centre = F.array(*(F.avg(F.col("profile")[week]) for week in range(weeks))).alias("centre")
+    centres = broadcast_if_small(assigned.groupBy("cluster_id").agg(centre, F.count("*").alias("members")))
     distance = F.sqrt(sum((F.col("profile")[week] - F.col("centre")[week]) ** 2 for week in range(weeks)))
     members = assigned.join(centres, "cluster_id").select(*BUCKET, "cluster_id", distance.alias("distance"))
     return Clustering(members, centres)

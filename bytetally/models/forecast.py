@@ -18,8 +18,8 @@ from bytetally.schemas import BUCKET, DAY
 CYCLES = (7, 14, 30)
 # Growth is measured, and models are compared, over this many recent days.
 FIT_DAYS = 35
-# Models are compared by how well they predict this many days ahead.
-TRIAL_DAYS = 7
+# Trends are tried this many days ahead. Were it a cycle's length, a flat line would seem to fit that cycle.
+TRIAL_DAYS = 5
 # The origin's size is taken for a glitch if it is this far from the trend of the last few days.
 GLITCH_ERROR, GLITCH_DAYS = 0.15, 5
 # Compound growth beyond about 10% a day never lasts.
@@ -51,9 +51,8 @@ def _fit(sizes: DataFrame, origin: date, cycles: Sequence[int]) -> DataFrame:
     )
     # Medians, so that a bulk load or a purge does not pass for growth.
     is_recent, bucket = age < FIT_DAYS, Window.partitionBy(*BUCKET)
-    days = days.withColumns(
-        {name: F.coalesce(F.median(F.when(is_recent, F.col(name))).over(bucket), F.lit(0.0)) for name in ("step", "rate")}
-    )
+    medians = {name: F.median(F.when(is_recent, F.col(name))).over(bucket) for name in ("step", "rate")}
+    days = days.withColumns(medians).fillna(0.0, list(medians))
 
     trials = _trends(F.col(f"before_{TRIAL_DAYS}"), F.lit(TRIAL_DAYS))
     trials |= {f"cycle_{cycle}": F.col(f"before_{cycle}") for cycle in cycles}

@@ -31,10 +31,8 @@ def _cases(sizes: DataFrame, origins: Sequence[date], horizon_days: int, min_obs
     age, changed = F.datediff("origin", DAY), F.col("changed")
     is_past, is_ahead = age >= 0, age.between(-horizon_days, -1)
     past_changes = F.count_if(is_past & changed)
-    activity = first_match(
-        [(past_changes == 0, "never"), (3 * past_changes >= F.count_if(is_past), "daily"), (past_changes <= 2, "rarely")],
-        "sometimes",
-    )
+    is_busy = 3 * past_changes >= F.count_if(is_past)
+    activity = first_match([(past_changes == 0, "never"), (is_busy, "daily"), (past_changes <= 2, "rare")], "some")
     quiet_days = F.coalesce(F.min(F.when(is_past & changed, age)), F.max(age))
     quiet = first_match([(quiet_days < 3, "no"), (quiet_days < 14, "days"), (quiet_days < 30, "weeks")], "months")
     cases = views.groupBy(*BUCKET, "origin").agg(

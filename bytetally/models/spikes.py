@@ -46,7 +46,11 @@ def spend_changes(historical_cost: DataFrame) -> DataFrame:
 
 
 def find_spikes(
-    changes: DataFrame, deviations: float = 6.0, min_share: float = 0.005, baseline_days: int = 28, min_baseline: int = 7
+    changes: DataFrame,
+    deviations: float = 6.0,
+    min_share: float = 0.005,
+    baseline_days: int = 28,
+    min_baseline: int = 7,
 ) -> DataFrame:
     """The days whose ``rise_usd`` exceeds the ``usual_rise_usd``, the median of the days before, by much.
 

@@ -10,9 +10,10 @@ from bytetally.functions.skus import DUAL_REGION_WORD, MULTI_REGIONAL, STORAGE_U
 from bytetally.functions.times import month_start
 from bytetally.functions.units import MICROS_PER_USD
 from bytetally.operators.pricing import flatten_skus
-from bytetally.operators.skew import broadcast_if_small
+from bytetally.operators.skew import broadcast_if_small, store_for_join
 from bytetally.operators.spend import PROJECT_MONTH, paying_buckets
-from bytetally.schemas import BUCKET
+from bytetally.operators.usage import usable_snapshots
+from bytetally.schemas import BUCKET, DAY
 from bytetally.sources.scratch import materialize
 
 
@@ -50,7 +51,7 @@ def allocate_billed_cost(lines: DataFrame, monthly_spend: DataFrame) -> DataFram
     unassigned = lines.where(F.col("bucket_name").isNull())
     receivers = materialize(paying_buckets(in_billed_months(monthly_spend, unassigned)))
     totals = receivers.groupBy(*PROJECT_MONTH).agg(F.sum("spend_usd").alias("project_usd"))
-    pools = materialize(monthly_bills(unassigned).join(totals, list(PROJECT_MONTH), "left"))
+    pools = store_for_join(monthly_bills(unassigned).join(totals, list(PROJECT_MONTH), "left"))
 
     # Only an inner join lets a project with very many buckets be split among tasks.
     shared = receivers.join(pools, list(PROJECT_MONTH)).withColumn("share", F.col("spend_usd") / F.col("project_usd"))
@@ -83,6 +84,30 @@ def reconcile_with_bill(lines: DataFrame, spend: DataFrame, tolerance: float = 0
     return both.withColumns({"ratio": F.try_divide(estimated, billed), "status": status})
 
 
+def unobserved_charges(lines: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """The buckets that were billed for days on which they have no usable snapshot, per month.
+
+    No estimate can include these charges, so they explain part of any shortfall against the bill.
+    """
+    named = storage_lines(lines).dropna(subset=BUCKET)
+    seen = usable_snapshots(snapshots).withColumn("usage_month", month_start(DAY))
+    observations = in_billed_months(seen, named).select(*BUCKET, F.col(DAY).alias("usage_date"))
+    days = (
+        _charges(named, [*BUCKET, "usage_date"])
+        .unionByName(observations, allowMissingColumns=True)
+        .groupBy(*BUCKET, "usage_date")
+        .agg(F.sum("cost_micros").alias("cost_micros"), F.every(F.col("cost_micros").isNotNull()).alias("unseen"))
+        .where(F.col("cost_micros").isNotNull())
+    )
+    months = days.groupBy(month_start("usage_date").alias("usage_month"), *BUCKET).agg(
+        F.count("*").alias("billed_days"),
+        F.count_if("unseen").alias("unobserved_days"),
+        (F.sum("cost_micros") / MICROS_PER_USD).alias("billed_usd"),
+        (F.sum(F.when(F.col("unseen"), F.col("cost_micros"))) / MICROS_PER_USD).alias("unobserved_usd"),
+    )
+    return months.where(F.col("unobserved_days") > 0)
+
+
 def _newest_descriptions(pricing: DataFrame) -> DataFrame:
     described = flatten_skus(pricing).dropna(subset=["export_time", "sku_id", "description"])
     newest = F.min(F.struct(-F.unix_micros("export_time"), "description"))["description"]

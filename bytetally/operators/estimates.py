@@ -1,4 +1,4 @@
-"""What-if valuations of daily usage: volume tiers, the multi-region range, and colder classes."""
+"""Further valuations of daily usage: totals, volume tiers, the multi-region range and cold classes."""
 
 import math
 from datetime import date, timedelta
@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bytetally.functions.skus import MULTI_REGIONAL
+from bytetally.functions.times import month_start
 from bytetally.operators.pricing import attach_prices
 from bytetally.operators.usage import daily_usage, in_period
 from bytetally.schemas import DAY, HOLDING, PRICE, PRICE_KEY
@@ -14,6 +15,31 @@ from bytetally.schemas import DAY, HOLDING, PRICE, PRICE_KEY
 # The classes that have a price, from warm to cold.
 PRICED_CLASSES = ("REGIONAL", "NEARLINE", "COLDLINE", "ARCHIVE")
 
+# Cold classes charge for at least this many days, even if the data is deleted sooner.
+MINIMUM_STAY_DAYS = {"NEARLINE": 30, "COLDLINE": 90, "ARCHIVE": 365}
+DAYS_PER_PRICE_MONTH = 30
+
+
+def project_cost_totals(usage: DataFrame, prices: DataFrame) -> DataFrame:
+    """Each project's whole daily size and monthly rate.
+
+    The daily cost report shows only the largest bucket of each region and class. ``peaks_usd`` is what
+    its rows add up to, which shows how far reading that report as a total would be off.
+    """
+    size, price = F.col("gibibytes"), F.col(PRICE)
+    places = usage.groupBy(DAY, "gcp_project", *PRICE_KEY)
+    sizes = places.agg(F.sum(size).alias("gibibytes"), F.max(size).alias("peak_gib"))
+    return (
+        attach_prices(sizes, prices)
+        .groupBy(DAY, "gcp_project")
+        .agg(
+            F.sum(size).alias("gibibytes"),
+            F.sum(F.when(price.isNull(), size).otherwise(0.0)).alias("unpriced_gib"),
+            F.sum(size * price).alias("monthly_cost_usd"),
+            F.sum(F.col("peak_gib") * price).alias("peaks_usd"),
+        )
+    )
+
 
 def _project_usage(usage: DataFrame) -> DataFrame:
     return usage.groupBy(DAY, "gcp_project", *PRICE_KEY).agg(F.sum("gibibytes").alias("gibibytes"))
@@ -26,8 +52,9 @@ def _tier_schedules(candidates: DataFrame) -> DataFrame:
         return F.struct(tier["start_usage_amount"].alias("start"), position, tier["usd_amount"].alias("usd"))
 
     def band(tier: Column, position: Column) -> Column:
+        start = F.greatest(tier["start"], F.lit(0.0))
         end = F.coalesce(F.get("ordered", position + 1)["start"], F.lit(math.inf))
-        return F.struct(F.greatest(tier["start"], F.lit(0.0)).alias("start"), end.alias("end"), tier["usd"].alias("usd"))
+        return F.struct(start.alias("start"), end.alias("end"), tier["usd"].alias("usd"))
 
     complete = F.filter(F.transform("tiers", positioned), lambda t: t["start"].isNotNull() & t["usd"].isNotNull())
     schedule = F.when(F.array_size("ordered") > 0, F.transform("ordered", band))
@@ -106,3 +133,53 @@ def colder_class_savings(
         (size * F.col(PRICE)).alias("monthly_cost_usd"),
         (size * (F.col(PRICE) - target[PRICE])).alias("monthly_saving_usd"),
     )
+
+
+def _deleted_lots(usage: DataFrame) -> DataFrame:
+    """Every fall of a holding, split by the day on which the data had arrived, oldest data going first.
+
+    Arrivals and deletions are laid along one axis of cumulative GiB. Between two neighbouring marks on
+    it lies data of one arrival and one deletion, so they are matched by sorting and never paired.
+    """
+    by_day = Window.partitionBy(*HOLDING).orderBy(DAY)
+    change = F.col("change")
+    changes = usage.withColumns(
+        {
+            "change": F.col("gibibytes") - F.lag("gibibytes", default=0.0).over(by_day),
+            "first_day": F.min(DAY).over(by_day),
+        }
+    )
+    arrived, deleted = (F.sum(F.greatest(sign * change, F.lit(0.0))).over(by_day) for sign in (1, -1))
+    marks = changes.where(change != 0).withColumn("mark", F.when(change > 0, arrived).otherwise(deleted))
+
+    downwards = Window.partitionBy(*HOLDING).orderBy(F.desc("mark"))
+    lots = marks.withColumns(
+        {
+            "gibibytes": F.col("mark") - F.lead("mark", default=0.0).over(downwards),
+            "arrived_on": F.min(F.when(change > 0, F.col(DAY))).over(downwards),
+            "deleted_on": F.min(F.when(change < 0, F.col(DAY))).over(downwards),
+        }
+    )
+    return lots.where(F.col("deleted_on").isNotNull())
+
+
+def early_deletion_fees(usage: DataFrame, prices: DataFrame) -> DataFrame:
+    """Per month and cold holding, what was deleted, how much of it too early, and the estimated fee.
+
+    Sizes show only net changes, so data that is replaced within a day goes unnoticed. What was there on
+    the first observed day counts as old enough.
+    """
+    minimum_stay = F.create_map(*(F.lit(part) for pair in MINIMUM_STAY_DAYS.items() for part in pair))
+    unserved_days = minimum_stay[F.col("storage_class")] - F.datediff("deleted_on", "arrived_on")
+    is_early = (F.col("arrived_on") > F.col("first_day")) & (unserved_days > 0)
+    early = F.when(is_early, F.col("gibibytes")).otherwise(0.0)
+    lots = _deleted_lots(usage.where(F.col("storage_class").isin(*MINIMUM_STAY_DAYS)))
+    return (
+        attach_prices(lots, prices)
+        .groupBy(month_start("deleted_on").alias("usage_month"), *HOLDING)
+        .agg(
+            F.sum("gibibytes").alias("deleted_gib"),
+            F.sum(early).alias("early_gib"),
+            F.sum(early * unserved_days / DAYS_PER_PRICE_MONTH * F.col(PRICE)).alias("fee_usd"),
+        )
+    )

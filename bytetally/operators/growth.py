@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bytetally.functions.times import utc_date, week_start
+from bytetally.operators.costly import with_costly_column
 from bytetally.schemas import BUCKET, DAY, HOLDING
 
 
@@ -96,7 +97,8 @@ def _middle(ordered: str) -> Column:
 
 def with_median(rows: DataFrame, values: str, name: str) -> DataFrame:
     """Add the exact median of an array column."""
-    return rows.withColumn("_ordered", F.sort_array(values)).withColumn(name, _middle("_ordered")).drop("_ordered")
+    ordered = rows.withColumn("_ordered", F.sort_array(values))
+    return with_costly_column(ordered, name, _middle("_ordered")).drop("_ordered")
 
 
 def with_median_deviation(rows: DataFrame, values: str, centre: str, name: str) -> DataFrame:
@@ -132,16 +134,22 @@ def size_anomalies(
 
 def growth_trend(sizes: DataFrame, horizon_days: int = 30, min_observed_days: int = 7) -> DataFrame:
     """Each bucket's least-squares growth line, and its value ``horizon_days`` after the last observation."""
-    day, size = F.unix_date(DAY), F.col("size_gib")
-    # Rounding must not give a constant bucket a tiny slope.
-    varies = F.min(size) < F.max(size)
-    slope = F.regr_slope(size, day)
-    projection = F.avg(size) + slope * (F.max(day) + horizon_days - F.avg(day))
-    lines = sizes.groupBy(*BUCKET).agg(
+    # Measured from the bucket's last day and least size, a change of one byte in a petabyte is not rounded away.
+    bucket = Window.partitionBy(*BUCKET)
+    centred = sizes.withColumns(
+        {
+            "day": F.datediff(DAY, F.max(DAY).over(bucket)),
+            "rise": F.col("size_gib") - F.min("size_gib").over(bucket),
+        }
+    )
+    varies = F.max("rise") > 0
+    slope = F.when(varies, F.regr_slope("rise", "day")).otherwise(0.0)
+    projection = F.min("size_gib") + F.avg("rise") + slope * (horizon_days - F.avg("day"))
+    lines = centred.groupBy(*BUCKET).agg(
         F.count("*").cast("int").alias("observed_days"),
         F.max(DAY).alias("last_date"),
-        F.when(varies, slope).otherwise(0.0).alias("slope_gib_per_day"),
-        F.when(varies, F.regr_r2(size, day)).alias("r_squared"),
-        F.when(varies, F.greatest(projection, F.lit(0.0))).otherwise(F.max(size)).alias("projected_gib"),
+        slope.alias("slope_gib_per_day"),
+        F.when(varies, F.regr_r2("rise", "day")).alias("r_squared"),
+        F.greatest(projection, F.lit(0.0)).alias("projected_gib"),
     )
     return lines.where(F.col("observed_days") >= min_observed_days)

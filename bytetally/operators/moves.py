@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from bytetally.operators.skew import store_for_join
 from bytetally.schemas import BUCKET, DAY
 from bytetally.sources.scratch import materialize
 
@@ -36,7 +37,7 @@ def move_links(sizes: DataFrame, max_gap_days: int = 3) -> DataFrame:
         .where((F.col("sources") > 0) & (F.col("targets") > 0))
     )
     is_unrivalled = (F.sum("targets") == 1) & (F.sum("sources") == 1)
-    followers = offers.join(materialize(slots), ["size", "day"]).groupBy("source")
+    followers = offers.join(store_for_join(slots), ["size", "day"]).groupBy("source")
     return followers.agg(F.when(is_unrivalled, F.max("target")).alias("target")).dropna()
 
 

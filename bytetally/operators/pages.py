@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bytetally.operators.costly import with_costly_column
 from bytetally.operators.polls import check_series
 from bytetally.schemas import POLL, SIZE_METRIC, TIME_SERIES
 
@@ -25,8 +26,7 @@ _STRICT_JSON = {
 def parse_pages(pages: DataFrame) -> DataFrame:
     """Add ``is_readable`` and, for readable pages, the body's ``time_series`` and ``next_page_token``."""
     framed = F.concat(F.lit(_FRAME_START), "body", F.lit(_FRAME_END))
-    # As a generator, the costly parse cannot be copied into the filters that follow.
-    parsed = pages.select("*", F.inline(F.array(F.from_json(framed, _FRAME, _STRICT_JSON))))
+    parsed = with_costly_column(pages, "frame", F.from_json(framed, _FRAME, _STRICT_JSON)).select("*", "frame.*")
     body = F.get("bodies", 0)
     is_whole = F.col("closed") & F.col("corrupt").isNull() & (F.array_size("bodies") == 1) & body.isNotNull()
     return parsed.select(

@@ -22,6 +22,7 @@ from bytetally.functions.times import (
     MICROS_PER_HOUR,
     SECONDS_PER_DAY,
     epoch_hour,
+    micros,
     shift,
     utc_date,
     utc_midnight,
@@ -33,6 +34,12 @@ from bytetally.operators.skew import with_preceding
 from bytetally.schemas import COUNT_METRIC, DAY, HOLDING, PRICE, SERIES, SIZE_METRIC, SNAPSHOT_COLUMNS
 
 READING = (*SERIES, "observed_at")
+WAITS = {
+    "within_5_minutes": timedelta(minutes=5),
+    "within_1_hour": timedelta(hours=1),
+    "within_6_hours": timedelta(hours=6),
+    "within_24_hours": timedelta(hours=24),
+}
 
 
 def size_deliveries(points: DataFrame, metric_type: str = SIZE_METRIC) -> DataFrame:
@@ -73,7 +80,7 @@ def newest_size(rows: DataFrame, key: Sequence[Column | str]) -> DataFrame:
 
 def flatten_points(series: DataFrame, metric_type: str = SIZE_METRIC) -> DataFrame:
     """All size points of overlapping polls, once each, with their ``copies`` and ``first_polled_at``."""
-    points = series.select("metric", "resource", F.col("as_of").alias("received_at"), F.explode("points").alias("point"))
+    points = series.withColumn("point", F.explode("points")).withColumnRenamed("as_of", "received_at")
     return (
         size_deliveries(points, metric_type)
         .groupBy(*READING)
@@ -126,7 +133,7 @@ def time_weighted_usage(readings: DataFrame, longest_hold: timedelta = LOOKBACK)
     observed_at = F.col("observed_at")
     followed = with_preceding(readings, SERIES, epoch_hour(observed_at), observed_at.desc(), "next_at", observed_at)
     spans = followed.withColumn("held_until", F.least("next_at", shift(observed_at, longest_hold)))
-    first_day, last_day = utc_date(observed_at), utc_date(shift("held_until", -timedelta(microseconds=1)))
+    first_day, last_day = utc_date(observed_at), utc_date(shift("held_until", -timedelta.resolution))
     days = F.sequence(F.unix_date(first_day), F.unix_date(last_day))
     pieces = spans.withColumn("day", F.explode(days)).withColumn("usage_date", F.date_from_unix_date("day"))
 
@@ -153,6 +160,19 @@ def storage_type_breakdown(deliveries: DataFrame, prices: DataFrame) -> DataFram
         )
     )
     share = F.try_divide("gibibytes", F.sum("gibibytes").over(Window.partitionBy(DAY, "gcp_project")))
-    return by_type.select(
-        DAY, "gcp_project", "storage_type", "series_count", "gibibytes", share.alias("project_share"), "monthly_cost_usd"
+    return by_type.withColumn("project_share", share).select(
+        DAY, "gcp_project", "storage_type", "series_count", "gibibytes", "project_share", "monthly_cost_usd"
+    )
+
+
+def feed_delays(readings: DataFrame) -> DataFrame:
+    """Per day and region, the share of readings that could be read within each of ``WAITS``.
+
+    It tells how long after the measurement a run should start, or how far back it should look.
+    """
+    delay = F.unix_micros("first_received_at") - F.unix_micros("observed_at")
+    return readings.groupBy(utc_date("observed_at").alias(DAY), "region").agg(
+        F.count("*").alias("reading_count"),
+        *(F.avg((delay <= micros(wait)).cast("double")).alias(name) for name, wait in WAITS.items()),
+        (F.max(delay) / MICROS_PER_HOUR).alias("longest_delay_hours"),
     )

@@ -6,16 +6,10 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bytetally.functions.metrics import (
-    LOOKBACK,
-    decode_point,
-    extract_labels,
-    in_lookback,
-    point_time,
-    spare_nanos,
-)
+from bytetally.functions.metrics import LOOKBACK, decode_point, extract_labels, newest_in_lookback
 from bytetally.functions.records import first_error
-from bytetally.operators.skew import broadcast_if_small
+from bytetally.operators.costly import with_costly_column
+from bytetally.operators.skew import store_for_join
 from bytetally.schemas import HOLDING, POLL, SIZE_METRIC, SNAPSHOT_COLUMNS
 
 
@@ -28,26 +22,6 @@ def filter_metric_scope(rows: DataFrame, metric_type: str = SIZE_METRIC, project
     return rows.where(owner == project)
 
 
-def filter_lookback(series: DataFrame, lookback: timedelta = LOOKBACK) -> DataFrame:
-    """Keep, in each series, the points of the look-back that ends at its poll's ``as_of``."""
-    recent = F.filter("points", lambda point: in_lookback(point, F.col("as_of"), lookback))
-    return series.withColumn("points", recent)
-
-
-def newest_listed_point(series: DataFrame) -> DataFrame:
-    """Replace ``points`` by the ``observed_at`` and ``total_bytes`` of the newest; null without points.
-
-    The service lists points newest first, but files promise no order. Ties go to the first listed.
-    """
-
-    def ranked(point, position):
-        return F.struct(point_time(point), spare_nanos(point), -position, F.struct(*decode_point(point)).alias("point"))
-
-    newest = F.array_max(F.transform("points", ranked))["point"]
-    # Later filters would each get their own copy of a projected search; a generator runs it once.
-    return series.select("*", F.inline(F.array(newest))).drop("points")
-
-
 def check_series(series: DataFrame, metric_type: str = SIZE_METRIC, lookback: timedelta = LOOKBACK) -> DataFrame:
     """One row per polled series, with the record it gives and what is wrong with that record.
 
@@ -55,11 +29,12 @@ def check_series(series: DataFrame, metric_type: str = SIZE_METRIC, lookback: ti
     look-back. Only records can have a ``first_error``. Other columns of the input pass through.
     """
     is_size = F.col("metric.type").eqNullSafe(metric_type)
-    sizes = series.withColumns({"is_size": is_size, "points": F.when(is_size, F.col("points"))})
-    decoded = newest_listed_point(filter_lookback(sizes, lookback)).select("*", *extract_labels(HOLDING))
-    is_record = F.col("observed_at").isNotNull()
+    newest = F.when(is_size, newest_in_lookback(F.col("points"), F.col("as_of"), lookback))
+    labelled = series.select("*", *extract_labels(HOLDING), is_size.alias("is_size"))
+    decoded = with_costly_column(labelled, "point", newest).select("*", *decode_point(F.col("point")))
+    is_record = F.col("point").isNotNull()
     checked = decoded.withColumns({"is_record": is_record, "first_error": F.when(is_record, first_error())})
-    return checked.drop("metric", "resource")
+    return checked.drop("metric", "resource", "points", "point")
 
 
 def summarise_polls(checked: DataFrame, order: Sequence[str] = ("series_id",)) -> DataFrame:
@@ -83,6 +58,6 @@ def failed_polls(summary: DataFrame) -> DataFrame:
 
 def accepted_records(checked: DataFrame, summary: DataFrame) -> DataFrame:
     """The records of the polls that did not fail. Equal records all stay."""
-    refused = broadcast_if_small(failed_polls(summary).select(*POLL))
+    refused = store_for_join(failed_polls(summary).select(*POLL))
     records = checked.where(F.col("is_size") & F.col("is_record"))
     return records.join(refused, list(POLL), "left_anti").select(*SNAPSHOT_COLUMNS)

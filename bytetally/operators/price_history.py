@@ -1,12 +1,15 @@
 """The price list over time: validity periods, changes between exports, and cost at the price of the day."""
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bytetally.functions.choices import first_match
-from bytetally.functions.times import utc_midnight
+from bytetally.functions.times import shift, utc_date, utc_midnight
 from bytetally.operators.pricing import filter_storage_skus, flatten_skus, max_price_per_key, price_candidates
 from bytetally.operators.skew import broadcast_if_small
+from bytetally.operators.usage import usable_snapshots
 from bytetally.schemas import DAY, HOLDING, PRICE, PRICE_KEY
 
 
@@ -135,3 +138,25 @@ def cost_change_breakdown(historical_cost: DataFrame) -> DataFrame:
         (F.bool_or(~leaves) & F.bool_or(leaves | is_matched)).alias("has_both_days"),
     )
     return days.where("has_both_days").drop("has_both_days")
+
+
+def price_change_impact(snapshots: DataFrame, periods: DataFrame) -> DataFrame:
+    """What each repricing did to each project's monthly rate, by its usage on the first day of the new price."""
+    by_time = Window.partitionBy(*PRICE_KEY).orderBy("valid_from")
+    follows_directly = F.lag("valid_to").over(by_time) == F.col("valid_from")
+    repricings = periods.select(
+        *PRICE_KEY,
+        F.date_add(utc_date(shift("valid_from", -timedelta.resolution)), 1).alias(DAY),
+        F.col("valid_from").alias("changed_at"),
+        F.when(follows_directly, F.lag(PRICE).over(by_time)).alias("old_usd"),
+        F.col(PRICE).alias("new_usd"),
+    ).dropna()
+    # Few days see a repricing, so the join comes first and leaves little to shuffle.
+    affected = usable_snapshots(snapshots).join(broadcast_if_small(repricings), [*PRICE_KEY, DAY])
+    change = ("changed_at", *PRICE_KEY, "gcp_project", "old_usd", "new_usd")
+    buckets = affected.groupBy(*change, "bucket_name").agg(F.max("gibibytes").alias("gibibytes"))
+    return buckets.groupBy(*change).agg(
+        F.count("*").alias("bucket_count"),
+        F.sum("gibibytes").alias("gibibytes"),
+        (F.sum("gibibytes") * (F.col("new_usd") - F.col("old_usd"))).alias("monthly_effect_usd"),
+    )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from bytetally.functions.times import utc_date
 from bytetally.functions.units import bytes_to_gib, monthly_cost
 from bytetally.operators.pricing import attach_prices, price_lookup
-from bytetally.operators.skew import broadcast_if_small, sort_spreading_ties
+from bytetally.operators.skew import sort_spreading_ties, store_for_join
 from bytetally.schemas import BUCKET, DAY, PRICE, PRICE_KEY, SNAPSHOT_COLUMNS
 
 
@@ -77,7 +77,9 @@ def latest_snapshot_per_bucket(snapshots: DataFrame) -> DataFrame:
         & F.col("bucket_name").eqNullSafe(F.col("_bucket"))
         & (F.col("observed_at") == F.col("_newest"))
     )
-    return _largest_first(snapshots.join(broadcast_if_small(newest), is_newest, "left_semi"), *BUCKET)
+    latest = snapshots.join(store_for_join(newest), is_newest, "left_semi")
+    # A sort reads its input twice, first to sample it. Behind a shuffle, that is not the whole history.
+    return _largest_first(latest.hint("rebalance"), *BUCKET)
 
 
 def storage_growth(snapshots: DataFrame) -> DataFrame:

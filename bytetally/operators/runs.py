@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 from bytetally.functions.choices import first_match
 from bytetally.functions.times import MICROS_PER_DAY, MICROS_PER_SECOND, shift, utc_date
 from bytetally.operators.points import newest_size
-from bytetally.operators.skew import broadcast_if_small, with_running_sums
+from bytetally.operators.skew import store_for_join, with_running_sums
 from bytetally.schemas import DAY, RUN, SERIES
+from bytetally.sources.scratch import materialize
+
+NO_MESSAGE = "(no message)"
 
 
 def _succeeded() -> Column:
@@ -37,6 +40,24 @@ def failed_runs(attempts: DataFrame) -> DataFrame:
     return run_outcomes(attempts).where(F.col("outcome") == "failed").select(*RUN)
 
 
+def failure_causes(attempts: DataFrame) -> DataFrame:
+    """Per day and cause, the runs that met it, those that retries saved, and those that were lost.
+
+    A run's cause is the first line of its last error, with numbers masked so that like errors group.
+    """
+    headline = F.regexp_replace(F.substring_index("last_error", "\n", 1), "[0-9]+", "#")
+    day, cause = utc_date("scheduled_at").alias("run_date"), F.coalesce(headline, F.lit(NO_MESSAGE)).alias("cause")
+    is_lost = F.col("outcome") == "failed"
+    troubled = run_outcomes(attempts).where(F.col("failed_attempts") > 0)
+    return troubled.groupBy(day, cause).agg(
+        F.count("*").alias("run_count"),
+        F.sum("failed_attempts").alias("failed_attempts"),
+        F.count_if(~is_lost).alias("recovered_runs"),
+        F.count_if(is_lost).alias("lost_runs"),
+        F.count_distinct(F.when(is_lost, F.col("gcp_project"))).alias("projects_with_lost_runs"),
+    )
+
+
 def _with_lookback_days(polls: DataFrame, day: Column) -> DataFrame:
     # A look-back of 24 hours touches two UTC days, which turns the range join into one on equal days.
     return polls.withColumn(DAY, F.explode(F.array(F.date_sub(day, 1), day)))
@@ -44,7 +65,7 @@ def _with_lookback_days(polls: DataFrame, day: Column) -> DataFrame:
 
 def readings_for_runs(runs: DataFrame, deliveries: DataFrame) -> DataFrame:
     """For each run, the newest reading of each of its project's series in the 24 hours up to it."""
-    windows = broadcast_if_small(_with_lookback_days(runs, utc_date("scheduled_at")))
+    windows = store_for_join(_with_lookback_days(runs, utc_date("scheduled_at")))
     observed_at = F.col("observed_at")
     in_window = (observed_at > shift("scheduled_at", -timedelta(days=1))) & (observed_at <= F.col("scheduled_at"))
     seen = deliveries.withColumn(DAY, utc_date(observed_at)).join(windows, ["gcp_project", DAY]).where(in_window)
@@ -102,13 +123,13 @@ def points_missed_by_runs(attempts: DataFrame, deliveries: DataFrame) -> DataFra
     observed = F.unix_micros("observed_at")
     readings = (
         deliveries.withColumn(DAY, utc_date("observed_at"))
-        .join(broadcast_if_small(_with_lookback_days(poll_days, F.col("poll_day"))), ["gcp_project", DAY])
+        .join(store_for_join(_with_lookback_days(poll_days, F.col("poll_day"))), ["gcp_project", DAY])
         .where((observed > F.col("first_poll") - MICROS_PER_DAY) & (observed <= F.col("last_poll")))
         .groupBy(*SERIES, "poll_day", "first_poll", "last_poll", observed.alias("observed"))
         .agg(F.min(F.unix_micros("received_at")).alias("received"))
     )
 
-    timeline = _poll_count_changes(readings).unionByName(polls, allowMissingColumns=True)
+    timeline = materialize(_poll_count_changes(readings).unionByName(polls, allowMissingColumns=True))
     counts = ("series_count", "late_readings", "newest_is_late", "seen_series")
     summed = with_running_sums(
         timeline.withColumn("minute", F.floor(F.col("at") / (60 * MICROS_PER_SECOND))),

@@ -2,26 +2,44 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, NumericType, TimestampType
 
 from bytetally.sources.scratch import materialize
 
-MAX_BROADCAST_ROWS = 50_000
-MAX_BROADCAST_BYTES = 8 * 2**20
+MAX_PINNED_ROWS = 10_000
+MAX_BROADCAST_BYTES = 32 * 2**20
 COPIES_PER_CHUNK = 100_000
 
 
+def _row_bytes(rows: DataFrame) -> Column:
+    """About what a row takes in memory: a fixed amount per column, plus text and nested values."""
+    varying = [f.name for f in rows.schema if not isinstance(f.dataType, NumericType | DateType | TimestampType)]
+    lengths = (F.coalesce(F.octet_length(rows[name].cast("string")), F.lit(0)) for name in varying)
+    return sum(lengths, F.lit(16 * len(rows.columns)))
+
+
+def store_for_join(side: DataFrame) -> DataFrame:
+    """Store the smaller side of a join, measuring it, and mark it for broadcast only if it proves small.
+
+    A larger one reaches the join through a shuffle of its own. That is the shape in which adaptive
+    execution can split a hot key; it cannot where an aggregate feeds the join directly.
+    """
+    size = Observation()
+    stored = materialize(side.observe(size, F.sum(_row_bytes(side)).alias("bytes")))
+    return F.broadcast(stored) if (size.get["bytes"] or 0) <= MAX_BROADCAST_BYTES else stored
+
+
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
-    """Compute the lookup side of a join now, and mark it for broadcast only if it proves small.
+    """Compute a lookup that should be tiny, such as a price list, and pin its rows in the plan for broadcast.
 
-    A larger one is stored instead. It then reaches the join through a shuffle of its own, which is the
-    shape in which adaptive execution can split a hot key. Either way its rows are fixed from here on.
+    If it turns out larger it goes through ``store_for_join``. Either way its rows are fixed from here on.
     """
-    head = lookup.limit(MAX_BROADCAST_ROWS + 1).toArrow()
-    if head.num_rows <= MAX_BROADCAST_ROWS and head.nbytes <= MAX_BROADCAST_BYTES:
+    head = lookup.limit(MAX_PINNED_ROWS + 1).toArrow()
+    if head.num_rows <= MAX_PINNED_ROWS and head.nbytes <= MAX_BROADCAST_BYTES:
         return F.broadcast(lookup.sparkSession.createDataFrame(head, lookup.schema))
-    return materialize(lookup)
+    return store_for_join(lookup)
 
 
 def sort_spreading_ties(rows: DataFrame, *order: Column) -> DataFrame:
@@ -32,7 +50,9 @@ def sort_spreading_ties(rows: DataFrame, *order: Column) -> DataFrame:
 def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:
     """Each row as many times as its positive ``copies`` column says; a huge count is shared among tasks."""
     starts = F.sequence(F.lit(1), F.col(copies), F.lit(COPIES_PER_CHUNK))
-    chunks = rows.withColumn("_first", F.explode(starts)).repartition(*rows.columns, "_first")
+    # Chunks are tiny until they are expanded, so adaptive execution must not merge their partitions.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    chunks = rows.withColumn("_first", F.explode(starts)).repartition(tasks, *rows.columns, "_first")
     last = F.least(F.col(copies), F.col("_first") + (COPIES_PER_CHUNK - 1))
     return chunks.withColumn("_copy", F.explode(F.sequence("_first", last))).drop(copies, "_first", "_copy")
 

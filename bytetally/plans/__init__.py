@@ -1,7 +1,7 @@
 """Ready-to-run queries. Each takes ``(spark, data_dir)``, a folder of input tables, and returns a frame.
 
-A plan that writes does so in a fresh workspace under ``spark.checkpoint.dir``. To maintain tables of
-your own, call the same code in ``bytetally.jobs`` and ``bytetally.streaming``.
+A plan that writes also takes a ``work_dir`` for its tables and reports. Given the same one again, it
+carries on from what is stored there. Without one, it starts afresh under ``spark.checkpoint.dir``.
 """
 
 import inspect

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from bytetally.operators import audits, price_history, runs, sketches
-from bytetally.operators.points import size_deliveries
+from bytetally.operators.points import clean_readings, feed_delays, size_deliveries
 from bytetally.plans.cost import price_lookup
 from bytetally.sources.inputs import ATTEMPTS, HISTORY, POINTS, POLLED_SERIES, PRICING
 
@@ -38,6 +38,16 @@ def run_retry_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.run_outcomes(ATTEMPTS.read(spark, data_dir))
 
 
+def collector_failure_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each day, the errors that runs met, and how often retrying got past each."""
+    return runs.failure_causes(ATTEMPTS.read(spark, data_dir))
+
+
+def feed_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day and region, how soon measurements became readable, for choosing the time of the run."""
+    return feed_delays(clean_readings(size_deliveries(POINTS.read(spark, data_dir))))
+
+
 def points_missed_by_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each successful run, the series it saw stale or not at all because points arrived late."""
     return runs.points_missed_by_runs(ATTEMPTS.read(spark, data_dir), size_deliveries(POINTS.read(spark, data_dir)))

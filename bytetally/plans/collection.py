@@ -19,17 +19,21 @@ from bytetally.sources.json_files import land_pages
 from bytetally.sources.scratch import write_report
 
 
-def collect_snapshots(spark: SparkSession, data_dir: str, metric_type: str = SIZE_METRIC) -> DataFrame:
+def collect_snapshots(
+    spark: SparkSession, data_dir: str, metric_type: str = SIZE_METRIC, work_dir: str | None = None
+) -> DataFrame:
     """Collect every poll into an empty snapshot table, and return what was stored."""
-    work = Workspace(spark, "collect_snapshots")
+    work = Workspace(spark, work_dir)
     table = work.snapshot_table()
     collect_series(POLLED_SERIES.read(spark, data_dir), table, work.reports, metric_type)
     return table.scan()
 
 
-def daily_collection_run(spark: SparkSession, data_dir: str, poll_time: datetime | None = None) -> DataFrame:
+def daily_collection_run(
+    spark: SparkSession, data_dir: str, poll_time: datetime | None = None, work_dir: str | None = None
+) -> DataFrame:
     """Collect each project's newest poll onto the history, and return its outcome and its stored rows."""
-    work = Workspace(spark, "daily_collection_run")
+    work = Workspace(spark, work_dir)
     table = work.snapshot_table(HISTORY.read(spark, data_dir))
     settings = RunSettings([ALL_PROJECTS], poll_time, table.database, table.table)
     run = run_daily_collection(POLLED_SERIES.read(spark, data_dir), settings, work.reports)
@@ -37,18 +41,18 @@ def daily_collection_run(spark: SparkSession, data_dir: str, poll_time: datetime
     return run.outcomes.join(stored, "poll_project", "left").fillna({"rows_in_table": 0})
 
 
-def collect_from_response_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def collect_from_response_files(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Land the response pages as JSON files, collect them from there, and return what was stored."""
-    work = Workspace(spark, "collect_from_response_files")
+    work = Workspace(spark, work_dir)
     table, landing = work.snapshot_table(), work.path("landing")
     land_pages(PAGES.read(spark, data_dir), landing)
     collect_pages(PAGES.scan(spark, landing, "json"), table, work.reports)
     return table.scan()
 
 
-def collect_and_price(spark: SparkSession, data_dir: str) -> DataFrame:
+def collect_and_price(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Collect the new polls onto the history, then publish each bucket's daily cost from the stored table."""
-    work = Workspace(spark, "collect_and_price")
+    work = Workspace(spark, work_dir)
     table = work.snapshot_table(HISTORY.read(spark, data_dir))
     collect_series(POLLED_SERIES.read(spark, data_dir), table, work.reports)
     priced = price_snapshots(table.scan(), price_lookup(PRICING.read(spark, data_dir)))
@@ -70,8 +74,10 @@ def latest_point_per_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return points.latest_point_per_series(POINTS.read(spark, data_dir))
 
 
-def flatten_series_points(spark: SparkSession, data_dir: str) -> DataFrame:
+def flatten_series_points(
+    spark: SparkSession, data_dir: str, load_number: int = 0, work_dir: str | None = None
+) -> DataFrame:
     """Store every measurement of the overlapping polls once, by day, and return the stored points."""
-    history = PointHistory(spark, Workspace(spark, "flatten_series_points").path("points"))
-    history.add_polls(POLLED_SERIES.read(spark, data_dir))
+    history = PointHistory(spark, Workspace(spark, work_dir).path("points"))
+    history.add_polls(POLLED_SERIES.read(spark, data_dir), load_number)
     return history.read().drop(DAY)

@@ -26,14 +26,20 @@ def daily_cost_by_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
     return cost_report(HISTORY.read(spark, data_dir), PRICING.read(spark, data_dir), by_bucket=True)
 
 
+def project_cost_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each project's whole daily size and monthly rate, beside the sum of the cost report's peaks."""
+    return estimates.project_cost_totals(daily_usage(HISTORY.read(spark, data_dir)), price_lookup(spark, data_dir))
+
+
 def priced_snapshots_for_period(
     spark: SparkSession,
     data_dir: str,
     first_day: date | None = date(2025, 2, 1),
     last_day: date | None = date(2025, 4, 30),
+    work_dir: str | None = None,
 ) -> DataFrame:
     """Store the history by day, read one period's partitions, and price every snapshot in it."""
-    table = Workspace(spark, "priced_snapshots_for_period").snapshot_table(HISTORY.read(spark, data_dir))
+    table = Workspace(spark, work_dir).snapshot_table(HISTORY.read(spark, data_dir))
     return price_snapshots(table.scan(first_day, last_day), price_lookup(spark, data_dir))
 
 
@@ -48,6 +54,12 @@ def cost_change_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     return price_history.cost_change_breakdown(cost_at_historical_prices(spark, data_dir))
 
 
+def price_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each change of a list price added to, or took from, each project's monthly rate."""
+    periods = price_history.price_periods(PRICING.read(spark, data_dir))
+    return price_history.price_change_impact(HISTORY.read(spark, data_dir), periods)
+
+
 def tiered_project_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each project's daily usage priced through all volume tiers, beside the first-tier estimate."""
     candidates = pricing.current_candidates(PRICING.read(spark, data_dir))
@@ -66,3 +78,8 @@ def colder_class_savings(
     """Storage that has stood still for a month, and the monthly saving from moving it to a colder class."""
     snapshots, prices = HISTORY.read(spark, data_dir), price_lookup(spark, data_dir)
     return estimates.colder_class_savings(snapshots, prices, last_day, days, min_observed_days)
+
+
+def early_deletion_fees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The estimated monthly fees for data that left a cold class before its minimum stay was over."""
+    return estimates.early_deletion_fees(daily_usage(HISTORY.read(spark, data_dir)), price_lookup(spark, data_dir))

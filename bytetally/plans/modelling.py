@@ -17,8 +17,8 @@ from bytetally.sources.scratch import write_report
 log = logging.getLogger(__name__)
 
 
-def _report_quality(one_row: DataFrame, work: Workspace) -> None:
-    log.info("quality of the fit: %s", write_report(one_row, f"{work.reports}/quality").first().asDict())
+def _report_quality(one_row: DataFrame, folder: str) -> None:
+    log.info("%s: %s", folder, write_report(one_row, folder).first().asDict())
 
 
 def size_level_segments(spark: SparkSession, data_dir: str, penalty: float = 0.5) -> DataFrame:
@@ -31,38 +31,42 @@ def clipped_growth_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     return baseline.clipped_baseline(baseline.daily_growth(daily_usage(HISTORY.read(spark, data_dir))))
 
 
-def bucket_size_forecast(spark: SparkSession, data_dir: str, origin: date = date(2025, 4, 16)) -> DataFrame:
+def bucket_size_forecast(
+    spark: SparkSession, data_dir: str, origin: date = date(2025, 4, 16), work_dir: str | None = None
+) -> DataFrame:
     """Each bucket's forecast size for the two weeks after the origin, beside the held-back real one."""
-    work = Workspace(spark, "bucket_size_forecast")
+    work = Workspace(spark, work_dir)
     tested = write_report(forecast.backtest(HISTORY.read(spark, data_dir), origin), f"{work.reports}/forecast")
-    _report_quality(forecast.backtest_errors(tested), work)
+    _report_quality(forecast.backtest_errors(tested), f"{work.reports}/forecast_errors")
     return tested.select(*BUCKET, "forecast_date", "predicted_gib", "actual_gib")
 
 
-def idle_bucket_prediction(spark: SparkSession, data_dir: str, origin: date = date(2025, 3, 31)) -> DataFrame:
+def idle_bucket_prediction(
+    spark: SparkSession, data_dir: str, origin: date = date(2025, 3, 31), work_dir: str | None = None
+) -> DataFrame:
     """Each bucket's chance of not changing in the 30 days after the origin, beside what happened."""
-    work = Workspace(spark, "idle_bucket_prediction")
+    work = Workspace(spark, work_dir)
     predictions = idle.predict_idle(bucket_sizes(HISTORY.read(spark, data_dir)), origin)
-    _report_quality(idle.prediction_errors(predictions), work)
+    _report_quality(idle.prediction_errors(predictions), f"{work.reports}/idle_prediction_errors")
     return predictions
 
 
 def growth_profile_clusters(
-    spark: SparkSession, data_dir: str, first_day: date = date(2025, 1, 6), weeks: int = 16
+    spark: SparkSession, data_dir: str, first_day: date = date(2025, 1, 6), weeks: int = 16, work_dir: str | None = None
 ) -> DataFrame:
     """Buckets grouped by the shape of their growth. The centres and member counts are stored."""
-    work = Workspace(spark, "growth_profile_clusters")
+    work = Workspace(spark, work_dir)
     clustering = clusters.cluster_growth(HISTORY.read(spark, data_dir), first_day, weeks)
-    write_report(clustering.centres, f"{work.reports}/centres")
+    write_report(clustering.centres, f"{work.reports}/cluster_centres")
     return clustering.members
 
 
-def effective_rate_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+def effective_rate_fit(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """What a GiB-month really costs in each region and class, learned from the bills."""
-    work = Workspace(spark, "effective_rate_fit")
+    work = Workspace(spark, work_dir)
     fit = rates.fit_rates(daily_usage(HISTORY.read(spark, data_dir)), BILL.read(spark, data_dir))
     losses = F.lit(fit.loss).alias("loss"), F.lit(fit.zero_rate_loss).alias("zero_rate_loss")
-    _report_quality(spark.range(1, numPartitions=1).select(*losses), work)
+    _report_quality(spark.range(1, numPartitions=1).select(*losses), f"{work.reports}/rate_fit_loss")
     return fit.rates
 
 

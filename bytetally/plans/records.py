@@ -18,9 +18,9 @@ def validate_records(spark: SparkSession, data_dir: str, strict: bool = False) -
     return flagged.select("record_id", "is_valid", "first_error", "errors")
 
 
-def rejected_rows_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def rejected_rows_report(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Write the insert error report, one line per invalid staged record, and return its lines."""
-    return report_rejected_rows(STAGED.read(spark, data_dir), Workspace(spark, "rejected_rows_report").reports)
+    return report_rejected_rows(STAGED.read(spark, data_dir), Workspace(spark, work_dir).reports)
 
 
 def describe_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,24 +28,24 @@ def describe_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.describe_records(STAGED.read(spark, data_dir))
 
 
-def append_record_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+def append_record_batches(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Append the staged batches that are wholly valid to an empty table, and return what was stored."""
-    work = Workspace(spark, "append_record_batches")
+    work = Workspace(spark, work_dir)
     table = work.snapshot_table()
     append_batches(STAGED.read(spark, data_dir), table, work.reports)
     return table.scan()
 
 
-def append_retry_safe(spark: SparkSession, data_dir: str) -> DataFrame:
+def append_retry_safe(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Append the valid staged records that the history still lacks, and return the added rows."""
-    work = Workspace(spark, "append_retry_safe")
+    work = Workspace(spark, work_dir)
     table = work.snapshot_table(HISTORY.read(spark, data_dir))
     batches = quarantine_invalid(STAGED.read(spark, data_dir), work.reports)
     return append_new_snapshots(batches, table, work.reports).withColumn(DAY, utc_date("observed_at"))
 
 
-def export_snapshots_json(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_snapshots_json(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Export the history as JSON lines in the warehouse's insert format, and return them read back."""
-    folder = Workspace(spark, "export_snapshots_json").path("rows")
+    folder = Workspace(spark, work_dir).path("rows")
     write_insert_rows(HISTORY.read(spark, data_dir), folder)
     return read_insert_rows(spark, folder)

@@ -47,6 +47,11 @@ def reconcile_estimate_with_bill(spark: SparkSession, data_dir: str, tolerance:
     return billing.reconcile_with_bill(BILL.read(spark, data_dir), _daily_spend(spark, data_dir), tolerance)
 
 
+def unobserved_billed_storage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The buckets that were billed for days the collector missed, and what those days cost."""
+    return billing.unobserved_charges(BILL.read(spark, data_dir), HISTORY.read(spark, data_dir))
+
+
 def multi_region_billed_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """The real class of multi-region buckets, and which are dual-region, according to the bill."""
     snapshots, lines, pricing = (table.read(spark, data_dir) for table in (HISTORY, BILL, PRICING))

@@ -3,7 +3,9 @@ SELECT
     calendar.*, gibibytes,
     (calendar.observation_date - daily_usage.observation_date)::INTEGER AS days_since_observed
 FROM (
-    SELECT * EXCLUDE (first_day, last_day), unnest(generate_series(first_day, last_day, INTERVAL 1 DAY))::DATE AS observation_date
+    SELECT
+        * EXCLUDE (first_day, last_day),
+        unnest(generate_series(first_day, last_day, INTERVAL 1 DAY))::DATE AS observation_date
     FROM (
         SELECT
             gcp_project, bucket_name, region, storage_class,

@@ -1,0 +1,14 @@
+-- uses: daily_usage, price_history_intervals
+SELECT
+    later.valid_from AS changed_at, region, storage_class, gcp_project,
+    earlier.usd_per_gibibyte_per_month AS old_usd,
+    later.usd_per_gibibyte_per_month AS new_usd,
+    count(*) AS bucket_count,
+    sum(gibibytes) AS gibibytes,
+    sum(gibibytes * (later.usd_per_gibibyte_per_month - earlier.usd_per_gibibyte_per_month)) AS monthly_effect_usd
+FROM price_history_intervals AS earlier
+JOIN price_history_intervals AS later USING (region, storage_class)
+JOIN daily_usage USING (region, storage_class)
+WHERE earlier.valid_to = later.valid_from
+    AND observation_date >= later.valid_from AND observation_date - 1 < later.valid_from
+GROUP BY ALL

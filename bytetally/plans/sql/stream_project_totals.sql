@@ -8,7 +8,9 @@ SELECT
     max(observed_at) AS newest_observed_at
 FROM (
     SELECT * FROM stream_clean_readings
-    QUALIFY observed_at = max(observed_at) OVER (PARTITION BY gcp_project, bucket_name, region, storage_class, storage_type)
+    QUALIFY observed_at = max(observed_at) OVER (
+        PARTITION BY gcp_project, bucket_name, region, storage_class, storage_type
+    )
 )
 LEFT JOIN price_lookup USING (region, storage_class)
 GROUP BY ALL

@@ -1,6 +1,6 @@
 """The streams, each run until it has caught up with its input table.
 
-Without a ``state_dir`` a stream starts from nothing. Given the same one again, it resumes from the
+Without a ``work_dir`` a stream starts from nothing. Given the same one again, it resumes from the
 checkpoint there and takes up only the files that have been added to the input since.
 """
 
@@ -17,55 +17,56 @@ from bytetally.streaming.readings import CleanReadings, MeanObjectSize
 from bytetally.streaming.windows import ReportingSessions, SlidingSizeStats
 
 
-def collect_incremental(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+def collect_incremental(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Collect each landed poll exactly once into a snapshot table, and return the table."""
-    work = Workspace(spark, "collect_incremental", state_dir)
-    return IncrementalCollector(work.snapshot_table(), work.folder).catch_up(POLLED_SERIES.stream(spark, data_dir))
+    work = Workspace(spark, work_dir)
+    collector = IncrementalCollector(work.snapshot_table(), work.path("collector_stream"))
+    return collector.catch_up(POLLED_SERIES.stream(spark, data_dir))
 
 
-def stream_clean_readings(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+def stream_clean_readings(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """One clean size reading per series and time, from the at-least-once point feed."""
-    work = Workspace(spark, "stream_clean_readings", state_dir)
-    return CleanReadings(spark, work.folder).catch_up(POINTS.stream(spark, data_dir))
+    folder = Workspace(spark, work_dir).path("clean_readings_stream")
+    return CleanReadings(spark, folder).catch_up(POINTS.stream(spark, data_dir))
 
 
-def stream_daily_cost(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+def stream_daily_cost(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Each bucket's daily cost, kept current while staged records stream in."""
-    work = Workspace(spark, "stream_daily_cost", state_dir)
-    return DailyCost(price_lookup(spark, data_dir), work.folder).catch_up(STAGED.stream(spark, data_dir))
+    folder = Workspace(spark, work_dir).path("daily_cost_stream")
+    return DailyCost(price_lookup(spark, data_dir), folder).catch_up(STAGED.stream(spark, data_dir))
 
 
-def stream_project_totals(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+def stream_project_totals(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Each project's current storage and monthly rate, as new readings replace old ones."""
-    work = Workspace(spark, "stream_project_totals", state_dir)
-    return ProjectTotals(price_lookup(spark, data_dir), work.folder).catch_up(POINTS.stream(spark, data_dir))
+    folder = Workspace(spark, work_dir).path("project_totals_stream")
+    return ProjectTotals(price_lookup(spark, data_dir), folder).catch_up(POINTS.stream(spark, data_dir))
 
 
-def stream_sliding_size_stats(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+def stream_sliding_size_stats(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Points, late points and sizes per region and class, in sliding 24-hour windows."""
-    work = Workspace(spark, "stream_sliding_size_stats", state_dir)
-    return SlidingSizeStats(spark, work.folder).catch_up(POINTS.stream(spark, data_dir))
+    folder = Workspace(spark, work_dir).path("sliding_size_stats_stream")
+    return SlidingSizeStats(spark, folder).catch_up(POINTS.stream(spark, data_dir))
 
 
 def stream_size_jump_alerts(
     spark: SparkSession,
     data_dir: str,
-    state_dir: str | None = None,
     min_bytes: float = BYTES_PER_GIB,
     min_share: float = 0.5,
+    work_dir: str | None = None,
 ) -> DataFrame:
     """The standing alerts on series whose size jumped or collapsed from one reading to the next."""
-    work = Workspace(spark, "stream_size_jump_alerts", state_dir)
-    return SizeJumpAlerts(spark, work.folder, min_bytes, min_share).catch_up(POINTS.stream(spark, data_dir))
+    folder = Workspace(spark, work_dir).path("size_jump_alerts_stream")
+    return SizeJumpAlerts(spark, folder, min_bytes, min_share).catch_up(POINTS.stream(spark, data_dir))
 
 
-def stream_reporting_sessions(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+def stream_reporting_sessions(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Each bucket's unbroken periods of reporting, which show silences longer than the look-back."""
-    work = Workspace(spark, "stream_reporting_sessions", state_dir)
-    return ReportingSessions(spark, work.folder).catch_up(POINTS.stream(spark, data_dir))
+    folder = Workspace(spark, work_dir).path("reporting_sessions_stream")
+    return ReportingSessions(spark, folder).catch_up(POINTS.stream(spark, data_dir))
 
 
-def stream_mean_object_size(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+def stream_mean_object_size(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Each size reading with the object count of the same moment, and their mean object size."""
-    work = Workspace(spark, "stream_mean_object_size", state_dir)
-    return MeanObjectSize(spark, work.folder).catch_up(POINTS.stream(spark, data_dir))
+    folder = Workspace(spark, work_dir).path("mean_object_size_stream")
+    return MeanObjectSize(spark, folder).catch_up(POINTS.stream(spark, data_dir))

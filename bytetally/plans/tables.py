@@ -12,12 +12,20 @@ from bytetally.operators.skew import broadcast_if_small
 from bytetally.plans.workspace import Workspace
 from bytetally.schemas import DAY, SNAPSHOT_COLUMNS
 from bytetally.sources.inputs import ATTEMPTS, HISTORY, POINTS, PRICING, STAGED
+from bytetally.sources.snapshot_table import DEFAULT_TABLE
 
 
-def snapshot_table_setup(spark: SparkSession, data_dir: str) -> DataFrame:
+def snapshot_table_setup(
+    spark: SparkSession,
+    data_dir: str,
+    database: str | None = None,
+    table: str = DEFAULT_TABLE,
+    location: str | None = None,
+) -> DataFrame:
     """Set up the snapshot table, load the history, set it up again, and list the stored partitions."""
-    table = Workspace(spark, "snapshot_table_setup").snapshot_table(HISTORY.read(spark, data_dir))
-    partitions = table.create().scan().groupBy(DAY)
+    work = Workspace(spark, location)
+    snapshots = work.snapshot_table(HISTORY.read(spark, data_dir), database, table)
+    partitions = snapshots.create(work.folder).scan().groupBy(DAY)
     return partitions.agg(
         F.count("*").alias("row_count"),
         F.min("observed_at").alias("first_observed_at"),
@@ -25,58 +33,62 @@ def snapshot_table_setup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def backfill_missing_snapshots(spark: SparkSession, data_dir: str, run_time: time = DAILY_RUN_TIME) -> DataFrame:
+def backfill_missing_snapshots(
+    spark: SparkSession, data_dir: str, run_time: time = DAILY_RUN_TIME, work_dir: str | None = None
+) -> DataFrame:
     """Replay the daily schedule over the point feed, fill the history's holes, and return the added rows."""
-    work = Workspace(spark, "backfill_missing_snapshots")
+    work = Workspace(spark, work_dir)
     table = work.snapshot_table(HISTORY.read(spark, data_dir))
     added = backfill(POINTS.read(spark, data_dir), table, work.reports, run_time)
     return added.select(*SNAPSHOT_COLUMNS, DAY, "run_at")
 
 
-def catch_up_failed_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+def catch_up_failed_runs(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Recover from the point feed what each failed run should have stored, and return the stored rows."""
-    work = Workspace(spark, "catch_up_failed_runs")
+    work = Workspace(spark, work_dir)
     recovered = recovered_table(spark, work.path("recovered"))
     catch_up(ATTEMPTS.read(spark, data_dir), POINTS.read(spark, data_dir), recovered, work.reports)
     return recovered.read().drop("run_date")
 
 
-def upsert_current_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_current_sizes(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Store each holding's current size, merge the staged records in, and return the table."""
-    work = Workspace(spark, "upsert_current_sizes")
+    work = Workspace(spark, work_dir)
     sizes = CurrentSizes(spark, work.path("current_sizes"))
-    sizes.build(HISTORY.read(spark, data_dir))
+    if sizes.is_new():
+        sizes.build(HISTORY.read(spark, data_dir))
     sizes.merge(STAGED.read(spark, data_dir), work.reports)
     return sizes.read()
 
 
-def compact_snapshot_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def compact_snapshot_history(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Rewrite the history without exact repeats, in few files per day, and return the rewritten table."""
-    compact = CompactHistory(spark, Workspace(spark, "compact_snapshot_history").path("history"))
+    compact = CompactHistory(spark, Workspace(spark, work_dir).path("compact_history"))
     compact.rewrite(HISTORY.read(spark, data_dir))
     return compact.read()
 
 
-def refresh_cost_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_cost_table(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Store the daily cost report, refresh the days that staged records touch, and return the table."""
-    work = Workspace(spark, "refresh_cost_table")
-    snapshots = HISTORY.read(spark, data_dir)
+    work = Workspace(spark, work_dir)
+    history = work.snapshot_table(HISTORY.read(spark, data_dir))
     prices = broadcast_if_small(price_lookup(PRICING.read(spark, data_dir)))
     costs = CostTable(spark, work.path("daily_cost"))
-    costs.build(snapshots, prices)
-    costs.refresh(STAGED.read(spark, data_dir), work.snapshot_table(snapshots), prices, work.reports)
+    if costs.is_new():
+        costs.build(history.scan(), prices)
+    costs.refresh(STAGED.read(spark, data_dir), history, prices, work.reports)
     return costs.read()
 
 
-def price_history_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_history_intervals(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Store the prices of all exports with their periods of validity, and return the table."""
-    history = PriceHistory(spark, Workspace(spark, "price_history_intervals").path("price_history"))
+    history = PriceHistory(spark, Workspace(spark, work_dir).path("price_history"))
     history.merge(PRICING.read(spark, data_dir))
     return history.read()
 
 
-def weekly_usage_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_usage_rollup(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Condense the history into a table with one row per holding and week, and return it."""
-    weeks = WeeklyUsage(spark, Workspace(spark, "weekly_usage_rollup").path("weekly_usage"))
+    weeks = WeeklyUsage(spark, Workspace(spark, work_dir).path("weekly_usage"))
     weeks.roll_up(HISTORY.read(spark, data_dir))
     return weeks.read()

@@ -81,9 +81,9 @@ def storage_type_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     return points.storage_type_breakdown(deliveries, price_lookup(spark, data_dir))
 
 
-def approx_active_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_active_buckets(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Store a small summary per day and region, and estimate daily and 30-day bucket counts from those."""
-    summaries = BucketSketches(spark, Workspace(spark, "approx_active_buckets").path("bucket_sketches"))
+    summaries = BucketSketches(spark, Workspace(spark, work_dir).path("bucket_sketches"))
     summaries.add(HISTORY.read(spark, data_dir))
     return sketches.active_buckets(summaries.read())
 

@@ -1,30 +1,38 @@
 """Where a plan that writes keeps its tables and reports."""
 
+import hashlib
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bytetally.sources.scratch import new_folder, new_run_id
-from bytetally.sources.snapshot_table import DEFAULT_DATABASE, SnapshotTable
+from bytetally.sources.scratch import new_folder
+from bytetally.sources.snapshot_table import DEFAULT_DATABASE, DEFAULT_TABLE, SnapshotTable
 
 log = logging.getLogger(__name__)
 
 
 class Workspace:
-    """A folder and a database for one run of a plan, so that runs never see each other's tables."""
+    """A folder of tables and reports: the given one, or else a new one under the shared folder."""
 
-    def __init__(self, spark: SparkSession, name: str, folder: str | None = None):
+    def __init__(self, spark: SparkSession, folder: str | None = None):
         self.spark = spark
-        self.folder = folder or new_folder(spark, name)
+        self.folder = (folder or new_folder(spark, "work")).rstrip("/")
         self.reports = self.path("reports")
-        log.info("%s keeps its tables and reports in %s", name, self.folder)
+        log.info("tables and reports are kept in %s", self.folder)
 
     def path(self, name: str) -> str:
         """A path inside the folder."""
         return f"{self.folder}/{name}"
 
-    def snapshot_table(self, history: DataFrame | None = None) -> SnapshotTable:
-        """Set up a snapshot table, empty or loaded with a history."""
-        table = SnapshotTable(self.spark, f"{DEFAULT_DATABASE}_{new_run_id()}").create(self.path("warehouse"))
-        table.append(history)
-        return table
+    def snapshot_table(
+        self, history: DataFrame | None = None, database: str | None = None, table: str = DEFAULT_TABLE
+    ) -> SnapshotTable:
+        """Set up the folder's snapshot table if it is absent, and load a starting history into it once.
+
+        Unless it is named, each folder has a database of its own, so workspaces never share a table.
+        """
+        database = database or f"{DEFAULT_DATABASE}_{hashlib.sha256(self.folder.encode()).hexdigest()[:16]}"
+        snapshots = SnapshotTable(self.spark, database, table).create(self.folder)
+        if history is not None:
+            snapshots.append_once(history, "starting_history")
+        return snapshots

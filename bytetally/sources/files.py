@@ -19,10 +19,6 @@ class Folder:
         """Whether an entry, by default the folder itself, exists."""
         return self._fs.exists(self._resolve(name))
 
-    def is_file(self) -> bool:
-        """Whether the path turns out to be a single file."""
-        return self._fs.isFile(self._resolve(""))
-
     def names(self, name: str = "") -> list[str]:
         """The sorted entries of a subfolder, without those that Spark hides. Empty if it is absent."""
         if not self.exists(name):
@@ -47,17 +43,20 @@ class Folder:
             stream.close()
 
     def move(self, name: str, target_path: str) -> None:
-        """Rename an entry to a full path on the same file system. Never replaces what is there."""
+        """Rename an entry into an existing folder of the same file system. Never replaces what is there."""
         target = self._hadoop_path(target_path)
         if self._fs.exists(target):
             raise FileExistsError(target_path)
-        self._fs.mkdirs(target.getParent())
         if not self._fs.rename(self._resolve(name), target):
             raise OSError(f"could not move {self.path}/{name} to {target_path}")
 
+    def create(self, name: str = "") -> None:
+        """Create a subfolder, by default the folder itself, if it is absent."""
+        self._fs.mkdirs(self._resolve(name))
+
     def create_until_exit(self) -> None:
         """Create this folder, which must be new, and have it removed when the application ends."""
         if self.exists():
             raise FileExistsError(self.path)
-        self._fs.mkdirs(self._resolve(""))
+        self.create()
         self._fs.deleteOnExit(self._resolve(""))

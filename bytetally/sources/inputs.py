@@ -1,12 +1,10 @@
 """The input tables. Each is read with its declared schema, never an inferred one."""
 
-import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from bytetally import schemas
-from bytetally.sources.files import Folder
 
 # By default a file stream skips files that are a week older than the newest it has seen.
 _ANY_FILE_AGE = "36500d"
@@ -28,13 +26,9 @@ class Input:
         return spark.read.schema(self.schema).option("mode", "FAILFAST").format(file_format).load(path)
 
     def follow(self, spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
-        """Read the files that are in a folder, and those that land there later, as a stream."""
-        if Folder(spark, path).is_file():
-            # The file source wants a folder or a pattern, so a lone file becomes a pattern for itself.
-            parent, _, name = path.rpartition("/")
-            path = f"{parent}/{{{re.escape(name)}}}"
-        reader = spark.readStream.schema(self.schema).options(mode="FAILFAST", maxFileAge=_ANY_FILE_AGE)
-        return reader.format(file_format).load(path)
+        """Read the files under a path, and those that land there later at any depth, as a stream."""
+        options = {"mode": "FAILFAST", "maxFileAge": _ANY_FILE_AGE, "recursiveFileLookup": "true"}
+        return spark.readStream.schema(self.schema).options(**options).format(file_format).load(path)
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """Read this table from a folder of tables."""

@@ -76,11 +76,14 @@ class SnapshotTable:
         """
         if self.exists():
             return self
-        folder = None if location is None else f"{location}/{self.table}"
+        path = None if location is None else f"{location}/{self.table}"
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_identifier(self.database)} {_location_clause(location)}")
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name} {_DEFINITION} {_location_clause(folder)}")
-        if folder is not None and Folder(self.spark, folder).names():
-            self.spark.catalog.recoverPartitions(self.name)
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name} {_DEFINITION} {_location_clause(path)}")
+        if path is not None:
+            folder = Folder(self.spark, path)
+            folder.create()
+            if folder.names():
+                self.spark.catalog.recoverPartitions(self.name)
         return self
 
     def location(self) -> str:
@@ -116,11 +119,11 @@ class SnapshotTable:
         root = self.location()
         write_once(_as_stored(records), f"{root}/_deliveries", delivery, DAY)
         staged = Folder(self.spark, f"{root}/_deliveries/{delivery}")
-        partitions = staged.names()
-        for partition in partitions:
-            for file in staged.names(partition):
-                staged.move(f"{partition}/{file}", f"{root}/{partition}/{file}")
-        if partitions:
-            specs = (f"PARTITION ({DAY} = '{name.removeprefix(f'{DAY}=')}')" for name in partitions)
-            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {' '.join(specs)}")
-            self.spark.catalog.refreshTable(self.name)
+        existing = set(Folder(self.spark, root).names())
+        for partition in staged.names():
+            if partition in existing:
+                for file in staged.names(partition):
+                    staged.move(f"{partition}/{file}", f"{root}/{partition}/{file}")
+            else:
+                staged.move(partition, f"{root}/{partition}")
+        self.spark.catalog.recoverPartitions(self.name)

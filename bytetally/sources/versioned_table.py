@@ -104,5 +104,6 @@ class VersionedTable:
             "latest": version,
             "versions": kept | dict.fromkeys(self._partitions_in(version), version),
         }
+        self._folder.create(_POINTERS)
         self._folder.write_text(f"{version}/_pointer", json.dumps(pointer))
         self._folder.move(f"{version}/_pointer", f"{self._folder.path}/{_POINTERS}/{pointer['number']:08d}.json")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from bytetally.functions.times import epoch_hour, utc_date
 from bytetally.functions.units import BYTES_PER_GIB
 from bytetally.operators.points import READING, size_deliveries
-from bytetally.operators.skew import broadcast_if_small, with_preceding
+from bytetally.operators.skew import store_for_join, with_preceding
 from bytetally.schemas import DAY, SERIES
 from bytetally.sources.days import distinct_days
 from bytetally.sources.scratch import materialize
@@ -55,7 +55,7 @@ class SizeJumpAlerts(StreamJob):
     def _changed_links(self, arrivals: DataFrame, first_day: date) -> DataFrame:
         """The links that arrivals from ``first_day`` on add or alter."""
         recent = self.links.read(day for day in self.links.days() if day >= first_day)
-        stored = recent.join(broadcast_if_small(arrivals.select(*SERIES).distinct()), list(SERIES), "left_semi")
+        stored = recent.join(store_for_join(arrivals.select(*SERIES).distinct()), list(SERIES), "left_semi")
         ends = self._both((F.col("observed_at"), F.col("total_bytes")), (F.col("previous_at"), F.col("previous_bytes")))
         known = stored.select(*ends).where(F.col("observed_at").isNotNull())
         relinked = self._link(arrivals.unionByName(known)).where(F.col(DAY) >= first_day)

@@ -8,7 +8,7 @@ from bytetally.jobs.merge import merge_into
 from bytetally.operators.points import newest_size, size_deliveries
 from bytetally.operators.pricing import attach_prices
 from bytetally.operators.reports import price_snapshots
-from bytetally.operators.skew import broadcast_if_small
+from bytetally.operators.skew import broadcast_if_small, store_for_join
 from bytetally.operators.validation import invalid_records, valid_records
 from bytetally.schemas import DAY, HOLDING, PRICE, SERIES
 from bytetally.sources.scratch import write_once
@@ -91,7 +91,7 @@ class ProjectTotals(StreamJob):
         if self.projects.is_new():
             self.projects.replace(self._totals(self.series.read()), batch_id=batch_id)
         elif not self.projects.has_batch(batch_id):
-            changed = broadcast_if_small(batch.select("gcp_project").distinct())
+            changed = store_for_join(batch.select("gcp_project").distinct())
             totals = self._totals(self.series.read().join(changed, "gcp_project", "left_semi"))
             others = self.projects.read().join(changed, "gcp_project", "left_anti")
             self.projects.replace(totals.unionByName(others), batch_id=batch_id)

@@ -6,8 +6,11 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from bytetally.sources.inputs import ATTEMPTS, BILL, HISTORY, PAGES, POINTS, POLLED_SERIES, PRICING, STAGED
 from bytetally.sources.scratch import new_run_id
 from bytetally.sources.snapshot_table import SnapshotTable
+from tests.awkward_tables import AwkwardTables
+from tests.rows import land
 
 pytest.register_assert_rewrite("tests.compare")
 
@@ -31,18 +34,25 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def data_root() -> Path:
-    """The folder that holds the sample tables at each scale."""
-    return Path(os.environ["TEST_DATA_DIR"])
-
-
-@pytest.fixture(scope="session", params=["sf0.01", "odd"])
-def data_dir(request, data_root) -> str:
-    """The sample tables, and where present their copy with extra nulls and repeats."""
-    folder = data_root / request.param
-    if request.param == "odd" and not folder.is_dir():
-        pytest.skip("the sample data has no copy with odd rows")
-    return str(folder)
+def sample_dir() -> str:
+    """The sample tables."""
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def data_dirs(spark, sample_dir, tmp_path_factory) -> dict[str, str]:
+    """Folders of input tables: the sample, one full of awkward rows, and one whose tables have no rows."""
+    awkward, empty = tmp_path_factory.mktemp("awkward"), tmp_path_factory.mktemp("empty")
+    AwkwardTables(seed=1).write(awkward)
+    for kind in (HISTORY, PRICING, POLLED_SERIES, PAGES, POINTS, STAGED, ATTEMPTS, BILL):
+        land(empty, kind, [])
+    return {"sample": sample_dir, "awkward": str(awkward), "empty": str(empty)}
+
+
+@pytest.fixture(params=["sample", "awkward"])
+def data_dir(request, data_dirs) -> str:
+    """The sample tables and the awkward ones, in turn."""
+    return data_dirs[request.param]
 
 
 @pytest.fixture

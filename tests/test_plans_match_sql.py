@@ -1,4 +1,6 @@
-"""Every plan whose result SQL can state gives that result on the sample tables."""
+"""Every plan whose result SQL can state gives that result, on the sample tables and on awkward ones."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -6,9 +8,32 @@ from bytetally.plans import catalogue
 from bytetally.plans.sql import has_reference_sql
 from tests.compare import assert_same_rows, reference
 
+EXACT_PLANS = [name for name in catalogue() if has_reference_sql(name)]
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, data_dirs):
+    """The results that the selected tests need. Small plans leave most cores idle, so several run at once."""
+
+    def run(name: str, data: str):
+        return catalogue()[name](spark, data_dirs[data]).toArrow()
 
-@pytest.mark.parametrize("name", [name for name in catalogue() if has_reference_sql(name)])
-def test_plan_matches_its_sql(spark, data_dir, name):
-    result, expected = catalogue()[name](spark, data_dir), reference(data_dir, name)
-    assert result.columns == expected.column_names
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {(case["name"], case["data"]): pool.submit(run, **case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("data", ["sample", "awkward"])
+@pytest.mark.parametrize("name", EXACT_PLANS)
+def test_plan_matches_its_sql(results, data_dirs, name, data):
+    result, expected = results[name, data].result(), reference(data_dirs[data], name)
+    assert expected.num_rows > 0
+    assert result.column_names == expected.column_names
     assert_same_rows(result, expected)
+
+
+@pytest.mark.parametrize("data", ["empty"])
+@pytest.mark.parametrize("name", catalogue())
+def test_plan_gives_no_rows_for_empty_tables(results, name, data):
+    assert results[name, data].result().num_rows == 0
