@@ -8,6 +8,7 @@ from collections.abc import Callable, Sequence
 from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from bytetally.jobs.collector import ALL_PROJECTS, RunSettings, run_daily_collection
 from bytetally.operators.reports import cost_report, latest_snapshot, latest_snapshot_per_bucket, storage_growth
@@ -56,7 +57,9 @@ def _collect(args: argparse.Namespace) -> int:
     """Collect one poll per project onto the snapshot table."""
     settings = RunSettings(args.project, args.poll_time, args.database, args.table, args.metric_type, args.attempt)
     series = POLLED_SERIES.scan(_open_table(args).spark, args.series, args.series_format)
-    return run_daily_collection(series, settings, args.report_dir).exit_code
+    run = run_daily_collection(series, settings, args.report_dir)
+    run.outcomes.orderBy(F.desc("exit_code"), "poll_project").show(truncate=False)
+    return run.exit_code
 
 
 def _follow(args: argparse.Namespace) -> int:

@@ -31,7 +31,8 @@ def _faults() -> list[tuple[Column, str]]:
 
 def record_errors() -> Column:
     """The messages of all rules that the row breaks; an empty array if it is valid."""
-    return F.array_compact(F.array(*(F.when(fault, message) for fault, message in _faults())))
+    messages = F.array_compact(F.array(*(F.when(fault, message) for fault, message in _faults())))
+    return F.when(is_valid(), F.array()).otherwise(messages)
 
 
 def first_error() -> Column:

@@ -54,7 +54,8 @@ def collect_series(
 ) -> Collection:
     """Validate every poll of ``series``, then append the records of those without a fault."""
     table.require()
-    checked = check_series(series, metric_type)
+    # Validation and writing are two passes; only the first has to decode the nested series.
+    checked = materialize(check_series(series, metric_type))
     return _collect(checked, summarise_polls(checked), table, report_dir)
 
 

@@ -10,7 +10,7 @@ from importlib.resources import files
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
 
-def has_reference_sql(name: str) -> bool:
+def has_sql(name: str) -> bool:
     """Whether SQL can state this plan's result. It cannot for estimates and fitted models."""
     return files(__name__).joinpath(f"{name}.sql").is_file()
 
@@ -24,7 +24,7 @@ def _with_prerequisites(name: str) -> dict[str, str]:
     return statements | {name: text}
 
 
-def reference_sql(name: str) -> str:
+def sql_for(name: str) -> str:
     """One self-contained query for the named result."""
     parts = (f"{part} AS (\n{text})" for part, text in _with_prerequisites(name).items())
     return "WITH " + ",\n".join(parts) + f"\nSELECT * FROM {name}"

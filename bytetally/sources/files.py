@@ -7,12 +7,12 @@ class Folder:
     """A folder on HDFS, an object store or local disk. Methods take names relative to it."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.path = path.rstrip("/")
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        configuration = spark._jsparkSession.sessionState().newHadoopConf()
-        self._fs = self._hadoop_path(self.path).getFileSystem(configuration)
+        given = self._hadoop_path(path)
+        self._fs = given.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self.path: str = self._fs.makeQualified(given).toString()
 
-    def _resolve(self, name: str):
+    def _resolve(self, name: str = ""):
         return self._hadoop_path(f"{self.path}/{name}")
 
     def exists(self, name: str = "") -> bool:
@@ -42,6 +42,10 @@ class Folder:
         finally:
             stream.close()
 
+    def create(self, name: str = "") -> None:
+        """Create a subfolder, by default the folder itself, if it is absent."""
+        self._fs.mkdirs(self._resolve(name))
+
     def move(self, name: str, target_path: str) -> None:
         """Rename an entry into an existing folder of the same file system. Never replaces what is there."""
         target = self._hadoop_path(target_path)
@@ -50,13 +54,18 @@ class Folder:
         if not self._fs.rename(self._resolve(name), target):
             raise OSError(f"could not move {self.path}/{name} to {target_path}")
 
-    def create(self, name: str = "") -> None:
-        """Create a subfolder, by default the folder itself, if it is absent."""
-        self._fs.mkdirs(self._resolve(name))
 
-    def create_until_exit(self) -> None:
-        """Create this folder, which must be new, and have it removed when the application ends."""
+class TemporaryFolder(Folder):
+    """A folder that this object creates, and so may remove: on request, or when the application ends."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
         if self.exists():
             raise FileExistsError(self.path)
         self.create()
-        self._fs.deleteOnExit(self._resolve(""))
+        self._fs.deleteOnExit(self._resolve())
+
+    def remove(self) -> None:
+        """Remove the folder and everything in it."""
+        self._fs.delete(self._resolve(), True)
+        self._fs.cancelDeleteOnExit(self._resolve())

@@ -2,14 +2,19 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bytetally.sources.files import Folder
+from bytetally.sources.files import Folder, TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
+
 
 def new_run_id() -> str:
     """A unique name that sorts by time and is safe in paths and SQL identifiers."""
@@ -45,13 +50,22 @@ def materialize(frame: DataFrame) -> DataFrame:
     """Compute a frame once into the shared folder and return the stored copy.
 
     This cuts the lineage, freezes the rows against later changes of their sources, and tells the
-    planner their real size. The copy is removed when the application ends.
+    planner their real size. The copy lasts until the application, or a ``scratch_scope``, ends.
     """
-    folder = Folder(frame.sparkSession, new_folder(frame.sparkSession, "stage"))
-    folder.create_until_exit()
+    folder = TemporaryFolder(frame.sparkSession, new_folder(frame.sparkSession, "stage"))
+    if (cleanup := _cleanup.get()) is not None:
+        cleanup.callback(folder.remove)
     return _store(frame, f"{folder.path}/rows")
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove on leaving what ``materialize`` stored inside, for applications that run without end."""
+    with ExitStack() as cleanup:
+        cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
+        yield
+
+
 def write_report(frame: DataFrame, folder: str) -> DataFrame:
     """Keep a frame in a new ``run=...`` partition of a report folder and return the stored copy."""
     return _store(frame, f"{folder}/run={new_run_id()}")

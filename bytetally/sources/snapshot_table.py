@@ -38,8 +38,8 @@ def _identifier(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def _location_clause(path: str | None) -> str:
-    return "" if path is None else "LOCATION '" + path.replace("\\", "\\\\").replace("'", "\\'") + "'"
+def _location_clause(folder: Folder | None) -> str:
+    return "" if folder is None else "LOCATION '" + folder.path.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 def _as_stored(records: DataFrame) -> DataFrame:
@@ -76,14 +76,13 @@ class SnapshotTable:
         """
         if self.exists():
             return self
-        path = None if location is None else f"{location}/{self.table}"
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_identifier(self.database)} {_location_clause(location)}")
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name} {_DEFINITION} {_location_clause(path)}")
-        if path is not None:
-            folder = Folder(self.spark, path)
+        home = folder = None
+        if location is not None:
+            home, folder = Folder(self.spark, location), Folder(self.spark, f"{location}/{self.table}")
             folder.create()
-            if folder.names():
-                self.spark.catalog.recoverPartitions(self.name)
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_identifier(self.database)} {_location_clause(home)}")
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name} {_DEFINITION} {_location_clause(folder)}")
+        self.spark.catalog.recoverPartitions(self.name)
         return self
 
     def location(self) -> str:

@@ -10,6 +10,7 @@ folder, and a small pointer file, renamed into place last, says which folder hol
 
 import json
 from collections.abc import Iterable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,19 @@ _POINTERS = "_current"
 _WHOLE_TABLE = ""
 
 
+class _Pointer(NamedTuple):
+    """One replacement: the folder it wrote, the last micro-batch so far, and each partition's folder."""
+
+    number: int
+    version: str | None
+    batch_id: int | None
+    versions: dict[str, str]
+
+
+def _pointer_name(number: int) -> str:
+    return f"{_POINTERS}/{number:08d}.json"
+
+
 class VersionedTable:
     """A table for one writer at a time, optionally partitioned by a date column. It deletes nothing."""
 
@@ -31,12 +45,20 @@ class VersionedTable:
         self.schema = StructType.fromDDL(schema)
         self.partition_by = partition_by
         self._folder = Folder(spark, path)
-
-    def _pointer(self) -> dict:
-        names = self._folder.names(_POINTERS)
-        if not names:
-            return {"number": 0, "batch_id": None, "versions": {}}
-        return json.loads(self._folder.read_text(f"{_POINTERS}/{names[-1]}"))
+        self._newest_seen = 0
+
+    def _pointer(self) -> _Pointer:
+        # Pointers are numbered without gaps, so a few probes find the newest of any number of them.
+        step = 1
+        while step:
+            if self._folder.exists(_pointer_name(self._newest_seen + step)):
+                self._newest_seen += step
+                step *= 2
+            else:
+                step //= 2
+        if not self._newest_seen:
+            return _Pointer(number=0, version=None, batch_id=None, versions={})
+        return _Pointer(**json.loads(self._folder.read_text(_pointer_name(self._newest_seen))))
 
     def _partitions(self, days: Iterable[Day]) -> set[str]:
         return {partition_name(self.partition_by, day) for day in days}
@@ -46,27 +68,27 @@ class VersionedTable:
 
     def is_new(self) -> bool:
         """Whether nothing has been written yet."""
-        return not self._folder.names(_POINTERS)
+        return self._pointer().number == 0
 
     def days(self) -> list[Day]:
         """The days that a partitioned table has rows for."""
-        return [partition_day(name) for name in self._pointer()["versions"]]
+        return [partition_day(name) for name in self._pointer().versions]
 
     def last_written_days(self) -> list[Day]:
         """The days that the latest replacement wrote, for bringing a dependent table along."""
         pointer = self._pointer()
-        return [partition_day(name) for name, version in pointer["versions"].items() if version == pointer["latest"]]
+        return [partition_day(name) for name, version in pointer.versions.items() if version == pointer.version]
 
     def has_batch(self, batch_id: int) -> bool:
         """Whether a micro-batch is already in the table. A restarted stream replays its last one."""
-        last = self._pointer()["batch_id"]
+        last = self._pointer().batch_id
         if last is not None and batch_id < last:
             raise RuntimeError(f"{self._folder.path} is ahead of its stream; was the checkpoint reset?")
         return batch_id == last
 
     def folders(self, days: Iterable[Day] | None = None) -> list[str]:
         """The folders that hold the current rows, of all days or of the listed ones."""
-        versions = self._pointer()["versions"]
+        versions = self._pointer().versions
         names = versions.keys() if days is None else versions.keys() & self._partitions(days)
         return [f"{self._folder.path}/{versions[name]}/{name}" for name in sorted(names)]
 
@@ -96,14 +118,14 @@ class VersionedTable:
         previous = self._pointer()
         rows.write.parquet(f"{self._folder.path}/{version}", partitionBy=self.partition_by)
 
-        replaced = previous["versions"].keys() if days is None else self._partitions(days)
-        kept = {name: old for name, old in previous["versions"].items() if name not in replaced}
-        pointer = {
-            "number": previous["number"] + 1,
-            "batch_id": previous["batch_id"] if batch_id is None else batch_id,
-            "latest": version,
-            "versions": kept | dict.fromkeys(self._partitions_in(version), version),
-        }
+        replaced = previous.versions.keys() if days is None else self._partitions(days)
+        kept = {name: old for name, old in previous.versions.items() if name not in replaced}
+        pointer = _Pointer(
+            number=previous.number + 1,
+            version=version,
+            batch_id=previous.batch_id if batch_id is None else batch_id,
+            versions=kept | dict.fromkeys(self._partitions_in(version), version),
+        )
         self._folder.create(_POINTERS)
-        self._folder.write_text(f"{version}/_pointer", json.dumps(pointer))
-        self._folder.move(f"{version}/_pointer", f"{self._folder.path}/{_POINTERS}/{pointer['number']:08d}.json")
+        self._folder.write_text(f"{version}/_pointer", json.dumps(pointer._asdict()))
+        self._folder.move(f"{version}/_pointer", f"{self._folder.path}/{_pointer_name(pointer.number)}")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from bytetally.operators.polls import accepted_records, check_series, failed_polls, summarise_polls
 from bytetally.schemas import SIZE_METRIC
-from bytetally.sources.scratch import write_once
+from bytetally.sources.scratch import materialize, write_once
 from bytetally.sources.snapshot_table import SnapshotTable
 from bytetally.streaming.job import StreamJob
 
@@ -30,13 +30,13 @@ class IncrementalCollector(StreamJob):
         return check_series(stream, self.metric_type)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        summary = summarise_polls(batch)
+        spark, checked = batch.sparkSession, materialize(batch)
+        summary = summarise_polls(checked)
         write_once(summary, f"{self.folder}/polls", f"batch={batch_id}")
         polls = spark.read.schema(summary.schema).parquet(f"{self.folder}/polls/batch={batch_id}")
         # The query id is kept in the checkpoint, so several streams can deliver into one table.
         query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        self.table.append_once(accepted_records(batch, polls), f"{query_id}-{batch_id}")
+        self.table.append_once(accepted_records(checked, polls), f"{query_id}-{batch_id}")
         log.info("collected batch %d into %s; its polls are in %s/polls", batch_id, self.table.name, self.folder)
 
     def result(self) -> DataFrame:

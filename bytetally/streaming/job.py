@@ -5,6 +5,8 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from bytetally.sources.scratch import scratch_scope
+
 
 class StreamJob(ABC):
     """A stream whose checkpoint and tables lie together in one folder. Start it on that folder to resume."""
@@ -26,10 +28,14 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The stored result as of the last finished micro-batch."""
 
+    def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope():
+            self.apply(batch, batch_id)
+
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run at an interval such as ``"10 minutes"``, or by default until what has landed is done."""
         trigger = {"availableNow": True} if every is None else {"processingTime": every}
-        writer = self.prepare(stream).writeStream.outputMode(self.output_mode).foreachBatch(self.apply)
+        writer = self.prepare(stream).writeStream.outputMode(self.output_mode).foreachBatch(self._run_batch)
         return writer.option("checkpointLocation", f"{self.folder}/checkpoint").trigger(**trigger).start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from bytetally.plans.sql import reference_sql
+from bytetally.plans.sql import sql_for
 
 
 def run_sql(data_dir: str, query: str) -> pa.Table:
@@ -21,9 +21,9 @@ def run_sql(data_dir: str, query: str) -> pa.Table:
         return connection.sql(query).to_arrow_table()
 
 
-def reference(data_dir: str, name: str) -> pa.Table:
+def sql_result(data_dir: str, name: str) -> pa.Table:
     """The named result according to the library's SQL."""
-    return run_sql(data_dir, reference_sql(name))
+    return run_sql(data_dir, sql_for(name))
 
 
 def _plain(value):

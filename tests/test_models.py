@@ -16,7 +16,7 @@ from bytetally.operators.usage import bucket_sizes, daily_usage, in_period
 from bytetally.plans import modelling
 from bytetally.schemas import HOLDING, PRICE
 from bytetally.sources.inputs import BILL, HISTORY, PRICING
-from tests.compare import assert_same_rows, reference
+from tests.compare import assert_same_rows, sql_result
 from tests.rows import GIB, NAN, bill_line, daily, day, frame, sku, snapshot
 
 BUCKET = ["gcp_project", "bucket_name"]
@@ -25,7 +25,7 @@ UNUSABLE = [snapshot(None), snapshot("2025-01-20", NAN), snapshot("2025-01-20",
 
 def size_matrix(data_dir: str) -> pd.DataFrame:
     """Buckets by days, with NaN where a bucket was not observed."""
-    sizes = reference(data_dir, "bucket_sizes").to_pandas(date_as_object=False)
+    sizes = sql_result(data_dir, "bucket_sizes").to_pandas(date_as_object=False)
     return sizes.pivot(index=BUCKET, columns="observation_date", values="size_gib").sort_index(axis=1)
 
 
@@ -160,7 +160,7 @@ def clip(values: np.ndarray) -> tuple:
 
 
 def test_baseline_equals_clipping_each_group_by_hand(spark, data_dir):
-    groups = reference(data_dir, "daily_growth").to_pandas().groupby(["region", "storage_class"]).growth
+    groups = sql_result(data_dir, "daily_growth").to_pandas().groupby(["region", "storage_class"]).growth
     expected = [(*key, *clip(values.to_numpy())) for key, values in groups]
     assert_same_rows(modelling.clipped_growth_baseline(spark, data_dir), expected)
 
@@ -176,7 +176,7 @@ def test_baseline_keeps_equal_values_and_those_on_the_limit_and_stops_after_ten_
 
 
 def test_rates_reach_the_least_possible_loss(spark, data_dir):
-    examples = reference(data_dir, "billed_usage").to_pandas()
+    examples = sql_result(data_dir, "billed_usage").to_pandas()
     usage = examples.pivot(
         index=["usage_month", "gcp_project", "billed_usd"], columns=["region", "storage_class"], values="gib_months"
     )

@@ -5,10 +5,10 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from bytetally.plans import catalogue
-from bytetally.plans.sql import has_reference_sql
-from tests.compare import assert_same_rows, reference
+from bytetally.plans.sql import has_sql
+from tests.compare import assert_same_rows, sql_result
 
-EXACT_PLANS = [name for name in catalogue() if has_reference_sql(name)]
+EXACT_PLANS = [name for name in catalogue() if has_sql(name)]
 
 
 @pytest.fixture(scope="module")
@@ -27,7 +27,7 @@ def results(request, spark, data_dirs):
 @pytest.mark.parametrize("data", ["sample", "awkward"])
 @pytest.mark.parametrize("name", EXACT_PLANS)
 def test_plan_matches_its_sql(results, data_dirs, name, data):
-    result, expected = results[name, data].result(), reference(data_dirs[data], name)
+    result, expected = results[name, data].result(), sql_result(data_dirs[data], name)
     assert expected.num_rows > 0
     assert result.column_names == expected.column_names
     assert_same_rows(result, expected)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from bytetally.operators.sketches import active_buckets, bucket_sketches, size_quantiles
 from bytetally.plans.audits import approx_label_cardinality
 from bytetally.plans.usage import approx_active_buckets, approx_size_quantiles
-from tests.compare import reference, rows_of
+from tests.compare import rows_of, sql_result
 from tests.rows import at, day
 
 
@@ -20,15 +20,15 @@ def assert_estimates(estimated, exact, exact_columns: int) -> None:
 
 
 def test_active_buckets(spark, data_dir):
-    assert_estimates(approx_active_buckets(spark, data_dir), reference(data_dir, "exact_active_buckets"), 2)
+    assert_estimates(approx_active_buckets(spark, data_dir), sql_result(data_dir, "exact_active_buckets"), 2)
 
 
 def test_label_cardinality(spark, data_dir):
-    assert_estimates(approx_label_cardinality(spark, data_dir), reference(data_dir, "exact_label_cardinality"), 5)
+    assert_estimates(approx_label_cardinality(spark, data_dir), sql_result(data_dir, "exact_label_cardinality"), 5)
 
 
 def test_size_quantiles_are_values_near_their_rank(spark, data_dir):
-    groups = reference(data_dir, "daily_usage").to_pandas().groupby(["observation_date", "storage_class"])
+    groups = sql_result(data_dir, "daily_usage").to_pandas().groupby(["observation_date", "storage_class"])
     estimates = rows_of(approx_size_quantiles(spark, data_dir))
     assert len(estimates) == groups.ngroups
     for date, storage_class, count, *quantiles, greatest in estimates:

@@ -15,7 +15,7 @@ from bytetally.streaming.cost import DailyCost, ProjectTotals
 from bytetally.streaming.readings import CleanReadings, MeanObjectSize
 from bytetally.streaming.windows import ReportingSessions, SlidingSizeStats
 from tests.awkward_tables import AwkwardTables
-from tests.compare import assert_same_rows, reference, rows_of
+from tests.compare import assert_same_rows, rows_of, sql_result
 from tests.faults import stop_before_move
 from tests.rows import GIB, at, day, delivery, land, point, series, snapshot, staged
 
@@ -72,7 +72,7 @@ def test_restarts_lose_and_repeat_nothing(spark, tmp_path, name, job_class, kind
     with stop_before_checkpoint(job_class):
         run()
     land(data, kind, third)
-    expected = reference(str(data), name)
+    expected = sql_result(str(data), name)
     assert_same_rows(run(), expected)
 
     land(data, kind, [])

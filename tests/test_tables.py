@@ -4,8 +4,9 @@ from types import SimpleNamespace
 
 import pytest
 
+from bytetally.sources.files import Folder, TemporaryFolder
 from bytetally.sources.inputs import HISTORY
-from bytetally.sources.scratch import materialize, new_run_id, shared_folder
+from bytetally.sources.scratch import materialize, new_run_id, scratch_scope, shared_folder
 from bytetally.sources.snapshot_table import MissingTableError, SnapshotTable
 from bytetally.sources.versioned_table import VersionedTable
 from tests.compare import assert_same_rows, rows_of
@@ -35,6 +36,13 @@ def test_second_setup_keeps_the_data_even_in_a_new_catalog_entry(spark, table, t
     assert_same_rows(adopted.scan(), table.scan())
 
 
+def test_a_location_may_hold_spaces_and_quotes(spark, tmp_path):
+    table = SnapshotTable(spark, f"test_{new_run_id()}", "sizes").create(str(tmp_path / "the team's data"))
+    table.append(frame(spark, HISTORY, [snapshot("2025-03-01")]))
+    table.append_once(frame(spark, HISTORY, daily("2025-03-01", [1, 2])), "one")
+    assert table.scan().count() == len(list(tmp_path.glob("the team's data/sizes/observation_date=*/*.parquet"))) == 3
+
+
 def test_no_records_is_a_success_but_no_table_is_not(spark, table):
     assert table.append(None) == table.append(frame(spark, HISTORY, [])) == 0
     with pytest.raises(MissingTableError):
@@ -99,6 +107,20 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert all(shared_folder(spark).removeprefix("file:") in file for file in stored.inputFiles())
 
 
+def test_a_scope_removes_only_what_was_stored_inside_it(spark):
+    before = materialize(spark.range(3))
+    with scratch_scope():
+        inside = materialize(spark.range(3)).inputFiles()
+    after = materialize(spark.range(3))
+    assert not any(Folder(spark, file).exists() for file in inside)
+    assert before.count() == after.count() == 3
+
+
+def test_an_existing_folder_can_never_become_temporary(spark, tmp_path):
+    with pytest.raises(FileExistsError):
+        TemporaryFolder(spark, str(tmp_path))
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     session = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
