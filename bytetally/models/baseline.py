@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from bytetally.operators.skew import broadcast_if_small
+from bytetally.operators.skew import broadcast_if_small, freeze
 from bytetally.schemas import DAY, HOLDING, PRICE_KEY
 from bytetally.sources.scratch import materialize
 
@@ -45,12 +45,13 @@ def clipped_baseline(growth: DataFrame, deviations: float = 3.0, max_rounds: int
     has_outliers = (low > F.col("least")) | (high < F.col("greatest"))
 
     start = _describe(values).withColumns({"value_count": F.col("kept_count"), "rounds": F.lit(0)})
-    groups = broadcast_if_small(start)
+    groups = freeze(start)
     for number in range(1, max_rounds + 1):
         limits = groups.where(has_outliers).select(*PRICE_KEY, "value_count", low.alias("low"), high.alias("high"))
         if limits.isEmpty():
             break
-        kept = values.join(limits, list(PRICE_KEY)).where(F.col("growth").between(F.col("low"), F.col("high")))
+        limited = values.join(broadcast_if_small(limits), list(PRICE_KEY))
+        kept = limited.where(F.col("growth").between(F.col("low"), F.col("high")))
         clipped = _describe(kept, "value_count").withColumn("rounds", F.lit(number))
-        groups = broadcast_if_small(clipped.unionByName(groups.where(~has_outliers)))
+        groups = freeze(clipped.unionByName(groups.where(~has_outliers)))
     return groups.select(*PRICE_KEY, "value_count", "kept_count", "mean_growth", "stddev_growth", "rounds")

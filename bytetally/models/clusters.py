@@ -8,7 +8,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bytetally.operators.skew import broadcast_if_small
+from bytetally.operators.skew import broadcast_if_small, freeze
 from bytetally.operators.usage import bucket_sizes, in_period
 from bytetally.schemas import BUCKET, DAY
 from bytetally.sources.scratch import materialize
@@ -45,7 +45,7 @@ def cluster_growth(
         assigned = k_means.fit(vectors).transform(vectors)
 
     centre = F.array(*(F.avg(F.col("profile")[week]) for week in range(weeks))).alias("centre")
-    centres = broadcast_if_small(assigned.groupBy("cluster_id").agg(centre, F.count("*").alias("members")))
+    centres = freeze(assigned.groupBy("cluster_id").agg(centre, F.count("*").alias("members")))
     distance = F.sqrt(sum((F.col("profile")[week] - F.col("centre")[week]) ** 2 for week in range(weeks)))
-    members = assigned.join(centres, "cluster_id").select(*BUCKET, "cluster_id", distance.alias("distance"))
-    return Clustering(members, centres)
+    members = assigned.join(broadcast_if_small(centres), "cluster_id")
+    return Clustering(members.select(*BUCKET, "cluster_id", distance.alias("distance")), centres)

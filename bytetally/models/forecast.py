@@ -17,9 +17,13 @@ from bytetally.schemas import BUCKET, DAY
 # The usual retention cycles, in days.
 CYCLES = (7, 14, 30)
 # Growth is measured, and models are compared, over this many recent days.
-FIT_DAYS = 35
+FIT_DAYS = 56
 # Trends are tried this many days ahead. Were it a cycle's length, a flat line would seem to fit that cycle.
 TRIAL_DAYS = 5
+# No single day counts for more than this in a trial, so that glitches do not choose the model.
+MAX_TRIAL_ERROR = 0.1
+# A cycle repeats noise as well, so its trial error counts this many times that of a trend.
+CYCLE_HANDICAP = 1.5
 # The origin's size is taken for a glitch if it is this far from the trend of the last few days.
 GLITCH_ERROR, GLITCH_DAYS = 0.15, 5
 # Compound growth beyond about 10% a day never lasts.
@@ -40,6 +44,11 @@ def _trends(level: Column, days: Column) -> dict[str, Column]:
     }
 
 
+def _middle_of(first: Column, second: Column, third: Column) -> Column:
+    """The median of three values; if some are null, one of the others."""
+    return F.greatest(F.least(first, second), F.least(F.greatest(first, second), third))
+
+
 def _fit(sizes: DataFrame, origin: date, cycles: Sequence[int]) -> DataFrame:
     """One row per bucket with the parameters of every model, and the name of the best as ``model``."""
     size, age = F.col("size_gib"), F.col("age")
@@ -54,21 +63,23 @@ def _fit(sizes: DataFrame, origin: date, cycles: Sequence[int]) -> DataFrame:
     medians = {name: F.median(F.when(is_recent, F.col(name))).over(bucket) for name in ("step", "rate")}
     days = days.withColumns(medians).fillna(0.0, list(medians))
 
-    trials = _trends(F.col(f"before_{TRIAL_DAYS}"), F.lit(TRIAL_DAYS))
-    trials |= {f"cycle_{cycle}": F.col(f"before_{cycle}") for cycle in cycles}
-
-    def scored(position: int, model: str) -> Column:
-        error = F.coalesce(F.avg(F.when(is_recent, relative_error(trials[model], size))), F.lit(1.0))
-        return F.struct(error.alias("error"), F.lit(position).alias("position"), F.lit(model).alias("model"))
+    def trial_error(predicted: Column) -> Column:
+        error = F.least(relative_error(predicted, size), F.lit(MAX_TRIAL_ERROR))
+        return F.coalesce(F.avg(F.when(is_recent & predicted.isNotNull(), error)), F.lit(1.0))
 
+    trends = _trends(F.col(f"before_{TRIAL_DAYS}"), F.lit(TRIAL_DAYS))
+    errors = {model: trial_error(predicted) for model, predicted in trends.items()}
+    errors |= {f"cycle_{cycle}": CYCLE_HANDICAP * trial_error(F.col(f"before_{cycle}")) for cycle in cycles}
+    # Ties go to the model that is listed first, which is the simpler one.
+    ranking = (F.struct(errors[model], F.lit(place), F.lit(model).alias("model")) for place, model in enumerate(errors))
     return days.groupBy(*BUCKET).agg(
         F.count("*").alias("observed_days"),
         F.max(F.when(age == 0, size)).alias("origin_gib"),
         F.median(F.when(age < GLITCH_DAYS, _trends(size, age)["linear"])).alias("typical_gib"),
         F.max("step").alias("step"),
         F.max("rate").alias("rate"),
-        F.map_from_entries(F.collect_list(F.when(age < 2 * max(cycles), F.struct(age, size)))).alias("by_age"),
-        F.least(*(scored(position, model) for position, model in enumerate(trials)))["model"].alias("model"),
+        F.map_from_entries(F.collect_list(F.when(age < 3 * max(cycles), F.struct(age, size)))).alias("by_age"),
+        F.least(*ranking)["model"].alias("model"),
     )
 
 
@@ -86,8 +97,8 @@ def forecast_sizes(
 
     forecasts = _trends(level, ahead)
     for cycle in cycles:
-        same_phase = (F.try_element_at("by_age", F.pmod(-ahead, F.lit(cycle)) + back) for back in (0, cycle))
-        forecasts[f"cycle_{cycle}"] = F.coalesce(*same_phase, forecasts["linear"])
+        same_phase = (F.try_element_at("by_age", F.pmod(-ahead, F.lit(cycle)) + back * cycle) for back in range(3))
+        forecasts[f"cycle_{cycle}"] = F.coalesce(_middle_of(*same_phase), forecasts["linear"])
     predicted = F.coalesce(*(F.when(F.col("model") == model, value) for model, value in forecasts.items()))
     return (
         fitted.where(last.isNotNull() & (F.col("observed_days") >= min_observed_days))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bytetally.operators.billing import in_billed_months, monthly_bills, storage_lines
-from bytetally.operators.skew import broadcast_if_small
+from bytetally.operators.skew import broadcast_if_small, freeze
 from bytetally.operators.spend import PROJECT_MONTH, with_gib_months
 from bytetally.schemas import PRICE, PRICE_KEY
 from bytetally.sources.scratch import materialize
@@ -89,33 +89,35 @@ def solve_non_negative(products: np.ndarray) -> np.ndarray:
     return current / norms
 
 
-def _with_block_rates(rates: DataFrame, block: int, solution: np.ndarray) -> DataFrame:
-    table = pa.table({"position": np.arange(len(solution)), "fitted": solution})
-    fitted = rates.sparkSession.createDataFrame(table).withColumn("block", F.lit(block))
-    updated = rates.join(fitted, ["block", "position"], "left")
-    return updated.withColumn(PRICE, F.coalesce("fitted", PRICE)).drop("fitted")
+def _zero_rates(examples: DataFrame, rates_per_block: int) -> DataFrame:
+    """Every key with a rate of zero, the ``block`` that it is fitted in and its ``position`` there."""
+    keys = freeze(examples.groupBy(*PRICE_KEY).agg(F.count("*").alias("example_count")))
+    block = F.pmod(F.xxhash64(*PRICE_KEY), F.lit(keys.count() // rates_per_block + 1))
+    position = F.row_number().over(Window.partitionBy("block").orderBy(*PRICE_KEY)) - 1
+    return freeze(keys.withColumn("block", block).withColumns({"position": position, PRICE: F.lit(0.0)}))
+
+
+def _refit_block(examples: DataFrame, rates: DataFrame, block: int, size: int) -> tuple[DataFrame, float]:
+    """The rates with those of one block made as good as the others allow, and their loss."""
+    products = _normal_equations(examples.join(broadcast_if_small(rates), list(PRICE_KEY)), block, size)
+    solution = solve_non_negative(products)
+    fitted = rates.sparkSession.createDataFrame(pa.table({"position": np.arange(size), "fitted": solution}))
+    both = rates.join(fitted.withColumn("block", F.lit(block)), ["block", "position"], "left")
+    weights = np.append(solution, -1)
+    loss = max(float(weights @ products @ weights), 0.0)
+    return freeze(both.withColumn(PRICE, F.coalesce("fitted", PRICE)).drop("fitted")), loss
 
 
 def fit_rates(usage: DataFrame, lines: DataFrame, rates_per_block: int = RATES_PER_BLOCK) -> RateFit:
     """Fit one rate per region and class so that each project's monthly usage best predicts its bill."""
     examples = materialize(_examples(usage, lines))
-    keys = examples.groupBy(*PRICE_KEY).agg(F.count("*").alias("example_count"))
-    blocks = F.pmod(F.xxhash64(*PRICE_KEY), F.lit(keys.count() // rates_per_block + 1))
-    position = F.row_number().over(Window.partitionBy("block").orderBy(*PRICE_KEY)) - 1
-    rates = materialize(keys.withColumn("block", blocks).withColumns({"position": position, PRICE: F.lit(0.0)}))
-    block_sizes = dict(rates.groupBy("block").count().collect())
-
-    losses: list[float] = []
-    while block_sizes:
-        for block, size in block_sizes.items():
-            products = _normal_equations(examples.join(broadcast_if_small(rates), list(PRICE_KEY)), block, size)
-            solution = solve_non_negative(products)
-            rates = _with_block_rates(rates, block, solution)
-            losses = losses or [float(products[-1, -1])]
-        residual = np.append(solution, -1)
-        losses.append(max(float(residual @ products @ residual), 0.0))
-        if len(block_sizes) == 1 or losses[-2] - losses[-1] <= TOLERANCE * losses[0]:
-            break
-        rates = materialize(rates)
-    losses = losses or [0.0]
-    return RateFit(rates.select(*PRICE_KEY, "example_count", PRICE), loss=losses[-1], zero_rate_loss=losses[0])
+    rates = _zero_rates(examples, rates_per_block)
+    blocks = rates.groupBy("block").count().collect()
+    bills = examples.groupBy(*PROJECT_MONTH).agg(F.max("y").alias("y"))
+    loss = zero_rate_loss = bills.select(F.sum(F.col("y") ** 2)).first()[0] or 0.0
+    while True:
+        loss_before = loss
+        for block, size in blocks:
+            rates, loss = _refit_block(examples, rates, block, size)
+        if len(blocks) <= 1 or loss_before - loss <= TOLERANCE * zero_rate_loss:
+            return RateFit(rates.select(*PRICE_KEY, "example_count", PRICE), loss, zero_rate_loss)

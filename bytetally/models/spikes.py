@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bytetally.operators.growth import with_median, with_median_deviation
-from bytetally.operators.skew import broadcast_if_small
+from bytetally.operators.skew import broadcast_if_small, freeze
 from bytetally.schemas import BUCKET, DAY, HOLDING, PRICE
 from bytetally.sources.scratch import materialize
 
@@ -56,10 +56,12 @@ def find_spikes(
 
     Much is more than ``deviations`` median absolute deviations and more than ``min_share`` of the spend.
     """
-    days = changes.groupBy(DAY).agg(F.sum("prior_usd").alias("estate_usd"), F.sum("change_usd").alias("rise_usd"))
-    # One row per day, so this window sees a calendar and not the estate.
-    before = Window.orderBy(F.unix_date(DAY)).rangeBetween(-baseline_days, -1)
-    judged = days.withColumn("rises", F.collect_list("rise_usd").over(before)).where(F.size("rises") >= min_baseline)
+    totals = F.sum("prior_usd").alias("estate_usd"), F.sum("change_usd").alias("rise_usd")
+    days = freeze(changes.groupBy(DAY).agg(*totals))
+    later = F.explode(F.sequence(F.lit(1), F.lit(baseline_days)))
+    served = days.withColumn("later", later).groupBy(F.date_add(DAY, "later").alias(DAY))
+    baselines = served.agg(F.collect_list("rise_usd").alias("rises"))
+    judged = days.join(baselines.where(F.array_size("rises") >= min_baseline), DAY)
     spread = with_median_deviation(with_median(judged, "rises", "usual_rise_usd"), "rises", "usual_rise_usd", "spread")
     limit = F.greatest(deviations * F.col("spread"), min_share * F.col("estate_usd"))
     is_spike = (F.col("rise_usd") > 0) & (F.col("rise_usd") - F.col("usual_rise_usd") > limit)
@@ -81,7 +83,7 @@ def _outside(shares: DataFrame, slices: DataFrame) -> DataFrame:
     """The holdings of the slices' days that those slices do not cover."""
     chosen = slices.select(DAY, F.struct(*HOLDING).alias("slice"))
     differences = [F.col("slice")[column] != F.col(column) for column in HOLDING]
-    return shares.join(chosen, DAY).where(F.greatest(*differences)).drop("slice")
+    return shares.join(broadcast_if_small(chosen), DAY).where(F.greatest(*differences)).drop("slice")
 
 
 def explain_spikes(historical_cost: DataFrame, max_slices: int = 3, min_explained: float = 0.1) -> DataFrame:
@@ -103,7 +105,7 @@ def explain_spikes(historical_cost: DataFrame, max_slices: int = 3, min_explaine
     picks = []
     for rank in range(1, max_slices + 1):
         worthwhile = F.col("explained_share") >= (min_explained if picks else 0)
-        best = broadcast_if_small(_best_slices(shares).where(worthwhile))
+        best = freeze(_best_slices(shares).where(worthwhile))
         picks.append(best.withColumn("slice_rank", F.lit(rank)))
         shares = _outside(shares, best)
     return (

@@ -15,7 +15,7 @@ from bytetally.operators.pricing import (
     price_candidates,
     storage_tests,
 )
-from bytetally.operators.skew import broadcast_if_small
+from bytetally.operators.skew import broadcast_if_small, freeze
 from bytetally.schemas import DAY, HOLDING, PRICE, PRICE_KEY
 
 
@@ -47,9 +47,9 @@ def sku_dispositions(pricing: DataFrame) -> DataFrame:
 
 def unpriced_usage(snapshots: DataFrame, prices: DataFrame) -> DataFrame:
     """The regions and classes in the history that get no price, with the cause and how much is affected."""
-    priced = broadcast_if_small(prices.where(F.col("region").isNotNull() & F.col(PRICE).isNotNull()).select(*PRICE_KEY))
+    priced = freeze(prices.where(F.col("region").isNotNull() & F.col(PRICE).isNotNull()).select(*PRICE_KEY))
     buckets = (
-        snapshots.join(priced, list(PRICE_KEY), "left_anti")
+        snapshots.join(broadcast_if_small(priced), list(PRICE_KEY), "left_anti")
         .groupBy(*HOLDING)
         .agg(F.count("*").alias("snapshot_count"), F.max("observed_at").alias("last_observed_at"))
     )

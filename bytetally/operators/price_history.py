@@ -15,11 +15,12 @@ from bytetally.schemas import DAY, HOLDING, PRICE, PRICE_KEY
 
 def _with_adjacent_exports(listings: DataFrame) -> DataFrame:
     """Add the times of the exports just before and after each row's own."""
-    # One row per export, so this window sees a calendar and not the price list.
-    by_time = Window.orderBy("export_time")
-    exports = listings.select("export_time").distinct()
-    calendar = exports.withColumns(
-        {"previous_export": F.lag("export_time").over(by_time), "next_export": F.lead("export_time").over(by_time)}
+    # The list has one entry per export, so it grows with the calendar and not with the price list.
+    exports = listings.agg(F.sort_array(F.collect_set("export_time")).alias("times"))
+    calendar = exports.select("times", F.posexplode("times").alias("number", "export_time")).select(
+        "export_time",
+        F.get("times", F.col("number") - 1).alias("previous_export"),
+        F.get("times", F.col("number") + 1).alias("next_export"),
     )
     return listings.join(broadcast_if_small(calendar), "export_time")
 

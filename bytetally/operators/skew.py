@@ -31,15 +31,24 @@ def store_for_join(side: DataFrame) -> DataFrame:
     return F.broadcast(stored) if (size.get["bytes"] or 0) <= MAX_BROADCAST_BYTES else stored
 
 
-def broadcast_if_small(lookup: DataFrame) -> DataFrame:
-    """Compute a lookup that should be tiny, such as a price list, and pin its rows in the plan for broadcast.
+def _pinned(rows: DataFrame) -> DataFrame | None:
+    """The rows as constants in the plan, or ``None`` if there are too many for that."""
+    head = rows.limit(MAX_PINNED_ROWS + 1).toArrow()
+    if head.num_rows > MAX_PINNED_ROWS or head.nbytes > MAX_BROADCAST_BYTES:
+        return None
+    return rows.sparkSession.createDataFrame(head, rows.schema)
 
-    If it turns out larger it goes through ``store_for_join``. Either way its rows are fixed from here on.
-    """
-    head = lookup.limit(MAX_PINNED_ROWS + 1).toArrow()
-    if head.num_rows <= MAX_PINNED_ROWS and head.nbytes <= MAX_BROADCAST_BYTES:
-        return F.broadcast(lookup.sparkSession.createDataFrame(head, lookup.schema))
-    return store_for_join(lookup)
+
+def freeze(rows: DataFrame) -> DataFrame:
+    """Compute a result that should be tiny once, for repeated use. If it turns out larger it is stored."""
+    pinned = _pinned(rows)
+    return materialize(rows) if pinned is None else pinned
+
+
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    """Like ``store_for_join``, for a lookup such as a price list that is usually too tiny to be worth a file."""
+    pinned = _pinned(lookup)
+    return store_for_join(lookup) if pinned is None else F.broadcast(pinned)
 
 
 def sort_spreading_ties(rows: DataFrame, *order: Column) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from bytetally.jobs.derived_tables import CompactHistory, CostTable, CurrentSizes, PriceHistory, WeeklyUsage
 from bytetally.jobs.recovery import DAILY_RUN_TIME, backfill, catch_up, recovered_table
 from bytetally.operators.pricing import price_lookup
-from bytetally.operators.skew import broadcast_if_small
+from bytetally.operators.skew import freeze
 from bytetally.plans.workspace import Workspace
 from bytetally.schemas import DAY, SNAPSHOT_COLUMNS
 from bytetally.sources.inputs import ATTEMPTS, HISTORY, POINTS, PRICING, STAGED
@@ -72,7 +72,7 @@ def refresh_cost_table(spark: SparkSession, data_dir: str, work_dir: str | None
     """Store the daily cost report, refresh the days that staged records touch, and return the table."""
     work = Workspace(spark, work_dir)
     history = work.snapshot_table(HISTORY.read(spark, data_dir))
-    prices = broadcast_if_small(price_lookup(PRICING.read(spark, data_dir)))
+    prices = freeze(price_lookup(PRICING.read(spark, data_dir)))
     costs = CostTable(spark, work.path("daily_cost"))
     if costs.is_new():
         costs.build(history.scan(), prices)

@@ -8,7 +8,7 @@ from bytetally.jobs.merge import merge_into
 from bytetally.operators.points import newest_size, size_deliveries
 from bytetally.operators.pricing import attach_prices
 from bytetally.operators.reports import price_snapshots
-from bytetally.operators.skew import broadcast_if_small, store_for_join
+from bytetally.operators.skew import freeze, store_for_join
 from bytetally.operators.validation import invalid_records, valid_records
 from bytetally.schemas import DAY, HOLDING, PRICE, SERIES
 from bytetally.sources.scratch import write_once
@@ -22,7 +22,7 @@ class DailyCost(StreamJob):
 
     def __init__(self, prices: DataFrame, folder: str):
         super().__init__(folder)
-        self.prices = broadcast_if_small(prices)
+        self.prices = freeze(prices)
         columns = f"""
             {DAY} DATE, gcp_project STRING, bucket_name STRING, region STRING, storage_class STRING,
             gibibytes DOUBLE, monthly_cost_usd DOUBLE, record_count BIGINT
@@ -60,7 +60,7 @@ class ProjectTotals(StreamJob):
 
     def __init__(self, prices: DataFrame, folder: str):
         super().__init__(folder)
-        self.prices = broadcast_if_small(prices)
+        self.prices = freeze(prices)
         columns = """
             gcp_project STRING, series_count BIGINT, unpriced_series BIGINT,
             gibibytes DOUBLE, monthly_cost_usd DOUBLE, newest_observed_at TIMESTAMP
