@@ -73,8 +73,8 @@ def _follow(args: argparse.Namespace) -> int:
 def _cost(args: argparse.Namespace) -> int:
     """Value the snapshot table at the newest prices."""
     table = _open_table(args)
-    snapshots = table.scan(args.first_day, args.last_day)
-    return _deliver(cost_report(snapshots, PRICING.scan(table.spark, args.pricing), args.by_bucket), args)
+    pricing = PRICING.scan(table.spark, args.pricing) if args.pricing else table.spark.table(args.pricing_table)
+    return _deliver(cost_report(table.scan(args.first_day, args.last_day), pricing, args.by_bucket), args)
 
 
 def _usage(args: argparse.Namespace) -> int:
@@ -154,7 +154,9 @@ def build_parser() -> argparse.ArgumentParser:
     follow.add_argument("--every", help="keep running at this interval, such as '10 minutes'")
 
     cost = command("cost", _cost, _add_table_arguments, _add_period_arguments, _add_output_arguments)
-    cost.add_argument("--pricing", required=True, help="the price list export")
+    price_list = cost.add_mutually_exclusive_group(required=True)
+    price_list.add_argument("--pricing", help="the price list export, as Parquet files")
+    price_list.add_argument("--pricing-table", help="the price list export, as a table of the catalog")
     cost.add_argument("--by-bucket", action="store_true")
 
     usage = command("usage", _usage, _add_table_arguments, _add_period_arguments, _add_output_arguments)

@@ -51,7 +51,7 @@ class CompactHistory(VersionedTable):
         super().__init__(spark, path, f"{SNAPSHOTS}, {DAY} DATE, copies BIGINT", partition_by=DAY)
 
     def rewrite(self, snapshots: DataFrame) -> None:
-        """Replace the days that ``snapshots`` cover, which may come from this very table; others stay."""
+        """Replace whole days by ``snapshots``, which may come from this very table. Other days stay."""
         self.replace(count_copies(snapshots).withColumn(DAY, utc_date("observed_at")), days=[])
 
 
@@ -117,7 +117,11 @@ class PointHistory(VersionedTable):
         """
         super().__init__(spark, path, columns, partition_by=DAY)
 
-    def add_polls(self, series: DataFrame, load_number: int = 0) -> None:
+    def build(self, series: DataFrame) -> None:
+        """Fill the table afresh from all polls."""
+        self.replace(flatten_points(series).withColumn(DAY, utc_date("observed_at")))
+
+    def add_polls(self, series: DataFrame, load_number: int) -> None:
         """Merge in the points of new polls. Loads are numbered upwards, and repeating the last is harmless."""
 
         def combine(points: DataFrame) -> DataFrame:

@@ -74,10 +74,8 @@ def latest_point_per_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return points.latest_point_per_series(POINTS.read(spark, data_dir))
 
 
-def flatten_series_points(
-    spark: SparkSession, data_dir: str, load_number: int = 0, work_dir: str | None = None
-) -> DataFrame:
+def flatten_series_points(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Store every measurement of the overlapping polls once, by day, and return the stored points."""
     history = PointHistory(spark, Workspace(spark, work_dir).path("points"))
-    history.add_polls(POLLED_SERIES.read(spark, data_dir), load_number)
+    history.build(POLLED_SERIES.read(spark, data_dir))
     return history.read().drop(DAY)

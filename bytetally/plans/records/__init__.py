@@ -9,6 +9,7 @@ from bytetally.plans.workspace import Workspace
 from bytetally.schemas import DAY
 from bytetally.sources.inputs import HISTORY, STAGED
 from bytetally.sources.json_files import read_insert_rows, write_insert_rows
+from bytetally.sources.scratch import new_run_id
 
 
 def validate_records(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
@@ -46,6 +47,6 @@ def append_retry_safe(spark: SparkSession, data_dir: str, work_dir: str | None =
 
 def export_snapshots_json(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Export the history as JSON lines in the warehouse's insert format, and return them read back."""
-    folder = Workspace(spark, work_dir).path("rows")
+    folder = Workspace(spark, work_dir).path(f"exports/run={new_run_id()}")
     write_insert_rows(HISTORY.read(spark, data_dir), folder)
     return read_insert_rows(spark, folder)

@@ -25,10 +25,18 @@ class Input:
         """Read files of this kind from any path, in any format that Spark reads."""
         return spark.read.schema(self.schema).option("mode", "FAILFAST").format(file_format).load(path)
 
-    def follow(self, spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
-        """Read the files under a path, and those that land there later at any depth, as a stream."""
-        options = {"mode": "FAILFAST", "maxFileAge": _ANY_FILE_AGE, "recursiveFileLookup": "true"}
-        return spark.readStream.schema(self.schema).options(**options).format(file_format).load(path)
+    def follow(
+        self, spark: SparkSession, path: str, file_format: str = "parquet", max_batch_bytes: int | None = None
+    ) -> DataFrame:
+        """Read the files under a path, and those that land there later at any depth, as a stream.
+
+        With ``max_batch_bytes`` a large backlog is worked off, and checkpointed, in steps. Do not set it
+        for polls that span several files, because a poll must be validated whole.
+        """
+        reader = spark.readStream.schema(self.schema).format(file_format)
+        if max_batch_bytes is not None:
+            reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
+        return reader.load(path, mode="FAILFAST", maxFileAge=_ANY_FILE_AGE, recursiveFileLookup=True)
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """Read this table from a folder of tables."""

@@ -44,7 +44,9 @@ def land(data_dir: Path, kind: Input, rows: Iterable[dict]) -> None:
     """Add rows to a table of a data folder, as one new file."""
     folder = Path(kind.path_in(str(data_dir)))
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(as_arrow(kind, rows), folder / f"part-{next(_ids)}.parquet")
+    # A running stream must never see half a file.
+    pq.write_table(as_arrow(kind, rows), folder / "_incoming")
+    (folder / "_incoming").rename(folder / f"part-{next(_ids)}.parquet")
 
 
 def snapshot(when, gib=1.0, bucket="b", project="p", region="north1", storage_class="REGIONAL", **others) -> dict:

@@ -169,7 +169,7 @@ def test_a_rollup_replaces_its_weeks_and_keeps_older_ones(spark, tmp_path):
 
 def test_overlapping_polls_merge_into_the_point_history_once(spark, tmp_path):
     history = PointHistory(spark, str(tmp_path))
-    history.add_polls(frame(spark, POLLED_SERIES, [series("2025-05-02", [point(WHEN, 1)])]))
+    history.build(frame(spark, POLLED_SERIES, [series("2025-05-02", [point(WHEN, 1)])]))
     later = frame(spark, POLLED_SERIES, [series("2025-05-03", [point("2025-05-02", 3), point(WHEN, 2)])])
     for _ in range(2):
         history.add_polls(later, load_number=1)

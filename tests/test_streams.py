@@ -1,5 +1,6 @@
 """Streams give the batch result however their input is ordered, grouped and interrupted."""
 
+import os
 from contextlib import contextmanager
 from pathlib import Path
 from random import Random
@@ -7,7 +8,9 @@ from unittest import mock
 
 import pytest
 
-from bytetally.plans import catalogue, streams
+from bytetally.plans import catalogue
+from bytetally.plans.cost import price_lookup
+from bytetally.schemas import COUNT_METRIC
 from bytetally.sources.inputs import PAGES, POINTS, POLLED_SERIES, PRICING, STAGED
 from bytetally.streaming.alerts import SizeJumpAlerts
 from bytetally.streaming.collector import IncrementalCollector
@@ -112,10 +115,39 @@ def test_a_late_point_joins_two_sessions_and_leaves_old_ones_alone(spark, tmp_pa
     assert job.sessions.folders([day("2025-01-01")]) == oldest
 
 
+def test_a_backlog_is_worked_off_in_steps_and_old_files_are_not_skipped(spark, tmp_path):
+    job, landing = CleanReadings(spark, str(tmp_path / "state")), POINTS.path_in(str(tmp_path))
+    feed(spark, job, tmp_path, ("2025-04-01", 1))
+    backlog = Path(landing) / "restored"
+    for gib in (3, 2):
+        land(backlog, POINTS, [delivery(point("2025-04-01", gib * GIB))])
+    for file in backlog.rglob("part-*"):
+        os.utime(file, (1e9, 1e9))
+
+    query = job.start(POINTS.follow(spark, landing, max_batch_bytes=1))
+    query.awaitTermination()
+    assert query.lastProgress.batchId == 2
+    assert rows_of(job.result().select("total_bytes")) == [(3 * GIB,)]
+
+
+def test_a_running_stream_takes_up_files_as_they_land(spark, tmp_path):
+    land(tmp_path, POINTS, [delivery(point("2025-04-01", objects=4), metric=COUNT_METRIC)])
+    job = MeanObjectSize(spark, str(tmp_path / "state"))
+    query = job.start(POINTS.stream(spark, str(tmp_path)), every="100 milliseconds")
+    try:
+        query.processAllAvailable()
+        assert job.result().isEmpty()
+        land(tmp_path, POINTS, [delivery(point("2025-04-01", 10.0))])
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert rows_of(job.result().select("object_count", "mean_object_bytes")) == [(4, 2.5)]
+
+
 def test_invalid_records_are_quarantined_once(spark, tmp_path):
     land(tmp_path, PRICING, [])
     land(tmp_path, STAGED, [staged(snapshot("2025-05-01")), staged(snapshot("2025-05-01", -1))])
-    job = DailyCost(streams.price_lookup(spark, str(tmp_path)), str(tmp_path / "state"))
+    job = DailyCost(price_lookup(spark, str(tmp_path)), str(tmp_path / "state"))
     with stop_before_checkpoint(DailyCost):
         job.catch_up(STAGED.stream(spark, str(tmp_path)))
 
