@@ -15,6 +15,7 @@ from bytetally.operators.reports import cost_report, latest_snapshot, latest_sna
 from bytetally.plans import catalogue
 from bytetally.schemas import SIZE_METRIC
 from bytetally.session import build_session
+from bytetally.sources.days import on_days
 from bytetally.sources.files import Folder
 from bytetally.sources.inputs import POLLED_SERIES, PRICING
 from bytetally.sources.snapshot_table import DEFAULT_DATABASE, DEFAULT_TABLE, SnapshotTable
@@ -79,7 +80,13 @@ def _cost(args: argparse.Namespace) -> int:
 
 def _usage(args: argparse.Namespace) -> int:
     """Report the latest sizes in the snapshot table, or their growth."""
-    return _deliver(_USAGE_REPORTS[args.report](_open_table(args).scan(args.first_day, args.last_day)), args)
+    table = _open_table(args)
+    snapshots = table.scan(args.first_day, args.last_day)
+    if args.report == "latest":
+        # The newest snapshot lies in the newest partition, so no other needs to be read.
+        days = [day for day in table.days() if day <= (args.last_day or date.max)]
+        snapshots = snapshots.where(on_days(days[-1:]))
+    return _deliver(_USAGE_REPORTS[args.report](snapshots), args)
 
 
 def _plan_options(plan: Callable) -> list[inspect.Parameter]:

@@ -6,8 +6,9 @@ The inputs have one row per bucket or holding and day, so every window here is b
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bytetally.functions.times import utc_date, week_start
+from bytetally.functions.times import week_start
 from bytetally.operators.costly import with_costly_column
+from bytetally.operators.usage import observation_day
 from bytetally.schemas import BUCKET, DAY, HOLDING
 
 
@@ -68,7 +69,7 @@ def unchanged_periods(usage: DataFrame, min_observed_days: int = 14) -> DataFram
 
 def bucket_turnover(snapshots: DataFrame) -> DataFrame:
     """For each day, the buckets that are active, new, back after a gap, dropped, or gone for good."""
-    active = snapshots.select(*BUCKET, utc_date("observed_at").alias(DAY)).dropna().distinct()
+    active = snapshots.select(*BUCKET, observation_day(snapshots)).dropna().distinct()
     by_day = Window.partitionBy(*BUCKET).orderBy(DAY)
     spaced = active.select(
         DAY,

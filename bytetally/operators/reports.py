@@ -8,10 +8,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bytetally.functions.times import utc_date
 from bytetally.functions.units import bytes_to_gib, monthly_cost
 from bytetally.operators.pricing import attach_prices, price_lookup
 from bytetally.operators.skew import sort_spreading_ties, store_for_join
+from bytetally.operators.usage import observation_day
 from bytetally.schemas import BUCKET, DAY, PRICE, PRICE_KEY, SNAPSHOT_COLUMNS
 
 
@@ -20,7 +20,7 @@ def price_snapshots(snapshots: DataFrame, prices: DataFrame) -> DataFrame:
     size = F.col("total_bytes")
     return attach_prices(snapshots, prices).select(
         *SNAPSHOT_COLUMNS,
-        utc_date("observed_at").alias(DAY),
+        observation_day(snapshots),
         PRICE,
         bytes_to_gib(size).alias("gibibytes"),
         monthly_cost(size, F.col(PRICE)).alias("monthly_cost_usd"),
@@ -84,6 +84,6 @@ def latest_snapshot_per_bucket(snapshots: DataFrame) -> DataFrame:
 
 def storage_growth(snapshots: DataFrame) -> DataFrame:
     """The mean snapshot size per day and bucket name; newest day first, then largest."""
-    days = snapshots.groupBy(utc_date("observed_at").alias("date"), "bucket_name")
+    days = snapshots.groupBy(observation_day(snapshots).alias("date"), "bucket_name")
     means = days.agg(bytes_to_gib(F.avg("total_bytes")).alias("avg_gb"))
     return sort_spreading_ties(means, F.desc_nulls_last("date"), F.desc_nulls_last("avg_gb"))

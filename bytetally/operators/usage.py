@@ -2,7 +2,7 @@
 
 from datetime import UTC, date, datetime, time, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bytetally.functions.times import utc_date
@@ -10,6 +10,11 @@ from bytetally.functions.units import bytes_to_gib, is_real_size, unsigned_zero
 from bytetally.schemas import BUCKET, DAY, HOLDING
 
 
+def observation_day(snapshots: DataFrame) -> Column:
+    """Each snapshot's UTC day: the partition column where there is one, so that filters on it prune."""
+    return F.col(DAY) if DAY in snapshots.columns else utc_date("observed_at").alias(DAY)
+
+
 def in_period(snapshots: DataFrame, first_day: date | None, last_day: date | None) -> DataFrame:
     """The snapshots of a period of UTC days; both ends are included, and either may be open.
 
@@ -32,7 +37,7 @@ def usable_snapshots(snapshots: DataFrame) -> DataFrame:
         snapshots = snapshots.where(F.col(column).isNotNull())
     size = F.col("total_bytes")
     return snapshots.where(is_real_size(size)).select(
-        *HOLDING, utc_date("observed_at").alias(DAY), unsigned_zero(bytes_to_gib(size)).alias("gibibytes")
+        *HOLDING, observation_day(snapshots), unsigned_zero(bytes_to_gib(size)).alias("gibibytes")
     )
 
 

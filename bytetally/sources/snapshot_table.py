@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from bytetally.functions.times import utc_date
 from bytetally.schemas import DAY, SNAPSHOT_COLUMNS
-from bytetally.sources.days import clustered_by_day
+from bytetally.sources.days import clustered_by_day, partition_day
 from bytetally.sources.files import Folder
 from bytetally.sources.scratch import write_once
 
@@ -90,6 +90,11 @@ class SnapshotTable:
         details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name}")
         return details.where(F.col("col_name") == "Location").first()["data_type"]
 
+    def days(self) -> list[date]:
+        """The days that have snapshots, oldest first. They come from the catalog; no file is read."""
+        names = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
+        return sorted(filter(None, (partition_day(name) for (name,) in names)))
+
     def scan(self, first_day: date | None = None, last_day: date | None = None) -> DataFrame:
         """Read the history, or only the partitions of a period. Both ends are included and optional."""
         rows = self.spark.table(self.name)

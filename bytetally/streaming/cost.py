@@ -1,4 +1,8 @@
-"""Streams that keep costs current. Prices are fixed when a job is created."""
+"""Streams that keep costs current.
+
+Prices are fixed when a job is created. Stored rows are not repriced when it resumes with other prices,
+so start a new folder when the price list changes.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

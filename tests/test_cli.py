@@ -6,7 +6,7 @@ from bytetally import cli
 from bytetally.sources.inputs import HISTORY, POLLED_SERIES, PRICING
 from bytetally.sources.scratch import new_run_id
 from tests.compare import assert_same_rows
-from tests.rows import GIB, daily, land, point, series, sku
+from tests.rows import GIB, daily, frame, land, point, series, sku, snapshot
 
 
 @pytest.fixture
@@ -40,6 +40,13 @@ def test_setup_collect_and_report(spark, run, tmp_path, reports, capsys):
     assert "good" in capsys.readouterr().out
 
 
+@pytest.mark.parametrize(("period", "gib"), [([], 3.0), (["--last-day", "2025-03-02"], 1.0)])
+def test_latest_report_finds_the_newest_day_of_its_period(spark, run, table, tmp_path, period, gib):
+    table.append(frame(spark, HISTORY, [*daily("2025-03-01", [1, None, 3]), snapshot(None)]))
+    assert run("usage", "latest", "--database", table.database, *period, "--output", tmp_path / "latest") == 0
+    assert_same_rows(spark.read.parquet(str(tmp_path / "latest")).select("total_gb"), [(gib,)])
+
+
 def test_follow_collects_each_poll_once(run, table, tmp_path):
     land(tmp_path, POLLED_SERIES, [series("2025-05-02", [point("2025-05-02")])])
     paths = "--series", POLLED_SERIES.path_in(tmp_path), "--state-dir", tmp_path / "state"
