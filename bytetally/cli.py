@@ -10,14 +10,14 @@ from datetime import date, datetime, time
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bytetally.jobs.collector import ALL_PROJECTS, RunSettings, run_daily_collection
+from bytetally.jobs.collector import ALL_PROJECTS, RunSettings, collect_pages, run_daily_collection
 from bytetally.operators.reports import cost_report, latest_snapshot, latest_snapshot_per_bucket, storage_growth
 from bytetally.plans import catalogue
 from bytetally.schemas import SIZE_METRIC
 from bytetally.session import build_session
 from bytetally.sources.days import on_days
 from bytetally.sources.files import Folder
-from bytetally.sources.inputs import POLLED_SERIES, PRICING
+from bytetally.sources.inputs import PAGES, POLLED_SERIES, PRICING
 from bytetally.sources.snapshot_table import DEFAULT_DATABASE, DEFAULT_TABLE, SnapshotTable
 from bytetally.streaming.collector import IncrementalCollector
 
@@ -63,6 +63,15 @@ def _collect(args: argparse.Namespace) -> int:
     return run.exit_code
 
 
+def _collect_pages(args: argparse.Namespace) -> int:
+    """Collect a folder of raw response pages, landed as JSON lines, onto the snapshot table."""
+    table = _open_table(args)
+    collection = collect_pages(PAGES.scan(table.spark, args.pages, "json"), table, args.report_dir, args.metric_type)
+    if collection.failed:
+        collection.failed_polls().show(truncate=False)
+    return 1 if collection.failed else 0
+
+
 def _follow(args: argparse.Namespace) -> int:
     """Collect every poll that has landed since the last call, exactly once."""
     table = _open_table(args)
@@ -156,6 +165,11 @@ def build_parser() -> argparse.ArgumentParser:
     collect.add_argument("--report-dir", required=True)
     collect.add_argument("--attempt", type=int, default=0, help="the scheduler's attempt number, for the log")
 
+    pages = command("collect-pages", _collect_pages, _add_table_arguments)
+    pages.add_argument("--pages", required=True, help="the folder of landed pages")
+    pages.add_argument("--metric-type", default=SIZE_METRIC, help="the metric that holds bucket sizes")
+    pages.add_argument("--report-dir", required=True)
+
     follow = command("follow", _follow, _add_table_arguments, _add_series_arguments)
     follow.add_argument("--state-dir", required=True, help="holds the checkpoint and the poll reports")
     follow.add_argument("--every", help="keep running at this interval, such as '10 minutes'")

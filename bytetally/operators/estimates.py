@@ -46,7 +46,10 @@ def _project_usage(usage: DataFrame) -> DataFrame:
 
 
 def _tier_schedules(candidates: DataFrame) -> DataFrame:
-    """Per key, the first-tier price and the distinct schedules: arrays of ``(start, end, usd)`` bands."""
+    """Per key, the first-tier price and the distinct schedules: arrays of ``(start, end, usd)`` bands.
+
+    A key has as many schedules as one export has SKUs for it, however much usage there is.
+    """
 
     def positioned(tier: Column, position: Column) -> Column:
         return F.struct(tier["start_usage_amount"].alias("start"), position, tier["usd_amount"].alias("usd"))

@@ -75,7 +75,9 @@ def readings_for_runs(runs: DataFrame, deliveries: DataFrame) -> DataFrame:
 def _poll_count_changes(readings: DataFrame) -> DataFrame:
     """How each count that a poll would make changes with the poll's time ``at``, per project and poll day.
 
-    A reading adds one to each count for a single stretch of time, from which follow two changes.
+    A reading adds one to each count for a single stretch of time, from which follow two changes. To count
+    a series once, only its newest reading, or its newest readable one, stands for it at any moment. The
+    window that finds those sees two days of one series at most.
     """
     observed, received = F.col("observed"), F.col("received")
     expired, readable = observed + MICROS_PER_DAY, F.greatest(observed, received)

@@ -1,12 +1,15 @@
 """The command line."""
 
+import json
+
 import pytest
 
 from bytetally import cli
-from bytetally.sources.inputs import HISTORY, POLLED_SERIES, PRICING
+from bytetally.sources.inputs import HISTORY, PAGES, POLLED_SERIES, PRICING
+from bytetally.sources.json_files import land_pages
 from bytetally.sources.scratch import new_run_id
 from tests.compare import assert_same_rows
-from tests.rows import GIB, daily, frame, land, point, series, sku, snapshot
+from tests.rows import GIB, daily, frame, labels, land, page, point, series, sku, snapshot
 
 
 @pytest.fixture
@@ -47,6 +50,16 @@ def test_latest_report_finds_the_newest_day_of_its_period(spark, run, table, tmp
     assert_same_rows(spark.read.parquet(str(tmp_path / "latest")).select("total_gb"), [(gib,)])
 
 
+def test_collecting_pages_fails_on_an_unreadable_one_but_keeps_other_polls(spark, run, table, tmp_path, reports):
+    body = json.dumps({"time_series": [labels() | {"points": [point("2025-05-02")]}]})
+    # The second body is cut off on purpose.
+    pages = [page(body, "2025-05-02"), page(body[:-1], "2025-05-02", "other")]
+    land_pages(frame(spark, PAGES, pages), str(tmp_path / "pages"))
+    options = "--database", table.database, "--pages", tmp_path / "pages", "--report-dir", reports
+    assert run("collect-pages", *options) == 1
+    assert table.scan().count() == 1
+
+
 def test_follow_collects_each_poll_once(run, table, tmp_path):
     land(tmp_path, POLLED_SERIES, [series("2025-05-02", [point("2025-05-02")])])
     paths = "--series", POLLED_SERIES.path_in(tmp_path), "--state-dir", tmp_path / "state"
