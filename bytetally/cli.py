@@ -142,7 +142,8 @@ def _add_plan_arguments(parser: argparse.ArgumentParser, plan: Callable) -> None
             parser.add_argument(flag, action="store_true")
         else:
             parse = kind.fromisoformat if kind in (date, datetime, time) else kind
-            parser.add_argument(flag, type=parse, default=option.default, help="default: %(default)s")
+            count = "+" if typing.get_origin(option.annotation) is Sequence else None
+            parser.add_argument(flag, type=parse, nargs=count, default=option.default, help="default: %(default)s")
 
 
 def build_parser() -> argparse.ArgumentParser:

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from bytetally.functions.times import utc_date
 from bytetally.jobs.merge import merge_into
 from bytetally.jobs.writer import quarantine_invalid
+from bytetally.operators.lookback import readings_for_runs
 from bytetally.operators.points import newest_size, replay_schedule, size_deliveries
-from bytetally.operators.runs import failed_runs, readings_for_runs
+from bytetally.operators.runs import failed_runs
 from bytetally.operators.skew import store_for_join
 from bytetally.schemas import DAY, HOLDING, RUN, SERIES, SERIES_LABELS
 from bytetally.sources.days import distinct_days, on_days

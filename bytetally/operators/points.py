@@ -128,11 +128,16 @@ def replay_schedule(points: DataFrame, run_time: time, metric_type: str = SIZE_M
     return latest_point_per_series(assigned, metric_type, per=["run_at"])
 
 
-def time_weighted_usage(readings: DataFrame, longest_hold: timedelta = LOOKBACK) -> DataFrame:
-    """GiB-hours per holding and UTC day. A reading holds until the next one, but ``longest_hold`` at most."""
+def with_held_until(readings: DataFrame, longest_hold: timedelta = LOOKBACK) -> DataFrame:
+    """Add ``held_until``: a reading holds until the next one of its series, but ``longest_hold`` at most."""
     observed_at = F.col("observed_at")
     followed = with_preceding(readings, SERIES, epoch_hour(observed_at), observed_at.desc(), "next_at", observed_at)
-    spans = followed.withColumn("held_until", F.least("next_at", shift(observed_at, longest_hold)))
+    return followed.withColumn("held_until", F.least("next_at", shift(observed_at, longest_hold))).drop("next_at")
+
+
+def time_weighted_usage(readings: DataFrame, longest_hold: timedelta = LOOKBACK) -> DataFrame:
+    """GiB-hours per holding and UTC day, each reading counting for as long as it holds."""
+    observed_at, spans = F.col("observed_at"), with_held_until(readings, longest_hold)
     first_day, last_day = utc_date(observed_at), utc_date(shift("held_until", -timedelta.resolution))
     days = F.sequence(F.unix_date(first_day), F.unix_date(last_day))
     pieces = spans.withColumn("day", F.explode(days)).withColumn("usage_date", F.date_from_unix_date("day"))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bytetally.operators import audits, price_history, runs, sketches
+from bytetally.operators import audits, lookback, price_history, runs, sketches
 from bytetally.operators.points import clean_readings, feed_delays, size_deliveries
 from bytetally.plans.cost import price_lookup
 from bytetally.sources.inputs import ATTEMPTS, HISTORY, POINTS, POLLED_SERIES, PRICING
@@ -50,7 +50,8 @@ def feed_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def points_missed_by_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each successful run, the series it saw stale or not at all because points arrived late."""
-    return runs.points_missed_by_runs(ATTEMPTS.read(spark, data_dir), size_deliveries(POINTS.read(spark, data_dir)))
+    successful = runs.successful_runs(ATTEMPTS.read(spark, data_dir))
+    return lookback.points_missed_by_runs(successful, size_deliveries(POINTS.read(spark, data_dir)))
 
 
 def approx_label_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,9 +1,9 @@
 """Collecting snapshots from monitoring responses."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from bytetally.jobs.collector import ALL_PROJECTS, RunSettings, collect_pages, collect_series, run_daily_collection
 from bytetally.jobs.derived_tables import PointHistory
@@ -17,6 +17,7 @@ from bytetally.schemas import DAY, SIZE_METRIC
 from bytetally.sources.inputs import HISTORY, PAGES, POINTS, POLLED_SERIES, PRICING
 from bytetally.sources.json_files import land_pages
 from bytetally.sources.scratch import write_report
+from bytetally.sources.snapshot_table import DEFAULT_TABLE
 
 
 def collect_snapshots(
@@ -30,14 +31,20 @@ def collect_snapshots(
 
 
 def daily_collection_run(
-    spark: SparkSession, data_dir: str, poll_time: datetime | None = None, work_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    projects: Sequence[str] = (ALL_PROJECTS,),
+    poll_time: datetime | None = None,
+    database: str | None = None,
+    table: str = DEFAULT_TABLE,
+    work_dir: str | None = None,
 ) -> DataFrame:
     """Collect each project's newest poll onto the history, and return its outcome and its stored rows."""
-    work = Workspace(spark, work_dir)
-    table = work.snapshot_table(HISTORY.read(spark, data_dir))
-    settings = RunSettings([ALL_PROJECTS], poll_time, table.database, table.table)
+    work = Workspace(spark, work_dir, database)
+    settings = RunSettings(projects, poll_time, work.database, table)
+    history = work.snapshot_table(HISTORY.read(spark, data_dir), table)
     run = run_daily_collection(POLLED_SERIES.read(spark, data_dir), settings, work.reports)
-    stored = table.scan().groupBy(F.col("gcp_project").alias("poll_project")).agg(F.count("*").alias("rows_in_table"))
+    stored = history.scan().groupBy("gcp_project").count().toDF("poll_project", "rows_in_table")
     return run.outcomes.join(stored, "poll_project", "left").fillna({"rows_in_table": 0})
 
 

@@ -23,8 +23,8 @@ def snapshot_table_setup(
     location: str | None = None,
 ) -> DataFrame:
     """Set up the snapshot table, load the history, set it up again, and list the stored partitions."""
-    work = Workspace(spark, location)
-    snapshots = work.snapshot_table(HISTORY.read(spark, data_dir), database, table)
+    work = Workspace(spark, location, database)
+    snapshots = work.snapshot_table(HISTORY.read(spark, data_dir), table)
     partitions = snapshots.create(work.folder).scan().groupBy(DAY)
     return partitions.agg(
         F.count("*").alias("row_count"),

@@ -12,11 +12,15 @@ log = logging.getLogger(__name__)
 
 
 class Workspace:
-    """A folder of tables and reports: the given one, or else a new one under the shared folder."""
+    """A folder of tables and reports: the given one, or else a new one under the shared folder.
 
-    def __init__(self, spark: SparkSession, folder: str | None = None):
+    Unless a ``database`` is named, each folder has one of its own, so workspaces never share a table.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str | None = None, database: str | None = None):
         self.spark = spark
         self.folder = (folder or new_folder(spark, "work")).rstrip("/")
+        self.database = database or f"{DEFAULT_DATABASE}_{hashlib.sha256(self.folder.encode()).hexdigest()[:16]}"
         self.reports = self.path("reports")
         log.info("tables and reports are kept in %s", self.folder)
 
@@ -24,15 +28,9 @@ class Workspace:
         """A path inside the folder."""
         return f"{self.folder}/{name}"
 
-    def snapshot_table(
-        self, history: DataFrame | None = None, database: str | None = None, table: str = DEFAULT_TABLE
-    ) -> SnapshotTable:
-        """Set up the folder's snapshot table if it is absent, and load a starting history into it once.
-
-        Unless it is named, each folder has a database of its own, so workspaces never share a table.
-        """
-        database = database or f"{DEFAULT_DATABASE}_{hashlib.sha256(self.folder.encode()).hexdigest()[:16]}"
-        snapshots = SnapshotTable(self.spark, database, table).create(self.folder)
+    def snapshot_table(self, history: DataFrame | None = None, name: str = DEFAULT_TABLE) -> SnapshotTable:
+        """Set up the folder's snapshot table if it is absent, and load a starting history into it once."""
+        table = SnapshotTable(self.spark, self.database, name).create(self.folder)
         if history is not None:
-            snapshots.append_once(history, "starting_history")
-        return snapshots
+            table.append_once(history, "starting_history")
+        return table

@@ -68,6 +68,15 @@ def test_follow_collects_each_poll_once(run, table, tmp_path):
     assert table.scan().count() == 1
 
 
+def test_a_plan_takes_lists_and_times_as_options(spark, run, tmp_path):
+    land(tmp_path, HISTORY, [snapshot("2025-05-01")])
+    land(tmp_path, POLLED_SERIES, [series("2025-05-02", [point("2025-05-02")], project) for project in "pqr"])
+    options = "--projects", "p", "q", "--poll-time", "2025-05-02T03:00+02:00", "--table", "sizes"
+    assert run("run", "daily_collection_run", "--data-dir", tmp_path, *options, "--output", tmp_path / "outcomes") == 0
+    outcomes = spark.read.parquet(str(tmp_path / "outcomes"))
+    assert_same_rows(outcomes.select("poll_project", "rows_in_table"), [("p", 2), ("q", 1)])
+
+
 def test_a_plan_takes_its_parameters_as_options(spark, run, tmp_path):
     land(tmp_path, HISTORY, daily("2025-03-01", [1, None, None, None, 2]))
     options = "--data-dir", tmp_path, "--longest-carry", 1, "--output", tmp_path / "filled", "--format", "json"
