@@ -36,7 +36,7 @@ def clipped_baseline(growth: DataFrame, deviations: float = 3.0, max_rounds: int
     """Per region and class, the mean and deviation of growth once outliers have been removed repeatedly.
 
     A few groups hold most values, so none is ever gathered. What a group has kept is always a range:
-    the values are stored once, and a round is one aggregate over those within each group's range.
+    the values are stored once, and each pass is one aggregate over those within each group's range.
     """
     values = materialize(growth)
     reach = deviations * _ROUNDING_SLACK * F.col("stddev_growth")
@@ -44,8 +44,7 @@ def clipped_baseline(growth: DataFrame, deviations: float = 3.0, max_rounds: int
     high = F.least("greatest", F.col("mean_growth") + reach)
     has_outliers = (low > F.col("least")) | (high < F.col("greatest"))
 
-    start = _describe(values).withColumns({"value_count": F.col("kept_count"), "rounds": F.lit(0)})
-    groups = freeze(start)
+    groups = freeze(_describe(values).withColumns({"value_count": F.col("kept_count"), "rounds": F.lit(0)}))
     for number in range(1, max_rounds + 1):
         limits = groups.where(has_outliers).select(*PRICE_KEY, "value_count", low.alias("low"), high.alias("high"))
         if limits.isEmpty():

@@ -25,7 +25,7 @@ SLICINGS = (
     [*BUCKET],
     [*HOLDING],
 )
-# Each column that a slice names adds this to its score, so a narrow slice beats a wide one around it.
+# What a slice explains counts this much more per column it names, so it beats a wider slice around it.
 SPECIFICITY_BONUS = 0.02
 
 
@@ -58,6 +58,7 @@ def find_spikes(
     """
     totals = F.sum("prior_usd").alias("estate_usd"), F.sum("change_usd").alias("rise_usd")
     days = freeze(changes.groupBy(DAY).agg(*totals))
+    # Each day's rise goes into the baseline of each of the days that follow it.
     later = F.explode(F.sequence(F.lit(1), F.lit(baseline_days)))
     served = days.withColumn("later", later).groupBy(F.date_add(DAY, "later").alias(DAY))
     baselines = served.agg(F.collect_list("rise_usd").alias("rises"))
@@ -68,7 +69,7 @@ def find_spikes(
     return spread.where(is_spike).select(DAY, "estate_usd", "rise_usd", "usual_rise_usd")
 
 
-def _best_slices(shares: DataFrame) -> DataFrame:
+def _best_slices(shares: DataFrame, min_explained: float) -> DataFrame:
     """For each day, the slice whose share of the excess most exceeds its share of the spend."""
     slices = shares.groupingSets([[DAY, *columns] for columns in SLICINGS], DAY, *HOLDING).agg(
         F.sum("explained_share").alias("explained_share"), F.sum("spend_share").alias("spend_share")
@@ -76,7 +77,8 @@ def _best_slices(shares: DataFrame) -> DataFrame:
     named = sum(F.col(column).isNotNull().cast("int") for column in HOLDING)
     score = F.col("explained_share") * (1 + SPECIFICITY_BONUS * named) - F.col("spend_share")
     best = F.max(F.struct(score.alias("score"), *HOLDING, "explained_share", "spend_share")).alias("best")
-    return slices.where(F.col("explained_share") > 0).groupBy(DAY).agg(best).select(DAY, "best.*").drop("score")
+    worthwhile = slices.where(F.col("explained_share") > min_explained)
+    return worthwhile.groupBy(DAY).agg(best).select(DAY, "best.*").drop("score")
 
 
 def _outside(shares: DataFrame, slices: DataFrame) -> DataFrame:
@@ -91,7 +93,7 @@ def explain_spikes(historical_cost: DataFrame, max_slices: int = 3, min_explaine
 
     Every holding is expected to rise in step with the estate, and its excess is what it rose beyond
     that. Slices are picked greedily, each from the holdings that earlier ones left, so their
-    ``explained_share`` adds up. After the first, a slice must explain at least ``min_explained``.
+    ``explained_share`` adds up. After the first, a slice must explain more than ``min_explained``.
     """
     changes = materialize(spend_changes(historical_cost))
     spikes = broadcast_if_small(find_spikes(changes))
@@ -104,8 +106,7 @@ def explain_spikes(historical_cost: DataFrame, max_slices: int = 3, min_explaine
 
     picks = []
     for rank in range(1, max_slices + 1):
-        worthwhile = F.col("explained_share") >= (min_explained if picks else 0)
-        best = freeze(_best_slices(shares).where(worthwhile))
+        best = freeze(_best_slices(shares, min_explained if picks else 0.0))
         picks.append(best.withColumn("slice_rank", F.lit(rank)))
         shares = _outside(shares, best)
     return (

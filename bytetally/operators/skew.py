@@ -78,11 +78,10 @@ def with_preceding(
     linked = rows.withColumn("_block", block).withColumns(
         {name: F.lag(value).over(in_block), "_followed": F.lead(F.lit(True), default=False).over(in_block)}
     )
+    # Inner rows keep their block. The ends of all blocks move to a null one, where they are neighbours.
     is_inner = F.col(name).isNotNull() & F.col("_followed")
     ends_together = linked.withColumn("_block", F.when(is_inner, F.col("_block")))
-    return ends_together.withColumn(name, F.coalesce(name, F.lag(value).over(in_block))).drop(
-        "_block", "_followed"
-    )
+    return ends_together.withColumn(name, F.coalesce(name, F.lag(value).over(in_block))).drop("_block", "_followed")
 
 
 def with_running_sums(

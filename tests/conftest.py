@@ -14,6 +14,15 @@ from tests.rows import land
 
 pytest.register_assert_rewrite("tests.compare")
 
+# These settings change no result. They cut the fixed cost of running thousands of tiny jobs.
+LOW_OVERHEAD = {
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=768m",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "3000",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -24,7 +33,7 @@ def spark(tmp_path_factory):
         .config("spark.sql.session.timeZone", "America/Los_Angeles")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .config("spark.driver.memory", "6g")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config(map=LOW_OVERHEAD)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
