@@ -41,7 +41,8 @@ def cluster_growth(
         assigned = profiles.withColumn("cluster_id", F.lit(0))
     else:
         vectors = profiles.withColumn("features", array_to_vector(F.col("profile")))
-        k_means = KMeans(predictionCol="cluster_id", k=clusters, seed=seed, maxIter=100, tol=1e-3)
+        # The default solver fails when seeding finds fewer distinct profiles than there are clusters.
+        k_means = KMeans(predictionCol="cluster_id", k=clusters, seed=seed, maxIter=100, tol=1e-3, solver="row")
         assigned = k_means.fit(vectors).transform(vectors)
 
     centre = F.array(*(F.avg(F.col("profile")[week]) for week in range(weeks))).alias("centre")

@@ -117,6 +117,16 @@ def test_clusters_follow_shape_not_size(spark):
     assert_same_rows(clustering.centres.drop("cluster_id"), [((0.5, 1.5), 2), ((1.0, 1.0), 1)])
 
 
+@pytest.mark.parametrize(("buckets", "shapes"), [(1, 1), (2, 2), (40, 1), (40, 3)])
+def test_fewer_shapes_than_clusters_each_get_their_own(spark, buckets, shapes):
+    history = []
+    for number in range(buckets):
+        history += daily("2025-01-13", [1.0] * 7 + [2.0 + number % shapes] * 21, bucket=f"b{number}")
+    clustering = clusters.cluster_growth(frame(spark, HISTORY, history), day("2025-01-13"), weeks=4)
+    assert clustering.centres.count() == shapes
+    assert_same_rows(clustering.members.select("distance"), [(0.0,)] * buckets)
+
+
 def split_cost(levels: np.ndarray, cuts) -> float:
     return sum(part.var() * len(part) + 0.5 for part in np.split(levels, cuts))
 
