@@ -19,7 +19,7 @@ from bytetally.operators.reports import daily_cost, price_snapshots
 from bytetally.operators.sketches import bucket_sketches, merge_bucket_sketches
 from bytetally.operators.usage import daily_usage, in_period
 from bytetally.operators.validation import valid_records
-from bytetally.schemas import DAY, PRICE, SERIES_LABELS, SNAPSHOTS
+from bytetally.schemas import DAY, PRICE, SERIES_LABELS, SIZE_METRIC, SNAPSHOTS
 from bytetally.sources.days import distinct_days, on_days
 from bytetally.sources.snapshot_table import SnapshotTable
 from bytetally.sources.versioned_table import VersionedTable
@@ -110,16 +110,20 @@ class WeeklyUsage(VersionedTable):
 class PointHistory(VersionedTable):
     """Every measurement that any poll returned, once."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, metric_type: str = SIZE_METRIC):
         columns = f"""
             {SERIES_LABELS}, observed_at TIMESTAMP, total_bytes DOUBLE,
             copies BIGINT, first_polled_at TIMESTAMP, {DAY} DATE
         """
         super().__init__(spark, path, columns, partition_by=DAY)
+        self.metric_type = metric_type
+
+    def _points(self, series: DataFrame) -> DataFrame:
+        return flatten_points(series, self.metric_type).withColumn(DAY, utc_date("observed_at"))
 
     def build(self, series: DataFrame) -> None:
         """Fill the table afresh from all polls."""
-        self.replace(flatten_points(series).withColumn(DAY, utc_date("observed_at")))
+        self.replace(self._points(series))
 
     def add_polls(self, series: DataFrame, load_number: int) -> None:
         """Merge in the points of new polls. Loads are numbered upwards, and repeating the last is harmless."""
@@ -132,7 +136,7 @@ class PointHistory(VersionedTable):
             )
 
         if not self.has_batch(load_number):
-            merge_into(self, flatten_points(series).withColumn(DAY, utc_date("observed_at")), combine, load_number)
+            merge_into(self, self._points(series), combine, load_number)
 
 
 class BucketSketches(VersionedTable):

@@ -12,7 +12,7 @@ from bytetally.operators.lookback import readings_for_runs
 from bytetally.operators.points import newest_size, replay_schedule, size_deliveries
 from bytetally.operators.runs import failed_runs
 from bytetally.operators.skew import store_for_join
-from bytetally.schemas import DAY, HOLDING, RUN, SERIES, SERIES_LABELS
+from bytetally.schemas import DAY, HOLDING, RUN, SERIES, SERIES_LABELS, SIZE_METRIC
 from bytetally.sources.days import distinct_days, on_days
 from bytetally.sources.scratch import materialize, write_report
 from bytetally.sources.snapshot_table import SnapshotTable
@@ -23,13 +23,19 @@ log = logging.getLogger(__name__)
 DAILY_RUN_TIME = time(2, 0)
 
 
-def backfill(points: DataFrame, table: SnapshotTable, report_dir: str, run_time: time = DAILY_RUN_TIME) -> DataFrame:
+def backfill(
+    points: DataFrame,
+    table: SnapshotTable,
+    report_dir: str,
+    run_time: time = DAILY_RUN_TIME,
+    metric_type: str = SIZE_METRIC,
+) -> DataFrame:
     """Replay the daily schedule and append the records of holding days that the history lacks.
 
     Returns the added rows. Existing rows are never touched, and a rerun adds nothing.
     """
     table.require()
-    replayed = materialize(replay_schedule(points, run_time).withColumn(DAY, utc_date("observed_at")))
+    replayed = materialize(replay_schedule(points, run_time, metric_type).withColumn(DAY, utc_date("observed_at")))
     records = quarantine_invalid(replayed, report_dir)
     covered = table.scan().where(on_days(distinct_days(records))).select(*HOLDING, DAY).distinct()
     lacking = records.join(store_for_join(covered), [*HOLDING, DAY], "left_anti")
@@ -44,7 +50,9 @@ def recovered_table(spark: SparkSession, path: str) -> VersionedTable:
     return VersionedTable(spark, path, columns, partition_by="run_date")
 
 
-def catch_up(attempts: DataFrame, points: DataFrame, recovered: VersionedTable, report_dir: str) -> DataFrame:
+def catch_up(
+    attempts: DataFrame, points: DataFrame, recovered: VersionedTable, report_dir: str, metric_type: str = SIZE_METRIC
+) -> DataFrame:
     """Store what each failed run should have collected, and return the failed runs that have no readings.
 
     Rows are keyed by run and series, so a rerun adds nothing, and a newer late point replaces its elder.
@@ -54,7 +62,7 @@ def catch_up(attempts: DataFrame, points: DataFrame, recovered: VersionedTable,
     def newest(rows: DataFrame) -> DataFrame:
         return newest_size(rows, ["scheduled_at", *SERIES, "run_date"])
 
-    found = readings_for_runs(runs, size_deliveries(points)).withColumn("run_date", utc_date("scheduled_at"))
-    merge_into(recovered, found, newest)
+    found = readings_for_runs(runs, size_deliveries(points, metric_type))
+    merge_into(recovered, found.withColumn("run_date", utc_date("scheduled_at")), newest)
     served = recovered.read().select(*RUN).distinct()
     return write_report(runs.join(served, list(RUN), "left_anti"), f"{report_dir}/unrecovered_runs")

@@ -7,20 +7,20 @@ from pyspark.sql import functions as F
 
 from bytetally.functions.times import epoch_hour, utc_date
 from bytetally.functions.units import BYTES_PER_GIB
-from bytetally.operators.points import READING, size_deliveries
+from bytetally.operators.points import READING
 from bytetally.operators.skew import store_for_join, with_preceding
-from bytetally.schemas import DAY, SERIES
+from bytetally.schemas import DAY, SERIES, SIZE_METRIC
 from bytetally.sources.days import distinct_days
 from bytetally.sources.scratch import materialize
 from bytetally.sources.versioned_table import VersionedTable
-from bytetally.streaming.job import StreamJob
+from bytetally.streaming.job import SizeFeedJob
 from bytetally.streaming.readings import READING_COLUMNS
 
 _LINK_COLUMNS = f"{READING_COLUMNS}, previous_at TIMESTAMP, previous_bytes DOUBLE"
 _END_OF_TIME = "9999-12-31T00:00:00Z"
 
 
-class SizeJumpAlerts(StreamJob):
+class SizeJumpAlerts(SizeFeedJob):
     """Keeps the standing alerts. A late or revised reading may add, change or withdraw some.
 
     Readings are stored as links that name their predecessor, and each series ends in a link without a
@@ -28,17 +28,21 @@ class SizeJumpAlerts(StreamJob):
     names it never lies before the new reading's day, so a batch reads only from its oldest day on.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, min_bytes: float = BYTES_PER_GIB, min_share: float = 0.5):
-        super().__init__(folder)
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        min_bytes: float = BYTES_PER_GIB,
+        min_share: float = 0.5,
+        metric_type: str = SIZE_METRIC,
+    ):
+        super().__init__(folder, metric_type)
         self.min_bytes = min_bytes
         self.min_share = min_share
         self.links = VersionedTable(spark, f"{folder}/links", f"{_LINK_COLUMNS}, {DAY} DATE", partition_by=DAY)
         alert_columns = f"{_LINK_COLUMNS}, direction STRING, {DAY} DATE"
         self.alerts = VersionedTable(spark, f"{folder}/alerts", alert_columns, partition_by=DAY)
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return size_deliveries(stream).drop("received_at")
-
     @staticmethod
     def _both(first: tuple[Column, Column], second: tuple[Column, Column]) -> list[Column | str]:
         """Selects two readings of a row's series, each given as a time and a size."""

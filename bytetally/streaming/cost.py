@@ -9,15 +9,15 @@ from pyspark.sql import functions as F
 
 from bytetally.functions.units import bytes_to_gib, monthly_cost
 from bytetally.jobs.merge import merge_into
-from bytetally.operators.points import newest_size, size_deliveries
+from bytetally.operators.points import newest_size
 from bytetally.operators.pricing import attach_prices
 from bytetally.operators.reports import price_snapshots
 from bytetally.operators.skew import freeze, store_for_join
 from bytetally.operators.validation import invalid_records, valid_records
-from bytetally.schemas import DAY, HOLDING, PRICE, SERIES
+from bytetally.schemas import DAY, HOLDING, PRICE, SERIES, SIZE_METRIC
 from bytetally.sources.scratch import write_once
 from bytetally.sources.versioned_table import VersionedTable
-from bytetally.streaming.job import StreamJob
+from bytetally.streaming.job import SizeFeedJob, StreamJob
 from bytetally.streaming.readings import READING_COLUMNS
 
 
@@ -55,15 +55,15 @@ class DailyCost(StreamJob):
         return self.costs.spark.read.parquet(f"{self.folder}/quarantine")
 
 
-class ProjectTotals(StreamJob):
+class ProjectTotals(SizeFeedJob):
     """Keeps each project's current storage and monthly rate, from the newest reading of each series.
 
     A changed project is summed afresh from its series. Adding and subtracting differences would let
     rounding errors depend on the order of arrival.
     """
 
-    def __init__(self, prices: DataFrame, folder: str):
-        super().__init__(folder)
+    def __init__(self, prices: DataFrame, folder: str, metric_type: str = SIZE_METRIC):
+        super().__init__(folder, metric_type)
         self.prices = freeze(prices)
         columns = """
             gcp_project STRING, series_count BIGINT, unpriced_series BIGINT,
@@ -72,9 +72,6 @@ class ProjectTotals(StreamJob):
         self.series = VersionedTable(prices.sparkSession, f"{folder}/series", READING_COLUMNS)
         self.projects = VersionedTable(prices.sparkSession, f"{folder}/projects", columns)
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return size_deliveries(stream).drop("received_at")
-
     def _totals(self, series: DataFrame) -> DataFrame:
         size = F.col("total_bytes")
         return (

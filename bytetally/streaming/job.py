@@ -5,6 +5,8 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from bytetally.operators.points import size_deliveries
+from bytetally.schemas import SIZE_METRIC
 from bytetally.sources.scratch import scratch_scope
 
 
@@ -42,3 +44,14 @@ class StreamJob(ABC):
         """Process everything that has landed since the checkpoint, stop, and return the result."""
         self.start(stream).awaitTermination()
         return self.result()
+
+
+class SizeFeedJob(StreamJob, ABC):
+    """A stream over the point feed that works on the decoded deliveries of its size metric."""
+
+    def __init__(self, folder: str, metric_type: str = SIZE_METRIC):
+        super().__init__(folder)
+        self.metric_type = metric_type
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return size_deliveries(stream, self.metric_type)

@@ -5,25 +5,22 @@ from pyspark.sql import functions as F
 
 from bytetally.functions.times import utc_date
 from bytetally.jobs.merge import merge_into
-from bytetally.operators.points import READING, clean_readings, size_and_count_deliveries, size_deliveries
-from bytetally.schemas import DAY, SERIES_LABELS
+from bytetally.operators.points import READING, clean_readings, size_and_count_deliveries
+from bytetally.schemas import COUNT_METRIC, DAY, SERIES_LABELS, SIZE_METRIC
 from bytetally.sources.versioned_table import VersionedTable
-from bytetally.streaming.job import StreamJob
+from bytetally.streaming.job import SizeFeedJob, StreamJob
 
 READING_COLUMNS = f"{SERIES_LABELS}, observed_at TIMESTAMP, total_bytes DOUBLE"
 
 
-class CleanReadings(StreamJob):
+class CleanReadings(SizeFeedJob):
     """Turns the at-least-once point feed into one size reading per series and time."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(folder)
+    def __init__(self, spark: SparkSession, folder: str, metric_type: str = SIZE_METRIC):
+        super().__init__(folder, metric_type)
         columns = f"{READING_COLUMNS}, first_received_at TIMESTAMP, {DAY} DATE"
         self.readings = VersionedTable(spark, f"{folder}/readings", columns, partition_by=DAY)
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return size_deliveries(stream)
-
     @staticmethod
     def _combine(rows: DataFrame) -> DataFrame:
         deliveries = rows.withColumnRenamed("first_received_at", "received_at")
@@ -44,13 +41,17 @@ class MeanObjectSize(StreamJob):
     takes, which a stream-to-stream join could only do by keeping all of history as state.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(
+        self, spark: SparkSession, folder: str, size_metric: str = SIZE_METRIC, count_metric: str = COUNT_METRIC
+    ):
         super().__init__(folder)
+        self.size_metric = size_metric
+        self.count_metric = count_metric
         columns = f"{READING_COLUMNS}, object_count BIGINT, {DAY} DATE"
         self.pairs = VersionedTable(spark, f"{folder}/pairs", columns, partition_by=DAY)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return size_and_count_deliveries(stream)
+        return size_and_count_deliveries(stream, self.size_metric, self.count_metric)
 
     @staticmethod
     def _combine(rows: DataFrame) -> DataFrame:

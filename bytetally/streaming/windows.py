@@ -9,14 +9,15 @@ from bytetally.functions.metrics import LOOKBACK
 from bytetally.functions.times import micros, shift, utc_date
 from bytetally.functions.units import bytes_to_gib
 from bytetally.jobs.merge import merge_into
-from bytetally.operators.points import size_deliveries
-from bytetally.schemas import BUCKET, PRICE_KEY
+from bytetally.schemas import BUCKET, PRICE_KEY, SIZE_METRIC
 from bytetally.sources.scratch import materialize
 from bytetally.sources.versioned_table import VersionedTable
-from bytetally.streaming.job import StreamJob
+from bytetally.streaming.job import SizeFeedJob
 
+LATE_AFTER = timedelta(hours=1)
 
-class SlidingSizeStats(StreamJob):
+
+class SlidingSizeStats(SizeFeedJob):
     """Points, late points and sizes per region and class, in 24-hour windows that start every 6 hours.
 
     This is a plain streaming aggregation. Its state gains four rows a day for each region and class,
@@ -25,8 +26,10 @@ class SlidingSizeStats(StreamJob):
 
     output_mode = "update"
 
-    def __init__(self, spark: SparkSession, folder: str, late_after: timedelta = timedelta(hours=1)):
-        super().__init__(folder)
+    def __init__(
+        self, spark: SparkSession, folder: str, late_after: timedelta = LATE_AFTER, metric_type: str = SIZE_METRIC
+    ):
+        super().__init__(folder, metric_type)
         self.late_after = late_after
         columns = """
             window_start TIMESTAMP, region STRING, storage_class STRING,
@@ -35,7 +38,7 @@ class SlidingSizeStats(StreamJob):
         self.windows = VersionedTable(spark, f"{folder}/windows", columns, partition_by="window_date")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        windows = size_deliveries(stream).groupBy(F.window("observed_at", "24 hours", "6 hours"), *PRICE_KEY)
+        windows = super().prepare(stream).groupBy(F.window("observed_at", "24 hours", "6 hours"), *PRICE_KEY)
         stats = windows.agg(
             F.count("*").alias("point_count"),
             F.count_if(F.col("received_at") > shift("observed_at", self.late_after)).alias("late_count"),
@@ -59,15 +62,15 @@ class SlidingSizeStats(StreamJob):
         return self.windows.read().drop("window_date")
 
 
-class ReportingSessions(StreamJob):
+class ReportingSessions(SizeFeedJob):
     """Each bucket's unbroken periods of reporting. A silence of more than ``gap`` ends one.
 
     Sessions are stored by the day they end on, so those that ended long before a batch's oldest point
     are not read again.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, gap: timedelta = LOOKBACK):
-        super().__init__(folder)
+    def __init__(self, spark: SparkSession, folder: str, gap: timedelta = LOOKBACK, metric_type: str = SIZE_METRIC):
+        super().__init__(folder, metric_type)
         self.gap = gap
         columns = """
             gcp_project STRING, bucket_name STRING, session_start TIMESTAMP, session_end TIMESTAMP,
@@ -76,7 +79,7 @@ class ReportingSessions(StreamJob):
         self.sessions = VersionedTable(spark, f"{folder}/sessions", columns, partition_by="end_date")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return size_deliveries(stream).select(*BUCKET, "observed_at")
+        return super().prepare(stream).select(*BUCKET, "observed_at")
 
     def _fragments(self, points: DataFrame) -> DataFrame:
         # Points within one slot of the gap's length always share a session, so a bucket with any number
