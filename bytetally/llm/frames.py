@@ -4,7 +4,7 @@ from collections.abc import Callable, Sequence
 from itertools import count
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
@@ -28,6 +28,11 @@ def document_key(id_col: str = "doc_id", text_col: str = "text") -> Column:
     return F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"))
 
 
+def bind(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value worked out once. Inside a lambda, Spark would work it out at each mention."""
+    return F.transform(F.array(value), use)[0]
+
+
 def unused_name(frame: DataFrame, stem: str) -> str:
     """A name for a working column that clashes with none of the frame's own."""
     taken = {name.lower() for name in frame.columns}
@@ -51,13 +56,6 @@ def per_row(function: Callable, returns: str) -> Callable[..., Column]:
     return F.arrow_udf(apply, spark_type)
 
 
-def store_measuring(frame: DataFrame, measure: Column) -> tuple[DataFrame, object]:
-    """Store a frame in the shared folder, and compute one aggregate of it in the same pass."""
-    observed = Observation()
-    stored = materialize(frame.observe(observed, measure.alias("value")))
-    return stored, observed.get["value"]
-
-
 def look_up(rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "left") -> DataFrame:
     """Join rows, of which many may share a key, to a table with one row per key.
 
