@@ -5,12 +5,15 @@ from pyspark.sql import functions as F
 
 from bytetally.llm.decontamination import find_contamination
 from bytetally.llm.frames import document_key, with_offsets, word_count
+from bytetally.llm.html_extraction import extract_main_text
+from bytetally.llm.licenses import scan_licenses
 from bytetally.llm.mixing import with_mix
 from bytetally.llm.quality import judge_quality
+from bytetally.llm.secret_scans import BASE_RULES, BlobLedger, scan_secrets
 from bytetally.llm.sharding import assign_shards
 from bytetally.llm.simhash import near_duplicate_groups
-from bytetally.llm.tables import BENCHMARK, DOCUMENTS, LABELS
-from bytetally.sources.scratch import materialize
+from bytetally.llm.tables import BENCHMARK, DOCUMENTS, LABELS, WEB_PAGES
+from bytetally.sources.scratch import materialize, new_folder
 
 SHARDS = 40
 RECORD_OVERHEAD_BYTES = 16
@@ -38,6 +41,43 @@ def cycling_weights(docs: DataFrame) -> DataFrame:
     return ranked.select("source", F.lit(list(SOURCE_WEIGHTS))[F.col("offset") % len(SOURCE_WEIGHTS)].alias("weight"))
 
 
+def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every web page's article as plain text."""
+    extracted = extract_main_text(WEB_PAGES.read(spark, data_dir))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that every document carries or names, and the closest of them with its Dice coefficient."""
+    closest = F.get("licenses", 0)
+    return scan_licenses(DOCUMENTS.read(spark, data_dir)).select(
+        "doc_id", closest["license_id"].alias("license_id"), closest["dice"].alias("dice"), "licenses"
+    )
+
+
+def document_secrets(spark: SparkSession, data_dir: str, ledger_dir: str | None = None) -> DataFrame:
+    """Every document's secrets as ``kind:start:end``, with counts and a digest of those that the base rules find.
+
+    Given the same ``ledger_dir`` again, only new texts are scanned. Without one a new ledger is begun.
+    """
+    ledger = BlobLedger(spark, ledger_dir or new_folder(spark, "ledger"))
+    scanned = scan_secrets(DOCUMENTS.read(spark, data_dir).select("doc_id", "text"), ledger)
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("secrets", lambda secret: secret["kind"].isin(*kinds))
+
+    def listed(secrets: Column) -> Column:
+        return F.array_join(F.transform(secrets, lambda one: F.concat_ws(":", one["kind"], one["start"], one["end"])), ",")
+
+    base_kinds = [rule.kind for rule in BASE_RULES]
+    return scanned.select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in base_kinds),
+        F.sha2(listed(of_kinds(*base_kinds)), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+    )
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's rule statistics and anomaly score, and whether it is good enough to keep."""
     verdicts = judge_quality(DOCUMENTS.read(spark, data_dir), LABELS.read(spark, data_dir))
