@@ -17,6 +17,8 @@ from bytetally.sources.scratch import materialize
 
 # A source's cutoff among the 63-bit draws is narrowed by ten bits, by ten more, and then to the draw itself.
 _UNDECIDED_BITS = (63, 53, 43, 0)
+# So many documents beyond the cutoff are tried for the gap, of less than one document, that it leaves.
+_NEXT_IN_LINE = 256
 
 
 @dataclass(frozen=True)
@@ -62,8 +64,35 @@ def _narrow_cutoff(draws: DataFrame, plan: DataFrame, undecided: int, remaining:
     return reached.where("missing >= 0 AND missing < size").drop("size")
 
 
+def _close_gaps(draws: DataFrame, cutoffs: DataFrame) -> DataFrame:
+    """Each ``cutoff`` with its ``fillers``: the later draws that come closest to what is still ``missing``.
+
+    The document at the cutoff would overshoot. Going on in line, each one that fits is taken, and the best
+    selection met on the way wins, also if its last document overshoots.
+    """
+    place = F.row_number().over(Window.partitionBy("source").orderBy("draw"))
+    left_out = draws.join(store_for_join(cutoffs), "source").where("draw >= cutoff").withColumn("place", place)
+    line = F.sort_array(F.collect_list(F.struct("draw", "size"))).alias("line")
+    lines = left_out.where(F.col("place") <= _NEXT_IN_LINE).groupBy("source", "cutoff", "missing").agg(line)
+
+    def selection(gap: Column, taken: Column) -> Column:
+        return F.struct(gap.alias("gap"), taken.alias("taken"))
+
+    def consider(state: Column, document: Column) -> Column:
+        fitting, best = state["fitting"], state["best"]
+        tried = selection(fitting["gap"] - document["size"], F.array_append(fitting["taken"], document["draw"]))
+        return F.struct(
+            F.when(tried["gap"] >= 0, tried).otherwise(fitting).alias("fitting"),
+            F.when(F.abs(tried["gap"]) < F.abs(best["gap"]), tried).otherwise(best).alias("best"),
+        )
+
+    nothing = selection(F.col("missing"), F.array().cast("array<long>"))
+    chosen = F.aggregate("line", F.struct(nothing.alias("fitting"), nothing.alias("best")), consider)
+    return lines.select("source", "cutoff", chosen["best"]["taken"].alias("fillers"))
+
+
 def _plan(draws: DataFrame, weights: DataFrame, recipe: Recipe) -> DataFrame:
-    """Per source: size, target, whole ``epochs``, and the draws taken once more: below ``cutoff``, and ``filler``."""
+    """Per source: size, target, whole ``epochs``, and the draws taken once more: below ``cutoff``, or ``fillers``."""
     sizes = draws.groupBy("source").agg(F.sum("size").alias("source_size"))
     sources = water_fill(materialize(sizes.join(weights, "source", "left").fillna({"weight": 0.0})), recipe)
     sources = sources.withColumn("wanted", F.round("target").cast("long"))
@@ -72,12 +101,7 @@ def _plan(draws: DataFrame, weights: DataFrame, recipe: Recipe) -> DataFrame:
     cutoffs = partial.where("missing > 0").withColumn("cutoff", F.lit(0).cast("long"))
     for undecided, remaining in pairwise(_UNDECIDED_BITS):
         cutoffs = _narrow_cutoff(draws, cutoffs, undecided, remaining)
-
-    # The next document in line would overshoot, so the one left out that best fits the gap closes it.
-    left_out = draws.join(store_for_join(cutoffs), "source").where("draw >= cutoff")
-    gap = F.abs(F.col("size") - F.col("missing"))
-    closest = F.min(F.when(gap < F.col("missing"), F.struct(gap, "draw")))["draw"]
-    fractions = left_out.groupBy("source", "cutoff").agg(closest.alias("filler"))
+    fractions = _close_gaps(draws, cutoffs)
     epochs = F.expr("wanted DIV greatest(source_size, 1)").alias("epochs")
     return sources.select("source", "source_size", "target", epochs).join(fractions, "source", "left")
 
@@ -113,7 +137,7 @@ def with_mix(
     name = unused_name(docs, "plan")
     own = F.col(name)
     planned = docs.join(store_for_join(plan.select(F.struct("*").alias(name))), source == own["source"])
-    once_more = F.when((draw < own["cutoff"]) | (draw == own["filler"]), 1).otherwise(0)
+    once_more = F.when((draw < own["cutoff"]) | F.array_contains(own["fillers"], draw), 1).otherwise(0)
     fields = {"source_size": own["source_size"], "target": own["target"], "repeats": own["epochs"] + once_more}
     mix = F.struct(*(value.alias(field) for field, value in fields.items()))
     return planned.withColumn(output_col, mix).drop(name)
