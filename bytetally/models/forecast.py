@@ -6,6 +6,7 @@ windows and one aggregate per bucket, so it adds no shuffle to that of the daily
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,10 +15,6 @@ from pyspark.sql import functions as F
 from bytetally.operators.usage import bucket_sizes, in_period
 from bytetally.schemas import BUCKET, DAY
 
-# The usual retention cycles, in days.
-CYCLES = (7, 14, 30)
-# Growth is measured, and models are compared, over this many recent days.
-FIT_DAYS = 56
 # Trends are tried this many days ahead. Were it a cycle's length, a flat line would seem to fit that cycle.
 TRIAL_DAYS = 5
 # No single day counts for more than this in a trial, so that glitches do not choose the model.
@@ -26,8 +23,20 @@ MAX_TRIAL_ERROR = 0.1
 CYCLE_HANDICAP = 1.5
 # The origin's size is taken for a glitch if it is this far from the trend of the last few days.
 GLITCH_ERROR, GLITCH_DAYS = 0.15, 5
-# Compound growth beyond about 10% a day never lasts.
-MAX_DAILY_RATE = 0.1
+
+
+@dataclass(frozen=True)
+class ForecastSettings:
+    """How much of a bucket's past shapes its forecast.
+
+    Growth is measured, and models are compared, over the last ``fit_days``. Each of the retention ``cycles``,
+    in days, is forecast from its last three turns. Compound growth is taken as ``max_daily_rate`` at most,
+    since faster growth never lasts.
+    """
+
+    fit_days: int = 56
+    cycles: Sequence[int] = (7, 14, 30)
+    max_daily_rate: float = 0.1
 
 
 def relative_error(predicted: Column, actual: Column) -> Column:
@@ -40,7 +49,7 @@ def _trends(level: Column, days: Column) -> dict[str, Column]:
     return {
         "flat": level,
         "linear": level + F.greatest(F.col("step") * days, -level),
-        "compound": level * F.exp(F.least("rate", F.lit(MAX_DAILY_RATE)) * days),
+        "compound": level * F.exp(F.col("rate") * days),
     }
 
 
@@ -49,9 +58,9 @@ def _middle_of(first: Column, second: Column, third: Column) -> Column:
     return F.greatest(F.least(first, second), F.least(F.greatest(first, second), third))
 
 
-def _fit(sizes: DataFrame, origin: date, cycles: Sequence[int]) -> DataFrame:
+def _fit(sizes: DataFrame, origin: date, settings: ForecastSettings) -> DataFrame:
     """One row per bucket with the parameters of every model, and the name of the best as ``model``."""
-    size, age = F.col("size_gib"), F.col("age")
+    size, age, cycles = F.col("size_gib"), F.col("age"), settings.cycles
     by_day = Window.partitionBy(*BUCKET).orderBy(age.desc())
     previous, gap = F.lag(size).over(by_day), F.lag(age).over(by_day) - age
     days = sizes.withColumn("age", F.datediff(F.lit(origin), DAY)).withColumns(
@@ -59,9 +68,10 @@ def _fit(sizes: DataFrame, origin: date, cycles: Sequence[int]) -> DataFrame:
         | {f"before_{lag}": F.max(size).over(by_day.rangeBetween(-lag, -lag)) for lag in {TRIAL_DAYS, *cycles}}
     )
     # Medians, so that a bulk load or a purge does not pass for growth.
-    is_recent, bucket = age < FIT_DAYS, Window.partitionBy(*BUCKET)
+    is_recent, bucket = age < settings.fit_days, Window.partitionBy(*BUCKET)
     medians = {name: F.median(F.when(is_recent, F.col(name))).over(bucket) for name in ("step", "rate")}
     days = days.withColumns(medians).fillna(0.0, list(medians))
+    days = days.withColumn("rate", F.least("rate", F.lit(settings.max_daily_rate)))
 
     def trial_error(predicted: Column) -> Column:
         error = F.least(relative_error(predicted, size), F.lit(MAX_TRIAL_ERROR))
@@ -88,15 +98,15 @@ def forecast_sizes(
     origin: date,
     horizon_days: int = 14,
     min_observed_days: int = 28,
-    cycles: Sequence[int] = CYCLES,
+    settings: ForecastSettings = ForecastSettings(),
 ) -> DataFrame:
     """Forecast the days after ``origin`` for each bucket that was observed on it. Later days are never read."""
-    fitted = _fit(bucket_sizes(in_period(snapshots, None, origin)), origin, cycles)
+    fitted = _fit(bucket_sizes(in_period(snapshots, None, origin)), origin, settings)
     last, typical, ahead = F.col("origin_gib"), F.col("typical_gib"), F.col("ahead")
     level = F.when(relative_error(last, typical) > GLITCH_ERROR, typical).otherwise(last)
 
     forecasts = _trends(level, ahead)
-    for cycle in cycles:
+    for cycle in settings.cycles:
         same_phase = (F.try_element_at("by_age", F.pmod(-ahead, F.lit(cycle)) + back * cycle) for back in range(3))
         forecasts[f"cycle_{cycle}"] = F.coalesce(_middle_of(*same_phase), forecasts["linear"])
     predicted = F.coalesce(*(F.when(F.col("model") == model, value) for model, value in forecasts.items()))
@@ -113,11 +123,14 @@ def forecast_sizes(
     )
 
 
-def backtest(snapshots: DataFrame, origin: date, horizon_days: int = 14) -> DataFrame:
+def backtest(
+    snapshots: DataFrame, origin: date, horizon_days: int = 14, settings: ForecastSettings = ForecastSettings()
+) -> DataFrame:
     """The forecast from ``origin`` beside the ``actual_gib`` of each held-back day, null if unobserved."""
     held_back = in_period(snapshots, origin + timedelta(days=1), origin + timedelta(days=horizon_days))
     actual = bucket_sizes(held_back).withColumnsRenamed({DAY: "forecast_date", "size_gib": "actual_gib"})
-    return forecast_sizes(snapshots, origin, horizon_days).join(actual, [*BUCKET, "forecast_date"], "left")
+    predicted = forecast_sizes(snapshots, origin, horizon_days, settings=settings)
+    return predicted.join(actual, [*BUCKET, "forecast_date"], "left")
 
 
 def backtest_errors(tested: DataFrame) -> DataFrame:

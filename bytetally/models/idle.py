@@ -16,8 +16,7 @@ from bytetally.schemas import BUCKET, DAY
 from bytetally.sources.scratch import materialize
 
 TRAITS = ("activity", "quiet", "is_empty")
-# Training looks at the estate on this many earlier dates, a week apart.
-TRAINING_DATES = 6
+DEFAULT_TRAINING_WEEKS = 6
 # A description counts for more than its broad activity level once it has this many examples.
 PRIOR_EXAMPLES = 20
 
@@ -54,12 +53,19 @@ def _idle_rates(cases: DataFrame, origin: date) -> DataFrame:
     return counts.select(*TRAITS, rate.alias("idle_probability"))
 
 
-def predict_idle(sizes: DataFrame, origin: date, horizon_days: int = 30, min_observed_days: int = 15) -> DataFrame:
+def predict_idle(
+    sizes: DataFrame,
+    origin: date,
+    horizon_days: int = 30,
+    min_observed_days: int = 15,
+    training_weeks: int = DEFAULT_TRAINING_WEEKS,
+) -> DataFrame:
     """Each bucket's ``idle_probability`` for the days after ``origin``, beside what happened if that is known.
 
-    Training dates lie a whole horizon before the origin, so no later snapshot affects a probability.
+    The labelled examples are all buckets on ``training_weeks`` dates, a week apart. The latest lies a whole
+    horizon before the origin, so no later snapshot affects a probability.
     """
-    earlier = [origin - timedelta(days=horizon_days, weeks=weeks) for weeks in range(TRAINING_DATES)]
+    earlier = [origin - timedelta(days=horizon_days, weeks=weeks) for weeks in range(training_weeks)]
     cases = materialize(_cases(sizes, [origin, *earlier], horizon_days, min_observed_days))
     rated = cases.where(F.col("origin") == origin).join(broadcast_if_small(_idle_rates(cases, origin)), list(TRAITS))
     return rated.select(*BUCKET, "idle_probability", "stayed_idle")

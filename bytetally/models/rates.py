@@ -1,27 +1,23 @@
 """What a GiB-month really costs in each region and class, learned from the bills.
 
-This is weighted least squares with rates that cannot be negative. Executors reduce the examples to
-their normal equations, whose size depends only on the number of rates, and those are solved locally.
+This is weighted least squares with rates that cannot be negative. One aggregate reduces the examples to
+the non-zero cells of their normal equations, one per pair of rates that some project uses together. Those
+are solved locally in sparse form, so the number of passes over the data does not depend on the rates.
 """
 
 import math
-from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bytetally.operators.billing import in_billed_months, monthly_bills, storage_lines
-from bytetally.operators.skew import broadcast_if_small, freeze
 from bytetally.operators.spend import PROJECT_MONTH, with_gib_months
 from bytetally.schemas import PRICE, PRICE_KEY
 from bytetally.sources.scratch import materialize
 
-# More rates than this are fitted in blocks of about this size, in turn, until the loss settles.
-RATES_PER_BLOCK = 500
-# The accuracy that the fit aims for, as a share of the loss of all-zero rates.
+# The fit's loss exceeds the least possible by at most this share of the loss of all-zero rates.
 TOLERANCE = 1e-7
 
 
@@ -45,79 +41,63 @@ def _examples(usage: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def _normal_equations(rated: DataFrame, block: int, size: int) -> np.ndarray:
-    """``A'A``, where a row of ``A`` is an example's usage in the block and then the bill that other blocks leave."""
-
-    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        products = np.zeros((size + 1, size + 1))
-        for batch in batches:
-            terms, rows = batch["terms"].flatten(), batch["terms"].value_parent_indices().to_numpy()
-            matrix = np.zeros((batch.num_rows, size + 1))
-            matrix[rows, terms.field("position").to_numpy()] = terms.field("x").to_numpy()
-            matrix[:, size] = batch["remainder"].to_numpy()
-            products += matrix.T @ matrix
-        cells = np.flatnonzero(products)
-        yield pa.record_batch({"cell": cells, "value": products.flat[cells]})
-
-    in_block = F.col("block") == block
-    examples = rated.groupBy(*PROJECT_MONTH).agg(
-        F.collect_list(F.when(in_block, F.struct("position", "x"))).alias("terms"),
-        (F.max("y") - F.sum(F.when(in_block, 0.0).otherwise(F.col("x") * F.col(PRICE)))).alias("remainder"),
-    )
-    partial = examples.select("terms", "remainder").mapInArrow(multiply, "cell BIGINT, value DOUBLE")
-    cells = partial.groupBy("cell").agg(F.sum("value").alias("value")).toArrow()
-    products = np.zeros((size + 1, size + 1))
-    products.flat[cells["cell"].to_numpy()] = cells["value"].to_numpy()
-    return products
+class NormalEquations(NamedTuple):
+    """For usage ``A`` and bills ``y``: the non-zero cells of ``A'A``, the vector ``A'y`` and the number ``y'y``."""
 
+    rows: np.ndarray
+    columns: np.ndarray
+    cells: np.ndarray
+    target: np.ndarray
+    zero_rate_loss: float
 
-def solve_non_negative(products: np.ndarray) -> np.ndarray:
-    """The non-negative least-squares solution of normal equations whose last row and column are the target.
+    def times(self, rates: np.ndarray) -> np.ndarray:
+        """``A'A`` times a vector."""
+        return np.bincount(self.rows, self.cells * rates[self.columns], len(self.target))
 
-    Accelerated projected gradient descent (Beck and Teboulle, 2009). For non-negative usage, its error
-    bound gives the number of steps that reaches ``TOLERANCE``, also where some rates cannot be told apart.
-    """
-    norms = np.sqrt(products.diagonal()[:-1])
-    gram, target = products[:-1, :-1] / np.outer(norms, norms), products[:-1, -1] / norms
-    steepness = np.linalg.eigvalsh(gram)[-1]
-    current = lookahead = np.zeros_like(target)
-    for step in range(math.ceil(2 * math.sqrt(steepness / TOLERANCE))):
-        improved = np.maximum(lookahead - (gram @ lookahead - target) / steepness, 0)
-        if np.allclose(improved, lookahead, rtol=1e-12, atol=0):
-            return improved / norms
-        current, lookahead = improved, improved + step / (step + 3) * (improved - current)
-    return current / norms
+    def loss(self, rates: np.ndarray) -> float:
+        """The sum of the squared errors that these rates make."""
+        return max(float(rates @ (self.times(rates) - 2 * self.target)) + self.zero_rate_loss, 0.0)
 
 
-def _zero_rates(examples: DataFrame, rates_per_block: int) -> DataFrame:
-    """Every key with a rate of zero, the ``block`` that it is fitted in and its ``position`` there."""
-    keys = freeze(examples.groupBy(*PRICE_KEY).agg(F.count("*").alias("example_count")))
-    block = F.pmod(F.xxhash64(*PRICE_KEY), F.lit(keys.count() // rates_per_block + 1))
-    position = F.row_number().over(Window.partitionBy("block").orderBy(*PRICE_KEY)) - 1
-    return freeze(keys.withColumn("block", block).withColumns({"position": position, PRICE: F.lit(0.0)}))
+def solve_non_negative(equations: NormalEquations) -> np.ndarray:
+    """Rates of 0 or more whose loss is proven to be within ``TOLERANCE`` of the least possible.
 
+    Accelerated projected gradient descent (Beck and Teboulle, 2009). Usage is never negative, so with the
+    columns scaled to length 1 the best solution is no longer than ``y``. That bounds the steps needed, also
+    where rates cannot be told apart, and by convexity it lets the gradient prove an earlier stop.
+    """
+    rows, columns, cells, target, zero_rate_loss = equations
+    norms = np.sqrt(np.bincount(rows, cells * (rows == columns), len(target)))
+    scaled = equations._replace(cells=cells / (norms[rows] * norms[columns]), target=target / norms)
+    steepness = np.max(scaled.times(np.ones(len(target))), initial=1)
 
-def _refit_block(examples: DataFrame, rates: DataFrame, block: int, size: int) -> tuple[DataFrame, float]:
-    """The rates with those of one block made as good as the others allow, and their loss."""
-    products = _normal_equations(examples.join(broadcast_if_small(rates), list(PRICE_KEY)), block, size)
-    solution = solve_non_negative(products)
-    fitted = rates.sparkSession.createDataFrame(pa.table({"position": np.arange(size), "fitted": solution}))
-    both = rates.join(fitted.withColumn("block", F.lit(block)), ["block", "position"], "left")
-    weights = np.append(solution, -1)
-    loss = max(float(weights @ products @ weights), 0.0)
-    return freeze(both.withColumn(PRICE, F.coalesce("fitted", PRICE)).drop("fitted")), loss
+    current = lookahead = np.zeros(len(target))
+    for step in range(math.ceil(2 * math.sqrt(steepness / TOLERANCE))):
+        slope = scaled.times(lookahead) - scaled.target
+        excess = 2 * (slope @ lookahead + np.linalg.norm(np.minimum(slope, 0)) * math.sqrt(zero_rate_loss))
+        if excess <= TOLERANCE * zero_rate_loss and (lookahead >= 0).all():
+            return lookahead / norms
+        improved = np.maximum(lookahead - slope / steepness, 0)
+        current, lookahead = improved, improved + step / (step + 3) * (improved - current)
+    return current / norms
 
 
-def fit_rates(usage: DataFrame, lines: DataFrame, rates_per_block: int = RATES_PER_BLOCK) -> RateFit:
+def fit_rates(usage: DataFrame, lines: DataFrame) -> RateFit:
     """Fit one rate per region and class so that each project's monthly usage best predicts its bill."""
-    examples = materialize(_examples(usage, lines))
-    rates = _zero_rates(examples, rates_per_block)
-    blocks = rates.groupBy("block").count().collect()
-    bills = examples.groupBy(*PROJECT_MONTH).agg(F.max("y").alias("y"))
-    loss = zero_rate_loss = bills.select(F.sum(F.col("y") ** 2)).first()[0] or 0.0
-    while True:
-        loss_before = loss
-        for block, size in blocks:
-            rates, loss = _refit_block(examples, rates, block, size)
-        if len(blocks) <= 1 or loss_before - loss <= TOLERANCE * zero_rate_loss:
-            return RateFit(rates.select(*PRICE_KEY, "example_count", PRICE), loss, zero_rate_loss)
+    term = F.struct(F.xxhash64(*PRICE_KEY).alias("key"), *PRICE_KEY, "x")
+    months = _examples(usage, lines).groupBy(*PROJECT_MONTH)
+    examples = materialize(months.agg(F.collect_list(term).alias("terms"), F.max("y").alias("y")))
+
+    terms = examples.select("terms", "y", F.inline("terms"))
+    sums = F.count("*").alias("example_count"), F.sum(F.col("x") * F.col("y")).alias("target")
+    keys = terms.groupBy("key", *PRICE_KEY).agg(*sums).toArrow().sort_by("key")
+    products = terms.select("key", "x", F.explode("terms").alias("other"))
+    cells = products.groupBy("key", F.col("other.key").alias("other")).agg(F.sum(F.col("x") * F.col("other.x")))
+    first, second, values = (column.to_numpy() for column in cells.toArrow().columns)
+
+    rows, columns = (np.searchsorted(keys["key"].to_numpy(), side) for side in (first, second))
+    zero_rate_loss = examples.select(F.sum(F.col("y") ** 2)).first()[0] or 0.0
+    equations = NormalEquations(rows, columns, values, keys["target"].to_numpy(), zero_rate_loss)
+    solution = solve_non_negative(equations)
+    fitted = keys.select([*PRICE_KEY, "example_count"]).append_column(PRICE, [solution])
+    return RateFit(usage.sparkSession.createDataFrame(fitted), equations.loss(solution), zero_rate_loss)

@@ -1,6 +1,7 @@
 """Forecasts, clusters and other fitted results. Each fit stores and logs how good it is."""
 
 import logging
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,21 +33,39 @@ def clipped_growth_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bucket_size_forecast(
-    spark: SparkSession, data_dir: str, origin: date = date(2025, 4, 16), work_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    origin: date = date(2025, 4, 16),
+    fit_days: int = forecast.ForecastSettings.fit_days,
+    cycles: Sequence[int] = forecast.ForecastSettings.cycles,
+    max_daily_rate: float = forecast.ForecastSettings.max_daily_rate,
+    work_dir: str | None = None,
 ) -> DataFrame:
-    """Each bucket's forecast size for the two weeks after the origin, beside the held-back real one."""
-    work = Workspace(spark, work_dir)
-    tested = write_report(forecast.backtest(HISTORY.read(spark, data_dir), origin), f"{work.reports}/forecast")
+    """Each bucket's forecast size for the two weeks after the origin, beside the held-back real one.
+
+    Trends are fitted on the last ``fit_days`` and grow by ``max_daily_rate`` at most. Retention ``cycles``
+    repeat their last three turns.
+    """
+    work, settings = Workspace(spark, work_dir), forecast.ForecastSettings(fit_days, cycles, max_daily_rate)
+    predicted = forecast.backtest(HISTORY.read(spark, data_dir), origin, settings=settings)
+    tested = write_report(predicted, f"{work.reports}/forecast")
     _report_quality(forecast.backtest_errors(tested), f"{work.reports}/forecast_errors")
     return tested.select(*BUCKET, "forecast_date", "predicted_gib", "actual_gib")
 
 
 def idle_bucket_prediction(
-    spark: SparkSession, data_dir: str, origin: date = date(2025, 3, 31), work_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    origin: date = date(2025, 3, 31),
+    training_weeks: int = idle.DEFAULT_TRAINING_WEEKS,
+    work_dir: str | None = None,
 ) -> DataFrame:
-    """Each bucket's chance of not changing in the 30 days after the origin, beside what happened."""
+    """Each bucket's chance of not changing in the 30 days after the origin, beside what happened.
+
+    The model learns from all buckets on one date in each of the last ``training_weeks`` with a known outcome.
+    """
     work = Workspace(spark, work_dir)
-    predictions = idle.predict_idle(bucket_sizes(HISTORY.read(spark, data_dir)), origin)
+    predictions = idle.predict_idle(bucket_sizes(HISTORY.read(spark, data_dir)), origin, training_weeks=training_weeks)
     _report_quality(idle.prediction_errors(predictions), f"{work.reports}/idle_prediction_errors")
     return predictions
 

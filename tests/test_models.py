@@ -202,8 +202,7 @@ def test_rates_reach_the_least_possible_loss(spark, data_dir):
     assert np.sum((x @ found - y) ** 2) <= np.sum((x @ best - y) ** 2) + 1e-6 * (y @ y)
 
 
-@pytest.mark.parametrize("rates_per_block", [rates.RATES_PER_BLOCK, 3])
-def test_rates_are_recovered_whole_or_in_blocks(spark, rates_per_block):
+def test_rates_are_recovered(spark):
     true_rates = {"r1": 0.5, "r2": 0.25, "r3": 2.0, "r4": 1.0}
     estates = [{"r1": 80, "r2": 4}, {"r2": 60}, {"r3": 40, "r4": 2}, {"r4": 50, "r1": 1}, {"r3": 30, "r2": 1}]
     history, lines = list(UNUSABLE), [bill_line("2025-04-01", 5.0, project=None)]
@@ -212,14 +211,35 @@ def test_rates_are_recovered_whole_or_in_blocks(spark, rates_per_block):
             history.append(snapshot("2025-04-01", 30 * gib_months, project=f"p{number}", region=region))
             lines += [bill_line("2025-04-09", gib_months * true_rates[region], f"p{number}")] * 2
 
-    fit = rates.fit_rates(daily_usage(frame(spark, HISTORY, history)), frame(spark, BILL, lines), rates_per_block)
+    fit = rates.fit_rates(daily_usage(frame(spark, HISTORY, history)), frame(spark, BILL, lines))
     assert dict(fit.rates.select("region", PRICE).collect()) == pytest.approx(true_rates, rel=1e-3)
     assert fit.loss <= 1e-6 * fit.zero_rate_loss
 
 
+def test_over_a_thousand_correlated_rates_meet_the_bound(spark):
+    random = np.random.default_rng(5)
+    true_rates, history, lines = random.uniform(0.1, 2.0, 1_200), [], []
+    for number in range(1_500):
+        # Neighbouring regions are used together, and nearly in the same amounts.
+        regions, gib_months = (number + np.arange(6)) % 1_200, random.uniform(1, 100) * random.uniform(0.95, 1.05, 6)
+        project = f"p{number}"
+        history += [snapshot("2025-04-01", 30 * gib, "b", project, f"r{r}") for r, gib in zip(regions, gib_months)]
+        lines.append(bill_line("2025-04-09", gib_months @ true_rates[regions], project))
+
+    fit = rates.fit_rates(daily_usage(frame(spark, HISTORY, history)), frame(spark, BILL, lines))
+    fitted = dict(fit.rates.select("region", PRICE).collect())
+    used = np.array([row["total_bytes"] / GIB / 30 for row in history]).reshape(-1, 6)
+    predicted = (used * np.array([fitted[row["region"]] for row in history]).reshape(-1, 6)).sum(axis=1)
+    billed, weights = np.array([line["cost_micros"] / 1e6 for line in lines]), 1 / used.sum(axis=1)
+    assert len(fitted) == 1_200
+    assert weights @ (predicted - billed) ** 2 <= rates.TOLERANCE * (weights @ billed**2)
+
+
 def test_a_rate_that_would_be_negative_is_zero():
-    columns = np.array([[1.0, 0.0, 2.0], [1.0, 1.0, 1.0]])
-    assert rates.solve_non_negative(columns.T @ columns) == pytest.approx([1.5, 0.0])
+    usage, bills = np.array([[1.0, 0.0], [1.0, 1.0]]), np.array([2.0, 1.0])
+    gram = usage.T @ usage
+    equations = rates.NormalEquations(*gram.nonzero(), gram.ravel(), usage.T @ bills, bills @ bills)
+    assert rates.solve_non_negative(equations) == pytest.approx([1.5, 0.0])
 
 
 def test_planted_spikes_are_found_and_blamed_on_their_causes(spark):
