@@ -1,20 +1,19 @@
 """Raw response pages: parsing them, and checking that a poll's chain of pages is whole."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bytetally.operators.costly import with_costly_column
 from bytetally.operators.polls import check_series
-from bytetally.schemas import POLL, SIZE_METRIC, TIME_SERIES
+from bytetally.schemas import POLL, SIZE_METRIC, TIME_SERIES, time_series_schema
 
 UNREADABLE_PAGE = "response page is unreadable"
 
-# ``from_json`` stops after the first value and ignores what follows. Inside this frame, anything but
-# exactly one complete value breaks the parse or changes the length of the list.
-_FRAME_START, _FRAME_END = '{"bodies":[', '],"closed":true}'
+# Read as STRING, any JSON value would pass for text. Read as VARIANT, it keeps its type to be checked.
+_TYPED_SERIES = time_series_schema(text="VARIANT")
 _FRAME = f"""
-    bodies ARRAY<STRUCT<time_series: ARRAY<{TIME_SERIES}>, next_page_token: STRING>>,
-    closed BOOLEAN, corrupt STRING
+    bodies ARRAY<STRUCT<as_of: VARIANT, time_series: ARRAY<{_TYPED_SERIES}>, next_page_token: VARIANT, seal: STRING>>,
+    corrupt STRING
 """
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -23,17 +22,38 @@ _STRICT_JSON = {
 }
 
 
+def _is_text(value: Column) -> Column:
+    return value.isNull() | F.schema_of_variant(value).isin("STRING", "VOID")
+
+
+def _has_text_where_documented(body: Column) -> Column:
+    def is_labelled(part: Column) -> Column:
+        return _is_text(part["type"]) & (part["labels"].isNull() | F.forall(F.map_values(part["labels"]), _is_text))
+
+    listed = body["time_series"]
+    labelled = F.forall(listed, lambda series: is_labelled(series["metric"]) & is_labelled(series["resource"]))
+    return _is_text(body["as_of"]) & _is_text(body["next_page_token"]) & (listed.isNull() | labelled)
+
+
 def parse_pages(pages: DataFrame) -> DataFrame:
-    """Add ``is_readable`` and, for readable pages, the body's ``time_series`` and ``next_page_token``."""
-    framed = F.concat(F.lit(_FRAME_START), "body", F.lit(_FRAME_END))
+    """Add ``is_readable`` and, for readable pages, the body's ``time_series`` and ``next_page_token``.
+
+    ``from_json`` stops after the first value and ignores what follows. So the body is parsed in a list,
+    between two seals that hold its own hash. It cannot forge those, and stands alone between them only
+    if it is exactly one complete value.
+    """
+    seal = F.md5("body")
+    framed = F.concat(F.lit('{"bodies":[{"seal":"'), seal, F.lit('"},'), "body", F.lit(',{"seal":"'), seal, F.lit('"}]}'))
     parsed = with_costly_column(pages, "frame", F.from_json(framed, _FRAME, _STRICT_JSON)).select("*", "frame.*")
-    body = F.get("bodies", 0)
-    is_whole = F.col("closed") & F.col("corrupt").isNull() & (F.array_size("bodies") == 1) & body.isNotNull()
-    return parsed.select(
+    before, body, after = (F.get("bodies", position) for position in range(3))
+    is_sealed = (F.array_size("bodies") == 3) & (before["seal"] == seal) & (after["seal"] == seal)
+    is_whole = F.col("corrupt").isNull() & is_sealed & body.isNotNull() & _has_text_where_documented(body)
+    is_readable = F.col("is_readable")
+    return with_costly_column(parsed, "is_readable", F.coalesce(is_whole, F.lit(False))).select(
         *pages.columns,
-        F.coalesce(is_whole, F.lit(False)).alias("is_readable"),
-        F.when(is_whole, body["time_series"]).alias("time_series"),
-        F.when(is_whole, F.nullif(body["next_page_token"], F.lit(""))).alias("next_page_token"),
+        is_readable,
+        F.when(is_readable, body["time_series"].cast(f"ARRAY<{TIME_SERIES}>")).alias("time_series"),
+        F.when(is_readable, F.nullif(body["next_page_token"].cast("string"), F.lit(""))).alias("next_page_token"),
     )
 
 

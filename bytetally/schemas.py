@@ -44,7 +44,14 @@ _POINT = """STRUCT<
     value: STRUCT<double_value: DOUBLE, int64_value: BIGINT>
 >"""
 
-TIME_SERIES = f"STRUCT<metric: {_LABELLED}, resource: {_LABELLED}, points: ARRAY<{_POINT}>>"
+
+def time_series_schema(text: str = "STRING") -> str:
+    """A series on a response page, with its types and label values read as ``text``."""
+    labelled = f"STRUCT<type: {text}, labels: MAP<STRING, {text}>>"
+    return f"STRUCT<metric: {labelled}, resource: {labelled}, points: ARRAY<{_POINT}>>"
+
+
+TIME_SERIES = time_series_schema()
 
 METRIC_SERIES = f"""
     series_id BIGINT, poll_project STRING, as_of TIMESTAMP,
