@@ -54,6 +54,8 @@ def bucket_sizes(snapshots: DataFrame) -> DataFrame:
     """Each bucket's size of each observed day, over all regions and classes, as ``size_gib``.
 
     The result is partitioned by bucket, so windows and aggregates per bucket need no further shuffle.
+    A day's few holdings are added in sorted order, so equal holdings always give exactly equal sizes.
     """
+    total = F.aggregate(F.sort_array(F.collect_list("gibibytes")), F.lit(0.0), lambda so_far, size: so_far + size)
     by_bucket = daily_usage(snapshots).repartition(*BUCKET)
-    return by_bucket.groupBy(*BUCKET, DAY).agg(F.sum("gibibytes").alias("size_gib"))
+    return by_bucket.groupBy(*BUCKET, DAY).agg(total.alias("size_gib"))
