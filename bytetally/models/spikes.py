@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bytetally.operators.growth import with_median, with_median_deviation
+from bytetally.operators.lives import holding_timeline
 from bytetally.operators.skew import broadcast_if_small, freeze
 from bytetally.schemas import BUCKET, DAY, HOLDING, PRICE
 from bytetally.sources.scratch import materialize
@@ -27,22 +28,36 @@ SLICINGS = (
 )
 # What a slice explains counts this much more per column it names, so it beats a wider slice around it.
 SPECIFICITY_BONUS = 0.02
+# Data that moves may be missing from the estate for this many days before its new holding appears.
+MOVE_DAYS = 3
 
 
 def spend_changes(historical_cost: DataFrame) -> DataFrame:
     """Each priced holding's daily ``change_usd``, and the ``prior_usd`` that it changed from.
 
-    Only what lies outside the range of its last two observations counts as change. A missed run, or
-    the return from a one-day dip, is therefore no rise. A new holding rises from nothing.
+    Only what lies outside the range of its last two observations counts as change, so the return from a
+    one-day dip is no rise. A new holding rises from nothing, and one that ends falls to nothing; those two
+    changes are also its ``turnover_usd``. Over missed runs a holding stands still.
     """
     by_day = Window.partitionBy(*HOLDING).orderBy(DAY)
     # A holding that had no price before has not become dearer by getting one.
     earlier = [F.lag("gibibytes", n).over(by_day) * F.coalesce(F.lag(PRICE, n).over(by_day), PRICE) for n in (1, 2)]
-    cost = F.col("monthly_cost_usd")
+    cost, begins, ends = F.col("gibibytes") * F.col(PRICE), earlier[0].isNull(), F.col("is_end")
     nearest = F.least(F.greatest(cost, F.least(*earlier)), F.greatest(*earlier))
-    compared = historical_cost.withColumn("prior_usd", F.when(earlier[0].isNull(), 0.0).otherwise(nearest))
-    change = (cost - F.col("prior_usd")).alias("change_usd")
-    return compared.where(cost.isNotNull()).select(DAY, *HOLDING, "prior_usd", change)
+    compared = holding_timeline(historical_cost, end_silent_projects=True).withColumns(
+        {"prior_usd": F.when(begins, 0.0).when(ends, earlier[0]).otherwise(nearest), "turns_over": begins | ends}
+    )
+
+    missed_days = F.when(ends, 0).otherwise(F.datediff("until", DAY) - 1)
+    days = compared.where(cost.isNotNull()).withColumn("age", F.explode(F.sequence(F.lit(0), missed_days)))
+    prior = F.when(F.col("age") == 0, F.col("prior_usd")).otherwise(cost)
+    return days.select(
+        F.date_add(DAY, "age").alias(DAY),
+        *HOLDING,
+        prior.alias("prior_usd"),
+        (cost - prior).alias("change_usd"),
+        F.when(F.col("turns_over"), cost - prior).otherwise(0.0).alias("turnover_usd"),
+    )
 
 
 def find_spikes(
@@ -55,17 +70,20 @@ def find_spikes(
     """The days whose ``rise_usd`` exceeds the ``usual_rise_usd``, the median of the days before, by much.
 
     Much is more than ``deviations`` median absolute deviations and more than ``min_share`` of the spend.
+    The rise is net of all falls. New holdings do not count as far as they replace ones that have just ended.
     """
     totals = F.sum("prior_usd").alias("estate_usd"), F.sum("change_usd").alias("rise_usd")
-    days = freeze(changes.groupBy(DAY).agg(*totals))
+    days = freeze(changes.groupBy(DAY).agg(*totals, F.sum("turnover_usd").alias("turnover_usd")))
     # Each day's rise goes into the baseline of each of the days that follow it.
     later = F.explode(F.sequence(F.lit(1), F.lit(baseline_days)))
     served = days.withColumn("later", later).groupBy(F.date_add(DAY, "later").alias(DAY))
-    baselines = served.agg(F.collect_list("rise_usd").alias("rises"))
+    in_transit = -F.sum(F.when(F.col("later") <= MOVE_DAYS, F.col("turnover_usd")).otherwise(0.0))
+    baselines = served.agg(F.collect_list("rise_usd").alias("rises"), in_transit.alias("in_transit_usd"))
     judged = days.join(baselines.where(F.array_size("rises") >= min_baseline), DAY)
     spread = with_median_deviation(with_median(judged, "rises", "usual_rise_usd"), "rises", "usual_rise_usd", "spread")
     limit = F.greatest(deviations * F.col("spread"), min_share * F.col("estate_usd"))
-    is_spike = (F.col("rise_usd") > 0) & (F.col("rise_usd") - F.col("usual_rise_usd") > limit)
+    new_spend = F.col("rise_usd") - F.greatest(F.least("turnover_usd", "in_transit_usd"), F.lit(0.0))
+    is_spike = (new_spend > 0) & (new_spend - F.col("usual_rise_usd") > limit)
     return spread.where(is_spike).select(DAY, "estate_usd", "rise_usd", "usual_rise_usd")
 
 

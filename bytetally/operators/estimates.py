@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from bytetally.functions.skus import MULTI_REGIONAL
 from bytetally.functions.times import month_start
+from bytetally.operators.lives import holding_timeline
 from bytetally.operators.pricing import attach_prices
 from bytetally.operators.usage import daily_usage, in_period
 from bytetally.schemas import DAY, HOLDING, PRICE, PRICE_KEY
@@ -138,7 +139,7 @@ def colder_class_savings(
     )
 
 
-def _deleted_lots(usage: DataFrame) -> DataFrame:
+def _deleted_lots(timeline: DataFrame) -> DataFrame:
     """Every fall of a holding, split by the day on which the data had arrived, oldest data going first.
 
     Arrivals and deletions are laid along one axis of cumulative GiB. Between two neighbouring marks on
@@ -146,12 +147,7 @@ def _deleted_lots(usage: DataFrame) -> DataFrame:
     """
     by_day = Window.partitionBy(*HOLDING).orderBy(DAY)
     change = F.col("change")
-    changes = usage.withColumns(
-        {
-            "change": F.col("gibibytes") - F.lag("gibibytes", default=0.0).over(by_day),
-            "first_day": F.min(DAY).over(by_day),
-        }
-    )
+    changes = timeline.withColumn("change", F.col("gibibytes") - F.lag("gibibytes", default=0.0).over(by_day))
     arrived, deleted = (F.sum(F.greatest(sign * change, F.lit(0.0))).over(by_day) for sign in (1, -1))
     marks = changes.where(change != 0).withColumn("mark", F.when(change > 0, arrived).otherwise(deleted))
 
@@ -169,14 +165,14 @@ def _deleted_lots(usage: DataFrame) -> DataFrame:
 def early_deletion_fees(usage: DataFrame, prices: DataFrame) -> DataFrame:
     """Per month and cold holding, what was deleted, how much of it too early, and the estimated fee.
 
-    Sizes show only net changes, so data that is replaced within a day goes unnoticed. What was there on
-    the first observed day counts as old enough.
+    Sizes show only net changes, so data that is replaced within a day goes unnoticed. A holding that
+    ends deletes all it had. What was there when its project was first observed counts as old enough.
     """
     minimum_stay = F.create_map(*(F.lit(part) for pair in MINIMUM_STAY_DAYS.items() for part in pair))
     unserved_days = minimum_stay[F.col("storage_class")] - F.datediff("deleted_on", "arrived_on")
-    is_early = (F.col("arrived_on") > F.col("first_day")) & (unserved_days > 0)
+    is_early = (F.col("arrived_on") > F.col("project_first_day")) & (unserved_days > 0)
     early = F.when(is_early, F.col("gibibytes")).otherwise(0.0)
-    lots = _deleted_lots(usage.where(F.col("storage_class").isin(*MINIMUM_STAY_DAYS)))
+    lots = _deleted_lots(holding_timeline(usage).where(F.col("storage_class").isin(*MINIMUM_STAY_DAYS)))
     return (
         attach_prices(lots, prices)
         .groupBy(month_start("deleted_on").alias("usage_month"), *HOLDING)

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from bytetally.functions.choices import first_match
 from bytetally.functions.times import shift, utc_date, utc_midnight
+from bytetally.operators.lives import holding_timeline
 from bytetally.operators.pricing import filter_storage_skus, flatten_skus, max_price_per_key, price_candidates
 from bytetally.operators.skew import broadcast_if_small
-from bytetally.operators.usage import usable_snapshots
 from bytetally.schemas import DAY, HOLDING, PRICE, PRICE_KEY
 
 
@@ -141,23 +141,27 @@ def cost_change_breakdown(historical_cost: DataFrame) -> DataFrame:
     return days.where("has_both_days").drop("has_both_days")
 
 
-def price_change_impact(snapshots: DataFrame, periods: DataFrame) -> DataFrame:
-    """What each repricing did to each project's monthly rate, by its usage on the first day of the new price."""
+def price_change_impact(usage: DataFrame, periods: DataFrame) -> DataFrame:
+    """What each repricing did to each project's monthly rate, by its usage on the first day of the new price.
+
+    A holding that was not observed on that day counts with its last known size. ``size_age_days`` is the
+    age of the oldest size used.
+    """
     by_time = Window.partitionBy(*PRICE_KEY).orderBy("valid_from")
     follows_directly = F.lag("valid_to").over(by_time) == F.col("valid_from")
     repricings = periods.select(
         *PRICE_KEY,
-        F.date_add(utc_date(shift("valid_from", -timedelta.resolution)), 1).alias(DAY),
+        F.date_add(utc_date(shift("valid_from", -timedelta.resolution)), 1).alias("repriced_on"),
         F.col("valid_from").alias("changed_at"),
         F.when(follows_directly, F.lag(PRICE).over(by_time)).alias("old_usd"),
         F.col(PRICE).alias("new_usd"),
     ).dropna()
-    # Few days see a repricing, so the join comes first and leaves little to shuffle.
-    affected = usable_snapshots(snapshots).join(broadcast_if_small(repricings), [*PRICE_KEY, DAY])
-    change = ("changed_at", *PRICE_KEY, "gcp_project", "old_usd", "new_usd")
-    buckets = affected.groupBy(*change, "bucket_name").agg(F.max("gibibytes").alias("gibibytes"))
-    return buckets.groupBy(*change).agg(
+    repriced_on = F.col("repriced_on")
+    sizes = holding_timeline(usage).where(~F.col("is_end")).join(broadcast_if_small(repricings), list(PRICE_KEY))
+    affected = sizes.where((F.col(DAY) <= repriced_on) & (repriced_on < F.col("until")))
+    return affected.groupBy("changed_at", *PRICE_KEY, "gcp_project", "old_usd", "new_usd").agg(
         F.count("*").alias("bucket_count"),
         F.sum("gibibytes").alias("gibibytes"),
         (F.sum("gibibytes") * (F.col("new_usd") - F.col("old_usd"))).alias("monthly_effect_usd"),
+        F.max(F.datediff(repriced_on, DAY)).alias("size_age_days"),
     )

@@ -57,7 +57,7 @@ def cost_change_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each change of a list price added to, or took from, each project's monthly rate."""
     periods = price_history.price_periods(PRICING.read(spark, data_dir))
-    return price_history.price_change_impact(HISTORY.read(spark, data_dir), periods)
+    return price_history.price_change_impact(daily_usage(HISTORY.read(spark, data_dir)), periods)
 
 
 def tiered_project_cost(spark: SparkSession, data_dir: str) -> DataFrame:

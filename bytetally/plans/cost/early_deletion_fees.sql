@@ -1,12 +1,12 @@
--- uses: daily_spend
+-- uses: usage_with_ends, price_lookup
 WITH changes AS (
     SELECT
         *,
         gibibytes - coalesce(lag(gibibytes) OVER by_day, 0) AS change,
-        lag(gibibytes) OVER by_day IS NULL AS is_first,
+        observation_date = min(observation_date) OVER (PARTITION BY gcp_project) AS is_first,
+        CAST(date_trunc('month', observation_date) AS DATE) AS usage_month,
         MAP {'NEARLINE': 30, 'COLDLINE': 90, 'ARCHIVE': 365}[storage_class] AS minimum_stay
-    FROM daily_spend
-    WHERE minimum_stay IS NOT NULL
+    FROM usage_with_ends LEFT JOIN price_lookup USING (region, storage_class)
     WINDOW by_day AS (PARTITION BY gcp_project, bucket_name, region, storage_class ORDER BY observation_date)
 ),
 stacked AS (
@@ -17,6 +17,7 @@ stacked AS (
         ) AS high,
         high - abs(change) AS low
     FROM changes
+    WHERE minimum_stay IS NOT NULL
 ),
 lots AS (
     SELECT
