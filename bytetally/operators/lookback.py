@@ -6,7 +6,7 @@ One project can have both very many runs and very many readings, so they are nev
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bytetally.functions.times import MICROS_PER_DAY, MICROS_PER_SECOND, epoch_hour, utc_date
+from bytetally.functions.times import MICROS_PER_DAY, MICROS_PER_HOUR, MICROS_PER_SECOND, epoch_hour, utc_date
 from bytetally.operators.points import READING, clean_readings, with_held_until
 from bytetally.operators.skew import store_for_join, with_running_sums
 from bytetally.schemas import DAY, RUN, SERIES
@@ -36,21 +36,34 @@ def readings_for_runs(runs: DataFrame, deliveries: DataFrame) -> DataFrame:
     )
 
 
+def _with_least_of_newer(readings: DataFrame, values: dict[str, Column]) -> DataFrame:
+    """Add the least of each value among the newer readings of the same series and poll day.
+
+    A series is sorted hour by hour, and each hour learns of the later ones from their summaries alone.
+    """
+
+    def newer(partition: list[str], order: str):
+        return Window.partitionBy(*partition).orderBy(F.desc(order)).rowsBetween(Window.unboundedPreceding, -1)
+
+    day, hour = [*SERIES, "poll_day"], [*SERIES, "poll_day", "hour"]
+    hourly = readings.withColumn("hour", F.floor(F.col("observed") / MICROS_PER_HOUR))
+    summaries = hourly.groupBy(*hour).agg(*(F.min(value).alias(name) for name, value in values.items()))
+    later_hours = summaries.select(*hour, *(F.min(name).over(newer(day, "hour")).alias(name) for name in values))
+    return hourly.join(later_hours, hour).withColumns(
+        {name: F.least(name, F.min(value).over(newer(hour, "observed"))) for name, value in values.items()}
+    )
+
+
 def _poll_count_changes(readings: DataFrame) -> DataFrame:
     """How each count that a poll would make changes with the poll's time ``at``, per project and poll day.
 
     A reading adds one to each count for a single stretch of time, from which follow two changes. To count
-    a series once, only its newest reading, or its newest readable one, stands for it at any moment. The
-    window that finds those sees two days of one series at most.
+    a series once, only its newest reading, or its newest readable one, stands for it at any moment.
     """
     observed, received = F.col("observed"), F.col("received")
     expired, readable = observed + MICROS_PER_DAY, F.greatest(observed, received)
-    newer = Window.partitionBy(*SERIES, "poll_day").orderBy(observed.desc()).rowsBetween(Window.unboundedPreceding, -1)
-    ranked = readings.withColumns(
-        {
-            "newest_until": F.least(expired, F.min(observed).over(newer)),
-            "newest_readable_until": F.least(expired, F.min(readable).over(newer)),
-        }
+    ranked = _with_least_of_newer(readings, {"next_observed": observed, "next_readable": readable}).withColumns(
+        {"newest_until": F.least(expired, "next_observed"), "newest_readable_until": F.least(expired, "next_readable")}
     )
     stretches = {
         "series_count": (observed, F.col("newest_until")),

@@ -34,6 +34,8 @@ from bytetally.operators.skew import with_preceding
 from bytetally.schemas import COUNT_METRIC, DAY, HOLDING, PRICE, SERIES, SIZE_METRIC, SNAPSHOT_COLUMNS
 
 READING = (*SERIES, "observed_at")
+# A series is sorted in blocks of this length, which divides a day.
+_BLOCK = timedelta(hours=6)
 WAITS = {
     "within_5_minutes": timedelta(minutes=5),
     "within_1_hour": timedelta(hours=1),
@@ -135,19 +137,43 @@ def with_held_until(readings: DataFrame, longest_hold: timedelta = LOOKBACK) ->
     return followed.withColumn("held_until", F.least("next_at", shift(observed_at, longest_hold))).drop("next_at")
 
 
-def time_weighted_usage(readings: DataFrame, longest_hold: timedelta = LOOKBACK) -> DataFrame:
-    """GiB-hours per holding and UTC day, each reading counting for as long as it holds."""
-    observed_at, spans = F.col("observed_at"), with_held_until(readings, longest_hold)
-    first_day, last_day = utc_date(observed_at), utc_date(shift("held_until", -timedelta.resolution))
-    days = F.sequence(F.unix_date(first_day), F.unix_date(last_day))
-    pieces = spans.withColumn("day", F.explode(days)).withColumn("usage_date", F.date_from_unix_date("day"))
+def _gib_micros(duration: Column) -> Column:
+    return bytes_to_gib(F.col("total_bytes")) * duration
 
-    midnight = F.unix_micros(utc_midnight("usage_date"))
-    start = F.greatest(F.unix_micros(observed_at), midnight)
-    covered = F.least(F.unix_micros("held_until"), midnight + MICROS_PER_DAY) - start
-    return pieces.groupBy("usage_date", *HOLDING).agg(
-        F.sum(bytes_to_gib(F.col("total_bytes")) * (covered / MICROS_PER_HOUR)).alias("gib_hours"),
-        (F.sum(covered) / MICROS_PER_HOUR).alias("series_hours"),
+
+def _block_summaries(deliveries: DataFrame, longest_hold: timedelta) -> DataFrame:
+    """Per series and block of time: when its readings begin, its last reading, and what the others add up to.
+
+    One shuffle serves for dropping repeats, for ordering and for summing. Times are in microseconds.
+    """
+    timed = deliveries.select(*SERIES, F.unix_micros("observed_at").alias("at"), "total_bytes")
+    blocks = timed.withColumn("block", F.col("at") - F.pmod("at", F.lit(micros(_BLOCK)))).repartition(*SERIES, "block")
+    # Of several deliveries at one time the greatest comes last, so the others hold for no time at all.
+    in_block = Window.partitionBy(*SERIES, "block").orderBy("at", "total_bytes")
+    spaced = blocks.withColumn("gap", F.lead("at").over(in_block) - F.col("at"))
+    held = F.least(F.coalesce("gap", F.lit(0)), F.lit(micros(longest_hold)))
+    return spaced.groupBy(*SERIES, "block").agg(
+        F.min("at").alias("first_at"),
+        F.max("at").alias("last_at"),
+        F.sum(held).alias("inner_micros"),
+        F.sum(_gib_micros(held)).alias("inner_gib_micros"),
+        F.max(F.when(F.col("gap").isNull(), F.col("total_bytes"))).alias("total_bytes"),
+    )
+
+
+def time_weighted_usage(deliveries: DataFrame, longest_hold: timedelta = LOOKBACK) -> DataFrame:
+    """GiB-hours per holding and UTC day. A reading holds until the next one, but ``longest_hold`` at most."""
+    summaries = _block_summaries(deliveries, longest_hold).repartition(*HOLDING)
+    start, next_at = F.col("last_at"), F.lead("first_at").over(Window.partitionBy(*SERIES).orderBy("block"))
+    linked = summaries.withColumn("end", F.least(next_at, start + micros(longest_hold)))
+
+    first_day, last_day = (F.unix_date(utc_date(F.timestamp_micros(at))) for at in (start, F.col("end") - 1))
+    pieces = linked.select("*", F.posexplode(F.sequence(first_day, last_day)).alias("days_later", "day"))
+    midnight, is_own_day = F.col("day").cast("long") * MICROS_PER_DAY, (F.col("days_later") == 0).cast("int")
+    covered = F.least("end", midnight + MICROS_PER_DAY) - F.greatest(start, midnight)
+    return pieces.groupBy(F.date_from_unix_date("day").alias("usage_date"), *HOLDING).agg(
+        (F.sum(_gib_micros(covered) + is_own_day * F.col("inner_gib_micros")) / MICROS_PER_HOUR).alias("gib_hours"),
+        (F.sum(covered + is_own_day * F.col("inner_micros")) / MICROS_PER_HOUR).alias("series_hours"),
     )
 
 

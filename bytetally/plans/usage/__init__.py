@@ -72,7 +72,7 @@ def bucket_move_chains(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def time_weighted_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Irregular size readings integrated into GiB-hours per bucket, class and day."""
-    return points.time_weighted_usage(points.clean_readings(points.size_deliveries(POINTS.read(spark, data_dir))))
+    return points.time_weighted_usage(points.size_deliveries(POINTS.read(spark, data_dir)))
 
 
 def storage_type_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
