@@ -1,5 +1,7 @@
 """From the provider's nested price list to one price per region and storage class."""
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -90,6 +92,17 @@ def price_lookup(pricing: DataFrame) -> DataFrame:
     return max_price_per_key(current_candidates(pricing))
 
 
-def attach_prices(rows: DataFrame, prices: DataFrame) -> DataFrame:
+class FixedPrices(NamedTuple):
+    """A lookup that has been computed and measured, so that attaching it again runs no job."""
+
+    lookup: DataFrame
+
+
+def fix_prices(prices: DataFrame | FixedPrices) -> FixedPrices:
+    """Compute a lookup once for repeated use, and decide by its size whether it is broadcast."""
+    return prices if isinstance(prices, FixedPrices) else FixedPrices(broadcast_if_small(prices))
+
+
+def attach_prices(rows: DataFrame, prices: DataFrame | FixedPrices) -> DataFrame:
     """Add the columns of a lookup by region and class. Unmatched rows stay: unpriced is null, not free."""
-    return rows.join(broadcast_if_small(prices), list(PRICE_KEY), "left")
+    return rows.join(fix_prices(prices).lookup, list(PRICE_KEY), "left")

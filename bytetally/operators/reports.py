@@ -9,13 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bytetally.functions.units import bytes_to_gib, monthly_cost
-from bytetally.operators.pricing import attach_prices, price_lookup
+from bytetally.operators.pricing import FixedPrices, attach_prices, price_lookup
 from bytetally.operators.skew import sort_spreading_ties, store_for_join
 from bytetally.operators.usage import observation_day
-from bytetally.schemas import BUCKET, DAY, PRICE, PRICE_KEY, SNAPSHOT_COLUMNS
+from bytetally.schemas import BUCKET, DAY, HOLDING, PRICE, PRICE_KEY, SNAPSHOT_COLUMNS
 
 
-def price_snapshots(snapshots: DataFrame, prices: DataFrame) -> DataFrame:
+def price_snapshots(snapshots: DataFrame, prices: DataFrame | FixedPrices) -> DataFrame:
     """Every snapshot with its day, price, size in GiB and monthly rate."""
     size = F.col("total_bytes")
     return attach_prices(snapshots, prices).select(
@@ -44,8 +44,12 @@ def daily_cost_by_bucket(priced: DataFrame) -> DataFrame:
 
 
 def in_cost_order(report: DataFrame) -> DataFrame:
-    """Oldest day first, and within a day dearest first and unpriced last."""
-    return sort_spreading_ties(report, F.asc_nulls_first(DAY), F.desc_nulls_last("monthly_cost_usd"))
+    """Oldest day first, and within a day dearest first and unpriced last.
+
+    The report's key breaks ties. That spreads equal costs over tasks, and lets filters pass below the sort.
+    """
+    key = [name for name in HOLDING if name in report.columns]
+    return report.orderBy(F.asc_nulls_first(DAY), F.desc_nulls_last("monthly_cost_usd"), *key)
 
 
 def cost_report(snapshots: DataFrame, pricing: DataFrame, by_bucket: bool = False) -> DataFrame:
@@ -61,7 +65,12 @@ def _largest_first(snapshots: DataFrame, *names: str) -> DataFrame:
 
 
 def latest_snapshot(snapshots: DataFrame) -> DataFrame:
-    """The snapshots taken at the newest time in the whole history, largest first."""
+    """The snapshots taken at the newest time in the whole history, largest first.
+
+    In a day-partitioned history the newest day is found from the partition column alone, and only it is read.
+    """
+    if DAY in snapshots.columns:
+        snapshots = snapshots.where(F.col(DAY) == snapshots.select(F.max(DAY)).first()[0])
     newest = snapshots.select(F.max("observed_at")).scalar()
     return _largest_first(snapshots.where(F.col("observed_at") == newest), "bucket_name")
 
@@ -86,4 +95,4 @@ def storage_growth(snapshots: DataFrame) -> DataFrame:
     """The mean snapshot size per day and bucket name; newest day first, then largest."""
     days = snapshots.groupBy(observation_day(snapshots).alias("date"), "bucket_name")
     means = days.agg(bytes_to_gib(F.avg("total_bytes")).alias("avg_gb"))
-    return sort_spreading_ties(means, F.desc_nulls_last("date"), F.desc_nulls_last("avg_gb"))
+    return means.orderBy(F.desc_nulls_last("date"), F.desc_nulls_last("avg_gb"), "bucket_name")
