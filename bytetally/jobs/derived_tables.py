@@ -12,7 +12,7 @@ from bytetally.functions.times import utc_date
 from bytetally.jobs.merge import merge_into
 from bytetally.jobs.writer import append_new_snapshots, quarantine_invalid
 from bytetally.operators.growth import weekly_rollup
-from bytetally.operators.history import count_copies, current_sizes, merge_current_sizes
+from bytetally.operators.history import current_sizes, merge_current_sizes
 from bytetally.operators.points import READING, flatten_points
 from bytetally.operators.price_history import extend_price_periods, price_periods
 from bytetally.operators.reports import daily_cost, price_snapshots
@@ -44,17 +44,6 @@ class CurrentSizes(VersionedTable):
         self.replace(merge_current_sizes(self.read(), quarantine_invalid(records, report_dir)))
 
 
-class CompactHistory(VersionedTable):
-    """The history without the exact repeats that retries left, in as few files per day as its size allows."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, f"{SNAPSHOTS}, {DAY} DATE, copies BIGINT", partition_by=DAY)
-
-    def rewrite(self, snapshots: DataFrame) -> None:
-        """Replace whole days by ``snapshots``, which may come from this very table. Other days stay."""
-        self.replace(count_copies(snapshots).withColumn(DAY, utc_date("observed_at")), days=[])
-
-
 class CostTable(VersionedTable):
     """The daily cost report per project. ``refreshed`` marks the days recomputed since it was built."""
 

@@ -1,15 +1,16 @@
-"""Appending staged records to the history, with three answers to bad or repeated input."""
+"""Appending staged records to the history, with three answers to bad or repeated input, and compacting it."""
 
 import logging
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from bytetally.functions.times import utc_date
-from bytetally.operators.history import missing_copies
-from bytetally.operators.skew import broadcast_if_small
+from bytetally.operators.history import count_copies, missing_copies
+from bytetally.operators.skew import store_for_join
 from bytetally.operators.validation import invalid_records, rejected_rows, require_valid, valid_records
-from bytetally.sources.days import distinct_days, on_days
+from bytetally.sources.days import Day, distinct_days
 from bytetally.sources.scratch import write_report
 from bytetally.sources.snapshot_table import SnapshotTable
 
@@ -45,7 +46,7 @@ def append_batches(staged: DataFrame, table: SnapshotTable, report_dir: str) ->
     """Append every batch that has no invalid record, and report the others. Nothing is deduplicated."""
     table.require()
     rejected = report_rejected_rows(staged, report_dir)
-    refused = broadcast_if_small(rejected.select("batch_id").distinct())
+    refused = store_for_join(rejected.select("batch_id").distinct())
     inserted = table.append(staged.join(refused, "batch_id", "left_anti"))
     log.info("inserted %d rows into %s; refused batches are in %s/rejected_rows", inserted, table.name, report_dir)
     return BatchAppend(inserted, rejected)
@@ -58,7 +59,17 @@ def append_new_snapshots(batches: DataFrame, table: SnapshotTable, report_dir: s
     and otherwise adds nothing.
     """
     table.require()
-    history = table.scan().where(on_days(distinct_days(batches, utc_date("observed_at"))))
+    history = table.scan_counted(distinct_days(batches, utc_date("observed_at")))
     added = write_report(missing_copies(batches, history), f"{report_dir}/appended")
     log.info("inserted %d missing rows into %s", table.append(added), table.name)
     return added
+
+
+def compact(table: SnapshotTable, days: Iterable[Day] | None = None) -> None:
+    """Rewrite days of the history without exact repeats, in as few files as their size allows.
+
+    ``scan_counted`` goes on telling how often each row had occurred. Like an append, this needs the table
+    for itself. It may be stopped at any point and run again.
+    """
+    table.rewrite_days(count_copies, days)
+    log.info("compacted %s; the replaced files are in %s/_replaced", table.name, table.location())

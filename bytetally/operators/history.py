@@ -1,6 +1,6 @@
 """Comparing and merging sets of snapshots. The history has no key, so equal rows are counted."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bytetally.functions.units import unsigned_zero
@@ -9,13 +9,16 @@ from bytetally.operators.skew import repeat_rows
 from bytetally.schemas import HOLDING, SNAPSHOT_COLUMNS
 
 
+def _weight(snapshots: DataFrame) -> Column:
+    return F.col("copies") if "copies" in snapshots.columns else F.lit(1)
+
+
 def count_copies(snapshots: DataFrame) -> DataFrame:
     """Each distinct snapshot with its number of ``copies``. Rows that were counted before keep their weight.
 
     Null equals null, NaN equals NaN, and -0.0 is 0.0.
     """
-    weight = F.col("copies") if "copies" in snapshots.columns else F.lit(1)
-    return snapshots.groupBy(*SNAPSHOT_COLUMNS).agg(F.sum(weight).alias("copies"))
+    return snapshots.groupBy(*SNAPSHOT_COLUMNS).agg(F.sum(_weight(snapshots)).alias("copies"))
 
 
 def missing_copies(batches: DataFrame, history: DataFrame) -> DataFrame:
@@ -25,11 +28,11 @@ def missing_copies(batches: DataFrame, history: DataFrame) -> DataFrame:
     that differ in an unstored label, all survive.
     """
     wanted = batches.groupBy(*SNAPSHOT_COLUMNS, "batch_id").agg(F.count("*").alias("wanted")).drop("batch_id")
-    held = history.select(*SNAPSHOT_COLUMNS, F.lit(True).alias("held"))
+    held = history.select(*SNAPSHOT_COLUMNS, _weight(history).alias("held"))
     shortfall = (
         wanted.unionByName(held, allowMissingColumns=True)
         .groupBy(*SNAPSHOT_COLUMNS)
-        .agg((F.max("wanted") - F.count("held")).alias("missing"))
+        .agg((F.max("wanted") - F.coalesce(F.sum("held"), F.lit(0))).alias("missing"))
     )
     return repeat_rows(shortfall.where(F.col("missing") > 0), "missing")
 

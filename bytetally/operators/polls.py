@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from bytetally.functions.metrics import LOOKBACK, decode_point, extract_labels, newest_in_lookback
 from bytetally.functions.records import first_error
 from bytetally.operators.costly import with_costly_column
-from bytetally.operators.skew import broadcast_if_small
 from bytetally.schemas import HOLDING, POLL, SIZE_METRIC, SNAPSHOT_COLUMNS
 
 
@@ -57,7 +56,10 @@ def failed_polls(summary: DataFrame) -> DataFrame:
 
 
 def accepted_records(checked: DataFrame, summary: DataFrame) -> DataFrame:
-    """The records of the polls that did not fail. Equal records all stay."""
-    refused = broadcast_if_small(failed_polls(summary).select(*POLL))
+    """The records of the polls that did not fail. Equal records all stay.
+
+    Pass the stored summary: from its size on disk the planner decides whether it may be broadcast.
+    """
+    refused = failed_polls(summary).select(*POLL)
     records = checked.where("is_record")
     return records.join(refused, list(POLL), "left_anti").select(*SNAPSHOT_COLUMNS)

@@ -5,8 +5,9 @@ from datetime import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bytetally.jobs.derived_tables import CompactHistory, CostTable, CurrentSizes, PriceHistory, WeeklyUsage
+from bytetally.jobs.derived_tables import CostTable, CurrentSizes, PriceHistory, WeeklyUsage
 from bytetally.jobs.recovery import DAILY_RUN_TIME, backfill, catch_up, recovered_table
+from bytetally.jobs.writer import compact
 from bytetally.operators.pricing import price_lookup
 from bytetally.operators.skew import freeze
 from bytetally.plans.workspace import Workspace
@@ -62,10 +63,10 @@ def upsert_current_sizes(spark: SparkSession, data_dir: str, work_dir: str | Non
 
 
 def compact_snapshot_history(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Rewrite the history without exact repeats, in few files per day, and return the rewritten table."""
-    compact = CompactHistory(spark, Workspace(spark, work_dir).path("compact_history"))
-    compact.rewrite(HISTORY.read(spark, data_dir))
-    return compact.read()
+    """Rewrite the snapshot table without exact repeats, in few files per day, and return it."""
+    table = Workspace(spark, work_dir).snapshot_table(HISTORY.read(spark, data_dir))
+    compact(table)
+    return table.scan_counted()
 
 
 def refresh_cost_table(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

@@ -1,7 +1,18 @@
 """The few file operations that DataFrame readers and writers lack, on any file system Spark can use."""
 
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import SparkSession
 
+_PARALLEL_REQUESTS = 16
+
+
+def for_each(action: Callable[[str], None], names: Iterable[str]) -> None:
+    """Do a file operation for many names at once; on an object store each waits for a slow request."""
+    with ThreadPoolExecutor(_PARALLEL_REQUESTS) as pool:
+        list(pool.map(action, names))
+
 
 class Folder:
     """A folder on HDFS, an object store or local disk. Methods take names relative to it."""
@@ -55,17 +66,24 @@ class Folder:
             raise OSError(f"could not move {self.path}/{name} to {target_path}")
 
 
-class TemporaryFolder(Folder):
-    """A folder that this object creates, and so may remove: on request, or when the application ends."""
+class OwnFolder(Folder):
+    """A folder that this object creates, and so may remove."""
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
         if self.exists():
             raise FileExistsError(self.path)
         self.create()
-        self._fs.deleteOnExit(self._resolve())
 
-    def remove(self) -> None:
-        """Remove the folder and everything in it."""
-        self._fs.delete(self._resolve(), True)
-        self._fs.cancelDeleteOnExit(self._resolve())
+    def remove(self, name: str = "") -> None:
+        """Remove an entry, by default the folder itself, and everything in it."""
+        self._fs.delete(self._resolve(name), True)
+        self._fs.cancelDeleteOnExit(self._resolve(name))
+
+
+class TemporaryFolder(OwnFolder):
+    """A folder of this object's own that is removed, at the latest, when the application ends."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
+        self._fs.deleteOnExit(self._resolve())

@@ -1,5 +1,6 @@
 """The snapshot history: an append-only catalog table, partitioned by UTC day, without key or expiry."""
 
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from datetime import date
 
@@ -7,14 +8,15 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from bytetally.functions.times import utc_date
-from bytetally.schemas import DAY, SNAPSHOT_COLUMNS
-from bytetally.sources.days import clustered_by_day, partition_day
-from bytetally.sources.files import Folder
-from bytetally.sources.scratch import write_once
+from bytetally.schemas import DAY, SNAPSHOT_COLUMNS, SNAPSHOTS
+from bytetally.sources.days import Day, clustered_by_day, on_days, partition_day, partition_name
+from bytetally.sources.files import Folder, for_each
+from bytetally.sources.scratch import new_run_id, write_once
 
 DEFAULT_DATABASE = "storage_costs"
 DEFAULT_TABLE = "bucket_snapshots"
 
+_REWRITE, _OLD_FILES, _REPLACED = "_rewrite", "_old_files", "_replaced"
 _DEFINITION = """(
     observed_at      TIMESTAMP COMMENT 'When the size was measured',
     region           STRING    COMMENT 'Region or multi-region that holds the bucket',
@@ -46,6 +48,12 @@ def _as_stored(records: DataFrame) -> DataFrame:
     return clustered_by_day(records.select(*SNAPSHOT_COLUMNS, utc_date("observed_at").alias(DAY)))
 
 
+def _stored_partitions(root: Folder, days: Iterable[Day] | None) -> list[str]:
+    if days is None:
+        return root.names()
+    return sorted(filter(root.exists, {partition_name(DAY, day) for day in days}))
+
+
 @dataclass(frozen=True)
 class SnapshotTable:
     """A snapshot table in the session's catalog. Plain Parquet allows one writer at a time."""
@@ -90,10 +98,11 @@ class SnapshotTable:
         details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name}")
         return details.where(F.col("col_name") == "Location").first()["data_type"]
 
-    def days(self) -> list[date]:
-        """The days that have snapshots, oldest first. They come from the catalog; no file is read."""
+    def days(self, first_day: date | None = None, last_day: date | None = None) -> list[date]:
+        """The days of a period that have snapshots, oldest first. They come from the catalog; no file is read."""
         names = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
-        return sorted(filter(None, (partition_day(name) for (name,) in names)))
+        days = filter(None, (partition_day(name) for (name,) in names))
+        return sorted(day for day in days if (first_day or date.min) <= day <= (last_day or date.max))
 
     def scan(self, first_day: date | None = None, last_day: date | None = None) -> DataFrame:
         """Read the history, or only the partitions of a period. Both ends are included and optional."""
@@ -104,6 +113,10 @@ class SnapshotTable:
             rows = rows.where(F.col(DAY) <= last_day)
         return rows
 
+    def scan_newest_day(self, first_day: date | None = None, last_day: date | None = None) -> DataFrame:
+        """Read only the newest partition of a period. The catalog knows which that is."""
+        return self.scan().where(on_days(self.days(first_day, last_day)[-1:]))
+
     def append(self, records: DataFrame | None) -> int:
         """Append records as they are and return their number. No records is a success."""
         self.require()
@@ -122,12 +135,64 @@ class SnapshotTable:
         self.require()
         root = self.location()
         write_once(_as_stored(records), f"{root}/_deliveries", delivery, DAY)
-        staged = Folder(self.spark, f"{root}/_deliveries/{delivery}")
-        existing = set(Folder(self.spark, root).names())
-        for partition in staged.names():
-            if partition in existing:
-                for file in staged.names(partition):
-                    staged.move(f"{partition}/{file}", f"{root}/{partition}/{file}")
-            else:
-                staged.move(partition, f"{root}/{partition}")
-        self.spark.catalog.recoverPartitions(self.name)
+        self._adopt(Folder(self.spark, f"{root}/_deliveries/{delivery}"), root)
+
+    def _adopt(self, staged: Folder, root: str) -> None:
+        """Move staged files into the table's partitions, and register only those."""
+        partitions = staged.names()
+        days = (f"'{day}'" if (day := partition_day(name)) else "NULL" for name in partitions)
+        if listed := " ".join(f"PARTITION ({DAY} = {day})" for day in days):
+            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {listed}")
+
+        def move_files(partition: str) -> None:
+            for file in staged.names(partition):
+                staged.move(f"{partition}/{file}", f"{root}/{partition}/{file}")
+
+        for_each(move_files, partitions)
+        self.spark.catalog.refreshTable(self.name)
+
+    def scan_counted(self, days: Iterable[Day] | None = None) -> DataFrame:
+        """All days, or the listed ones, with ``copies``: how many equal rows a row stood for before compaction."""
+        root = Folder(self.spark, self.location())
+        if not (partitions := _stored_partitions(root, days)):
+            return self.scan().limit(0).withColumn("copies", F.lit(1).cast("long"))
+        reader = self.spark.read.schema(f"{SNAPSHOTS}, copies BIGINT, {DAY} DATE").option("basePath", root.path)
+        stored = reader.parquet(*(f"{root.path}/{partition}" for partition in partitions))
+        return stored.select(*SNAPSHOT_COLUMNS, DAY, F.coalesce("copies", F.lit(1)).alias("copies"))
+
+    def rewrite_days(self, rewrite: Callable[[DataFrame], DataFrame], days: Iterable[Day] | None = None) -> None:
+        """Replace the files of all days, or of the listed ones, by what ``rewrite`` makes of their counted rows.
+
+        The new files are committed in a hidden folder with a list of the old ones. They enter the table
+        before the old ones leave it, so a stop leaves rows twice for a while but never hides one, and the
+        next call first finishes the exchange. Old files are kept in ``_replaced``, for a retention job.
+        """
+        self.require()
+        root = Folder(self.spark, self.location())
+        self._finish_rewrite(root)
+        partitions = _stored_partitions(root, days)
+        counted = self.scan_counted(map(partition_day, partitions))
+        old_files = [f"{partition}/{file}" for partition in partitions for file in root.names(partition)]
+
+        attempt = f"_attempt_{new_run_id()}"
+        rewritten = clustered_by_day(rewrite(counted).withColumn(DAY, utc_date("observed_at")))
+        rewritten.write.partitionBy(DAY).parquet(f"{root.path}/{attempt}")
+        root.write_text(f"{attempt}/{_OLD_FILES}", "\n".join(old_files))
+        root.move(attempt, f"{root.path}/{_REWRITE}")
+        self._finish_rewrite(root)
+
+    def _finish_rewrite(self, root: Folder) -> None:
+        if not root.exists(_REWRITE):
+            return
+        staged = Folder(self.spark, f"{root.path}/{_REWRITE}")
+        self._adopt(staged, root.path)
+        staged.create("_old")
+
+        def retire(file: str) -> None:
+            if root.exists(file):
+                root.move(file, f"{staged.path}/_old/{file.replace('/', '-')}")
+
+        for_each(retire, staged.read_text(_OLD_FILES).splitlines())
+        root.create(_REPLACED)
+        root.move(_REWRITE, f"{root.path}/{_REPLACED}/{new_run_id()}")
+        self.spark.catalog.refreshTable(self.name)

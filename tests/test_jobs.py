@@ -4,17 +4,11 @@ import math
 
 import pytest
 
-from bytetally.jobs.derived_tables import (
-    BucketSketches,
-    CompactHistory,
-    CostTable,
-    CurrentSizes,
-    PointHistory,
-    WeeklyUsage,
-)
+from bytetally.jobs.derived_tables import BucketSketches, CostTable, CurrentSizes, PointHistory, WeeklyUsage
 from bytetally.jobs.recovery import backfill, catch_up, recovered_table
-from bytetally.jobs.writer import append_batches, append_new_snapshots, append_strictly
+from bytetally.jobs.writer import append_batches, append_new_snapshots, append_strictly, compact
 from bytetally.operators.pricing import price_lookup
+from bytetally.operators.reports import cost_report
 from bytetally.operators.sketches import active_buckets
 from bytetally.operators.validation import InvalidRecordError
 from bytetally.plans import catalogue
@@ -59,11 +53,12 @@ def test_retries_add_nothing_but_twins_in_one_batch_survive(spark, table, report
 
 def test_negative_zero_is_stored_as_zero(spark, table, reports, tmp_path):
     records = frame(spark, STAGED, [staged(snapshot(WHEN, -0.0))])
-    compact, current = CompactHistory(spark, str(tmp_path / "compact")), CurrentSizes(spark, str(tmp_path / "current"))
-    append_new_snapshots(records, table, reports)
-    compact.rewrite(records)
+    current = CurrentSizes(spark, str(tmp_path / "current"))
+    added = append_new_snapshots(records, table, reports)
+    table.append(records)
+    compact(table)
     current.build(records)
-    for stored in (table.scan(), compact.read(), current.read()):
+    for stored in (added, table.scan(), current.read()):
         assert math.copysign(1, stored.first().total_bytes) == 1
 
 
@@ -128,16 +123,34 @@ def test_current_sizes_do_not_depend_on_batching_or_restarts(spark, reports, tmp
         }
 
 
-def test_compaction_makes_one_file_a_day_and_survives_a_stop(spark, tmp_path):
-    history = frame(spark, HISTORY, daily("2025-03-01", [1, 2]) * 3 + [snapshot("2025-03-01", 7)]).repartition(5)
-    compact = CompactHistory(spark, str(tmp_path))
-    compact.rewrite(history)
-    with stop_before_move("_current"):
-        compact.rewrite(compact.read())
-    compact.rewrite(compact.read([day("2025-03-01")]))
+@pytest.mark.parametrize(("step", "skip"), [("_rewrite", 0), ("observation_date=", 1), ("_old/", 2), ("_replaced", 0)])
+def test_compaction_makes_one_file_a_day_and_survives_a_stop(spark, table, step, skip):
+    pricing = frame(spark, PRICING, [sku("Standard Storage")])
+    for _ in range(3):
+        table.append(frame(spark, HISTORY, [*daily("2025-03-01", [1, 2]), snapshot(None, 3)]))
+    report = rows_of(cost_report(table.scan(), pricing))
+
+    with stop_before_move(step, skip):
+        compact(table)
+    spark.catalog.refreshTable(table.name)
+    assert rows_of(cost_report(table.scan(), pricing)) == report
+    table.append(frame(spark, HISTORY, [snapshot("2025-03-01", 1), snapshot("2025-03-01", 0.5)]))
+    compact(table)
+
+    counted = table.scan_counted().select("total_bytes", "copies")
+    assert_same_rows(counted, [(GIB / 2, 1), (GIB, 4), (2 * GIB, 3), (3 * GIB, 3)])
+    assert table.scan().count() == 4 and len(table.scan().inputFiles()) == 3
+
+
+def test_compacting_some_days_leaves_the_others_and_retries_still_add_nothing(spark, table, reports):
+    twins = frame(spark, STAGED, map(staged, daily("2025-03-01", [1, 2]) * 2))
+    append_new_snapshots(twins, table, reports)
+    untouched = table.scan(first_day=day("2025-03-02")).inputFiles()
+    compact(table, [day("2025-03-01"), day("2020-01-01")])
 
-    assert_same_rows(compact.read().select("total_bytes", "copies"), [(GIB, 3), (2 * GIB, 3), (7 * GIB, 1)])
-    assert len(compact.read().inputFiles()) == 2
+    assert sizes(table.scan()) == [1, 2, 2]
+    assert table.scan(first_day=day("2025-03-02")).inputFiles() == untouched
+    assert append_new_snapshots(twins, table, reports).isEmpty()
 
 
 def test_refresh_rewrites_only_touched_days_and_survives_a_stop(spark, table, reports, tmp_path):
