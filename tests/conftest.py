@@ -6,7 +6,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from bytetally.sources.inputs import ATTEMPTS, BILL, HISTORY, PAGES, POINTS, POLLED_SERIES, PRICING, STAGED
+from bytetally.plans import catalogue
+from bytetally.sources import inputs
 from bytetally.sources.scratch import new_run_id
 from bytetally.sources.snapshot_table import SnapshotTable
 from tests.awkward_tables import AwkwardTables
@@ -14,6 +15,8 @@ from tests.rows import land
 
 pytest.register_assert_rewrite("tests.compare")
 
+INPUTS = {name.lower(): kind for name, kind in vars(inputs).items() if isinstance(kind, inputs.Input)}
+
 # These settings change no result. They cut the fixed cost of running thousands of tiny jobs.
 LOW_OVERHEAD = {
     "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=768m",
@@ -53,7 +56,7 @@ def data_dirs(spark, sample_dir, tmp_path_factory) -> dict[str, str]:
     """Folders of input tables: the sample, one full of awkward rows, and one whose tables have no rows."""
     awkward, empty = tmp_path_factory.mktemp("awkward"), tmp_path_factory.mktemp("empty")
     AwkwardTables(seed=1).write(awkward)
-    for kind in (HISTORY, PRICING, POLLED_SERIES, PAGES, POINTS, STAGED, ATTEMPTS, BILL):
+    for kind in INPUTS.values():
         land(empty, kind, [])
     return {"sample": sample_dir, "awkward": str(awkward), "empty": str(empty)}
 
@@ -74,3 +77,15 @@ def table(spark, tmp_path) -> SnapshotTable:
 def reports(tmp_path) -> str:
     """A folder for a job's reports."""
     return str(tmp_path / "reports")
+
+
+@pytest.fixture
+def plan(spark, tmp_path):
+    """Runs a plan by its name on rows given per input table, as in ``plan(name, history=[...], pricing=[...])``."""
+
+    def run(name: str, **arguments):
+        for table_name in arguments.keys() & INPUTS.keys():
+            land(tmp_path / "data", INPUTS[table_name], arguments.pop(table_name))
+        return catalogue()[name](spark, str(tmp_path / "data"), **arguments)
+
+    return run
