@@ -1,10 +1,11 @@
-"""The upsert that batch jobs and streams share."""
+"""Upserts: at once for batch jobs, and deferred for streams, whose changes are small and frequent."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from bytetally.sources.days import distinct_days
+from bytetally.sources.days import Day, distinct_days
 from bytetally.sources.scratch import materialize
 from bytetally.sources.versioned_table import VersionedTable
 
@@ -28,3 +29,45 @@ def merge_into(
         days = distinct_days(changes, table.partition_by)
     stored = table.read(days)
     table.replace(combine(changes.select(*stored.columns).unionByName(stored)), days, batch_id)
+
+
+def latest_batch_wins(key: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+    """A way to combine rows that carry their ``batch_id``: of each key, the one written last stays."""
+
+    def combine(rows: DataFrame) -> DataFrame:
+        recency = F.row_number().over(Window.partitionBy(*key).orderBy(F.desc("batch_id")))
+        return rows.withColumn("recency", recency).where(F.col("recency") == 1).drop("recency")
+
+    return combine
+
+
+class MergingTable(VersionedTable):
+    """A table that takes changes by appending them, so that a micro-batch writes only what it holds.
+
+    ``combine`` reduces rows to one per key, in any grouping. It is applied on reading, and for good to a day
+    that has gathered ``max_appends`` changes.
+    """
+
+    max_appends = 16
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        combine: Callable[[DataFrame], DataFrame],
+        partition_by: str | None = None,
+    ):
+        super().__init__(spark, path, schema, partition_by)
+        self.combine = combine
+
+    def merged(self, days: Iterable[Day] | None = None) -> DataFrame:
+        """One row per key, of all days or of the listed ones."""
+        rows = self.read(days)
+        return self.combine(rows).select(*rows.columns) if self.days_appended_to() else rows
+
+    def add(self, changes: DataFrame, batch_id: int) -> None:
+        """Take in a micro-batch's changes, which have one row per key. A ``batch_id`` column is filled in."""
+        if crowded := self.days_appended_to(self.max_appends):
+            self.replace(self.merged(crowded), crowded)
+        self.append(changes.withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id)

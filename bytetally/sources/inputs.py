@@ -8,14 +8,17 @@ from bytetally import schemas
 
 # By default a file stream skips files that are a week older than the newest it has seen.
 _ANY_FILE_AGE = "36500d"
+# A stream takes a backlog in micro-batches of about this size, each with a checkpoint of its own.
+BACKLOG_STEP_BYTES = 64 * 2**30
 
 
 @dataclass(frozen=True)
 class Input:
-    """One kind of input: its schema, and its name inside a folder of tables."""
+    """One kind of input: its schema, its name inside a folder of tables, and how a stream may cut it up."""
 
     name: str
     schema: str
+    max_batch_bytes: int | None = None
 
     def path_in(self, data_dir: str) -> str:
         """Where a folder of tables keeps this one, as a Parquet file or a folder of them."""
@@ -44,14 +47,14 @@ class Input:
 
     def stream(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """Read this table from a folder of tables as a stream."""
-        return self.follow(spark, self.path_in(data_dir))
+        return self.follow(spark, self.path_in(data_dir), max_batch_bytes=self.max_batch_bytes)
 
 
 HISTORY = Input("bucket_snapshots", schemas.SNAPSHOTS)
 PRICING = Input("pricing_export", schemas.PRICING_EXPORT)
 POLLED_SERIES = Input("metric_series", schemas.METRIC_SERIES)
 PAGES = Input("response_pages", schemas.RESPONSE_PAGES)
-POINTS = Input("metric_points", schemas.METRIC_POINTS)
-STAGED = Input("staged_records", schemas.STAGED_RECORDS)
+POINTS = Input("metric_points", schemas.METRIC_POINTS, BACKLOG_STEP_BYTES)
+STAGED = Input("staged_records", schemas.STAGED_RECORDS, BACKLOG_STEP_BYTES)
 ATTEMPTS = Input("collector_attempts", schemas.COLLECTOR_ATTEMPTS)
 BILL = Input("billing_lines", schemas.BILLING_LINES)

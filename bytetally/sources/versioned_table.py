@@ -1,15 +1,18 @@
-"""A Parquet table whose days can be replaced safely.
+"""A Parquet table whose days can be replaced, or added to, safely.
 
 Spark's own overwrite deletes a partition before it moves the new files in. A job that merges into a
 table cannot afford that: stopped in between, it has lost its own input. Here each write goes to a new
-folder, and a small pointer file, renamed into place last, says which folder holds which day::
+folder, and a small pointer file, renamed into place last, says which folders hold which day::
 
     path/version=20250501_020000_ab12/observation_date=2025-04-30/part-....parquet
     path/_current/00000007.json
 """
 
 import json
+import time
+from collections import deque
 from collections.abc import Iterable
+from datetime import timedelta
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from bytetally.sources.days import Day, clustered_by_day, partition_day, partition_name
-from bytetally.sources.files import Folder
+from bytetally.sources.files import Folder, OwnFolder
 from bytetally.sources.scratch import new_run_id
 
 _POINTERS = "_current"
@@ -25,12 +28,17 @@ _WHOLE_TABLE = ""
 
 
 class _Pointer(NamedTuple):
-    """One replacement: the folder it wrote, the last micro-batch so far, and each partition's folder."""
+    """One write: its folder, the last micro-batch so far, and each partition's newest and earlier folders."""
 
     number: int
     version: str | None
     batch_id: int | None
     versions: dict[str, str]
+    earlier: dict[str, list[str]] = {}
+
+    def layers(self, partition: str) -> list[str]:
+        """The folders that hold a partition's rows."""
+        return [*self.earlier.get(partition, ()), self.versions[partition]]
 
 
 def _pointer_name(number: int) -> str:
@@ -38,7 +46,14 @@ def _pointer_name(number: int) -> str:
 
 
 class VersionedTable:
-    """A table for one writer at a time, optionally partitioned by a date column. It deletes nothing."""
+    """A table for one writer at a time, optionally partitioned by a date column.
+
+    Replaced rows stay on disk for readers that are still at work. An object removes those that it wrote
+    itself once they have been replaced for ``retention``, so a running stream needs bounded space. What
+    earlier runs left is never removed; ``superseded_folders`` lists it.
+    """
+
+    retention = timedelta(hours=6)
 
     def __init__(self, spark: SparkSession, path: str, schema: str, partition_by: str | None = None):
         self.spark = spark
@@ -46,6 +61,8 @@ class VersionedTable:
         self.partition_by = partition_by
         self._folder = Folder(spark, path)
         self._newest_seen = 0
+        self._own_layers: dict[tuple[str, str], OwnFolder] = {}
+        self._retired: deque[tuple[float, OwnFolder, str]] = deque()
 
     def _pointer(self) -> _Pointer:
         # Pointers are numbered without gaps, so a few probes find the newest of any number of them.
@@ -61,7 +78,7 @@ class VersionedTable:
         return _Pointer(**json.loads(self._folder.read_text(_pointer_name(self._newest_seen))))
 
     def _partitions(self, days: Iterable[Day]) -> set[str]:
-        return {partition_name(self.partition_by, day) for day in days}
+        return {partition_name(self.partition_by, day) if self.partition_by else _WHOLE_TABLE for day in days}
 
     def _partitions_in(self, version: str) -> list[str]:
         return self._folder.names(version) if self.partition_by else [_WHOLE_TABLE]
@@ -75,7 +92,7 @@ class VersionedTable:
         return [partition_day(name) for name in self._pointer().versions]
 
     def last_written_days(self) -> list[Day]:
-        """The days that the latest replacement wrote, for bringing a dependent table along."""
+        """The days that the latest write fell on, for bringing a dependent table along."""
         pointer = self._pointer()
         return [partition_day(name) for name, version in pointer.versions.items() if version == pointer.version]
 
@@ -88,9 +105,13 @@ class VersionedTable:
 
     def folders(self, days: Iterable[Day] | None = None) -> list[str]:
         """The folders that hold the current rows, of all days or of the listed ones."""
-        versions = self._pointer().versions
-        names = versions.keys() if days is None else versions.keys() & self._partitions(days)
-        return [f"{self._folder.path}/{versions[name]}/{name}" for name in sorted(names)]
+        pointer = self._pointer()
+        names = pointer.versions.keys() if days is None else pointer.versions.keys() & self._partitions(days)
+        return [f"{self._folder.path}/{version}/{name}" for name in sorted(names) for version in pointer.layers(name)]
+
+    def days_appended_to(self, times: int = 1) -> list[Day]:
+        """The days that have had so many appends on top of their first write, or of their last replacement."""
+        return [partition_day(name) if name else None for name, old in self._pointer().earlier.items() if len(old) >= times]
 
     def superseded_folders(self) -> list[str]:
         """Replaced and abandoned folders, which a retention job may remove while no writer is running."""
@@ -111,21 +132,44 @@ class VersionedTable:
 
         Readers see all of the change or none of it. ``batch_id`` is recorded in the same step.
         """
+        previous = self._pointer()
+        version, written = self._write(rows)
+        replaced = previous.versions.keys() if days is None else self._partitions(days).union(written)
+        versions = {name: old for name, old in previous.versions.items() if name not in replaced}
+        earlier = {name: old for name, old in previous.earlier.items() if name not in replaced}
+        self._commit(previous, version, batch_id, versions | dict.fromkeys(written, version), earlier)
+        for name in previous.versions.keys() & replaced:
+            for layer in previous.layers(name):
+                if own := self._own_layers.pop((layer, name), None):
+                    self._retired.append((time.monotonic(), own, name))
+        self._expire()
+
+    def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
+        """Add ``rows`` to what their days hold, all of them or none, and record ``batch_id`` in the same step."""
+        previous = self._pointer()
+        version, written = self._write(rows)
+        earlier = previous.earlier | {name: previous.layers(name) for name in previous.versions.keys() & written}
+        self._commit(previous, version, batch_id, previous.versions | dict.fromkeys(written, version), earlier)
+
+    def _write(self, rows: DataFrame) -> tuple[str, list[str]]:
         version = f"version={new_run_id()}"
+        folder = OwnFolder(self.spark, f"{self._folder.path}/{version}")
         rows = rows.select(*self.schema.names)
         if self.partition_by:
             rows = clustered_by_day(rows, self.partition_by)
-        previous = self._pointer()
-        rows.write.parquet(f"{self._folder.path}/{version}", partitionBy=self.partition_by)
-
-        replaced = previous.versions.keys() if days is None else self._partitions(days)
-        kept = {name: old for name, old in previous.versions.items() if name not in replaced}
-        pointer = _Pointer(
-            number=previous.number + 1,
-            version=version,
-            batch_id=previous.batch_id if batch_id is None else batch_id,
-            versions=kept | dict.fromkeys(self._partitions_in(version), version),
-        )
+        rows.write.parquet(folder.path, mode="append", partitionBy=self.partition_by)
+        written = self._partitions_in(version)
+        self._own_layers |= {(version, name): folder for name in written}
+        return version, written
+
+    def _commit(self, previous: _Pointer, version: str, batch_id: int | None, versions: dict, earlier: dict) -> None:
+        batch_id = previous.batch_id if batch_id is None else batch_id
+        pointer = _Pointer(previous.number + 1, version, batch_id, versions, earlier)
         self._folder.create(_POINTERS)
         self._folder.write_text(f"{version}/_pointer", json.dumps(pointer._asdict()))
         self._folder.move(f"{version}/_pointer", f"{self._folder.path}/{_pointer_name(pointer.number)}")
+
+    def _expire(self) -> None:
+        while self._retired and time.monotonic() - self._retired[0][0] >= self.retention.total_seconds():
+            _, own, name = self._retired.popleft()
+            own.remove(name)

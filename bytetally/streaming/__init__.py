@@ -1,6 +1,6 @@
 """Restartable streams that keep tables current.
 
 Points may arrive days late and none may be lost, so no stream here has a watermark. State that would
-then grow without end is not kept in Spark's state store. It is the output table itself, of which each
-micro-batch rewrites only the days it touches.
+then grow without end is not kept in Spark's state store. It is the output table itself, to which a
+micro-batch adds only its own changes, or of which it rewrites only a few small days.
 """

@@ -7,12 +7,11 @@ from pyspark.sql import functions as F
 
 from bytetally.functions.times import epoch_hour, utc_date
 from bytetally.functions.units import BYTES_PER_GIB
+from bytetally.jobs.merge import MergingTable, latest_batch_wins
 from bytetally.operators.points import READING
 from bytetally.operators.skew import store_for_join, with_preceding
 from bytetally.schemas import DAY, SERIES, SIZE_METRIC
-from bytetally.sources.days import distinct_days
 from bytetally.sources.scratch import materialize
-from bytetally.sources.versioned_table import VersionedTable
 from bytetally.streaming.job import SizeFeedJob
 from bytetally.streaming.readings import READING_COLUMNS
 
@@ -26,6 +25,7 @@ class SizeJumpAlerts(SizeFeedJob):
     Readings are stored as links that name their predecessor, and each series ends in a link without a
     size, dated at the end of time. The reading before a new one may be years old, but the link that
     names it never lies before the new reading's day, so a batch reads only from its oldest day on.
+    It relinks each series from that series' oldest arrival, and writes only the links that changed.
     """
 
     def __init__(
@@ -39,9 +39,9 @@ class SizeJumpAlerts(SizeFeedJob):
         super().__init__(folder, metric_type)
         self.min_bytes = min_bytes
         self.min_share = min_share
-        self.links = VersionedTable(spark, f"{folder}/links", f"{_LINK_COLUMNS}, {DAY} DATE", partition_by=DAY)
-        alert_columns = f"{_LINK_COLUMNS}, direction STRING, {DAY} DATE"
-        self.alerts = VersionedTable(spark, f"{folder}/alerts", alert_columns, partition_by=DAY)
+        columns, latest = f"{_LINK_COLUMNS}, batch_id BIGINT, {DAY} DATE", latest_batch_wins(READING)
+        self.links = MergingTable(spark, f"{folder}/links", columns, latest, partition_by=DAY)
+        self.alerts = MergingTable(spark, f"{folder}/alerts", f"{columns}, direction STRING", latest, partition_by=DAY)
 
     @staticmethod
     def _both(first: tuple[Column, Column], second: tuple[Column, Column]) -> list[Column | str]:
@@ -56,39 +56,40 @@ class SizeJumpAlerts(SizeFeedJob):
         linked = with_preceding(readings, SERIES, epoch_hour(observed_at), observed_at, "previous", previous)
         return linked.select(*READING, "total_bytes", "previous.*", utc_date(observed_at).alias(DAY))
 
-    def _changed_links(self, arrivals: DataFrame, first_day: date) -> DataFrame:
-        """The links that arrivals from ``first_day`` on add or alter."""
+    def _changed_links(self, arrivals: DataFrame) -> DataFrame:
+        """The links that arrivals add or alter."""
+        oldest = arrivals.groupBy(F.struct(*SERIES).alias("series")).agg(F.min("observed_at").alias("since"))
+        oldest = store_for_join(oldest)
+        first_day = oldest.select(utc_date(F.min("since"))).first()[0] or date.max
+        is_affected = (F.struct(*SERIES) == F.col("series")) & (F.col("observed_at") >= F.col("since"))
+
         recent = self.links.read(day for day in self.links.days() if day >= first_day)
-        stored = recent.join(store_for_join(arrivals.select(*SERIES).distinct()), list(SERIES), "left_semi")
+        stored = materialize(self.links.combine(recent.join(oldest, is_affected, "left_semi")).drop("batch_id"))
         ends = self._both((F.col("observed_at"), F.col("total_bytes")), (F.col("previous_at"), F.col("previous_bytes")))
         known = stored.select(*ends).where(F.col("observed_at").isNotNull())
-        relinked = self._link(arrivals.unionByName(known)).where(F.col(DAY) >= first_day)
-        return relinked.subtract(stored)
+        return self._link(arrivals.unionByName(known)).join(oldest, is_affected, "left_semi").subtract(stored)
+
+    def _update_links(self, batch: DataFrame, batch_id: int) -> None:
+        series_end = F.lit(_END_OF_TIME).cast("timestamp"), F.lit(None).cast("double")
+        arrivals = batch.select(*self._both((F.col("observed_at"), F.col("total_bytes")), series_end))
+        changed = self._link(arrivals) if self.links.is_new() else self._changed_links(materialize(arrivals.distinct()))
+        self.links.add(changed, batch_id)
 
-    def _alerts_among(self, links: DataFrame) -> DataFrame:
+    def _update_alerts(self, batch_id: int) -> None:
+        """Judge the batch's links. One that withdraws an alert is stored too, without a direction."""
         change = F.col("total_bytes") - F.col("previous_bytes")
         is_jump = (F.abs(change) >= self.min_bytes) & (F.abs(change) >= self.min_share * F.col("previous_bytes"))
-        return links.where(is_jump).withColumn("direction", F.when(change > 0, "up").otherwise("down"))
+        direction = F.when(is_jump, F.when(change > 0, "up").otherwise("down"))
+        days = self.links.last_written_days()
+        judged = self.links.read(days).where(F.col("batch_id") == batch_id).withColumn("direction", direction)
+        withdrawn = judged.where("direction IS NULL").join(self.alerts.read(days), list(READING), "left_semi")
+        self.alerts.add(judged.where("direction IS NOT NULL").unionByName(withdrawn), batch_id)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         if not self.links.has_batch(batch_id):
             self._update_links(batch, batch_id)
         if not self.alerts.has_batch(batch_id):
-            days = self.links.last_written_days()
-            self.alerts.replace(self._alerts_among(self.links.read(days)), days, batch_id)
-
-    def _update_links(self, batch: DataFrame, batch_id: int) -> None:
-        series_end = F.lit(_END_OF_TIME).cast("timestamp"), F.lit(None).cast("double")
-        arrivals = batch.select(*self._both((F.col("observed_at"), F.col("total_bytes")), series_end))
-        if self.links.is_new():
-            self.links.replace(self._link(arrivals), batch_id=batch_id)
-            return
-        arrivals = materialize(arrivals.distinct())
-        first_day = arrivals.select(utc_date(F.min("observed_at"))).first()[0] or date.max
-        changed = materialize(self._changed_links(arrivals, first_day))
-        days = distinct_days(changed)
-        unchanged = self.links.read(days).join(changed, list(READING), "left_anti")
-        self.links.replace(unchanged.unionByName(changed), days, batch_id)
+            self._update_alerts(batch_id)
 
     def result(self) -> DataFrame:
-        return self.alerts.read().drop(DAY)
+        return self.alerts.merged().where("direction IS NOT NULL").drop(DAY, "batch_id")

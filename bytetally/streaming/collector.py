@@ -3,7 +3,9 @@
 import logging
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from bytetally.functions.times import iso_instant
 from bytetally.operators.polls import accepted_records, check_series, failed_polls, summarise_polls
 from bytetally.schemas import SIZE_METRIC
 from bytetally.sources.scratch import materialize, write_once
@@ -18,6 +20,7 @@ class IncrementalCollector(StreamJob):
 
     A poll must land whole: as one file, or as a folder that is renamed into the landing folder. A
     micro-batch takes all files it finds, so it sees every record of a poll before it writes any.
+    ``exit_code`` becomes 1 once this object has met a poll that failed.
     """
 
     def __init__(self, table: SnapshotTable, folder: str, metric_type: str = SIZE_METRIC):
@@ -25,6 +28,7 @@ class IncrementalCollector(StreamJob):
         table.require()
         self.table = table
         self.metric_type = metric_type
+        self.exit_code = 0
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return check_series(stream, self.metric_type)
@@ -37,7 +41,18 @@ class IncrementalCollector(StreamJob):
         # The query id is kept in the checkpoint, so several streams can deliver into one table.
         query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         self.table.append_once(accepted_records(checked, polls), f"{query_id}-{batch_id}")
-        log.info("collected batch %d into %s; its polls are in %s/polls", batch_id, self.table.name, self.folder)
+        self.report(polls, batch_id)
+
+    def report(self, polls: DataFrame, batch_id: int) -> None:
+        """Log what a micro-batch collected, given its stored summary of each poll."""
+        counts = (F.coalesce(F.sum(name), F.lit(0)) for name in ("record_count", "inserted_count"))
+        retrieved, inserted, failed = polls.select(*counts, F.count("first_error")).first()
+        log.info("batch %d: retrieved %d records, inserted %d rows into %s", batch_id, retrieved, inserted, self.table.name)
+        if failed:
+            self.exit_code = 1
+            lines = failed_polls(polls).select("poll_project", iso_instant("as_of"), "first_error")
+            for line in lines.toLocalIterator():
+                log.warning("the poll of %s at %s failed and writes nothing: %s", *line)
 
     def result(self) -> DataFrame:
         return self.table.scan()

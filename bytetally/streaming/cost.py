@@ -8,15 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bytetally.functions.units import bytes_to_gib, monthly_cost
-from bytetally.jobs.merge import merge_into
+from bytetally.jobs.merge import MergingTable, latest_batch_wins
 from bytetally.operators.points import newest_size
-from bytetally.operators.pricing import attach_prices
+from bytetally.operators.pricing import attach_prices, fix_prices
 from bytetally.operators.reports import price_snapshots
-from bytetally.operators.skew import freeze, store_for_join
+from bytetally.operators.skew import store_for_join
 from bytetally.operators.validation import invalid_records, valid_records
 from bytetally.schemas import DAY, HOLDING, PRICE, SERIES, SIZE_METRIC
 from bytetally.sources.scratch import write_once
-from bytetally.sources.versioned_table import VersionedTable
 from bytetally.streaming.job import SizeFeedJob, StreamJob
 from bytetally.streaming.readings import READING_COLUMNS
 
@@ -26,12 +25,12 @@ class DailyCost(StreamJob):
 
     def __init__(self, prices: DataFrame, folder: str):
         super().__init__(folder)
-        self.prices = freeze(prices)
+        self.prices = fix_prices(prices)
         columns = f"""
             {DAY} DATE, gcp_project STRING, bucket_name STRING, region STRING, storage_class STRING,
             gibibytes DOUBLE, monthly_cost_usd DOUBLE, record_count BIGINT
         """
-        self.costs = VersionedTable(prices.sparkSession, f"{folder}/daily_cost", columns, partition_by=DAY)
+        self.costs = MergingTable(prices.sparkSession, f"{folder}/daily_cost", columns, self._combine, DAY)
 
     @staticmethod
     def _combine(rows: DataFrame) -> DataFrame:
@@ -45,10 +44,10 @@ class DailyCost(StreamJob):
         write_once(invalid_records(batch), f"{self.folder}/quarantine", f"batch={batch_id}")
         if not self.costs.has_batch(batch_id):
             priced = price_snapshots(valid_records(batch), self.prices).withColumn("record_count", F.lit(1))
-            merge_into(self.costs, self._combine(priced), self._combine, batch_id)
+            self.costs.add(self._combine(priced), batch_id)
 
     def result(self) -> DataFrame:
-        return self.costs.read()
+        return self.costs.merged()
 
     def quarantined(self) -> DataFrame:
         """Every invalid record so far, with its errors."""
@@ -64,13 +63,14 @@ class ProjectTotals(SizeFeedJob):
 
     def __init__(self, prices: DataFrame, folder: str, metric_type: str = SIZE_METRIC):
         super().__init__(folder, metric_type)
-        self.prices = freeze(prices)
+        self.prices = fix_prices(prices)
         columns = """
             gcp_project STRING, series_count BIGINT, unpriced_series BIGINT,
-            gibibytes DOUBLE, monthly_cost_usd DOUBLE, newest_observed_at TIMESTAMP
+            gibibytes DOUBLE, monthly_cost_usd DOUBLE, newest_observed_at TIMESTAMP, batch_id BIGINT
         """
-        self.series = VersionedTable(prices.sparkSession, f"{folder}/series", READING_COLUMNS)
-        self.projects = VersionedTable(prices.sparkSession, f"{folder}/projects", columns)
+        spark = prices.sparkSession
+        self.series = MergingTable(spark, f"{folder}/series", READING_COLUMNS, lambda rows: newest_size(rows, SERIES))
+        self.projects = MergingTable(spark, f"{folder}/projects", columns, latest_batch_wins(["gcp_project"]))
 
     def _totals(self, series: DataFrame) -> DataFrame:
         size = F.col("total_bytes")
@@ -88,14 +88,11 @@ class ProjectTotals(SizeFeedJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         if not self.series.has_batch(batch_id):
-            merge_into(self.series, newest_size(batch, SERIES), lambda rows: newest_size(rows, SERIES), batch_id)
-        if self.projects.is_new():
-            self.projects.replace(self._totals(self.series.read()), batch_id=batch_id)
-        elif not self.projects.has_batch(batch_id):
+            self.series.add(newest_size(batch, SERIES), batch_id)
+        if not self.projects.has_batch(batch_id):
             changed = store_for_join(batch.select("gcp_project").distinct())
-            totals = self._totals(self.series.read().join(changed, "gcp_project", "left_semi"))
-            others = self.projects.read().join(changed, "gcp_project", "left_anti")
-            self.projects.replace(totals.unionByName(others), batch_id=batch_id)
+            series = self.series.combine(self.series.read().join(changed, "gcp_project", "left_semi"))
+            self.projects.add(self._totals(series), batch_id)
 
     def result(self) -> DataFrame:
-        return self.projects.read()
+        return self.projects.merged().drop("batch_id")

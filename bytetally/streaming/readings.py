@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bytetally.functions.times import utc_date
-from bytetally.jobs.merge import merge_into
+from bytetally.jobs.merge import MergingTable
 from bytetally.operators.points import READING, clean_readings, size_and_count_deliveries
 from bytetally.schemas import COUNT_METRIC, DAY, SERIES_LABELS, SIZE_METRIC
-from bytetally.sources.versioned_table import VersionedTable
 from bytetally.streaming.job import SizeFeedJob, StreamJob
 
 READING_COLUMNS = f"{SERIES_LABELS}, observed_at TIMESTAMP, total_bytes DOUBLE"
@@ -19,7 +18,7 @@ class CleanReadings(SizeFeedJob):
     def __init__(self, spark: SparkSession, folder: str, metric_type: str = SIZE_METRIC):
         super().__init__(folder, metric_type)
         columns = f"{READING_COLUMNS}, first_received_at TIMESTAMP, {DAY} DATE"
-        self.readings = VersionedTable(spark, f"{folder}/readings", columns, partition_by=DAY)
+        self.readings = MergingTable(spark, f"{folder}/readings", columns, self._combine, partition_by=DAY)
 
     @staticmethod
     def _combine(rows: DataFrame) -> DataFrame:
@@ -28,10 +27,10 @@ class CleanReadings(SizeFeedJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         if not self.readings.has_batch(batch_id):
-            merge_into(self.readings, self._combine(batch), self._combine, batch_id)
+            self.readings.add(self._combine(batch), batch_id)
 
     def result(self) -> DataFrame:
-        return self.readings.read().drop(DAY)
+        return self.readings.merged().drop(DAY)
 
 
 class MeanObjectSize(StreamJob):
@@ -48,7 +47,7 @@ class MeanObjectSize(StreamJob):
         self.size_metric = size_metric
         self.count_metric = count_metric
         columns = f"{READING_COLUMNS}, object_count BIGINT, {DAY} DATE"
-        self.pairs = VersionedTable(spark, f"{folder}/pairs", columns, partition_by=DAY)
+        self.pairs = MergingTable(spark, f"{folder}/pairs", columns, self._combine, partition_by=DAY)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return size_and_count_deliveries(stream, self.size_metric, self.count_metric)
@@ -60,8 +59,8 @@ class MeanObjectSize(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         if not self.pairs.has_batch(batch_id):
-            merge_into(self.pairs, self._combine(batch), self._combine, batch_id)
+            self.pairs.add(self._combine(batch), batch_id)
 
     def result(self) -> DataFrame:
-        readings = self.pairs.read().where(F.col("total_bytes").isNotNull()).drop(DAY)
+        readings = self.pairs.merged().where(F.col("total_bytes").isNotNull()).drop(DAY)
         return readings.withColumn("mean_object_bytes", F.try_divide("total_bytes", "object_count"))

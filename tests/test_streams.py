@@ -1,11 +1,13 @@
 """Streams give the batch result however their input is ordered, grouped and interrupted."""
 
+import logging
 import os
 from contextlib import contextmanager
 from pathlib import Path
 from random import Random
 from unittest import mock
 
+import pyarrow.parquet as pq
 import pytest
 
 from bytetally.plans import catalogue
@@ -82,6 +84,27 @@ def test_restarts_lose_and_repeat_nothing(spark, tmp_path, name, job_class, kind
     assert_same_rows(run(), expected)
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "stream_clean_readings",
+        "stream_daily_cost",
+        "stream_mean_object_size",
+        "stream_project_totals",
+        "stream_size_jump_alerts",
+    ],
+)
+def test_a_batch_of_one_point_writes_a_few_rows_however_large_the_state(plan, tmp_path, name):
+    def rows_stored_after(measured: list[tuple[str, int, float]]) -> int:
+        points = [delivery(point(when, gib * GIB), project=f"p{n}") for when, n, gib in measured]
+        records = [staged(snapshot(when, gib, project=f"p{n}")) for when, n, gib in measured]
+        plan(name, points=points, staged=records, pricing=[], work_dir=str(tmp_path / "state"))
+        return sum(pq.read_metadata(file).num_rows for file in (tmp_path / "state").rglob("part-*.parquet"))
+
+    before = rows_stored_after([("2025-04-01 01:00", number, 1) for number in range(300)])
+    assert 1 <= rows_stored_after([("2025-04-01 02:00", 7, 9)]) - before <= 3
+
+
 def feed(spark, job, data: Path, *measured: tuple[str, float]):
     land(data, POINTS, [delivery(point(when, gib * GIB)) for when, gib in measured])
     return job.catch_up(POINTS.stream(spark, str(data)))
@@ -155,7 +178,8 @@ def test_invalid_records_are_quarantined_once(spark, tmp_path):
     assert rows_of(job.quarantined().select("errors")) == [(("totalBytes cannot be negative",),)]
 
 
-def test_collector_reports_a_failed_poll_and_goes_on(spark, table, tmp_path):
+def test_collector_reports_a_failed_poll_and_goes_on(spark, table, tmp_path, caplog):
+    caplog.set_level(logging.INFO, "bytetally")
     job = IncrementalCollector(table, str(tmp_path / "state"))
     for as_of, size in [("2025-05-02", -1.0), ("2019-05-02", 2.0)]:
         land(tmp_path, POLLED_SERIES, [series(as_of, [point(as_of, size)])])
@@ -163,3 +187,6 @@ def test_collector_reports_a_failed_poll_and_goes_on(spark, table, tmp_path):
 
     assert rows_of(job.failed_polls()) == [("p", at("2025-05-02"), 1, "totalBytes cannot be negative")]
     assert rows_of(table.scan().select("total_bytes")) == [(2.0,)]
+    assert job.exit_code == 1
+    assert "poll of p at 2025-05-02T00:00:00Z failed and writes nothing: totalBytes cannot be negative" in caplog.text
+    assert "retrieved 1 records, inserted 0 rows" in caplog.text and "retrieved 1 records, inserted 1 rows" in caplog.text

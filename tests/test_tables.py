@@ -1,9 +1,12 @@
 """The snapshot table, versioned tables and the shared scratch folder."""
 
+from datetime import timedelta
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
+from bytetally.jobs.merge import MergingTable
 from bytetally.sources.files import Folder, TemporaryFolder
 from bytetally.sources.inputs import HISTORY
 from bytetally.sources.scratch import materialize, new_run_id, scratch_scope, shared_folder
@@ -69,6 +72,12 @@ def test_a_delivery_that_stopped_midway_is_completed_once(spark, table, target,
     assert table.scan().count() == 8
 
 
+def test_a_delivery_registers_only_the_days_that_it_touches(spark, table):
+    Folder(spark, table.location()).create("observation_date=2020-01-01")
+    table.append_once(frame(spark, HISTORY, [snapshot("2025-03-01")]), "one")
+    assert table.days() == [FIRST]
+
+
 @pytest.fixture
 def versioned(spark, tmp_path) -> VersionedTable:
     table = VersionedTable(spark, str(tmp_path / "table"), "day DATE, value INT", partition_by="day")
@@ -101,6 +110,31 @@ def test_a_table_knows_a_replayed_batch_and_refuses_a_reset_stream(versioned):
         versioned.has_batch(0)
 
 
+def test_appended_changes_are_merged_on_reading_and_folded_when_they_pile_up(spark, tmp_path):
+    def summed(rows):
+        return rows.groupBy("day").agg(F.sum("value").alias("value"))
+
+    table = MergingTable(spark, str(tmp_path / "table"), "day DATE, value BIGINT", summed, partition_by="day")
+    table.max_appends = 2
+    table.add(spark.createDataFrame([(FIRST, 1), (SECOND, 1)], table.schema), batch_id=0)
+    untouched, layers = table.folders([FIRST]), []
+    for batch_id in range(1, 4):
+        table.add(spark.createDataFrame([(SECOND, 1)], table.schema), batch_id)
+        layers.append(len(table.folders([SECOND])))
+    assert layers == [2, 3, 2] and table.folders([FIRST]) == untouched
+    assert_same_rows(table.merged(), [(FIRST, 1), (SECOND, 4)])
+
+
+def test_a_table_expires_what_it_replaced_but_only_if_it_wrote_it(spark, versioned, tmp_path):
+    inherited = versioned.folders([FIRST])
+    resumed = VersionedTable(spark, str(tmp_path / "table"), "day DATE, value INT", partition_by="day")
+    resumed.retention = timedelta(0)
+    for value in (10, 11, 12):
+        resumed.replace(spark.createDataFrame([(FIRST, value)], resumed.schema), days=[])
+    assert resumed.superseded_folders() == inherited
+    assert_same_rows(resumed.read(), [(FIRST, 12), (SECOND, 2), (None, 3)])
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     stored = materialize(spark.range(3))
     assert stored.count() == 3
