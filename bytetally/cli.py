@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bytetally.jobs.collector import ALL_PROJECTS, RunSettings, collect_pages, run_daily_collection
+from bytetally.jobs.writer import compact
 from bytetally.operators.reports import cost_report, latest_snapshot, latest_snapshot_per_bucket, storage_growth
 from bytetally.plans import catalogue
+from bytetally.plans.status import run_status
 from bytetally.schemas import SIZE_METRIC
 from bytetally.session import build_session
-from bytetally.sources.days import on_days
 from bytetally.sources.files import Folder
 from bytetally.sources.inputs import PAGES, POLLED_SERIES, PRICING
 from bytetally.sources.snapshot_table import DEFAULT_DATABASE, DEFAULT_TABLE, SnapshotTable
@@ -69,14 +70,22 @@ def _collect_pages(args: argparse.Namespace) -> int:
     collection = collect_pages(PAGES.scan(table.spark, args.pages, "json"), table, args.report_dir, args.metric_type)
     if collection.failed:
         collection.failed_polls().show(truncate=False)
-    return 1 if collection.failed else 0
+    return collection.exit_code
 
 
 def _follow(args: argparse.Namespace) -> int:
     """Collect every poll that has landed since the last call, exactly once."""
     table = _open_table(args)
     stream = POLLED_SERIES.follow(table.spark, args.series, args.series_format)
-    IncrementalCollector(table, args.state_dir, args.metric_type).start(stream, args.every).awaitTermination()
+    collector = IncrementalCollector(table, args.state_dir, args.metric_type)
+    collector.start(stream, args.every).awaitTermination()
+    return collector.exit_code
+
+
+def _compact(args: argparse.Namespace) -> int:
+    """Rewrite the snapshot table, or a period of it, without exact repeats and in few files per day."""
+    table = _open_table(args)
+    compact(table, table.days(args.first_day, args.last_day) if args.first_day or args.last_day else None)
     return 0
 
 
@@ -90,12 +99,8 @@ def _cost(args: argparse.Namespace) -> int:
 def _usage(args: argparse.Namespace) -> int:
     """Report the latest sizes in the snapshot table, or their growth."""
     table = _open_table(args)
-    snapshots = table.scan(args.first_day, args.last_day)
-    if args.report == "latest":
-        # The newest snapshot lies in the newest partition, so no other needs to be read.
-        days = [day for day in table.days() if day <= (args.last_day or date.max)]
-        snapshots = snapshots.where(on_days(days[-1:]))
-    return _deliver(_USAGE_REPORTS[args.report](snapshots), args)
+    scan = table.scan_newest_day if args.report == "latest" else table.scan
+    return _deliver(_USAGE_REPORTS[args.report](scan(args.first_day, args.last_day)), args)
 
 
 def _plan_options(plan: Callable) -> list[inspect.Parameter]:
@@ -106,7 +111,9 @@ def _run(args: argparse.Namespace) -> int:
     """Run a ready-made plan on a folder of input tables."""
     plan = catalogue()[args.plan]
     options = {option.name: getattr(args, option.name) for option in _plan_options(plan)}
-    return _deliver(plan(build_session(), args.data_dir, **options), args)
+    with run_status() as status:
+        _deliver(plan(build_session(), args.data_dir, **options), args)
+    return status.exit_code
 
 
 def _add_table_arguments(parser: argparse.ArgumentParser) -> None:
@@ -175,6 +182,8 @@ def build_parser() -> argparse.ArgumentParser:
     follow.add_argument("--state-dir", required=True, help="holds the checkpoint and the poll reports")
     follow.add_argument("--every", help="keep running at this interval, such as '10 minutes'")
 
+    command("compact", _compact, _add_table_arguments, _add_period_arguments)
+
     cost = command("cost", _cost, _add_table_arguments, _add_period_arguments, _add_output_arguments)
     price_list = cost.add_mutually_exclusive_group(required=True)
     price_list.add_argument("--pricing", help="the price list export, as Parquet files")
@@ -186,7 +195,8 @@ def build_parser() -> argparse.ArgumentParser:
 
     plans = command("run", _run).add_subparsers(required=True, dest="plan", metavar="PLAN")
     for name, plan in catalogue().items():
-        _add_plan_arguments(plans.add_parser(name, help=plan.__doc__, description=plan.__doc__), plan)
+        summary = plan.__doc__.partition("\n")[0]
+        _add_plan_arguments(plans.add_parser(name, help=summary, description=plan.__doc__), plan)
     return parser
 
 

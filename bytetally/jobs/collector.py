@@ -31,6 +31,11 @@ class Collection:
     inserted: int
     failed: int
 
+    @property
+    def exit_code(self) -> int:
+        """The status for a scheduler: 1 if any poll failed, else 0."""
+        return 1 if self.failed else 0
+
     def failed_polls(self) -> DataFrame:
         """The polls that wrote nothing, each with its first error."""
         return failed_polls(self.polls)
@@ -139,4 +144,4 @@ def run_daily_collection(series: DataFrame, settings: RunSettings, report_dir: s
     )
     if collection.failed:
         log.error("attempt %d failed for %d projects", settings.attempt, collection.failed)
-    return RunResult(outcomes, exit_code=1 if collection.failed else 0)
+    return RunResult(outcomes, collection.exit_code)

@@ -12,6 +12,7 @@ from bytetally.operators.pages import audit_pages
 from bytetally.operators.polls import check_series, summarise_polls
 from bytetally.operators.pricing import price_lookup
 from bytetally.operators.reports import daily_cost_by_bucket, price_snapshots
+from bytetally.plans.status import report_status
 from bytetally.plans.workspace import Workspace
 from bytetally.schemas import DAY, SIZE_METRIC
 from bytetally.sources.inputs import HISTORY, PAGES, POINTS, POLLED_SERIES, PRICING
@@ -26,7 +27,7 @@ def collect_snapshots(
     """Collect every poll into an empty snapshot table, and return what was stored."""
     work = Workspace(spark, work_dir)
     table = work.snapshot_table()
-    collect_series(POLLED_SERIES.read(spark, data_dir), table, work.reports, metric_type)
+    report_status(collect_series(POLLED_SERIES.read(spark, data_dir), table, work.reports, metric_type).exit_code)
     return table.scan()
 
 
@@ -44,6 +45,7 @@ def daily_collection_run(
     settings = RunSettings(projects, poll_time, work.database, table)
     history = work.snapshot_table(HISTORY.read(spark, data_dir), table)
     run = run_daily_collection(POLLED_SERIES.read(spark, data_dir), settings, work.reports)
+    report_status(run.exit_code)
     stored = history.scan().groupBy("gcp_project").count().toDF("poll_project", "rows_in_table")
     return run.outcomes.join(stored, "poll_project", "left").fillna({"rows_in_table": 0})
 
@@ -53,7 +55,7 @@ def collect_from_response_files(spark: SparkSession, data_dir: str, work_dir: st
     work = Workspace(spark, work_dir)
     table, landing = work.snapshot_table(), work.path("landing")
     land_pages(PAGES.read(spark, data_dir), landing)
-    collect_pages(PAGES.scan(spark, landing, "json"), table, work.reports)
+    report_status(collect_pages(PAGES.scan(spark, landing, "json"), table, work.reports).exit_code)
     return table.scan()
 
 
@@ -61,7 +63,7 @@ def collect_and_price(spark: SparkSession, data_dir: str, work_dir: str | None =
     """Collect the new polls onto the history, then publish each bucket's daily cost from the stored table."""
     work = Workspace(spark, work_dir)
     table = work.snapshot_table(HISTORY.read(spark, data_dir))
-    collect_series(POLLED_SERIES.read(spark, data_dir), table, work.reports)
+    report_status(collect_series(POLLED_SERIES.read(spark, data_dir), table, work.reports).exit_code)
     priced = price_snapshots(table.scan(), price_lookup(PRICING.read(spark, data_dir)))
     return write_report(daily_cost_by_bucket(priced), f"{work.reports}/daily_cost_by_bucket")
 

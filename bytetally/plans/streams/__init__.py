@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bytetally.functions.units import BYTES_PER_GIB
 from bytetally.plans.cost import price_lookup
+from bytetally.plans.status import report_status
 from bytetally.plans.workspace import Workspace
 from bytetally.sources.inputs import POINTS, POLLED_SERIES, STAGED
 from bytetally.streaming.alerts import SizeJumpAlerts
@@ -21,7 +22,9 @@ def collect_incremental(spark: SparkSession, data_dir: str, work_dir: str | None
     """Collect each landed poll exactly once into a snapshot table, and return the table."""
     work = Workspace(spark, work_dir)
     collector = IncrementalCollector(work.snapshot_table(), work.path("collector_stream"))
-    return collector.catch_up(POLLED_SERIES.stream(spark, data_dir))
+    collected = collector.catch_up(POLLED_SERIES.stream(spark, data_dir))
+    report_status(collector.exit_code)
+    return collected
 
 
 def stream_clean_readings(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

@@ -83,3 +83,16 @@ def test_a_plan_takes_its_parameters_as_options(spark, run, tmp_path):
     assert run("run", "gap_filled_daily_sizes", *options) == 0
     assert spark.read.json(str(tmp_path / "filled")).count() == 3
     assert run("run", "gap_filled_daily_sizes", *options) == 1
+
+
+def test_a_plan_with_a_failed_project_delivers_its_rows_and_exits_with_one(spark, run, tmp_path):
+    land(tmp_path, HISTORY, [])
+    land(tmp_path, POLLED_SERIES, [series("2025-05-02", [point("2025-05-02", size)], f"p{size}") for size in (1, -1)])
+    assert run("run", "daily_collection_run", "--data-dir", tmp_path, "--output", tmp_path / "outcomes") == 1
+    assert_same_rows(spark.read.parquet(str(tmp_path / "outcomes")).select("outcome"), [("written",), ("failed",)])
+
+
+def test_compact_takes_a_period(spark, run, table):
+    table.append(frame(spark, HISTORY, daily("2025-03-01", [1, 2]) * 2))
+    assert run("compact", "--database", table.database, "--last-day", "2025-03-01") == 0
+    assert table.scan().count() == 3
