@@ -15,12 +15,14 @@ from bytetally.operators.growth import weekly_rollup
 from bytetally.operators.history import current_sizes, merge_current_sizes
 from bytetally.operators.points import READING, flatten_points
 from bytetally.operators.price_history import extend_price_periods, price_periods
+from bytetally.operators.repair import repair_labels
 from bytetally.operators.reports import daily_cost, price_snapshots
 from bytetally.operators.sketches import bucket_sketches, merge_bucket_sketches
 from bytetally.operators.usage import daily_usage, in_period
-from bytetally.operators.validation import valid_records
+from bytetally.operators.validation import invalid_records, valid_records
 from bytetally.schemas import DAY, PRICE, SERIES_LABELS, SIZE_METRIC, SNAPSHOTS
 from bytetally.sources.days import distinct_days, on_days
+from bytetally.sources.scratch import write_report
 from bytetally.sources.snapshot_table import SnapshotTable
 from bytetally.sources.versioned_table import VersionedTable
 
@@ -44,6 +46,20 @@ class CurrentSizes(VersionedTable):
         self.replace(merge_current_sizes(self.read(), quarantine_invalid(records, report_dir)))
 
 
+class RepairedHistory(VersionedTable):
+    """A cleaned copy of the history, by day. Any report takes it in place of the snapshot table."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path, f"{SNAPSHOTS}, repaired_columns ARRAY<STRING>, {DAY} DATE", partition_by=DAY)
+
+    def publish(self, snapshots: DataFrame, report_dir: str, reach_days: int = 3) -> DataFrame:
+        """Replace the table by the repaired snapshots that are valid. Quarantine the others, and return those."""
+        repaired = repair_labels(snapshots, reach_days)
+        quarantined = write_report(invalid_records(repaired), f"{report_dir}/quarantine")
+        self.replace(valid_records(repaired))
+        return quarantined
+
+
 class CostTable(VersionedTable):
     """The daily cost report per project. ``refreshed`` marks the days recomputed since it was built."""
 

@@ -1,14 +1,16 @@
 """Prices, and the monthly rate of what is stored."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from bytetally.operators import estimates, price_history, pricing
+from bytetally.operators.class_moves import ClassTerms, net_savings
 from bytetally.operators.reports import cost_report, price_snapshots
 from bytetally.operators.usage import daily_usage
 from bytetally.plans.workspace import Workspace
-from bytetally.sources.inputs import HISTORY, PRICING
+from bytetally.sources.inputs import ACTIVITY, HISTORY, PRICING
 
 
 def price_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,6 +82,21 @@ def colder_class_savings(
     return estimates.colder_class_savings(snapshots, prices, last_day, days, min_observed_days)
 
 
+def net_colder_class_savings(
+    spark: SparkSession,
+    data_dir: str,
+    last_day: date = date(2025, 4, 30),
+    days: int = 30,
+    months: int = 12,
+    minimum_stay_days: Sequence[int] = ClassTerms().minimum_stay_days,
+    fees_usd: Sequence[float] = ClassTerms().fees_usd,
+) -> DataFrame:
+    """The saving from moving storage to each colder class, after transition, retrieval and early-deletion fees."""
+    snapshots, activity = HISTORY.read(spark, data_dir), ACTIVITY.read(spark, data_dir)
+    terms = ClassTerms(minimum_stay_days, fees_usd)
+    return net_savings(snapshots, activity, price_lookup(spark, data_dir), last_day, days, months, terms)
+
+
 def early_deletion_fees(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated monthly fees for data that left a cold class before its minimum stay was over."""
     return estimates.early_deletion_fees(daily_usage(HISTORY.read(spark, data_dir)), price_lookup(spark, data_dir))

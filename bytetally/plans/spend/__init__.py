@@ -2,10 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from bytetally.jobs.statements import DEFAULT_DAYS_TO_CLOSE, BillingStatements
 from bytetally.operators import billing, spend
+from bytetally.operators.budgets import budget_alerts
 from bytetally.operators.usage import daily_usage
 from bytetally.plans.cost import price_lookup
-from bytetally.sources.inputs import BILL, HISTORY, PRICING
+from bytetally.plans.workspace import Workspace
+from bytetally.sources.inputs import BILL, BUDGETS, HISTORY, PRICING
 
 
 def _daily_spend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,6 +25,11 @@ def project_month_to_date_spend(spark: SparkSession, data_dir: str) -> DataFrame
     return spend.project_month_to_date(_daily_spend(spark, data_dir))
 
 
+def project_budget_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first day of each month on which a project's projected spend passed its budget."""
+    return budget_alerts(project_month_to_date_spend(spark, data_dir), BUDGETS.read(spark, data_dir))
+
+
 def spend_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly usage, spend and bucket counts, with subtotals by project, region and class."""
     return spend.spend_cube(_daily_spend(spark, data_dir))
@@ -56,3 +64,12 @@ def multi_region_billed_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """The real class of multi-region buckets, and which are dual-region, according to the bill."""
     snapshots, lines, pricing = (table.read(spark, data_dir) for table in (HISTORY, BILL, PRICING))
     return billing.multi_region_billed_class(snapshots, lines, pricing)
+
+
+def monthly_billing_close(
+    spark: SparkSession, data_dir: str, days_to_close: int = DEFAULT_DAYS_TO_CLOSE, work_dir: str | None = None
+) -> DataFrame:
+    """Close the bill into monthly statements per bucket that never change; late lines go to the next open month."""
+    statements = BillingStatements(spark, Workspace(spark, work_dir).path("statements"), days_to_close)
+    statements.close(BILL.read(spark, data_dir))
+    return statements.read()

@@ -4,6 +4,8 @@ Without a ``work_dir`` a stream starts from nothing. Given the same one again, i
 checkpoint there and takes up only the files that have been added to the input since.
 """
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from bytetally.functions.units import BYTES_PER_GIB
@@ -14,6 +16,7 @@ from bytetally.sources.inputs import POINTS, POLLED_SERIES, STAGED
 from bytetally.streaming.alerts import SizeJumpAlerts
 from bytetally.streaming.collector import IncrementalCollector
 from bytetally.streaming.cost import DailyCost, ProjectTotals
+from bytetally.streaming.health import CollectorHealth
 from bytetally.streaming.readings import CleanReadings, MeanObjectSize
 from bytetally.streaming.windows import ReportingSessions, SlidingSizeStats
 
@@ -27,6 +30,20 @@ def collect_incremental(spark: SparkSession, data_dir: str, work_dir: str | None
     return collected
 
 
+def stream_collector_health(
+    spark: SparkSession,
+    data_dir: str,
+    judged_at: datetime = datetime(2025, 5, 16, tzinfo=UTC),
+    work_dir: str | None = None,
+) -> DataFrame:
+    """Collect the landed polls, and tell for each project whether it is failing, silent or finding no metrics."""
+    work = Workspace(spark, work_dir)
+    collector = CollectorHealth(work.snapshot_table(), work.path("collector_health_stream"), judged_at)
+    health = collector.catch_up(POLLED_SERIES.stream(spark, data_dir))
+    report_status(collector.exit_code)
+    return health
+
+
 def stream_clean_readings(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """One clean size reading per series and time, from the at-least-once point feed."""
     folder = Workspace(spark, work_dir).path("clean_readings_stream")

@@ -5,7 +5,7 @@ from datetime import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bytetally.jobs.derived_tables import CostTable, CurrentSizes, PriceHistory, WeeklyUsage
+from bytetally.jobs.derived_tables import CostTable, CurrentSizes, PriceHistory, RepairedHistory, WeeklyUsage
 from bytetally.jobs.recovery import DAILY_RUN_TIME, backfill, catch_up, recovered_table
 from bytetally.jobs.writer import compact
 from bytetally.operators.pricing import price_lookup
@@ -69,6 +69,17 @@ def compact_snapshot_history(spark: SparkSession, data_dir: str, work_dir: str |
     return table.scan_counted()
 
 
+def repair_snapshot_history(
+    spark: SparkSession, data_dir: str, reach_days: int = 3, work_dir: str | None = None
+) -> DataFrame:
+    """Publish a history with respelled and recovered labels, and return it with the rows that stay invalid."""
+    work = Workspace(spark, work_dir)
+    repaired = RepairedHistory(spark, work.path("repaired_history"))
+    quarantined = repaired.publish(HISTORY.read(spark, data_dir), work.reports, reach_days).drop("errors")
+    valid = repaired.read().withColumn("is_valid", F.lit(True))
+    return valid.unionByName(quarantined.withColumn("is_valid", F.lit(False))).drop(DAY)
+
+
 def refresh_cost_table(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Store the daily cost report, refresh the days that staged records touch, and return the table."""
     work = Workspace(spark, work_dir)

@@ -73,3 +73,10 @@ BILLING_LINES = """
     line_id BIGINT, export_time TIMESTAMP, usage_date DATE, gcp_project STRING, bucket_name STRING,
     sku_id STRING, pricing_unit STRING, cost_micros BIGINT
 """
+
+PROJECT_BUDGETS = "budget_id BIGINT, gcp_project STRING, budget_month DATE, set_at TIMESTAMP, amount_usd DOUBLE"
+
+BUCKET_ACTIVITY = """
+    activity_id BIGINT, activity_date DATE, region STRING, gcp_project STRING, bucket_name STRING,
+    storage_class STRING, bytes_read BIGINT, bytes_deleted BIGINT, deleted_age_days INT, object_count BIGINT
+"""

@@ -58,3 +58,5 @@ POINTS = Input("metric_points", schemas.METRIC_POINTS, BACKLOG_STEP_BYTES)
 STAGED = Input("staged_records", schemas.STAGED_RECORDS, BACKLOG_STEP_BYTES)
 ATTEMPTS = Input("collector_attempts", schemas.COLLECTOR_ATTEMPTS)
 BILL = Input("billing_lines", schemas.BILLING_LINES)
+BUDGETS = Input("project_budgets", schemas.PROJECT_BUDGETS)
+ACTIVITY = Input("bucket_activity", schemas.BUCKET_ACTIVITY)

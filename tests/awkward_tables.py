@@ -11,7 +11,7 @@ from pathlib import Path
 from random import Random
 
 from bytetally.schemas import COUNT_METRIC, SIZE_METRIC
-from bytetally.sources.inputs import ATTEMPTS, BILL, HISTORY, PAGES, POINTS, POLLED_SERIES, PRICING, STAGED
+from bytetally.sources import inputs
 from tests import rows
 from tests.rows import GIB, HOUR, NAN, ONE_DAY, at
 
@@ -152,19 +152,36 @@ class AwkwardTables:
             self.pick(BUCKETS, odd_share=0.3),
             self.pick(SKU_IDS, ["unlisted"], 0.2),
             self.pick(["GIBIBYTE_MONTH"], ["COUNT"], 0.2),
+            self.random.choice(["2025-03-03 23:59:59.999999", "2025-03-04", "2025-04-04", "2025-05-03"]),
         )
 
+    def budget(self) -> dict:
+        return rows.budget(
+            self.pick([0.0, 7.77, 77.7, 777.7], [None, -1.0, NAN, math.inf], 0.2),
+            self.random.choice(["2025-02-01", "2025-03-31 23:59:59", "2025-04-03", "2025-04-03 12:00", "2025-05-02"]),
+            self.random.choice(["2025-03-01", "2025-04-01"]),
+            self.pick(PROJECTS),
+        )
+
+    def activity(self, history: list[dict]) -> dict:
+        when = self.random.choice(["2025-03-31", "2025-04-01", "2025-04-30", "2025-05-01"])
+        numbers = (self.pick([0, 3, 30, 100], [None, -1], 0.2) for _ in range(4))
+        holding = self.random.choice([row for row in history if row["observed_at"] == at("2025-04-29")])
+        return rows.activity(when, *numbers) | holding
+
     def with_copies(self, made: list[dict]) -> list[dict]:
         return made + self.random.choices(made, k=len(made) // 5)
 
     def write(self, data_dir: Path) -> None:
         """Write all input tables to a folder."""
         history = self.history()
-        rows.land(data_dir, HISTORY, history)
-        rows.land(data_dir, STAGED, self.staged(history))
-        rows.land(data_dir, PRICING, self.with_copies(self.pricing()))
-        rows.land(data_dir, POLLED_SERIES, [self.series() for _ in range(900)])
-        rows.land(data_dir, PAGES, self.with_copies([self.page() for _ in range(300)]))
-        rows.land(data_dir, POINTS, [self.delivery() for _ in range(2_500)])
-        rows.land(data_dir, ATTEMPTS, [self.attempt() for _ in range(400)])
-        rows.land(data_dir, BILL, self.with_copies([self.bill_line() for _ in range(200)]))
+        rows.land(data_dir, inputs.HISTORY, history)
+        rows.land(data_dir, inputs.STAGED, self.staged(history))
+        rows.land(data_dir, inputs.PRICING, self.with_copies(self.pricing()))
+        rows.land(data_dir, inputs.POLLED_SERIES, [self.series() for _ in range(900)])
+        rows.land(data_dir, inputs.PAGES, self.with_copies([self.page() for _ in range(300)]))
+        rows.land(data_dir, inputs.POINTS, [self.delivery() for _ in range(2_500)])
+        rows.land(data_dir, inputs.ATTEMPTS, [self.attempt() for _ in range(400)])
+        rows.land(data_dir, inputs.BILL, self.with_copies([self.bill_line() for _ in range(200)]))
+        rows.land(data_dir, inputs.BUDGETS, [self.budget() for _ in range(60)])
+        rows.land(data_dir, inputs.ACTIVITY, self.with_copies([self.activity(history) for _ in range(150)]))

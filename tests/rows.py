@@ -141,10 +141,12 @@ def attempt(scheduled, exit_code=0, project="p", number=0, started=None, error=N
     }
 
 
-def bill_line(usage_day: str, usd: float, project="p", bucket=None, sku_id="S1", unit="GIBIBYTE_MONTH") -> dict:
+def bill_line(
+    usage_day: str, usd: float, project="p", bucket=None, sku_id="S1", unit="GIBIBYTE_MONTH", exported="2025-05-01"
+) -> dict:
     return {
         "line_id": next(_ids),
-        "export_time": at("2025-05-01"),
+        "export_time": at(exported),
         "usage_date": day(usage_day),
         "gcp_project": project,
         "bucket_name": bucket,
@@ -152,3 +154,14 @@ def bill_line(usage_day: str, usd: float, project="p", bucket=None, sku_id="S1",
         "pricing_unit": unit,
         "cost_micros": round(usd * 1_000_000),
     }
+
+
+def budget(usd: float | None, set_at, month="2025-04-01", project="p") -> dict:
+    scope = {"gcp_project": project, "budget_month": day(month)}
+    return {"budget_id": next(_ids), "set_at": at(set_at), "amount_usd": usd} | scope
+
+
+def activity(when: str, read_gib=0, deleted_gib=0, age=None, objects=0, **holding) -> dict:
+    read, deleted = (None if gib is None else int(gib * GIB) for gib in (read_gib, deleted_gib))
+    numbers = {"bytes_read": read, "bytes_deleted": deleted, "deleted_age_days": age, "object_count": objects}
+    return snapshot(when, **holding) | {"activity_id": next(_ids), "activity_date": day(when)} | numbers

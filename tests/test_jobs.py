@@ -153,6 +153,29 @@ def test_compacting_some_days_leaves_the_others_and_retries_still_add_nothing(sp
     assert append_new_snapshots(twins, table, reports).isEmpty()
 
 
+def test_labels_are_filled_only_where_near_rows_agree(spark, plan, tmp_path):
+    history = [
+        snapshot("2025-04-01", 1, region="NORTH1", storage_class="STANDARD"),
+        snapshot("2025-04-02", 2, project="unknown", region="UNKNOWN", storage_class="ARCHIVE"),
+        snapshot("2025-04-04 23:59", 3, project=" ", region=None, storage_class="unknown"),
+        snapshot("2025-04-05", 4, project=None, region="", storage_class=None),
+        snapshot(None, 5, project=None),
+        snapshot("2025-04-01", 6, "unknown", region="É "),
+        snapshot("2025-04-01", 7, "unknown", project=""),
+    ]
+    repaired = plan("repair_snapshot_history", history=history, work_dir=str(tmp_path / "work"))
+    assert rows_of(repaired.orderBy("total_bytes").drop("observed_at", "bucket_name", "total_bytes")) == [
+        ("north1", "p", "REGIONAL", ("region", "storage_class"), True),
+        ("north1", "p", "ARCHIVE", ("gcp_project", "region"), True),
+        ("north1", "p", "unknown", ("gcp_project", "region"), True),
+        ("", None, "ARCHIVE", ("storage_class",), False),
+        ("north1", None, "REGIONAL", (), False),
+        ("É ", "p", "REGIONAL", (), True),
+        ("north1", "", "REGIONAL", (), False),
+    ]
+    assert sizes(spark.read.parquet(str(tmp_path / "work/reports/quarantine")).where("size(errors) > 0")) == [4, 5, 7]
+
+
 def test_refresh_rewrites_only_touched_days_and_survives_a_stop(spark, table, reports, tmp_path):
     prices = price_lookup(frame(spark, PRICING, [sku("Standard Storage", tiers=[2.0])]))
     table.append(frame(spark, HISTORY, daily("2025-03-01", [1, 2])))

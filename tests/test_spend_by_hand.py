@@ -1,7 +1,11 @@
 """Costs, spend and bills on rows small enough to work out by hand."""
 
+import pytest
+
+from bytetally.jobs.statements import UnbalancedStatementsError
 from tests.compare import assert_same_rows
-from tests.rows import GIB, NAN, at, bill_line, daily, day, point, series, sku, snapshot
+from tests.faults import stop_before_move
+from tests.rows import GIB, NAN, activity, at, bill_line, budget, daily, day, point, series, sku, snapshot
 
 FEBRUARY, MARCH, APRIL = day("2025-02-01"), day("2025-03-01"), day("2025-04-01")
 # In April, one GiB costs 1 USD a day as REGIONAL and 0.1 USD as ARCHIVE.
@@ -203,3 +207,46 @@ def test_moves_and_missed_runs_are_no_spikes_but_a_new_bucket_is(plan):
         spikes.select("spike_date", "estate_usd", "rise_usd", "bucket_name", "explained_share"),
         [(day("2025-03-31"), 530 * 30.0 + 100 * 3.0, 1_500.0, "new", 1.0)],
     )
+
+
+def test_an_alert_takes_the_budget_of_its_day_and_no_later_raise_withdraws_it(plan):
+    history = [row for project in ("p", "zero", "other month") for row in daily("2025-04-01", [1] * 9, project=project)]
+    budgets = [budget(30, "2025-03-01"), *(budget(usd, "2025-04-03 23:59:59") for usd in (99, 5, NAN, -1))]
+    budgets += [budget(999, "2025-04-08"), budget(0, "2025-04-09", project="zero")]
+    budgets.append(budget(0, "2025-03-01", "2025-03-01", "other month"))
+    assert_same_rows(
+        plan("project_budget_alerts", history=history, pricing=PRICES, budgets=budgets),
+        [
+            ("p", APRIL, day("2025-04-03"), budgets[2]["budget_id"], 5.0, 3.0, 30.0, day("2025-04-06")),
+            ("zero", APRIL, day("2025-04-09"), budgets[6]["budget_id"], 0.0, 9.0, 30.0, day("2025-04-09")),
+        ],
+    )
+
+
+def test_fees_can_turn_a_cheaper_class_into_a_loss(plan):
+    pricing = [sku(f"{name} Storage", tiers=[usd]) for name, usd in [("Nearline", 4.0), ("Coldline", 2.0), ("Archive", 1.0)]]
+    history = [snapshot("2025-04-30", 10, bucket, storage_class="NEARLINE") for bucket in ("b", "no activity")]
+    days = [("2025-04-01", 100, 6, 5, 2_000), ("2025-04-30", None, -1, None, 1_000), ("2025-03-31", 9, 9, 0, 9_000)]
+    rows = [activity(*each, storage_class="NEARLINE") for each in days]
+    savings = plan("net_colder_class_savings", history=history, pricing=pricing, activity=rows * 2)
+    assert_same_rows(
+        savings.select(savings.columns[4:]),
+        [("COLDLINE", 10.0, -20.0, 1.0, 14.0, 0.04, 59.96), ("ARCHIVE", 10.0, -30.0, 4.0, 52.0, 0.1, -312.1)],
+    )
+
+
+def test_a_closed_month_never_changes_and_late_lines_post_to_the_next(plan, tmp_path):
+    def close(*lines):
+        return plan("monthly_billing_close", bill=lines, work_dir=str(tmp_path / "work")).drop("gcp_project", "bucket_name")
+
+    in_time = [bill_line("2025-03-31", usd, exported="2025-04-03 23:59:59.999999") for usd in (5e-6, -2e-6)]
+    assert_same_rows(close(*in_time, *in_time), [(MARCH, 2, 5, -2, 0, 3, False)])
+    with stop_before_move("_current"):
+        close(bill_line("2025-03-31", -1e-6, exported="2025-04-04"))
+    march_files = {file for file in close().inputFiles() if "2025-03-01" in file}
+
+    statements = close(bill_line("2025-04-09", 7e-6, exported="2025-04-10"))
+    assert_same_rows(statements, [(MARCH, 2, 5, -2, 0, 3, True), (APRIL, 2, 7, 0, -1, 6, False)])
+    assert march_files and march_files < set(statements.inputFiles())
+    with pytest.raises(UnbalancedStatementsError):
+        close(bill_line("2025-03-01", 1.0, exported="2025-03-02"))

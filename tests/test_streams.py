@@ -12,11 +12,13 @@ import pytest
 
 from bytetally.plans import catalogue
 from bytetally.plans.cost import price_lookup
+from bytetally.plans.status import run_status
 from bytetally.schemas import COUNT_METRIC
 from bytetally.sources.inputs import PAGES, POINTS, POLLED_SERIES, PRICING, STAGED
 from bytetally.streaming.alerts import SizeJumpAlerts
 from bytetally.streaming.collector import IncrementalCollector
 from bytetally.streaming.cost import DailyCost, ProjectTotals
+from bytetally.streaming.health import CollectorHealth
 from bytetally.streaming.readings import CleanReadings, MeanObjectSize
 from bytetally.streaming.windows import ReportingSessions, SlidingSizeStats
 from tests.awkward_tables import AwkwardTables
@@ -51,6 +53,7 @@ def three_landings(kind, tables: AwkwardTables) -> list[list[dict]]:
     ("name", "job_class", "kind", "last_step"),
     [
         ("collect_incremental", IncrementalCollector, POLLED_SERIES, "observation_date=2025-03-10"),
+        ("stream_collector_health", CollectorHealth, POLLED_SERIES, "health/_current"),
         ("stream_clean_readings", CleanReadings, POINTS, "readings/_current"),
         ("stream_daily_cost", DailyCost, STAGED, "daily_cost/_current"),
         ("stream_project_totals", ProjectTotals, POINTS, "projects/_current"),
@@ -190,3 +193,25 @@ def test_collector_reports_a_failed_poll_and_goes_on(spark, table, tmp_path, cap
     assert job.exit_code == 1
     assert "poll of p at 2025-05-02T00:00:00Z failed and writes nothing: totalBytes cannot be negative" in caplog.text
     assert "retrieved 1 records, inserted 0 rows" in caplog.text and "retrieved 1 records, inserted 1 rows" in caplog.text
+
+
+def test_a_late_success_shortens_a_failure_streak(plan, tmp_path):
+    def run(*polls):
+        polled = [series(as_of, [] if size is None else [point(as_of, size)], project) for project, as_of, size in polls]
+        with run_status() as status:
+            health = plan("stream_collector_health", polled_series=polled, work_dir=str(tmp_path / "state"))
+        return health, status.exit_code
+
+    on_time, too_old, error = at("2025-05-15"), at("2025-05-14 23:59:59"), "totalBytes cannot be negative"
+    assert run(("p", "2025-05-10", -1), ("p", "2025-05-12", -1), ("q", "2025-05-12", -1), ("r", too_old, 1))[1] == 1
+    health, exit_code = run(("p", "2025-05-11", 1), ("q", on_time, None), ("s", on_time, 1))
+    assert exit_code == 0
+    assert_same_rows(
+        health,
+        [
+            ("p", 3, 3, 1, at("2025-05-12"), at("2025-05-11"), 1, at("2025-05-12"), error, "failing"),
+            ("q", 2, 1, 0, on_time, on_time, 0, None, error, "no_metrics"),
+            ("r", 1, 1, 1, too_old, too_old, 0, None, None, "silent"),
+            ("s", 1, 1, 1, on_time, on_time, 0, None, None, "ok"),
+        ],
+    )
