@@ -54,7 +54,8 @@ def _compile(spark: SparkSession, templates: Sequence[LicenseTemplate]) -> tuple
     compiled = F.transform(
         given, lambda each: F.struct(each[0].alias("license_id"), _bigrams(_normalised(each[1])).alias("bigrams"))
     )
-    as_json, known = spark.range(1).select(F.to_json(compiled), F.array_distinct(F.flatten(compiled["bigrams"]))).first()
+    all_bigrams = F.array_distinct(F.flatten(compiled["bigrams"]))
+    as_json, known = spark.range(1, numPartitions=1).select(F.to_json(compiled), all_bigrams).first()
     return F.from_json(F.lit(as_json), "array<struct<license_id string, bigrams array<string>>>"), known
 
 

@@ -67,7 +67,8 @@ def document_secrets(spark: SparkSession, data_dir: str, ledger_dir: str | None
         return F.filter("secrets", lambda secret: secret["kind"].isin(*kinds))
 
     def listed(secrets: Column) -> Column:
-        return F.array_join(F.transform(secrets, lambda one: F.concat_ws(":", one["kind"], one["start"], one["end"])), ",")
+        spans = F.transform(secrets, lambda secret: F.concat_ws(":", secret["kind"], secret["start"], secret["end"]))
+        return F.array_join(spans, ",")
 
     base_kinds = [rule.kind for rule in BASE_RULES]
     return scanned.select(

@@ -119,7 +119,8 @@ def assign_shards(
 
     key, place = unused_name(rows, "member"), unused_name(rows, "place")
     seat = F.struct("shard", F.expr("first_slot + offset").alias("slot"))
-    seated = rows.withColumn(key, member).join(placed.select(F.struct("group", "order").alias(key), seat.alias(place)), key)
+    seats = placed.select(F.struct("group", "order").alias(key), seat.alias(place))
+    seated = rows.withColumn(key, member).join(seats, key)
     repeat = F.row_number().over(Window.partitionBy(key).orderBy(key)) - 1
     return seated.withColumns({"shard": F.col(place)["shard"], "slot": F.col(place)["slot"] + repeat}).drop(key, place)
 

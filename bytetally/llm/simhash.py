@@ -113,7 +113,8 @@ def close_pairs(fingerprints: DataFrame, settings: SimHash = SimHash()) -> DataF
             for child in parent.split(settings):
                 children[number].append({"table": len(tables), "compared": ~_mask(child.free)})
                 tables.append(child)
-        entries = waiting.select("fingerprint", F.inline(_by_table(children, "array<struct<table int, compared long>>")))
+        next_tables = _by_table(children, "array<struct<table int, compared long>>")
+        entries = waiting.select("fingerprint", F.inline(next_tables))
         entries = entries.select("fingerprint", "table", F.expr("fingerprint & compared").alias("bucket"))
 
         sizes = entries.groupBy("table", "bucket").count().where("count > 1")

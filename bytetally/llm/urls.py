@@ -14,7 +14,8 @@ _UNRESERVED_CODE = r"^(?:2[DE]|3[0-9]|[46][1-9A-F]|[57][0-9A]|5F|7E)"
 def _normalise_escapes(text: Column) -> Column:
     def normalised(piece: Column) -> Column:
         code, rest = F.translate(F.substring(piece, 2, 2), "abcdef", "ABCDEF"), F.substr(piece, F.lit(4))
-        escape = F.when(code.rlike(_UNRESERVED_CODE), F.unhex(code).cast("string")).otherwise(F.concat(F.lit("%"), code))
+        plain = F.when(code.rlike(_UNRESERVED_CODE), F.unhex(code).cast("string"))
+        escape = F.coalesce(plain, F.concat(F.lit("%"), code))
         return F.when(piece.rlike(r"^%\p{XDigit}{2}"), F.concat(escape, rest)).otherwise(piece)
 
     return F.array_join(F.transform(F.split(text, "(?=%)"), normalised), "")

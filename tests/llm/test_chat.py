@@ -16,7 +16,9 @@ from tests.compare import assert_same_rows
 from tests.llm.corpus import table, with_clashing_columns
 from tests.physical import settings
 
-tricky_text = st.lists(st.sampled_from(["<", "|", "\\", ">", "\n", "a", "%0A", "<|im_end|>", "<|im_start|>"])).map("".join)
+tricky_text = st.lists(
+    st.sampled_from(["<", "|", "\\", ">", "\n", "a", "%0A", "<|im_end|>", "<|im_start|>"])
+).map("".join)
 THREE_TURNS = [(1, 0, "user", " hi "), (1, 1, "assistant", "<think>hm</think>a"), (1, 2, "user", "bye")]
 
 
@@ -75,7 +77,9 @@ def test_a_template_that_drops_earlier_reasoning_is_detected(spark):
 
     (row,) = format_conversations(table(spark, CONVERSATIONS.schema, THREE_TURNS), template).collect()
     assert (row.text, row.rewritten_at) == ("[ hi ][a][bye]", 2)
-    assert [(span.start, span.text_start, span.text_end) for span in row.spans] == [(None, 1, 5), (None, 7, 8), (None, 10, 13)]
+    assert [
+        (span.start, span.text_start, span.text_end) for span in row.spans
+    ] == [(None, 1, 5), (None, 7, 8), (None, 10, 13)]
 
 
 def test_a_huge_conversation_is_rendered_by_several_tasks(spark):

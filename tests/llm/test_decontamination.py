@@ -89,7 +89,9 @@ def test_odd_rows_give_the_same_verdicts_in_one_block_or_several(spark, block_by
 @pytest.mark.parametrize("items", [[(1, "what is six times seven")], [(1, "...")], []])
 def test_only_contaminated_rows_go(spark, items):
     clean, leaked = [(1, "what is it"), (1, "what is it"), (None, None)], [(1, "What is six times seven?")]
-    kept = drop_contaminated(with_clashing_columns(table(spark, DOCS, clean + leaked)), table(spark, BENCHMARK.schema, items))
+    kept = drop_contaminated(
+        with_clashing_columns(table(spark, DOCS, clean + leaked)), table(spark, BENCHMARK.schema, items)
+    )
     stays = clean if items and items[0][1] != "..." else clean + leaked
     assert_same_rows(kept, [(*row, *CLASHING) for row in stays])
 

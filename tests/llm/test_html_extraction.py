@@ -38,14 +38,20 @@ CASES = {
         f'<div><h1>Flood</h1><div class="part">{STORY * 3}</div><div>Buy now</div><div class="part">Fin.</div></div>',
         f"Flood {TOLD} {TOLD} {TOLD} Fin.",
     ),
-    "sections": (f"<article><section><div>{STORY * 9}</div></section><div>Fin.</div></article>", f"{TOLD} " * 9 + "Fin."),
+    "sections": (
+        f"<article><section><div>{STORY * 9}</div></section><div>Fin.</div></article>", f"{TOLD} " * 9 + "Fin."
+    ),
     "lists and tables": (
         f"<main>{STORY}<ul><li>a<li>b</ul><table><tr><td>c<td>d</table><pre> e\n f</pre></main>",
         f"{TOLD} a b c d e f",
     ),
-    "links in prose": (f'<div><p>See <a href="/x">the whole report</a>.</p>{STORY}</div>', f"See the whole report. {TOLD}"),
+    "links in prose": (
+        f'<div><p>See <a href="/x">the whole report</a>.</p>{STORY}</div>', f"See the whole report. {TOLD}"
+    ),
     "table layout": (f"<table><tr><td><ul>{LINKS}</ul><td>{ONE}<br><br>{TWO}<td>Buy now</table>", TOLD),
-    "page in a form": (f'<form><div class="cookie-notice">OK?</div><div><h1>Flood</h1>{STORY}</div></form>', f"Flood {TOLD}"),
+    "page in a form": (
+        f'<form><div class="cookie-notice">OK?</div><div><h1>Flood</h1>{STORY}</div></form>', f"Flood {TOLD}"
+    ),
     "layout class": (f'<div class="has-sidebar"><div>{STORY}</div><div class="sidebar">{RANT}</div></div>', TOLD),
     "broken markup": (f"</div></b><![wrong[ x ]]><article><p><b>{ONE}<br><p>{TWO}</i>", TOLD),
     "very deep": ("<div>" * 20_000 + STORY, TOLD),
@@ -55,7 +61,9 @@ CASES = {
 
 @pytest.fixture(scope="module")
 def extracted(spark) -> list[tuple]:
-    pages = table(spark, "name string, html string", [(name, page) for name, (page, _) in CASES.items()] + [("empty", "")])
+    pages = table(
+        spark, "name string, html string", [(name, page) for name, (page, _) in CASES.items()] + [("empty", "")]
+    )
     return extract_main_text(pages.withColumn("text", F.lit("replaced"))).select("name", "text").collect()
 
 

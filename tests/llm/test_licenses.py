@@ -54,7 +54,9 @@ def test_pruning_loses_no_match(spark, threshold):
         return [(name, -rank)] if -rank >= threshold else []
 
     random = Random(2)
-    templates = [LicenseTemplate(f"t{size:02}", " ".join(random.choices("abcdefghij", k=size))) for size in range(2, 40, 3)]
+    templates = [
+        LicenseTemplate(f"t{size:02}", " ".join(random.choices("abcdefghij", k=size))) for size in range(2, 40, 3)
+    ]
     texts = []
     for _ in range(400):
         words = [word for word in random.choice(templates).text.split() if random.random() < 0.93]

@@ -39,7 +39,9 @@ def test_weights_cycle_in_code_point_order_with_null_last(spark):
 def test_sources_come_near_their_targets_whatever_the_partitioning(spark):
     random = Random(1)
     sources = ["hot"] * 3_000 + ["mid"] * 700 + [None] * 900 + ["tiny"] * 5 + ["unweighted"] * 9
-    docs = table(spark, "doc_id long, source string, size long", [(*row, random.randrange(400)) for row in enumerate(sources)])
+    docs = table(
+        spark, "doc_id long, source string, size long", [(*row, random.randrange(400)) for row in enumerate(sources)]
+    )
     weights = table(spark, WEIGHTS, [("hot", 1), ("mid", 2), (None, 2), ("tiny", 3), ("unweighted", float("nan"))])
 
     def mixed(docs, seed=42):

@@ -16,7 +16,8 @@ from tests.rows import land
 def test_each_stage_removes_its_planted_cases_and_nothing_else(spark, tmp_path):
     random = Random(1)
     item, clean = prose(random, 30), {doc_id: prose(random, 300) for doc_id in [*range(120), None]}
-    poor = {200: None, 201: "", 202: "spam " * 90} | {n: " | ".join(words_of(prose(random, 80))) for n in range(203, 207)}
+    poor = {200: None, 201: "", 202: "spam " * 90}
+    poor |= {n: " | ".join(words_of(prose(random, 80))) for n in range(203, 207)}
     copies = {300: clean[0], 301: clean[1].replace(" ", "  ")}
     leaks = {400: f"{prose(random, 150)} {item} {prose(random, 150)}"}
     rows = [

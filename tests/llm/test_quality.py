@@ -31,9 +31,18 @@ def brute_force(doc_id, text) -> tuple:
 def test_statistics_of_odd_texts_equal_brute_force(spark):
     distinct = [f"w{number}" for number in range(60)]
     limits = [distinct[:49], distinct[:50], distinct[:45] + distinct[:15], distinct[:44] + distinct[:15]]
-    texts = [*ODD_TEXTS, "a\n \n \na\na \na\r\na", "x x x x", "#*$%&|<>@", *map(" ".join, limits), prose(Random(1), 70_000)]
+    texts = [
+        *ODD_TEXTS,
+        "a\n \n \na\na \na\r\na",
+        "x x x x",
+        "#*$%&|<>@",
+        *map(" ".join, limits),
+        prose(Random(1), 70_000),
+    ]
     rows = [*enumerate(texts), (3, "one"), (3, "another text"), (None, "no id")]
-    verdicts = judge_quality(table(spark, DOCS, rows), table(spark, LABELS.schema, [(None, 1, 0), (3, None, 0)])).toArrow()
+    verdicts = judge_quality(
+        table(spark, DOCS, rows), table(spark, LABELS.schema, [(None, 1, 0), (3, None, 0)])
+    ).toArrow()
 
     assert_same_rows(verdicts.select(BASE), [brute_force(*row) for row in rows])
     assert [brute_force(0, " ".join(words))[-1] for words in limits] == [True, False, False, True]

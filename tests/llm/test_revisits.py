@@ -86,7 +86,14 @@ def test_the_strongest_shared_validator_decides(spark):
 
 def test_only_permitted_headers_are_updated(spark):
     stored = [("Content-Length", "4"), ("Vary", "a"), ("Vary", "b"), ("X-Hop", "old"), ("Age", "1"), ("ETag", '"1"')]
-    barred = [("content-length", "0"), ("Connection", "close, X-Hop"), ("x-hop", "new"), (None, "x"), ("Age", None), None]
+    barred = [
+        ("content-length", "0"),
+        ("Connection", "close, X-Hop"),
+        ("x-hop", "new"),
+        (None, "x"),
+        ("Age", None),
+        None,
+    ]
     fresh = [("vary", "c"), *barred, ("ETag", '"1"'), ("Link", "p"), ("Link", "q")]
     records = [record("a", "a.example", 1, 200, b"page", None, stored), record("b", "a.example", 2, 304, headers=fresh)]
     (row,) = resolve_revisits(table(spark, RECORDS, records)).collect()
@@ -96,7 +103,9 @@ def test_only_permitted_headers_are_updated(spark):
 
 def test_a_url_whose_captures_span_many_ranges_equals_brute_force(spark):
     random = Random(1)
-    events = [(f"{n:04}", random.choice("aaab"), random.randrange(300), 200 if n % 250 == 0 else 304) for n in range(1_500)]
+    events = [
+        (f"{n:04}", random.choice("aaab"), random.randrange(300), 200 if n % 250 == 0 else 304) for n in range(1_500)
+    ]
     responses = [(minute, name, host) for name, host, minute, status in events if status == 200]
     expected = [
         (name, max((each for each in responses if each[2] == host and each[0] < minute), default=(0, None))[1])
