@@ -14,8 +14,9 @@ def _daily_revisions(budgets: DataFrame) -> DataFrame:
     """The last usable ``budget`` that was set on each day for a project's month."""
     amount = F.col("amount_usd")
     usable = budgets.where(F.col("gcp_project").isNotNull() & (amount >= 0) & (amount < math.inf))
-    days = usable.groupBy("gcp_project", month_start("budget_month").alias("usage_month"), utc_date("set_at").alias(DAY))
-    return days.agg(F.max(F.struct("set_at", "budget_id", amount.alias("budget_usd"))).alias("budget"))
+    dated = usable.withColumns({"usage_month": month_start("budget_month"), DAY: utc_date("set_at")})
+    last = F.max(F.struct("set_at", "budget_id", amount.alias("budget_usd")))
+    return dated.groupBy(*PROJECT_MONTH, DAY).agg(last.alias("budget"))
 
 
 def budget_alerts(month_to_date: DataFrame, budgets: DataFrame) -> DataFrame:
@@ -30,7 +31,9 @@ def budget_alerts(month_to_date: DataFrame, budgets: DataFrame) -> DataFrame:
     judged = days.unionByName(_daily_revisions(budgets), allowMissingColumns=True).withColumn("budget", in_force)
 
     limit = F.col("budget.budget_usd")
-    alert = F.struct(F.col(DAY).alias("alert_date"), "budget.budget_id", limit, "month_to_date_usd", "projected_month_usd")
+    alert = F.struct(
+        F.col(DAY).alias("alert_date"), "budget.budget_id", limit, "month_to_date_usd", "projected_month_usd"
+    )
     months = judged.groupBy("gcp_project", "usage_month").agg(
         F.min(F.when(F.col("projected_month_usd") > limit, alert)).alias("alert"),
         F.min(F.when(F.col("month_to_date_usd") > limit, F.col(DAY))).alias("exceeded_date"),

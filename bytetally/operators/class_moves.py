@@ -17,7 +17,7 @@ OBJECTS_PER_FEE = 1_000
 
 
 class ClassTerms(NamedTuple):
-    """Per priced class, warm to cold: the minimum stay, and the fee both per GiB read and per 1,000 objects moved in."""
+    """Per priced class, warm to cold: the minimum stay, and the fee per GiB read and per 1,000 objects moved in."""
 
     minimum_stay_days: Sequence[int] = tuple(MINIMUM_STAY_DAYS.get(name, 0) for name in PRICED_CLASSES)
     fees_usd: Sequence[float] = (0.0, 0.01, 0.02, 0.05)

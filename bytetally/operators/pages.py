@@ -43,7 +43,8 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     if it is exactly one complete value.
     """
     seal = F.md5("body")
-    framed = F.concat(F.lit('{"bodies":[{"seal":"'), seal, F.lit('"},'), "body", F.lit(',{"seal":"'), seal, F.lit('"}]}'))
+    opening, closing = (F.format_string(side, seal) for side in ('{"bodies":[{"seal":"%s"},', ',{"seal":"%s"}]}'))
+    framed = F.concat(opening, "body", closing)
     parsed = with_costly_column(pages, "frame", F.from_json(framed, _FRAME, _STRICT_JSON)).select("*", "frame.*")
     before, body, after = (F.get("bodies", position) for position in range(3))
     is_sealed = (F.array_size("bodies") == 3) & (before["seal"] == seal) & (after["seal"] == seal)

@@ -25,7 +25,6 @@ from bytetally.functions.times import (
     micros,
     shift,
     utc_date,
-    utc_midnight,
 )
 from bytetally.functions.units import bytes_to_gib, is_real_size, monthly_cost, unsigned_zero
 from bytetally.operators.polls import filter_metric_scope

@@ -34,12 +34,13 @@ def _agreed_labels(snapshots: DataFrame, reach_days: int) -> DataFrame:
 
     They agree if their least and greatest value are equal, so a day shrinks to one row before any window.
     """
-    known = {name: F.when(~_is_missing(name), F.col(name)) for name in _LABELS}
+
+    def extremes_of(name: str) -> Column:
+        known = F.when(~_is_missing(name), F.col(name))
+        return F.struct(F.min(known).alias("least"), F.max(known).alias("most")).alias(name)
+
     days = snapshots.where(~_is_missing("bucket_name") & F.col(DAY).isNotNull()).groupBy("bucket_name", DAY)
-    extremes = days.agg(
-        *(F.struct(F.min(value).alias("least"), F.max(value).alias("most")).alias(name) for name, value in known.items()),
-        F.bool_or(F.greatest(*map(_is_missing, _LABELS))).alias("lacks_label"),
-    )
+    extremes = days.agg(*map(extremes_of, _LABELS), F.bool_or(F.greatest(*map(_is_missing, _LABELS))).alias("lacking"))
     near = Window.partitionBy("bucket_name").orderBy(F.unix_date(DAY)).rangeBetween(-reach_days, reach_days)
 
     def agreed(name: str) -> Column:
@@ -47,7 +48,7 @@ def _agreed_labels(snapshots: DataFrame, reach_days: int) -> DataFrame:
         return F.when(least == F.max(f"{name}.most").over(near), least).alias(name)
 
     surveyed = extremes.withColumn("agreed", F.struct(*map(agreed, _LABELS)))
-    return surveyed.where("lacks_label").select("bucket_name", DAY, "agreed")
+    return surveyed.where("lacking").select("bucket_name", DAY, "agreed")
 
 
 def repair_labels(snapshots: DataFrame, reach_days: int = 3) -> DataFrame:

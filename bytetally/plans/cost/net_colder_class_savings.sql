@@ -18,7 +18,8 @@ activity AS (
 ),
 moves AS (
     SELECT
-        gcp_project, bucket_name, present.region, present.storage_class, target.storage_class AS target_class, gibibytes,
+        gcp_project, bucket_name, present.region, present.storage_class, target.storage_class AS target_class,
+        gibibytes,
         gibibytes * (target.usd - present.usd) AS storage_change_usd,
         sum(read_gib * (target.fee - present.fee)) AS retrieval_change_usd,
         sum(deleted_gib * (target.usd * greatest(target.stay - age, 0) - present.usd * greatest(present.stay - age, 0)))
@@ -31,5 +32,7 @@ moves AS (
     WHERE observation_date = DATE '2025-04-30' AND gibibytes > 0
     GROUP BY ALL
 )
-SELECT *, -12 * (storage_change_usd + retrieval_change_usd + early_deletion_change_usd) - transition_usd AS net_saving_usd
+SELECT
+    *,
+    -12 * (storage_change_usd + retrieval_change_usd + early_deletion_change_usd) - transition_usd AS net_saving_usd
 FROM moves

@@ -111,7 +111,8 @@ class VersionedTable:
 
     def days_appended_to(self, times: int = 1) -> list[Day]:
         """The days that have had so many appends on top of their first write, or of their last replacement."""
-        return [partition_day(name) if name else None for name, old in self._pointer().earlier.items() if len(old) >= times]
+        names = (name for name, layers in self._pointer().earlier.items() if len(layers) >= times)
+        return [partition_day(name) if self.partition_by else None for name in names]
 
     def superseded_folders(self) -> list[str]:
         """Replaced and abandoned folders, which a retention job may remove while no writer is running."""

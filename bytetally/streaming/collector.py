@@ -47,7 +47,7 @@ class IncrementalCollector(StreamJob):
         """Log what a micro-batch collected, given its stored summary of each poll."""
         counts = (F.coalesce(F.sum(name), F.lit(0)) for name in ("record_count", "inserted_count"))
         retrieved, inserted, failed = polls.select(*counts, F.count("first_error")).first()
-        log.info("batch %d: retrieved %d records, inserted %d rows into %s", batch_id, retrieved, inserted, self.table.name)
+        log.info("batch %d: retrieved %d records, inserted %d rows", batch_id, retrieved, inserted)
         if failed:
             self.exit_code = 1
             lines = failed_polls(polls).select("poll_project", iso_instant("as_of"), "first_error")

@@ -36,8 +36,8 @@ def _health(tallies: DataFrame) -> DataFrame:
     as_of, failed = F.col("as_of"), F.col("first_error").isNotNull()
     successes = tallies.where(~failed).groupBy("poll_project").agg(F.max(as_of).alias("last_success_at"))
     in_streak = failed & F.coalesce(as_of > F.col("last_success_at"), F.lit(True))
-    projects = tallies.join(store_for_join(successes), "poll_project", "left").groupBy("poll_project", "last_success_at")
-    return projects.agg(
+    compared = tallies.join(store_for_join(successes), "poll_project", "left")
+    return compared.groupBy("poll_project", "last_success_at").agg(
         *(F.sum(name).alias(name) for name in _COUNTS),
         F.max(as_of).alias("last_poll_at"),
         F.count_if(in_streak).alias("failure_streak"),
@@ -77,4 +77,5 @@ class CollectorHealth(IncrementalCollector):
             (F.col("last_poll_at") < self.judged_at - LOOKBACK, "silent"),
             (F.col("last_record_count") == 0, "no_metrics"),
         ]
-        return self.health.merged().withColumn("status", first_match(troubles, "ok")).drop("last_record_count", "batch_id")
+        judged = self.health.merged().withColumn("status", first_match(troubles, "ok"))
+        return judged.drop("last_record_count", "batch_id")

@@ -40,7 +40,8 @@ def test_project_totals_add_buckets_where_the_report_takes_peaks(plan):
 
 def test_a_change_in_cost_splits_into_its_four_causes(plan):
     pricing = [sku("Standard Storage", tiers=[2.0]), sku("Standard Storage", tiers=[3.0], export="2025-04-02")]
-    history = daily("2025-04-01", [10, 14, None, 14]) + [snapshot("2025-04-01", 5, "old"), snapshot("2025-04-02", 1, "new")]
+    history = daily("2025-04-01", [10, 14, None, 14])
+    history += [snapshot("2025-04-01", 5, "old"), snapshot("2025-04-02", 1, "new")]
     assert_same_rows(
         plan("cost_change_breakdown", history=history, pricing=pricing),
         [("p", day("2025-04-02"), 45.0, 8.0, 14.0, 3.0, 10.0)],
@@ -97,12 +98,15 @@ def test_cube_counts_a_bucket_once_however_many_classes_it_has(plan):
         ("q", None, 1, 3.0, 90.0),
         ("q", "REGIONAL", 1, 3.0, 90.0),
     ]
-    assert_same_rows(cube, [(APRIL, project, region, *rest) for project, *rest in expected for region in ("north1", None)])
+    assert_same_rows(
+        cube, [(APRIL, project, region, *rest) for project, *rest in expected for region in ("north1", None)]
+    )
 
 
 def test_top_buckets_tie_by_name_and_share_in_all_spend(plan):
     sizes = {"a": 2 + 2**-30, "B": 2 - 2**-30, "c": 6, "free": 0}
-    history = [snapshot("2025-04-01", gib, bucket) for bucket, gib in sizes.items()] + [snapshot("2025-04-01", 0, project="q")]
+    history = [snapshot("2025-04-01", gib, bucket) for bucket, gib in sizes.items()]
+    history.append(snapshot("2025-04-01", 0, project="q"))
     assert_same_rows(
         plan("top_buckets_per_project", history=history, pricing=PRICES, top=2),
         [(APRIL, "p", 1, "c", 6.0, 0.6), (APRIL, "p", 2, "B", sizes["B"], sizes["B"] / 10)],
@@ -115,7 +119,12 @@ def test_a_pool_is_split_by_spend_or_stays_whole(plan):
     bill += [bill_line("2025-04-02", 99, bucket="a"), bill_line("2025-04-02", 7, project=None)]
     assert_same_rows(
         plan("allocate_billed_cost", history=history, pricing=PRICES, bill=bill),
-        [(APRIL, "p", "a", 0.25, 2.0), (APRIL, "p", "b", 0.75, 6.0), (MARCH, "p", None, 1.0, -5.0), (APRIL, None, None, 1.0, 7.0)],
+        [
+            (APRIL, "p", "a", 0.25, 2.0),
+            (APRIL, "p", "b", 0.75, 6.0),
+            (MARCH, "p", None, 1.0, -5.0),
+            (APRIL, None, None, 1.0, 7.0),
+        ],
     )
 
 
@@ -150,8 +159,16 @@ def test_billed_days_without_a_usable_snapshot_are_unobserved(plan):
 def test_billed_class_comes_from_the_newest_description_of_the_main_sku(plan):
     buckets = ("tied", "credited", "undescribed", "unbilled")
     history = [snapshot("2025-04-01", 1, bucket, storage_class="MULTI_REGIONAL") for bucket in buckets]
-    charges = [("tied", "S2", 5), ("tied", "S1", 5), ("credited", "S1", 9), ("credited", "S1", -8), ("credited", "S2", 2)]
-    bill = [bill_line("2025-04-01", usd, "p", bucket, sku_id) for bucket, sku_id, usd in [*charges, ("undescribed", "S3", 1)]]
+    charges = [
+        ("tied", "S2", 5),
+        ("tied", "S1", 5),
+        ("credited", "S1", 9),
+        ("credited", "S1", -8),
+        ("credited", "S2", 2),
+    ]
+    bill = [
+        bill_line("2025-04-01", usd, "p", bucket, sku_id) for bucket, sku_id, usd in [*charges, ("undescribed", "S3", 1)]
+    ]
     pricing = [
         sku("Standard Storage", sku_id="S1"),
         sku("Archive Coldline Dual-region", sku_id="S1", export="2025-02-01"),
@@ -159,7 +176,12 @@ def test_billed_class_comes_from_the_newest_description_of_the_main_sku(plan):
         sku("nearline", sku_id="S2"),
     ]
     assert_same_rows(
-        plan("multi_region_billed_class", history=[*history, snapshot("2025-04-01")], bill=bill + bill[:1], pricing=pricing),
+        plan(
+            "multi_region_billed_class",
+            history=[*history, snapshot("2025-04-01")],
+            bill=bill + bill[:1],
+            pricing=pricing,
+        ),
         [
             ("p", "tied", "S1", "COLDLINE", True),
             ("p", "credited", "S2", "UNKNOWN", False),
@@ -224,7 +246,9 @@ def test_an_alert_takes_the_budget_of_its_day_and_no_later_raise_withdraws_it(pl
 
 
 def test_fees_can_turn_a_cheaper_class_into_a_loss(plan):
-    pricing = [sku(f"{name} Storage", tiers=[usd]) for name, usd in [("Nearline", 4.0), ("Coldline", 2.0), ("Archive", 1.0)]]
+    pricing = [
+        sku(f"{name} Storage", tiers=[usd]) for name, usd in [("Nearline", 4.0), ("Coldline", 2.0), ("Archive", 1.0)]
+    ]
     history = [snapshot("2025-04-30", 10, bucket, storage_class="NEARLINE") for bucket in ("b", "no activity")]
     days = [("2025-04-01", 100, 6, 5, 2_000), ("2025-04-30", None, -1, None, 1_000), ("2025-03-31", 9, 9, 0, 9_000)]
     rows = [activity(*each, storage_class="NEARLINE") for each in days]
@@ -237,7 +261,8 @@ def test_fees_can_turn_a_cheaper_class_into_a_loss(plan):
 
 def test_a_closed_month_never_changes_and_late_lines_post_to_the_next(plan, tmp_path):
     def close(*lines):
-        return plan("monthly_billing_close", bill=lines, work_dir=str(tmp_path / "work")).drop("gcp_project", "bucket_name")
+        stored = plan("monthly_billing_close", bill=lines, work_dir=str(tmp_path / "work"))
+        return stored.drop("gcp_project", "bucket_name")
 
     in_time = [bill_line("2025-03-31", usd, exported="2025-04-03 23:59:59.999999") for usd in (5e-6, -2e-6)]
     assert_same_rows(close(*in_time, *in_time), [(MARCH, 2, 5, -2, 0, 3, False)])

@@ -192,12 +192,15 @@ def test_collector_reports_a_failed_poll_and_goes_on(spark, table, tmp_path, cap
     assert rows_of(table.scan().select("total_bytes")) == [(2.0,)]
     assert job.exit_code == 1
     assert "poll of p at 2025-05-02T00:00:00Z failed and writes nothing: totalBytes cannot be negative" in caplog.text
-    assert "retrieved 1 records, inserted 0 rows" in caplog.text and "retrieved 1 records, inserted 1 rows" in caplog.text
+    assert "retrieved 1 records, inserted 0 rows" in caplog.text
+    assert "retrieved 1 records, inserted 1 rows" in caplog.text
 
 
 def test_a_late_success_shortens_a_failure_streak(plan, tmp_path):
     def run(*polls):
-        polled = [series(as_of, [] if size is None else [point(as_of, size)], project) for project, as_of, size in polls]
+        polled = [
+            series(as_of, [] if size is None else [point(as_of, size)], project) for project, as_of, size in polls
+        ]
         with run_status() as status:
             health = plan("stream_collector_health", polled_series=polled, work_dir=str(tmp_path / "state"))
         return health, status.exit_code

@@ -39,7 +39,11 @@ def test_a_series_is_its_whole_label_maps_in_any_order(plan):
     ]
     assert_same_rows(
         plan("latest_point_per_series", points=feed).select("observed_at", "region", "bucket_name", "total_bytes"),
-        [*[(at(when), "x", "a", 1.0)] * 2, (at(when), "unknown", "unknown", NAN), (at("1970-01-01"), "unknown", "unset", 0.0)],
+        [
+            *[(at(when), "x", "a", 1.0)] * 2,
+            (at(when), "unknown", "unknown", NAN),
+            (at("1970-01-01"), "unknown", "unset", 0.0),
+        ],
     )
 
 
@@ -68,7 +72,11 @@ def test_class_mix_joins_the_two_standard_names_and_sets_other_spellings_apart(p
 
 def test_turnover_tells_a_gap_from_an_end(plan):
     history = daily("2025-04-01", [1, -1, 1]) + daily("2025-04-01", [1, None, 1], bucket="back")
-    history += [snapshot("2025-04-01", project="gone"), snapshot("2025-04-03", None, "new"), snapshot("2025-04-09", 1, None)]
+    history += [
+        snapshot("2025-04-01", project="gone"),
+        snapshot("2025-04-03", None, "new"),
+        snapshot("2025-04-09", 1, None),
+    ]
     assert_same_rows(
         plan("bucket_turnover", history=history),
         [(april(1), 3, 3, 0, 0, 0), (april(2), 1, 0, 0, 2, 1), (april(3), 3, 1, 1, 0, 0)],
@@ -86,12 +94,19 @@ def test_a_missing_day_keeps_a_period_but_a_size_that_returns_starts_one(plan):
 def test_transitions_go_colder_and_ties_go_to_the_warmer_class(plan):
     sizes = {"STANDARD": [9, 4, 20, 1], "REGIONAL": [9, 4, 4, 4], "COLDLINE": [0, 3, 0, 0], "ARCHIVE": [0, 3, None, 30]}
     history = [row for name, values in sizes.items() for row in daily("2025-04-01", values, storage_class=name)]
-    assert_same_rows(plan("class_transitions", history=history), [("p", "b", "north1", april(2), "STANDARD", "COLDLINE", 3.0)])
+    assert_same_rows(
+        plan("class_transitions", history=history), [("p", "b", "north1", april(2), "STANDARD", "COLDLINE", 3.0)]
+    )
 
 
 def test_an_anomaly_must_exceed_both_limits_strictly(plan):
     flat, noisy = [100] * 14, [90, 110] * 7
-    shapes = {"on share": flat + [125], "past share": flat + [74], "on spread": noisy + [160], "past spread": noisy + [161]}
+    shapes = {
+        "on share": flat + [125],
+        "past share": flat + [74],
+        "on spread": noisy + [160],
+        "past spread": noisy + [161],
+    }
     shapes["too young"] = flat[1:] + [900]
     history = [row for name, sizes in shapes.items() for row in daily("2025-04-01", sizes, bucket=name)]
     assert_same_rows(
@@ -101,7 +116,12 @@ def test_an_anomaly_must_exceed_both_limits_strictly(plan):
 
 
 def test_trend_is_fitted_on_calendar_days_and_never_projects_below_zero(plan):
-    shapes = {"gap": [0, 2, 4, None, 8, 10, 12, 14], "falling": [7, 6, 5, 4, 3, 2, 1], "step": [0] * 6 + [7], "young": [1] * 6}
+    shapes = {
+        "gap": [0, 2, 4, None, 8, 10, 12, 14],
+        "falling": [7, 6, 5, 4, 3, 2, 1],
+        "step": [0] * 6 + [7],
+        "young": [1] * 6,
+    }
     history = [row for name, sizes in shapes.items() for row in daily("2025-04-01", sizes, bucket=name)]
     assert_same_rows(
         plan("bucket_growth_trend", history=history).drop("gcp_project"),
@@ -129,7 +149,11 @@ def test_fractional_sizes_in_several_classes_compare_equal_in_any_row_order(plan
 
 def test_a_reading_holds_until_the_next_but_a_day_at_most(plan):
     feed = [reading("2025-04-01 18:00", gib) for gib in (2, 1, 2)] + [reading("2025-04-01 20:30", 4)]
-    feed += [reading("2025-04-02 06:00", 1), reading("2025-04-05", 3), reading("2025-04-05", 1, storage_type="noncurrent")]
+    feed += [
+        reading("2025-04-02 06:00", 1),
+        reading("2025-04-05", 3),
+        reading("2025-04-05", 1, storage_type="noncurrent"),
+    ]
     assert_same_rows(
         plan("time_weighted_usage", points=feed).select("usage_date", "gib_hours", "series_hours"),
         [(april(1), 19.0, 6.0), (april(2), 42.0, 24.0), (april(3), 6.0, 6.0), (april(5), 96.0, 48.0)],
@@ -149,12 +173,20 @@ def test_storage_types_count_with_their_last_reading_of_the_day(plan):
     feed += [reading("2025-04-01", 1, storage_type=name, region="unpriced") for name in ("live", None)]
     assert_same_rows(
         plan("storage_type_breakdown", points=feed, pricing=PRICES).drop("gcp_project"),
-        [(april(1), "live", 2, 3.0, 0.75, 4.0), (april(1), "unknown", 1, 1.0, 0.25, None), (april(2), "live", 1, 0.0, None, 0.0)],
+        [
+            (april(1), "live", 2, 3.0, 0.75, 4.0),
+            (april(1), "unknown", 1, 1.0, 0.25, None),
+            (april(2), "live", 1, 0.0, None, 0.0),
+        ],
     )
 
 
 def test_a_newer_reading_replaces_its_series_in_the_totals_and_a_late_one_does_not(plan, tmp_path):
-    first = [reading("2025-04-02", 5), reading("2025-04-02", 1, bucket="c"), reading("2025-04-01", 4, project="q", region="x")]
+    first = [
+        reading("2025-04-02", 5),
+        reading("2025-04-02", 1, bucket="c"),
+        reading("2025-04-01", 4, project="q", region="x"),
+    ]
     plan("stream_project_totals", points=first, pricing=PRICES, work_dir=str(tmp_path / "state"))
     second = [reading("2025-04-01", 99), reading("2025-04-03", 0.5, bucket="c"), reading("2025-04-09", -1)]
     assert_same_rows(
@@ -164,7 +196,8 @@ def test_a_newer_reading_replaces_its_series_in_the_totals_and_a_late_one_does_n
 
 
 def test_a_window_includes_its_start_but_not_its_end(plan):
-    feed = [reading("2025-04-02 05:59:59", 1, "2025-04-02 07:00")] + [reading("2025-04-02 06:00", 4, "2025-04-02 07:00")] * 2
+    feed = [reading("2025-04-02 05:59:59", 1, "2025-04-02 07:00")]
+    feed += [reading("2025-04-02 06:00", 4, "2025-04-02 07:00")] * 2
     shared = [(at(start), 3, 1, 3.0, 4.0) for start in ("2025-04-01 12:00", "2025-04-01 18:00", "2025-04-02")]
     assert_same_rows(
         plan("stream_sliding_size_stats", points=feed).drop("region", "storage_class"),
