@@ -4,14 +4,15 @@ A crawler that gets HTTP 304 stores a WARC ``revisit`` record without a payload.
 latest earlier full response for the same URL, provided that the validators agree (RFC 9111, 4.3.4), and
 the headers are that response's, updated from the 304 (RFC 9111, 3.2).
 
-The as-of join sees only ids, URLs and times. Payloads move once, in the join that fetches them.
+The as-of join sees no payloads. They move once, in the join that fetches them.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bytetally.llm.frames import bind, in_ranges, look_up
+from bytetally.llm.frames import bind, in_ranges
 from bytetally.llm.urls import canonical_url
+from bytetally.operators.skew import store_for_join
 from bytetally.sources.scratch import materialize
 
 RECORDS = """
@@ -101,6 +102,16 @@ def _with_latest_response(events: DataFrame) -> DataFrame:
     return timeline.join(carried, ["url", "range"], "left").withColumn("response", latest).where("NOT is_response")
 
 
+def _originals(responses: DataFrame, keys: DataFrame) -> DataFrame:
+    """Each response once, under its ``key``. Only those that ``keys`` lists twice are shuffled to that end."""
+    original = F.struct("warc_date", "payload_digest", "http_headers", "payload")
+    keyed = responses.select(_record_key().alias("key"), original.alias("original"))
+    repeated = store_for_join(keys.groupBy("key").count().where("count > 1").select("key"))
+    copy = F.row_number().over(Window.partitionBy("key").orderBy(F.desc("original.payload")))
+    first_copies = keyed.join(repeated, "key", "left_semi").withColumn("copy", copy).where("copy = 1").drop("copy")
+    return keyed.join(repeated, "key", "left_anti").union(first_copies)
+
+
 def resolve_revisits(records: DataFrame) -> DataFrame:
     """One row for each not-modified revisit among records with the columns of ``RECORDS``.
 
@@ -123,14 +134,11 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
         _record_key().alias("key"),
         F.when(not_modified, F.struct("target_uri", "payload_digest", "http_headers")).alias("revisit"),
     )
-    timeline = _with_latest_response(materialize(events).where("url IS NOT NULL OR NOT is_response"))
+    events = materialize(events)
+    timeline = _with_latest_response(events.where("url IS NOT NULL OR NOT is_response"))
+    # Stored, the revisits reach the join in the shape in which adaptive execution splits a hot original.
     revisits = materialize(timeline.select("key.record_id", "url", "warc_date", "revisit", "response.key"))
-
-    stored = F.struct("warc_date", "payload_digest", "http_headers", "payload").alias("original")
-    wanted = records.where(is_full).select(_record_key().alias("key"), stored)
-    copy = F.row_number().over(Window.partitionBy("key").orderBy(F.desc("original.payload")))
-    distinct = wanted.withColumn("copy", copy).where("copy = 1").drop("copy")
-    paired = look_up(revisits, distinct.join(revisits.select("key").distinct(), "key", "left_semi"), "key")
+    paired = revisits.join(_originals(records.where(is_full), events.where("is_response")), "key", "left")
 
     revisit, original = F.col("revisit"), F.col("original")
     agreed = F.col("agreed")
