@@ -43,6 +43,7 @@ _PARAGRAPHS = HEADINGS | frozenset("address caption dd dt figcaption li p pre su
 _ARTICLE_PARTS = _PARAGRAPHS | frozenset("blockquote dl figure hgroup ol table ul".split())
 _LINK_LISTS = frozenset("div dl ol section table ul".split())
 _COMMAS = ",،、，"
+_SENTENCE_ENDS = tuple(".!?。！？")
 
 _ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 _FULL_PARAGRAPH_CHARS = 25
@@ -70,7 +71,8 @@ def _is_furniture(element: Element) -> bool:
         return True
     # In highlighted source code, a class such as "comment" names a kind of token.
     in_code = element.parent is not None and element.parent.tag in ("code", "pre")
-    return not in_code and not _FURNITURE_WORDS.isdisjoint(_name_words(element))
+    words = _name_words(element) - ({"header"} if element.tag in HEADINGS else set())
+    return not in_code and not _FURNITURE_WORDS.isdisjoint(words)
 
 
 class _Sizes:
@@ -98,6 +100,23 @@ class _Sizes:
         return self.chars[element] - self.linked[element]
 
 
+def _wraps_page(element: Element, root: Element, sizes: _Sizes) -> bool:
+    """Some sites put the whole page in a form, or in a layout that is named after its sidebar."""
+    if element.tag == "form" and sizes.chars[element] == sizes.chars[root]:
+        return True
+    return element.tag != "header" and sizes.landmarks[element] > 0 and 2 * sizes.prose(element) > sizes.prose(root)
+
+
+def _titles_in(furniture: Element) -> list[Element]:
+    """The headings of an article's own header. They are part of its text, unlike the byline beside them."""
+    words = _name_words(furniture)
+    if furniture.tag != "header" and "header" not in words:
+        return []
+    if words.isdisjoint(("article", "entry", "post")) and all(above.tag != "article" for above in furniture.lineage()):
+        return []
+    return [below for below in furniture.walk() if below.tag in HEADINGS and below is not furniture]
+
+
 def _clear_furniture(root: Element) -> None:
     """Empty the elements that are invisible or that surround the article."""
     for element in root.walk():
@@ -105,15 +124,10 @@ def _clear_furniture(root: Element) -> None:
             element.children = []
     sizes = _Sizes(root)
     for element in root.walk():
-        # Some sites wrap the whole page in a form, or in a layout named after its sidebar.
-        holds_landmarks = 0 < sizes.landmarks[element] == sizes.landmarks[root] and element.tag != "header"
-        if not _is_furniture(element) or holds_landmarks and 2 * sizes.prose(element) > sizes.prose(root):
-            continue
-        is_header = element.tag == "header" or "header" in _name_words(element)
-        titles_article = is_header and any(above.tag == "article" for above in element.lineage())
-        element.children = [below for below in element.walk() if below.tag == "h1" != element.tag and titles_article]
-        for title in element.children:
-            title.parent = element
+        if _is_furniture(element) and not _wraps_page(element, root, sizes):
+            element.children = _titles_in(element)
+            for title in element.children:
+                title.parent, element.tag = element, "hgroup"
 
 
 def _container_scores(root: Element, sizes: _Sizes) -> dict[Element, float]:
@@ -147,6 +161,9 @@ def _best_container(scores: dict[Element, float], sizes: _Sizes) -> Element:
 def _with_siblings(best: Element, scores: dict[Element, float], sizes: _Sizes) -> list[Element]:
     enough = max(_MIN_SIBLING_POINTS, _SIBLING_SHARE * scores.get(best, 0))
 
+    def is_paragraph(element: Element) -> bool:
+        return sizes.loose[element] == sizes.chars[element] and text_of([element]).endswith(_SENTENCE_ENDS)
+
     def belongs(sibling: Element) -> bool:
         if sibling is best or sizes.link_density(sibling) > _MAX_LINK_DENSITY:
             return sibling is best
@@ -154,9 +171,10 @@ def _with_siblings(best: Element, scores: dict[Element, float], sizes: _Sizes) -
         if best.tag in ("article", "main"):
             # These hold all of their text, so only another such element, and a strong one, continues it.
             return alike and scores.get(sibling, 0) >= enough
-        same_series = alike and (best.tag == "section" or "class" in best.attributes)
+        same_series = alike and (best.tag == "section" or "class" in best.attributes or bare and is_paragraph(sibling))
         return same_series or sibling.tag in _ARTICLE_PARTS or scores.get(sibling, 0) >= enough
 
+    bare = is_paragraph(best)
     return [sibling for sibling in best.parent.elements() if belongs(sibling)] if best.parent else [best]
 
 

@@ -26,7 +26,7 @@ _IMPLIED_ENDS = {
     "td": (("td", "th"), ("table",)),
     "th": (("td", "th"), ("table",)),
     "tr": (("tr",), ("table",)),
-}
+} | dict.fromkeys(HEADINGS, (HEADINGS, ()))
 
 
 class Element:

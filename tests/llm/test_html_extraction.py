@@ -52,6 +52,17 @@ CASES = {
     "page in a form": (
         f'<form><div class="cookie-notice">OK?</div><div><h1>Flood</h1>{STORY}</div></form>', f"Flood {TOLD}"
     ),
+    "paragraphs as divs": (
+        f"<div><div>{TOLD} {TOLD}</div><div>Fin.</div><div>Buy now</div></div>", f"{TOLD} {TOLD} Fin."
+    ),
+    "header of a post": (
+        '<header><h1>Site</h1></header><div class="post-header"><h2>Flood</h2>By us</div>'
+        f'<div class="post-body">{STORY}<h3 class="section-header">Later</h3></div>',
+        f"Flood {TOLD} Later",
+    ),
+    "misleading class": (
+        f'<header><h1>Site</h1></header><div class="comments-open"><h1>Hi</h1>{STORY}</div>', f"Hi {TOLD}"
+    ),
     "layout class": (f'<div class="has-sidebar"><div>{STORY}</div><div class="sidebar">{RANT}</div></div>', TOLD),
     "broken markup": (f"</div></b><![wrong[ x ]]><article><p><b>{ONE}<br><p>{TWO}</i>", TOLD),
     "very deep": ("<div>" * 20_000 + STORY, TOLD),
