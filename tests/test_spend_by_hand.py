@@ -165,10 +165,9 @@ def test_billed_class_comes_from_the_newest_description_of_the_main_sku(plan):
         ("credited", "S1", 9),
         ("credited", "S1", -8),
         ("credited", "S2", 2),
+        ("undescribed", "S3", 1),
     ]
-    bill = [
-        bill_line("2025-04-01", usd, "p", bucket, sku_id) for bucket, sku_id, usd in [*charges, ("undescribed", "S3", 1)]
-    ]
+    bill = [bill_line("2025-04-01", usd, "p", bucket, sku_id) for bucket, sku_id, usd in charges]
     pricing = [
         sku("Standard Storage", sku_id="S1"),
         sku("Archive Coldline Dual-region", sku_id="S1", export="2025-02-01"),
