@@ -5,6 +5,9 @@ the last return the columns that they were given. Nulls, repeated rows and empty
 stage's operator describes.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,9 +16,10 @@ from bytetally.llm.frames import document_key, word_count
 from bytetally.llm.mixing import mix_documents
 from bytetally.llm.quality import drop_low_quality
 from bytetally.llm.queries import SHARDS, cycling_weights, record_bytes, text_group
-from bytetally.llm.sharding import assign_shards
+from bytetally.llm.sharding import assign_shards, write_shards
 from bytetally.llm.simhash import drop_near_duplicates
 from bytetally.llm.tables import BENCHMARK, DOCUMENTS, LABELS
+from bytetally.session import build_session
 from bytetally.sources.scratch import materialize
 
 
@@ -59,3 +63,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline from the command line and write its shards."""
+    parser = argparse.ArgumentParser(description="Turn a folder of corpus tables into training shards.")
+    parser.add_argument("--data-dir", required=True, help="the folder with documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="a new folder, which gets one subfolder per shard")
+    args = parser.parse_args(argv)
+    write_shards(run(build_session("corpus-pipeline"), args.data_dir), args.output)
+
+
+if __name__ == "__main__":
+    main()
