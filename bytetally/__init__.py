@@ -9,6 +9,8 @@ The package is layered, and each layer only uses the ones listed before it:
 * ``jobs``: batch work that writes tables.
 * ``streaming``: restartable streams that keep tables current.
 * ``plans``: ready-to-run queries over one folder of input tables.
+
+The optional ``llm`` package, which prepares training data, builds on these and is used by none of them.
 """
 
 __version__ = "0.1.0"

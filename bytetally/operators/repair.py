@@ -47,8 +47,8 @@ def _agreed_labels(snapshots: DataFrame, reach_days: int) -> DataFrame:
         least = F.min(f"{name}.least").over(near)
         return F.when(least == F.max(f"{name}.most").over(near), least).alias(name)
 
-    surveyed = extremes.withColumn("agreed", F.struct(*map(agreed, _LABELS)))
-    return surveyed.where("lacking").select("bucket_name", DAY, "agreed")
+    compared = extremes.withColumn("agreed", F.struct(*map(agreed, _LABELS)))
+    return compared.where("lacking").select("bucket_name", DAY, "agreed")
 
 
 def repair_labels(snapshots: DataFrame, reach_days: int = 3) -> DataFrame:
