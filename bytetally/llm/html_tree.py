@@ -1,11 +1,13 @@
-"""A forgiving element tree for real pages, built on the standard library's HTML tokenizer.
+"""A forgiving element tree for real pages.
 
-Nothing here recurses, so a page may nest as deeply as it likes.
+Nothing here recurses or reads a character more than a few times, so no page can stall a task. The standard
+library's parser takes minutes for some kinds of broken markup, and raises on others.
 """
 
+import re
 from collections import defaultdict
 from collections.abc import Iterator
-from html.parser import HTMLParser
+from html import unescape
 
 # Elements of HTML by how they are parsed and laid out.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -16,6 +18,20 @@ BLOCKS = HEADINGS | frozenset(
 )
 _EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _DOCUMENT = frozenset("body head html".split())
+_RAW_TEXT_ENDS = {
+    tag: re.compile(rf"</{tag}(?![^\s/>])|\Z", re.IGNORECASE) for tag in "iframe script style textarea title".split()
+}
+
+# A tag, a comment or a declaration. One that is never closed runs to the end of the page, as in browsers.
+_MARKUP = re.compile(
+    r"""<(?: (?P<closes>/)? (?P<tag>[A-Za-z][^\s/>]*+) (?P<attributes>(?:[^>=]++ | =\s*+(?:"[^"]*+"|'[^']*+')?+)*+) >?
+           | !-- (?:-?> | .*?(?:--!?>|\Z))
+           | [!?/][^>]*+ >? )""",
+    re.DOTALL | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
+# Eight digits are beyond Unicode already, and thousands would make the decoder raise.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 # Start tags that end an open element without its end tag: those they end, and those they do not reach past.
 _IMPLIED_ENDS = {
@@ -68,9 +84,8 @@ def text_of(nodes: list[Element | str]) -> str:
     return " ".join("".join(pieces).split())
 
 
-class _TreeBuilder(HTMLParser):
+class _TreeBuilder:
     def __init__(self):
-        super().__init__(convert_charrefs=True)
         self.open = [Element("body", {}, None)]
         self.depths: dict[str, list[int]] = defaultdict(list)
 
@@ -83,39 +98,45 @@ class _TreeBuilder(HTMLParser):
             while len(self.open) > depth:
                 self.depths[self.open.pop().tag].pop()
 
-    def handle_starttag(self, tag, attrs):
+    def start_tag(self, tag: str, attributes: str) -> None:
         if tag in _DOCUMENT:
             return
         if tag in _IMPLIED_ENDS:
             self._end(*_IMPLIED_ENDS[tag])
         if tag in BLOCKS:
             self._end(("p",), ("button", "noscript", "object", "template"))
-        element = Element(tag, {name: value or "" for name, value in attrs}, self.open[-1])
+        values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
+        element = Element(tag, values, self.open[-1])
         self.open[-1].children.append(element)
-        if tag not in _EMPTY:
+        if tag not in _EMPTY and not f" {attributes}".endswith((" /", '"/', "'/")):
             self.depths[tag].append(len(self.open))
             self.open.append(element)
 
-    def handle_endtag(self, tag):
+    def end_tag(self, tag: str) -> None:
         if tag in ("br", "p") and not self.depths[tag]:
-            self.handle_data(" ")
+            self.text(" ")
         elif tag in BLOCKS or tag == self.open[-1].tag:
             self._end(HEADINGS if tag in HEADINGS else (tag,))
         else:
             # A stray inline end tag must not end the section that it stands in.
             self._end((tag,), ("article", "main", "section", "td"))
 
-    def handle_data(self, data):
-        self.open[-1].children.append(data)
-
-    def parse_marked_section(self, i, report=1):
-        """Skip ``<![...>`` as browsers do; the inherited method raises on sections that it does not know."""
-        return self.parse_bogus_comment(i, report)
+    def text(self, text: str) -> None:
+        if text:
+            self.open[-1].children.append(unescape(_LONG_REFERENCE.sub(r"&#\1", text)))
 
 
 def parse(html: str) -> Element:
-    """The page as one ``body`` element."""
-    builder = _TreeBuilder()
-    builder.feed(html)
-    builder.close()
+    """The page as one ``body`` element. Scripts, styles and other elements that hold raw text are left empty."""
+    builder, position = _TreeBuilder(), 0
+    while markup := _MARKUP.search(html, position):
+        builder.text(html[position : markup.start()])
+        tag, position = (markup["tag"] or "").lower(), markup.end()
+        if markup["closes"]:
+            builder.end_tag(tag)
+        elif tag:
+            builder.start_tag(tag, markup["attributes"])
+            if tag in _RAW_TEXT_ENDS and builder.open[-1].tag == tag:
+                position = _RAW_TEXT_ENDS[tag].search(html, position).start()
+    builder.text(html[position:])
     return builder.open[0]

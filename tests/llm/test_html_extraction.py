@@ -4,9 +4,12 @@ import html
 import re
 
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from bytetally.llm.html_extraction import extract_main_text
+from bytetally.llm.html_tree import parse, text_of
 from bytetally.llm.queries import page_main_texts
 from bytetally.llm.tables import WEB_PAGES
 from tests.compare import assert_same_rows
@@ -24,6 +27,7 @@ CASES = {
     "plain text": ("just\n words", "just words"),
     "only furniture": (f'<nav>{LINKS}</nav><div class="ad">{ONE}</div><article></article><footer>{TWO}</footer>', ""),
     "references": ("<p>a &amp;lt; b&#33; &#x1F4E6; caf&eacute; R&D</p>", "a &lt; b! \N{PACKAGE} café R&D"),
+    "endless references": (f"<p>&#{'9' * 5_000};&#{'0' * 5_000}33;</p>", "\N{REPLACEMENT CHARACTER}!"),
     "inline and block": ("<div><p>un<b>break</b>able<br>line<p>next</div>", "unbreakable line next"),
     "scripts": (f'<title>t</title><script>var p="</p><p>{RANT}"</script><style>p{{}}</style><!-- c -->{STORY}', TOLD),
     "short article": (f'<div class="ad">{RANT}</div><article><h1>Hi</h1><p>Yes.</p></article>', "Hi Yes."),
@@ -65,6 +69,10 @@ CASES = {
     ),
     "layout class": (f'<div class="has-sidebar"><div>{STORY}</div><div class="sidebar">{RANT}</div></div>', TOLD),
     "broken markup": (f"</div></b><![wrong[ x ]]><article><p><b>{ONE}<br><p>{TWO}</i>", TOLD),
+    "odd attributes": (
+        f"<DIV title='a>b' CLASS = ad>{RANT}</DIV><script src='x'/><p>1 < 2</p>{STORY}", f"1 < 2 {TOLD}"
+    ),
+    "endless tag": (STORY + "<a " * 50_000, TOLD),
     "very deep": ("<div>" * 20_000 + STORY, TOLD),
     "very long": (f"<article>{STORY * 10_000}</article>", " ".join([TOLD] * 10_000)),
 }
@@ -83,6 +91,11 @@ def test_page_gives_its_article(extracted, name):
     assert [text for own, text in extracted if own == name] == [CASES[name][1]] * (2 if name == "empty" else 1)
 
 
+@given(st.lists(st.sampled_from("<p> </p> <div> </div> <b> </b> <li> <td> </table> <h1> </h2> <a> </br> x y".split())))
+def test_any_tag_soup_keeps_its_text_in_order(pieces):
+    assert text_of([parse("".join(pieces))]).replace(" ", "") == "".join(filter(str.isalpha, pieces))
+
+
 def test_sample_pages_give_the_text_of_their_article_element(spark, sample_dir):
     def article(page: str) -> str:
         inside = re.search("<article>(.*)</article>", page, re.DOTALL)[1]
