@@ -26,10 +26,10 @@ _UNSPACED_OR_SIGN = re.compile(r"([\u3041-\u30fa\u3400-\u9fff])|\W")
 _BEYOND_LATIN = re.compile(r"[^\x00-\x7fÀ-ÖØ-öø-ɏ]")
 _ASCII_SIGNS_TO_SPACES = bytes(byte if byte > 0x7F or chr(byte).isalnum() else 0x20 for byte in range(256))
 
-# A block's index takes some 50 times the bytes of its text, on the driver and in each Python worker.
+# A block's index takes some 50 times the bytes of its text, in each Python process.
 BLOCK_BYTES = 2**21
 _BYTES_AT_ONCE = 2**21
-_CANDIDATES_AT_ONCE = 2**12
+_CANDIDATE_WORDS_AT_ONCE = 2**18
 
 
 def _normalised(text: str | None) -> bytes:
@@ -75,8 +75,8 @@ class _Searcher:
         starts = np.maximum(windows - offsets - margin, bounds[docs])
         ends = np.minimum(windows - offsets + self.sizes[items] + margin, bounds[docs + 1])
         candidates, likely = np.stack([docs, items, starts, ends], axis=1), []
-        for first in range(0, len(candidates), _CANDIDATES_AT_ONCE):
-            some = candidates[first : first + _CANDIDATES_AT_ONCE]
+        batch_ends = np.flatnonzero(np.diff(np.cumsum(ends - starts) // _CANDIDATE_WORDS_AT_ONCE)) + 1
+        for some in np.split(candidates, batch_ends):
             likely += some[self._share_enough(symbols, *some.T[1:])].tolist()
 
         merged: list[list[int]] = []

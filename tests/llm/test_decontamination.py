@@ -66,6 +66,14 @@ def test_recall_reaches_its_target_at_the_edit_limit_and_nothing_beyond_is_repor
     assert 400 <= len(expected) < 480 and len(verdicts) >= matching.target_recall * len(expected)
 
 
+def test_a_very_long_item_is_found_although_every_tenth_word_is_wrong(spark):
+    item = plain_words(prose(Random(4), 3_000))
+    copy = " ".join("wrong" if place % 10 == 5 else word for place, word in enumerate(item))
+    docs = table(spark, DOCS, [(1, copy), (2, " ".join(item[:2_000]))])
+    verdicts = find_contamination(docs, table(spark, BENCHMARK.schema, [(9, " ".join(item))]))
+    assert_same_rows(verdicts, [(1, True, [9], [300]), (2, False, [], [])])
+
+
 @pytest.mark.parametrize("block_bytes", [2**20, 150])
 def test_odd_rows_give_the_same_verdicts_in_one_block_or_several(spark, block_bytes):
     random = Random(3)
