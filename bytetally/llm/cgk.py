@@ -25,7 +25,8 @@ _STEPS_PER_WORD = 2
 _RUN_OUT = np.full(_STEPS_PER_WORD * MAX_WINDOW_WORDS, FOREIGN)
 _KEY_MULTIPLIER = 0x5851F42D4C957F2D
 _GOES_ON, _ENDS = 1, 2
-_TRIALS = 2000
+_TRIALS = 2_000
+_MAX_REPETITIONS = 1_000
 
 
 @dataclass(frozen=True)
@@ -143,6 +144,8 @@ class _SizeClass:
         laid_out, found = _laid_out(sequences), np.zeros(_TRIALS, bool)
         self.repetitions: list[_Repetition] = []
         while found.mean() < needed:
+            if len(self.repetitions) == _MAX_REPETITIONS:
+                raise ValueError(f"recall stays at {found.mean():.3f}; allow fewer edits or sample fewer symbols")
             self.repetitions.append(_Repetition(laid_out, matching.sampled_symbols, random))
             for starts, hit in self.repetitions[-1].collisions(trial_symbols, trial_starts[~found]):
                 trials = np.searchsorted(trial_starts, starts)

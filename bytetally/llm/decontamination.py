@@ -26,8 +26,8 @@ _UNSPACED_OR_SIGN = re.compile(r"([\u3041-\u30fa\u3400-\u9fff])|\W")
 _BEYOND_LATIN = re.compile(r"[^\x00-\x7fÀ-ÖØ-öø-ɏ]")
 _ASCII_SIGNS_TO_SPACES = bytes(byte if byte > 0x7F or chr(byte).isalnum() else 0x20 for byte in range(256))
 
-# A block's index takes some 50 times the bytes of its text, in each Python process.
-BLOCK_BYTES = 2**21
+# A block's index takes up to ten times the bytes of its text, in each Python process.
+BLOCK_BYTES = 2**23
 _BYTES_AT_ONCE = 2**21
 _CANDIDATE_WORDS_AT_ONCE = 2**18
 
@@ -51,6 +51,7 @@ class _Searcher:
         self.items = [self.symbols[[numbers[word] for word in words]] for words in items]
         self.sizes = np.array([len(item) for item in self.items])
         self.max_edits = matching.max_edits(self.sizes)
+        # Symbols are random, so a symbol plus an item's number stands for that word in that item.
         self.item_words = np.unique(np.concatenate([symbols + item for item, symbols in enumerate(self.items)]))
         self.index = WalkIndex(self.items, matching)
 

@@ -48,6 +48,11 @@ def test_an_exact_copy_of_any_length_always_collides():
     assert set(zip(items.tolist(), (windows - offsets).tolist())) >= set(enumerate(bounds[:-1].tolist()))
 
 
+def test_a_recall_that_is_out_of_reach_is_refused():
+    with pytest.raises(ValueError, match="recall stays"):
+        WalkIndex([np.random.default_rng(1).integers(-(2**63), 2**63, 7)], Matching(sampled_symbols=14))
+
+
 def test_recall_reaches_its_target_at_the_edit_limit_and_nothing_beyond_is_reported(spark):
     random, matching = Random(2), Matching()
     items = [plain_words(prose(random, size)) for size in (8, 14, 20, 27, 40, 60, 100, 150)]
