@@ -3,7 +3,7 @@
 from bytetally.sources.inputs import Input
 
 DOCUMENTS = Input("documents", "doc_id long, text string, lang string, source string, n_chars long")
-LABELS = Input("labels", "doc_id long, quality int, toxic int")
+LABELS = Input("labels", "doc_id long, quality long, toxic long")
 BENCHMARK = Input("benchmark", "item_id long, text string")
 WEB_PAGES = Input("pages", "page_id long, url string, html string")
 CONVERSATIONS = Input("conversations", "conv_id long, turn long, role string, text string")
