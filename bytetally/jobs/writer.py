@@ -59,6 +59,7 @@ def append_new_snapshots(batches: DataFrame, table: SnapshotTable, report_dir: s
     and otherwise adds nothing.
     """
     table.require()
+    table.finish_rewrite()
     history = table.scan_counted(distinct_days(batches, utc_date("observed_at")))
     added = write_report(missing_copies(batches, history), f"{report_dir}/appended")
     log.info("inserted %d missing rows into %s", table.append(added), table.name)

@@ -133,22 +133,27 @@ class SnapshotTable:
         After a stop at any point, the same call moves only those that are left.
         """
         self.require()
-        root = self.location()
-        write_once(_as_stored(records), f"{root}/_deliveries", delivery, DAY)
-        self._adopt(Folder(self.spark, f"{root}/_deliveries/{delivery}"), root)
+        root = Folder(self.spark, self.location())
+        write_once(_as_stored(records), f"{root.path}/_deliveries", delivery, DAY)
+        self._adopt(Folder(self.spark, f"{root.path}/_deliveries/{delivery}"), root)
 
-    def _adopt(self, staged: Folder, root: str) -> None:
-        """Move staged files into the table's partitions, and register only those."""
-        partitions = staged.names()
-        days = (f"'{day}'" if (day := partition_day(name)) else "NULL" for name in partitions)
-        if listed := " ".join(f"PARTITION ({DAY} = {day})" for day in days):
-            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {listed}")
+    def _adopt(self, staged: Folder, root: Folder) -> None:
+        """Move staged files into the table's partitions, and register only those.
+
+        The emptied folders stay behind, so a repeated call knows the partitions even if all files have moved.
+        """
 
         def move_files(partition: str) -> None:
+            if not root.exists(partition):
+                root.create(partition)
             for file in staged.names(partition):
-                staged.move(f"{partition}/{file}", f"{root}/{partition}/{file}")
+                staged.move(f"{partition}/{file}", f"{root.path}/{partition}/{file}")
 
+        partitions = staged.names()
         for_each(move_files, partitions)
+        days = (f"'{day}'" if (day := partition_day(name)) else "NULL" for name in partitions)
+        if listed := " ".join(f"PARTITION ({DAY} = {day})" for day in days):
+            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {listed}")
         self.spark.catalog.refreshTable(self.name)
 
     def scan_counted(self, days: Iterable[Day] | None = None) -> DataFrame:
@@ -169,7 +174,7 @@ class SnapshotTable:
         """
         self.require()
         root = Folder(self.spark, self.location())
-        self._finish_rewrite(root)
+        self.finish_rewrite()
         partitions = _stored_partitions(root, days)
         counted = self.scan_counted(map(partition_day, partitions))
         old_files = [f"{partition}/{file}" for partition in partitions for file in root.names(partition)]
@@ -179,13 +184,15 @@ class SnapshotTable:
         rewritten.write.partitionBy(DAY).parquet(f"{root.path}/{attempt}")
         root.write_text(f"{attempt}/{_OLD_FILES}", "\n".join(old_files))
         root.move(attempt, f"{root.path}/{_REWRITE}")
-        self._finish_rewrite(root)
+        self.finish_rewrite()
 
-    def _finish_rewrite(self, root: Folder) -> None:
+    def finish_rewrite(self) -> None:
+        """Complete the exchange of files that a stopped ``rewrite_days`` had committed, if there is one."""
+        root = Folder(self.spark, self.location())
         if not root.exists(_REWRITE):
             return
         staged = Folder(self.spark, f"{root.path}/{_REWRITE}")
-        self._adopt(staged, root.path)
+        self._adopt(staged, root)
         staged.create("_old")
 
         def retire(file: str) -> None:
