@@ -11,6 +11,7 @@ from bytetally.sources.scratch import materialize
 MAX_PINNED_ROWS = 10_000
 MAX_BROADCAST_BYTES = 32 * 2**20
 COPIES_PER_CHUNK = 100_000
+ALWAYS_SPLIT_HOT_KEYS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
 
 
 def _row_bytes(rows: DataFrame) -> Column:
@@ -24,11 +25,16 @@ def store_for_join(side: DataFrame) -> DataFrame:
     """Store the smaller side of a join, measuring it, and mark it for broadcast only if it proves small.
 
     A larger one reaches the join through a shuffle of its own. That is the shape in which adaptive
-    execution can split a hot key; it cannot where an aggregate feeds the join directly.
+    execution can split a hot key; it cannot where an aggregate feeds the join directly. By default it also
+    declines if that costs a later shuffle, so a session that has not chosen otherwise is told to split anyway.
     """
     size = Observation()
     stored = materialize(side.observe(size, F.sum(_row_bytes(side)).alias("bytes")))
-    return F.broadcast(stored) if (size.get["bytes"] or 0) <= MAX_BROADCAST_BYTES else stored
+    if (size.get["bytes"] or 0) <= MAX_BROADCAST_BYTES:
+        return F.broadcast(stored)
+    if side.sparkSession.conf.get(ALWAYS_SPLIT_HOT_KEYS, None) is None:
+        side.sparkSession.conf.set(ALWAYS_SPLIT_HOT_KEYS, "true")
+    return stored
 
 
 def _pinned(rows: DataFrame) -> DataFrame | None:

@@ -10,6 +10,7 @@ from unittest import mock
 import pyarrow.parquet as pq
 import pytest
 
+from bytetally.jobs.merge import MergingTable
 from bytetally.plans import catalogue
 from bytetally.plans.cost import price_lookup
 from bytetally.plans.status import run_status
@@ -63,7 +64,8 @@ def three_landings(kind, tables: AwkwardTables) -> list[list[dict]]:
         ("stream_mean_object_size", MeanObjectSize, POINTS, "pairs/_current"),
     ],
 )
-def test_restarts_lose_and_repeat_nothing(spark, tmp_path, name, job_class, kind, last_step):
+def test_restarts_lose_and_repeat_nothing(spark, tmp_path, monkeypatch, name, job_class, kind, last_step):
+    monkeypatch.setattr(MergingTable, "max_appends", 1)
     data, tables = tmp_path / "data", AwkwardTables(seed=2)
     land(data, PRICING, tables.pricing())
     land(data, PAGES, [])
