@@ -6,7 +6,7 @@ those of its siblings that read like more of the same article.
 """
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import islice
 
 from pyspark.sql import Column, DataFrame
@@ -26,10 +26,10 @@ _FURNITURE_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search".split()
 )
 _FURNITURE_WORDS = frozenset(
-    """ad ads adsbygoogle advert advertisement advertising adverts banner breadcrumb breadcrumbs comment commentlist
-    comments consent cookie cookies copyright disqus foot footer gdpr header masthead menu modal nav navbar
-    navigation newsletter notice pager pagination popup promo related replies respond share sharing sidebar signup
-    social sponsor sponsored subscribe toolbar topbar widget""".split()
+    """ad adbox ads adsbygoogle adslot advert advertisement advertising adverts aside banner breadcrumb breadcrumbs
+    byline comment commentlist comments consent cookie cookies copyright disclaimer disqus foot footer gdpr header
+    masthead menu modal nav navbar navigation newsletter notice notices pager pagination popup promo related replies
+    reply respond share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
 )
 # Words in a class or id that mark the article itself.
 _ARTICLE_WORDS = frozenset("article body content entry main post story text".split())
@@ -51,12 +51,15 @@ _CHARS_PER_POINT, _MAX_LENGTH_POINTS = 100, 3
 _ARTICLE_BONUS = 25
 _SIBLING_SHARE, _MIN_SIBLING_POINTS = 0.2, 10
 _MAX_LINK_DENSITY = 0.5
+_MAX_SIGNATURE_CHARS, _THREAD_SHARE = 40, 0.1
 
 
 def _name_words(element: Element) -> set[str]:
     if not element.attributes:
         return set()
-    names = _DESCRIPTIVE_NAME.sub("", f"{element.attributes.get('class', '')} {element.attributes.get('id', '')}")
+    # A heading's id only repeats its text, as an anchor.
+    own_id = "" if element.tag in HEADINGS else element.attributes.get("id", "")
+    names = _DESCRIPTIVE_NAME.sub("", f"{element.attributes.get('class', '')} {own_id}")
     return {word.lower() for word in _NAME_WORD.findall(names)}
 
 
@@ -130,12 +133,34 @@ def _clear_furniture(root: Element) -> None:
                 title.parent, element.tag = element, "hgroup"
 
 
+def _is_thread(element: Element, sizes: _Sizes) -> bool:
+    """Whether an element is mostly posts that begin or end with a name or date, as comments are under any class."""
+
+    def is_signature(part: Element) -> bool:
+        is_short = part.tag not in HEADINGS and sizes.chars[part] <= _MAX_SIGNATURE_CHARS
+        return is_short and not text_of([part]).endswith(_SENTENCE_ENDS)
+
+    def is_post(child: Element) -> bool:
+        parts = [part for part in child.elements() if sizes.chars[part]]
+        has_body = len(parts) > 1 and any(part.tag in BLOCKS for part in parts)
+        return has_body and (is_signature(parts[0]) or is_signature(parts[-1]))
+
+    series = defaultdict(list)
+    for child in element.elements():
+        if child.tag in ("article", "div", "li") and is_post(child):
+            series[child.attributes.get("class"), *(part.tag for part in child.elements())].append(sizes.chars[child])
+    return any(len(posts) > 1 and 2 * sum(posts) > sizes.chars[element] for posts in series.values())
+
+
 def _container_scores(root: Element, sizes: _Sizes) -> dict[Element, float]:
     points: Counter[Element] = Counter()
+    in_thread = set()
     for element in root.walk():
+        if element.parent in in_thread or _is_thread(element, sizes):
+            in_thread.add(element)
         if element.tag in BLOCKS and (chars := sizes.loose[element]):
             earned = 1 + sizes.loose_commas[element] + min(chars / _CHARS_PER_POINT, _MAX_LENGTH_POINTS)
-            earned *= min(chars / _FULL_PARAGRAPH_CHARS, 1)
+            earned *= min(chars / _FULL_PARAGRAPH_CHARS, 1) * (_THREAD_SHARE if element in in_thread else 1)
             # Text that stands loose in a container counts as a paragraph inside it.
             ancestors = islice(element.lineage(), element.tag in _PARAGRAPHS, None)
             for share, ancestor in zip(_ANCESTOR_SHARES, ancestors):
@@ -165,7 +190,7 @@ def _with_siblings(best: Element, scores: dict[Element, float], sizes: _Sizes) -
         return sizes.loose[element] == sizes.chars[element] and text_of([element]).endswith(_SENTENCE_ENDS)
 
     def belongs(sibling: Element) -> bool:
-        if sibling is best or sizes.link_density(sibling) > _MAX_LINK_DENSITY:
+        if sibling is best or sizes.link_density(sibling) > _MAX_LINK_DENSITY or _is_thread(sibling, sizes):
             return sibling is best
         alike = sibling.tag == best.tag and sibling.attributes.get("class") == best.attributes.get("class")
         if best.tag in ("article", "main"):

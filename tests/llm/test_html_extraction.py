@@ -32,6 +32,9 @@ CASES = {
     "scripts": (f'<title>t</title><script>var p="</p><p>{RANT}"</script><style>p{{}}</style><!-- c -->{STORY}', TOLD),
     "short article": (f'<div class="ad">{RANT}</div><article><h1>Hi</h1><p>Yes.</p></article>', "Hi Yes."),
     "longer comments": (f'<div>{STORY}</div><div id="comments"><article><p>{RANT}</p></article></div>', TOLD),
+    "unnamed comments": (f"<div>{STORY}</div><div>{f'<div><b>Sam</b><p>{RANT}</p></div>' * 3}</div>", TOLD),
+    "only posts": (f"<ul>{f'<li><b>Sam</b><p>{ONE}</p>' * 2}</ul>", f"Sam {ONE} Sam {ONE}"),
+    "anchor of a heading": (f'<article>{STORY}<h2 id="related-work">Related</h2></article>', f"{TOLD} Related"),
     "unnamed link list": (f"<div><ul>{LINKS}</ul></div><div>{STORY}</div><div>Made by us</div>", TOLD),
     "furniture inside": (
         f'<article><header><h1>Flood</h1><p>By us</p></header><p>{ONE}</p><aside>{RANT}</aside><form>Mail?</form>'
