@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+from bytetally.operators.skew import store_for_join
 from bytetally.sources.scratch import materialize
 
 # A word is a run of anything but ASCII white space. ``bytes.split`` cuts at the same characters.
@@ -40,9 +41,12 @@ def unused_name(frame: DataFrame, stem: str) -> str:
 
 
 def match_keys(docs: DataFrame, key: Column, listed: DataFrame, how: str) -> DataFrame:
-    """The documents whose key is (``left_semi``) or is not (``left_anti``) in column ``key`` of ``listed``."""
+    """The documents whose key is (``left_semi``) or is not (``left_anti``) in column ``key`` of ``listed``.
+
+    If the list measures small enough to broadcast, the documents stay in place. Else they are shuffled once.
+    """
     name = unused_name(docs, "listed")
-    return docs.join(listed.select(F.col("key").alias(name)), key == F.col(name), how)
+    return docs.join(store_for_join(listed.select(F.col("key").alias(name))), key == F.col(name), how)
 
 
 def per_row(function: Callable, returns: str) -> Callable[..., Column]:

@@ -176,5 +176,5 @@ def drop_low_quality(
     text_col: str = "text",
 ) -> DataFrame:
     """The rows that ``judge_quality`` keeps, with all their columns unchanged."""
-    rejected = _verdicts(docs, labels, rules, id_col, text_col).where(~F.col("kept")).select("key")
-    return match_keys(docs, document_key(id_col, text_col), materialize(rejected), "left_anti")
+    rejected = _verdicts(docs, labels, rules, id_col, text_col).where(~F.col("kept"))
+    return match_keys(docs, document_key(id_col, text_col), rejected, "left_anti")

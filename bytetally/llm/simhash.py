@@ -156,11 +156,16 @@ def drop_near_duplicates(
 
     It is the one with the smallest id, null last. Of rows equal in id and text, the other columns decide.
     """
-    groups = _grouped(docs, settings, id_col, text_col).groupBy("group")
-    chosen = groups.agg(F.min(F.struct(F.isnull("key.id"), "key"))["key"].alias("key")).select("key")
-
-    key, place = unused_name(docs, "key"), unused_name(docs, "place")
-    repeats = Window.partitionBy(key).orderBy(place)
-    keyed = docs.withColumns({key: document_key(id_col, text_col), place: F.xxhash64(F.struct("*").cast("string"))})
-    single = keyed.withColumn(place, F.row_number().over(repeats)).where(F.col(place) == 1)
-    return match_keys(single, F.col(key), materialize(chosen), "left_semi").drop(key, place)
+    grouped = materialize(_grouped(docs, settings, id_col, text_col).select("key", "group"))
+    first = F.min(F.struct(F.isnull("key.id"), "key"))["key"]
+    chosen = grouped.groupBy("group").agg(first.alias("key")).select("key", F.lit(True).alias("stays"))
+    tallies = grouped.unionByName(chosen, allowMissingColumns=True).groupBy("key")
+    verdicts = tallies.agg(F.count("group").alias("rows"), F.count("stays").alias("wanted"))
+    surplus = materialize(verdicts.where("rows > wanted"))
+
+    # Only a chosen document that has several rows needs them sorted, to keep one.
+    key, place = document_key(id_col, text_col), unused_name(docs, "place")
+    repeated = match_keys(docs, key, surplus.where("wanted > 0"), "left_semi")
+    hashed = repeated.withColumn(place, F.xxhash64(F.struct("*").cast("string")))
+    ranked = hashed.withColumn(place, F.row_number().over(Window.partitionBy(key).orderBy(place)))
+    return match_keys(docs, key, surplus, "left_anti").union(ranked.where(F.col(place) == 1).drop(place))

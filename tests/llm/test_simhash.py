@@ -11,6 +11,8 @@ from bytetally.llm.components import connected_components
 from bytetally.llm.queries import simhash_components
 from bytetally.llm.simhash import SimHash, close_pairs, drop_near_duplicates, near_duplicate_groups
 from bytetally.llm.tables import DOCUMENTS
+from bytetally.operators import skew
+from tests import physical
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpus import CLASHING, DOCS, ODD_TEXTS, prose, table, with_clashing_columns, words_of
 
@@ -51,10 +53,13 @@ def test_groups_of_odd_rows_equal_brute_force(spark, odd_rows):
     assert_same_rows(near_duplicate_groups(with_clashing_columns(table(spark, DOCS, odd_rows))), expected)
 
 
-def test_exactly_one_row_of_each_group_stays(spark, odd_rows):
+@pytest.mark.parametrize("broadcast_bytes", [skew.MAX_BROADCAST_BYTES, -1])
+def test_exactly_one_row_of_each_group_stays(spark, monkeypatch, odd_rows, broadcast_bytes):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", broadcast_bytes)
     firsts = {row for row, (doc_id, _, component) in zip(odd_rows, brute_force(odd_rows)) if doc_id == component}
-    kept = drop_near_duplicates(with_clashing_columns(table(spark, DOCS, odd_rows)))
-    assert_same_rows(kept, [(*row, *CLASHING) for row in firsts])
+    with physical.settings(spark, {"spark.sql.autoBroadcastJoinThreshold": str(broadcast_bytes)}):
+        kept = drop_near_duplicates(with_clashing_columns(table(spark, DOCS, odd_rows)))
+        assert_same_rows(kept, [(*row, *CLASHING) for row in firsts])
 
 
 def test_components_of_the_sample_equal_brute_force(spark, sample_dir):
