@@ -17,7 +17,7 @@ from bytetally.sources.scratch import materialize
 
 # A source's cutoff among the 63-bit draws is narrowed by ten bits, by ten more, and then to the draw itself.
 _UNDECIDED_BITS = (63, 53, 43, 0)
-# So many documents beyond the cutoff are tried for the gap, of less than one document, that it leaves.
+# About so many documents beyond the cutoff are tried for the gap, of less than one document, that it leaves.
 _NEXT_IN_LINE = 256
 
 
@@ -70,10 +70,11 @@ def _close_gaps(draws: DataFrame, cutoffs: DataFrame) -> DataFrame:
     The document at the cutoff would overshoot. Going on in line, each one that fits is taken, and the best
     selection met on the way wins, also if its last document overshoots.
     """
-    place = F.row_number().over(Window.partitionBy("source").orderBy("draw"))
-    left_out = draws.join(store_for_join(cutoffs), "source").where("draw >= cutoff").withColumn("place", place)
+    # Draws are uniform, so a source's next documents lie in a stretch whose length follows from their number.
+    is_next = (F.col("draw") - F.col("cutoff")).between(0, 2.0**63 * _NEXT_IN_LINE / F.col("documents"))
+    left_out = draws.join(store_for_join(cutoffs), "source").where(is_next)
     line = F.sort_array(F.collect_list(F.struct("draw", "size"))).alias("line")
-    lines = left_out.where(F.col("place") <= _NEXT_IN_LINE).groupBy("source", "cutoff", "missing").agg(line)
+    lines = left_out.groupBy("source", "cutoff", "missing").agg(line)
 
     def selection(gap: Column, taken: Column) -> Column:
         return F.struct(gap.alias("gap"), taken.alias("taken"))
@@ -93,11 +94,11 @@ def _close_gaps(draws: DataFrame, cutoffs: DataFrame) -> DataFrame:
 
 def _plan(draws: DataFrame, weights: DataFrame, recipe: Recipe) -> DataFrame:
     """Per source: size, target, whole ``epochs``, and the draws taken once more: below ``cutoff``, or ``fillers``."""
-    sizes = draws.groupBy("source").agg(F.sum("size").alias("source_size"))
+    sizes = draws.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("documents"))
     sources = water_fill(materialize(sizes.join(weights, "source", "left").fillna({"weight": 0.0})), recipe)
     sources = sources.withColumn("wanted", F.round("target").cast("long"))
 
-    partial = sources.where("source_size > 0").select("source", F.expr("wanted % source_size").alias("missing"))
+    partial = sources.where("source_size > 0").selectExpr("source", "documents", "wanted % source_size AS missing")
     cutoffs = partial.where("missing > 0").withColumn("cutoff", F.lit(0).cast("long"))
     for undecided, remaining in pairwise(_UNDECIDED_BITS):
         cutoffs = _narrow_cutoff(draws, cutoffs, undecided, remaining)
