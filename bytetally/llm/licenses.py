@@ -5,7 +5,7 @@ these is a passage. Everything happens inside the document's own row, with built
 """
 
 import json
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +18,7 @@ MAX_TEMPLATE_CHARS = 2**22
 
 # What ends a paragraph (a line without letters or digits), a line, and a sentence.
 _BREAKS = (r"\n[^\p{L}\p{N}\n]*\n", "\n", r"[.!?]\s")
-_WORD = r"[\p{L}\p{N}]++(?:\.[0-9]++)*+"
+_WORD = r"[a-z\p{L}\p{N}]++(?:\.[0-9]++)*+"
 # Spellings that licence matching treats as one.
 _SPELLINGS = {"licence": "license", "https:": "http:", "&": " and "}
 # Bounds are widened by this much, so that rounding cannot prune a passage that lies exactly on the threshold.
@@ -32,31 +32,44 @@ def _normalised(text: Column) -> Column:
     return text
 
 
+def _words(text: Column) -> Column:
+    """Runs of letters and digits. A version number such as 2.0 is one word."""
+    return F.regexp_extract_all(text, F.lit(_WORD), 0)
+
+
 def _bigrams(passage: Column) -> Column:
-    """The distinct pairs of neighbouring words. A version number such as 2.0 is one word."""
+    """The distinct pairs of neighbouring words."""
 
     def pairs(words: Column) -> Column:
         count = F.greatest(F.size(words) - 1, F.lit(0))
         return F.zip_with(F.slice(words, 1, count), F.slice(words, 2, count), lambda a, b: F.concat(a, F.lit(" "), b))
 
-    return F.array_distinct(bind(F.regexp_extract_all(passage, F.lit(_WORD), 0), pairs))
+    return F.array_distinct(bind(_words(passage), pairs))
 
 
 def _passages(text: Column) -> Column:
     return F.array_distinct(F.concat(F.array(text), *(F.split(text, pattern) for pattern in _BREAKS)))
 
 
-def _compile(spark: SparkSession, templates: Sequence[LicenseTemplate]) -> tuple[Column, list[str]]:
-    """The templates' ids and bigrams as one constant, and all their bigrams, by the documents' own steps."""
+def _constant(value: list, data_type: str) -> Column:
+    return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
+def _compile(spark: SparkSession, templates: Sequence[LicenseTemplate]) -> list[dict]:
+    """Each template's ``license_id`` and ``bigrams``, made by the same steps as those of the documents."""
     if sum(len(template.text) for template in templates) > MAX_TEMPLATE_CHARS:
         raise ValueError(f"scan for at most {MAX_TEMPLATE_CHARS} characters of templates at a time")
-    given = F.from_json(F.lit(json.dumps(list(templates))), "array<array<string>>")
-    compiled = F.transform(
-        given, lambda each: F.struct(each[0].alias("license_id"), _bigrams(_normalised(each[1])).alias("bigrams"))
-    )
-    all_bigrams = F.array_distinct(F.flatten(compiled["bigrams"]))
-    as_json, known = spark.range(1, numPartitions=1).select(F.to_json(compiled), all_bigrams).first()
-    return F.from_json(F.lit(as_json), "array<struct<license_id string, bigrams array<string>>>"), known
+    texts = _constant([template.text for template in templates], "array<string>")
+    (bigrams,) = spark.range(1).select(F.transform(texts, lambda text: _bigrams(_normalised(text)))).collect()[0]
+    return [{"license_id": template.license_id, "bigrams": own} for template, own in zip(templates, bigrams)]
+
+
+def _anchor_words(bigrams: list[str], least_share: float) -> Iterator[str]:
+    """A template's longest words, so many that a text with none of them shares too few of its bigrams."""
+    others = [bigram.split(" ") for bigram in bigrams]
+    while others and len(others) >= least_share * len(bigrams):
+        yield (anchor := max((word for pair in others for word in pair), key=len))
+        others = [pair for pair in others if anchor not in pair]
 
 
 def _closest(bigrams: Column, templates: Column, least_share: float) -> Column:
@@ -92,23 +105,29 @@ def scan_licenses(
     """Add the licences of each text: an array of (``license_id``, its best ``dice``), the closest first.
 
     Each passage counts for its closest template, if the coefficient reaches ``threshold``. Two sets can
-    do so only if they share ``threshold / (2 - threshold)`` of each, which prunes templates by size, and
-    passages by how many of their bigrams any template has, without losing a match.
+    do so only if they share ``threshold / (2 - threshold)`` of each. Without losing a match, that prunes
+    templates by size, passages by how many of their bigrams any template has, and texts by anchor words.
 
     Null and empty texts have no licences, and long ones are read whole. Ties go to the smaller id. Each row
     is treated alone, so repeats stay. A column named ``output_col`` is replaced, and all others pass through.
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
-    compiled, known = _compile(docs.sparkSession, templates)
-    least_share = threshold / (2 - threshold) - _SLACK
+    compiled, least_share = _compile(docs.sparkSession, templates), threshold / (2 - threshold) - _SLACK
+    known = sorted({bigram for template in compiled for bigram in template["bigrams"]})
+    anchors = sorted({word for template in compiled for word in _anchor_words(template["bigrams"], least_share)})
+    candidates = _constant(compiled, "array<struct<license_id string, bigrams array<string>>>")
 
     def match(bigrams: Column) -> Column:
         familiar = F.size(F.filter(bigrams, lambda bigram: bigram.isin(known)))
         possible = familiar >= F.greatest(least_share * F.size(bigrams), F.lit(1))
-        return F.when(possible, _closest(bigrams, compiled, least_share))
+        return F.when(possible, _closest(bigrams, candidates, least_share))
+
+    def anchored_passages(text: Column) -> Column:
+        is_anchored = F.arrays_overlap(_words(text), _constant(anchors, "array<string>"))
+        return F.when(is_anchored, _passages(text)).otherwise(F.array())
 
-    passages = bind(_normalised(F.coalesce(text_col, F.lit(""))), _passages)
+    passages = bind(_normalised(F.coalesce(text_col, F.lit(""))), anchored_passages)
     closest = F.transform(passages, lambda passage: bind(_bigrams(passage), match))
     found = F.sort_array(F.filter(closest, lambda each: -each["rank"] >= threshold))
     return docs.withColumn(output_col, bind(found, _best_per_license))
