@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bytetally.llm.frames import look_up, unused_name, with_offsets
+from bytetally.llm.frames import look_up, match_keys, unused_name, with_offsets
 from bytetally.sources.scratch import materialize
 
 # With fewer, a level is not sure to have fewer parts than it had groups.
@@ -93,27 +93,52 @@ def _place_groups(groups: DataFrame, shards: int, groups_per_shard: int) -> Data
     return in_parts.join(parts, "part").select("group", "shard", F.expr("part_slot + first_slot").alias("first_slot"))
 
 
+def _with_chunks(rows: DataFrame, name: str, key: Column, crowded: DataFrame, max_rows: int) -> DataFrame:
+    """Add a column that cuts the rows of each ``crowded`` key into chunks, and is 0 for all other rows.
+
+    Nothing in equal rows tells them apart, so they are counted off as they come. Storing the chunks
+    keeps them the same for every later pass and every retried task.
+    """
+    chunk = F.expr(f"monotonically_increasing_id() DIV {max_rows}")
+    chunked = materialize(match_keys(rows, key, crowded, "left_semi").withColumn(name, chunk))
+    return match_keys(rows, key, crowded, "left_anti").withColumn(name, F.lit(0).cast("long")).union(chunked)
+
+
 def assign_shards(
-    rows: DataFrame, shards: int, size: Column, group: Column, order: Column, groups_per_shard: int = 1024
+    rows: DataFrame,
+    shards: int,
+    size: Column,
+    group: Column,
+    order: Column,
+    groups_per_shard: int = 1024,
+    ties_per_task: int = 10_000,
 ) -> DataFrame:
     """Add each row's ``shard``, and its ``slot`` there, gapless from 0.
 
     Rows of equal ``group`` get consecutive slots of one shard, by ``order``; a group larger than a fair
     share has a shard to itself. A task differences about ``shards * groups_per_shard`` groups at most.
-    The result does not depend on how the rows are partitioned.
+    Rows that tie in group and order share out their slots as they come, in chunks of ``ties_per_task``.
+    Nothing else in the result depends on how the rows are partitioned.
 
     Null is a group like any other and comes first in the order. A null or negative size counts as 0.
     Repeated rows each get a slot. Columns named ``shard`` and ``slot`` are replaced, and all others pass
     through. With fewer groups than shards the last shards stay empty. No rows give no rows.
     """
-    if shards < 1 or groups_per_shard < MIN_GROUPS_PER_SHARD:
-        raise ValueError(f"need at least 1 shard and {MIN_GROUPS_PER_SHARD} groups per shard")
+    if min(shards, ties_per_task) < 1 or groups_per_shard < MIN_GROUPS_PER_SHARD:
+        raise ValueError(f"need at least 1 shard, 1 tie per task and {MIN_GROUPS_PER_SHARD} groups per shard")
     # Groups whose hashes collide merely stay together.
     member = F.struct(F.xxhash64(group).alias("group"), order.alias("order"))
     sized = rows.select(member.alias("member"), F.greatest(size.cast("long"), F.lit(0)).alias("bytes"))
     counted = sized.groupBy("member").agg(F.sum("bytes").alias("bytes"), F.count("*").alias("rows"))
     members = materialize(counted.select("member.*", "bytes", "rows"))
 
+    crowded = members.where(F.col("rows") > ties_per_task).select(F.struct("group", "order").alias("key"))
+    if not crowded.isEmpty():
+        chunk = unused_name(rows, "chunk")
+        chunked = _with_chunks(rows, chunk, member, crowded, ties_per_task)
+        finer_order = F.struct(order.alias("order"), chunk)
+        return assign_shards(chunked, shards, size, group, finer_order, groups_per_shard, ties_per_task).drop(chunk)
+
     places = _place_groups(_totals(members, "group"), shards, groups_per_shard)
     placed = look_up(with_offsets(members, ["group"], ["order"], F.col("rows")), places, "group")
 

@@ -14,7 +14,7 @@ DOCS = "doc_id long, text string"
 # Names that the operators use for their own working columns, and some that are awkward to refer to.
 CLASHING = (
     *"key group size count bytes rows offset range blob place location fingerprint draw weight target".split(),
-    *"kept n_words features id rules part a b _key0 _place0 _listed0 _plan0 _mix0 _member0 _blob0".split(),
+    *"kept n_words features id rules part a b _key0 _place0 _listed0 _plan0 _mix0 _member0 _blob0 _chunk0".split(),
     "dotted.name",
 )
 ODD_TEXTS = (None, "", " \t\n\x0b\x0c\r", "one", "two words", "no\xa0break\x1cjoins these", "\N{PACKAGE} É É É\n")

@@ -13,6 +13,7 @@ from bytetally.llm.sharding import assign_shards, difference, write_shards
 from bytetally.llm.tables import DOCUMENTS
 from tests.compare import assert_same_rows
 from tests.llm.corpus import CLASHING, DOCS, table, with_clashing_columns
+from tests.physical import settings
 
 
 def loads_of(sizes, parts, count) -> list[int]:
@@ -63,10 +64,21 @@ def test_levels_of_blocks_balance_around_a_huge_group(spark, copies):
     assert even[-1] - even[0] < even[0] / 50
 
 
-def test_odd_rows_each_get_a_slot_and_are_written_in_order(spark, tmp_path):
+def test_a_row_repeated_in_half_of_the_table_is_numbered_by_several_tasks(spark):
+    doc_id = F.when(F.col("id") % 2 == 0, F.col("id"))
+    rows = spark.range(16_000).select(doc_id.alias("doc_id"), doc_id.alias("text"), F.lit(20).alias("size"))
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assigned = assign_shards(rows, 5, F.col("size"), F.col("text"), F.col("doc_id"), ties_per_task=50)
+        placed = assigned.withColumn("task", F.spark_partition_id()).collect()
+    assert checked_loads(placed, lambda row: row.text) == [40_000] * 4 + [160_000]
+    assert max(Counter(row.task for row in placed).values()) < 4_000
+
+
+@pytest.mark.parametrize("ties_per_task", [1, 100])
+def test_odd_rows_each_get_a_slot_and_are_written_in_order(spark, tmp_path, ties_per_task):
     rows = [(2, "aaaa"), (1, "aaaa"), (1, "aaaa"), (None, "aaaa"), (3, "x" * 2_000_000), (4, None), (5, None), (6, "b")]
     docs = with_clashing_columns(table(spark, DOCS, rows)).withColumn("shard", F.lit("old"))
-    assigned = assign_shards(docs, 5, F.length("text"), F.col("text"), F.col("doc_id"))
+    assigned = assign_shards(docs, 5, F.length("text"), F.col("text"), F.col("doc_id"), ties_per_task=ties_per_task)
     places = [(1, 3), (1, 1), (1, 2), (1, 0), (0, 0), (3, 0), (3, 1), (2, 0)]
     assert_same_rows(assigned, [(*row, *CLASHING, *place) for row, place in zip(rows, places)])
 
