@@ -1,11 +1,12 @@
 """Quality rules: fixed limits on text statistics, then an isolation forest over the same statistics.
 
-The texts are read once. Fitting, calibration and scoring all work on the stored statistics, which take a
-few dozen bytes per document.
+Fitting, calibration and scoring all work on the stored statistics, which take a few dozen bytes per document.
+Filtering measures each text again where it lies, so no text is ever shuffled.
 """
 
 import string
 from collections import Counter
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,8 +14,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bytetally.llm.frames import document_key, match_keys, per_row
+from bytetally.llm.frames import per_row
 from bytetally.llm.isolation_forest import IsolationForest
+from bytetally.operators.skew import store_for_join
 from bytetally.sources.scratch import materialize
 
 # The UTF-8 bytes that each character count takes in. A code point has one byte outside 0x80 to 0xBF.
@@ -30,6 +32,9 @@ STATISTICS = ("n_words", "n_dup_lines", "n_repeat_words", *_COUNTED_BYTES)
 # Anomaly scores, and so thresholds, are whole multiples of one over this.
 SCORE_STEPS = 10_000
 
+# Gives one of the ``STATISTICS`` by name: as a column, or as an array for a batch of texts.
+_Count = Callable[[str], Column | np.ndarray]
+
 
 @dataclass(frozen=True)
 class QualityRules:
@@ -75,20 +80,29 @@ def rule_statistics(text_col: str) -> Column:
     return per_row(_statistics_of, fields)(F.col(text_col).cast("binary"))
 
 
-def _features() -> Column:
-    """The statistics as shares, so that length alone makes no document unusual."""
-    plain = F.col("word_chars") - F.col("n_punctuation") - F.col("n_capitals")
-    shares = (
-        ("word_chars", "n_words"),
-        ("n_symbols", "n_words"),
-        ("n_symbols", "word_chars"),
-        ("n_punctuation", "n_words"),
-        ("n_punctuation", "word_chars"),
-        ("n_capitals", "word_chars"),
-        (plain, "word_chars"),
-        ("n_repeat_words", "n_words"),
+def _breaks_limits(count: _Count, rules: QualityRules) -> Column | np.ndarray:
+    words = count("n_words")
+    return (words < rules.min_words) | (100 * count("n_repeat_words") > rules.max_repeat_percent * words)
+
+
+def _shares(count: _Count) -> tuple[tuple, ...]:
+    """The forest's features, each as a part and a whole, so that length alone makes no document unusual."""
+    words, chars = count("n_words"), count("word_chars")
+    symbols, punctuation, capitals = count("n_symbols"), count("n_punctuation"), count("n_capitals")
+    return (
+        (chars, words),
+        (symbols, words),
+        (symbols, chars),
+        (punctuation, words),
+        (punctuation, chars),
+        (capitals, chars),
+        (chars - punctuation - capitals, chars),
+        (count("n_repeat_words"), words),
     )
-    return F.array(*(F.coalesce(F.try_divide(part, whole), F.lit(0.0)) for part, whole in shares))
+
+
+def _features() -> Column:
+    return F.array(*(part / F.greatest(whole, F.lit(1)) for part, whole in _shares(F.col)))
 
 
 def _as_matrix(features: pa.Array) -> np.ndarray:
@@ -108,9 +122,13 @@ def _grow_forest(candidates: DataFrame, rules: QualityRules) -> IsolationForest:
     return IsolationForest.grow(_as_matrix(sample), rules.trees, rules.rows_per_tree, rules.seed)
 
 
+def _steps(forest: IsolationForest, features: np.ndarray) -> np.ndarray:
+    return np.rint(forest.scores(features) * SCORE_STEPS).astype(np.int32)
+
+
 def _score_steps(forest: IsolationForest) -> Column:
     def score(features: pa.Array) -> pa.Array:
-        return pa.array(np.rint(forest.scores(_as_matrix(features)) * SCORE_STEPS).astype(np.int32))
+        return pa.array(_steps(forest, _as_matrix(features)))
 
     return F.arrow_udf(score, "int")(_features())
 
@@ -132,20 +150,50 @@ def calibrate(labelled: DataFrame, default: float) -> float:
     return int(best[len(best) // 2]) / SCORE_STEPS
 
 
-def _verdicts(docs: DataFrame, labels: DataFrame, rules: QualityRules, id_col: str, text_col: str) -> DataFrame:
-    measured = docs.select(document_key(id_col, text_col).alias("key"), rule_statistics(text_col).alias("counts"))
-    too_short = F.col("n_words") < rules.min_words
-    repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
-    statistics = materialize(measured.select("key", "counts.*")).withColumn("base_failed", too_short | repetitive)
-    candidates = statistics.where(~F.col("base_failed"))
-    steps = _score_steps(_grow_forest(candidates, rules))
+@dataclass(frozen=True)
+class QualityModel:
+    """The fixed limits, with the forest and the threshold that were fitted to a corpus."""
+
+    rules: QualityRules
+    forest: IsolationForest
+    threshold: float
+
+    def keeps(self, text_col: str = "text") -> Column:
+        """Whether a text is good enough; false for null. It needs no other row, so it also filters a stream."""
+
+        def verdicts(texts: pa.Array) -> pa.Array:
+            rows = np.array([_statistics_of(text.as_py()) for text in texts], np.int64)
+            count = dict(zip(STATISTICS, rows.reshape(-1, len(STATISTICS)).T)).get
+            features = np.column_stack([part / np.maximum(whole, 1) for part, whole in _shares(count)])
+            is_ordinary = _steps(self.forest, features) / SCORE_STEPS <= self.threshold
+            return pa.array(is_ordinary & ~_breaks_limits(count, self.rules))
 
+        return F.arrow_udf(verdicts, "boolean")(F.col(text_col).cast("binary"))
+
+
+def _measure(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    measured = docs.select(F.col(id_col).alias("id"), rule_statistics(text_col).alias("counts"))
+    return materialize(measured.select("id", "counts.*"))
+
+
+def _fit(statistics: DataFrame, labels: DataFrame, rules: QualityRules, id_col: str) -> QualityModel:
+    candidates = statistics.where(~_breaks_limits(F.col, rules))
+    forest = _grow_forest(candidates, rules)
     known = labels.select(F.col(id_col).alias("id"), (F.col("quality").cast("int") > 0).alias("good")).dropna()
-    labelled = candidates.join(known.distinct(), F.col("key.id") == F.col("id"))
-    threshold = calibrate(labelled.select(steps.alias("steps"), "good"), rules.default_threshold)
+    labelled = candidates.join(store_for_join(known.distinct()), "id")
+    threshold = calibrate(labelled.select(_score_steps(forest).alias("steps"), "good"), rules.default_threshold)
+    return QualityModel(rules, forest, threshold)
 
-    scored = statistics.withColumns({"anomaly_score": steps / SCORE_STEPS, "threshold": F.lit(threshold)})
-    return scored.withColumn("kept", ~F.col("base_failed") & (F.col("anomaly_score") <= threshold))
+
+def fit_quality(
+    docs: DataFrame,
+    labels: DataFrame,
+    rules: QualityRules = QualityRules(),
+    id_col: str = "doc_id",
+    text_col: str = "text",
+) -> QualityModel:
+    """The model by which ``judge_quality`` decides, for use on documents that arrive later."""
+    return _fit(_measure(docs, id_col, text_col), labels, rules, id_col)
 
 
 def judge_quality(
@@ -164,8 +212,17 @@ def judge_quality(
     A null or empty text has no words and fails the limits; a long one is measured whole. Rows with a null
     or repeated id are each judged by their own text. Other columns are ignored. No rows give no rows.
     """
-    verdicts = _verdicts(docs, labels, rules, id_col, text_col)
-    return verdicts.select(F.col("key.id").alias(id_col), *verdicts.drop("key").columns)
+    statistics = _measure(docs, id_col, text_col)
+    model = _fit(statistics, labels, rules, id_col)
+    failed, score = _breaks_limits(F.col, rules), _score_steps(model.forest) / SCORE_STEPS
+    return statistics.select(
+        F.col("id").alias(id_col),
+        *STATISTICS,
+        failed.alias("base_failed"),
+        score.alias("anomaly_score"),
+        F.lit(model.threshold).alias("threshold"),
+        (~failed & (score <= model.threshold)).alias("kept"),
+    )
 
 
 def drop_low_quality(
@@ -176,5 +233,4 @@ def drop_low_quality(
     text_col: str = "text",
 ) -> DataFrame:
     """The rows that ``judge_quality`` keeps, with all their columns unchanged."""
-    rejected = _verdicts(docs, labels, rules, id_col, text_col).where(~F.col("kept"))
-    return match_keys(docs, document_key(id_col, text_col), rejected, "left_anti")
+    return docs.where(fit_quality(docs, labels, rules, id_col, text_col).keeps(text_col))

@@ -1,5 +1,6 @@
 """Rule statistics, the isolation forest and its threshold. The junk texts are made up for the test."""
 
+import re
 from random import Random
 
 import numpy as np
@@ -7,11 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from bytetally.llm.isolation_forest import IsolationForest, expected_path_length
-from bytetally.llm.quality import QualityRules, calibrate, drop_low_quality, judge_quality
+from bytetally.llm.quality import QualityRules, calibrate, drop_low_quality, fit_quality, judge_quality
 from bytetally.llm.queries import quality_verdicts
 from bytetally.llm.tables import DOCUMENTS, LABELS
 from tests.compare import assert_same_rows
 from tests.llm.corpus import CLASHING, DOCS, ODD_TEXTS, prose, table, with_clashing_columns, words_of
+from tests.physical import physical_plan
 
 BASE = ("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
 
@@ -74,6 +76,26 @@ def test_junk_goes_however_often_it_is_copied_and_other_columns_stay(spark):
     assert_same_rows(drop_low_quality(docs, labels), [(*row, *CLASHING) for row in stays])
 
 
+def test_filtering_agrees_with_the_verdicts_and_moves_no_text(spark, sample_dir):
+    docs, labels = DOCUMENTS.read(spark, sample_dir), LABELS.read(spark, sample_dir)
+    kept = drop_low_quality(docs, labels)
+    assert not re.search("Exchange|Join", physical_plan(kept))
+    assert_same_rows(kept.select("doc_id"), judge_quality(docs, labels).where("kept").select("doc_id"))
+
+
+def test_a_fitted_model_filters_a_stream_of_later_documents(spark, tmp_path):
+    random = Random(4)
+    rows = [(n, prose(random, 300) if n % 30 else " ### ".join(words_of(prose(random, 80)))) for n in range(215)]
+    labels = table(spark, LABELS.schema, [(n, int(n % 30 > 0), 0) for n in range(200)])
+    model = fit_quality(table(spark, DOCS, rows[:200]), labels)
+
+    table(spark, DOCS, [*rows[200:], (None, None)]).write.parquet(f"{tmp_path}/landed")
+    kept = spark.readStream.schema(DOCS).parquet(f"{tmp_path}/landed").where(model.keeps())
+    writer = kept.writeStream.trigger(availableNow=True).option("checkpointLocation", f"{tmp_path}/state")
+    writer.start(f"{tmp_path}/kept").awaitTermination()
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/kept"), [row for row in rows[200:] if row[0] != 210])
+
+
 def test_threshold_lies_midway_in_the_stretch_with_fewest_mistakes(spark):
     labelled = [(3_000, True), (4_000, True), (6_001, False), (7_000, False), (9_000, True)]
     assert calibrate(table(spark, "steps int, good boolean", labelled), default=0.9) == 0.5
