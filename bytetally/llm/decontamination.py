@@ -14,11 +14,11 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bytetally.llm.cgk import FOREIGN, Matching, WalkIndex, fewest_edits, spans
-from bytetally.llm.frames import document_key, look_up, match_keys, with_offsets
+from bytetally.llm.frames import document_key, look_up, with_offsets
 from bytetally.sources.scratch import materialize
 
 # Kana and Han are written without spaces, so each of their characters is a word.
@@ -104,8 +104,28 @@ class _Searcher:
             waiting, size = [], 0
 
 
-def _search_block(texts: DataFrame, block: DataFrame, matching: Matching, no_matches: DataFrame) -> DataFrame:
-    items = block.select("item_id", "text", "offset").toArrow().sort_by("offset")
+def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
+    """The distinct items that have a text, a block at a time. A block ends at most one item beyond ``block_bytes``."""
+    items = benchmark.select("item_id", F.make_valid_utf8("text").alias("text")).where("text != ''").distinct()
+    placed = with_offsets(items, [], ["item_id", "text"], F.octet_length("text"))
+    blocks = materialize(placed.withColumn("block", F.floor(F.col("offset") / block_bytes)))
+    for (block,) in sorted(blocks.select("block").distinct().collect()):
+        yield blocks.where(F.col("block") == block).toArrow().sort_by("offset")
+
+
+def _is_clean(text_col: str, items: pa.Table, matching: Matching) -> Column:
+    """Whether a text holds none of one block's items."""
+    searcher = _Searcher(items["text"].to_pylist(), matching)
+
+    def is_clean(texts: pa.Array) -> pa.Array:
+        clean = np.ones(len(texts), bool)
+        clean[[row for row, _, _ in searcher.search(texts)]] = False
+        return pa.array(clean)
+
+    return F.arrow_udf(is_clean, "boolean")(F.make_valid_utf8(text_col))
+
+
+def _search_block(texts: DataFrame, items: pa.Table, matching: Matching, no_matches: DataFrame) -> DataFrame:
     searcher, item_ids = _Searcher(items["text"].to_pylist(), matching), items["item_id"].combine_chunks()
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -117,20 +137,11 @@ def _search_block(texts: DataFrame, block: DataFrame, matching: Matching, no_mat
 
 
 def _matches(texts: DataFrame, benchmark: DataFrame, matching: Matching, block_bytes: int) -> DataFrame:
-    """The ``key``, ``item_id`` and ``edits`` of every match. A block ends at most one item beyond ``block_bytes``."""
-    items = benchmark.select("item_id", F.make_valid_utf8("text").alias("text")).where("text != ''").distinct()
-    placed = with_offsets(items, [], ["item_id", "text"], F.octet_length("text"))
-    blocks = materialize(placed.withColumn("block", F.floor(F.col("offset") / block_bytes)))
-
-    no_item = F.lit(None).cast(items.schema["item_id"].dataType)
-    found = [texts.select("key", no_item.alias("item_id"), F.lit(None).cast("int").alias("edits")).limit(0)]
-    for (block,) in blocks.select("block").distinct().collect():
-        found.append(_search_block(texts, blocks.where(F.col("block") == block), matching, found[0]))
-    return reduce(DataFrame.union, found)
-
-
-def _keyed_texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    return docs.select(document_key(id_col, text_col).alias("key"), F.make_valid_utf8(text_col).alias("text"))
+    """The ``key``, ``item_id`` and ``edits`` of every match."""
+    no_item = F.lit(None).cast(benchmark.select("item_id").schema[0].dataType)
+    no_matches = texts.select("key", no_item.alias("item_id"), F.lit(None).cast("int").alias("edits")).limit(0)
+    found = (_search_block(texts, items, matching, no_matches) for items in _blocks(benchmark, block_bytes))
+    return reduce(DataFrame.union, found, no_matches)
 
 
 def find_contamination(
@@ -149,7 +160,7 @@ def find_contamination(
     Null and empty texts are clean, and long ones are searched whole. Rows with a null or repeated id are
     each judged by their own text. Other columns are ignored. An empty benchmark leaves all rows clean.
     """
-    texts = _keyed_texts(docs, id_col, text_col)
+    texts = docs.select(document_key(id_col, text_col).alias("key"), F.make_valid_utf8(text_col).alias("text"))
     matches = _matches(texts, benchmark, matching, block_bytes)
     closest = matches.groupBy("key", "item_id").agg(F.min("edits").alias("edits"))
     held = closest.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("item_id", "edits"))).alias("held"))
@@ -169,6 +180,11 @@ def drop_contaminated(
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
-    """The rows that ``find_contamination`` calls clean, with all their columns unchanged."""
-    matches = _matches(_keyed_texts(docs, id_col, text_col), benchmark, matching, block_bytes)
-    return match_keys(docs, document_key(id_col, text_col), matches, "left_anti")
+    """The rows that ``find_contamination`` calls clean, with all their columns unchanged.
+
+    Each block filters the rows where they lie, without a shuffle. What it leaves is stored before the next
+    block's turn, so a task holds one index at a time.
+    """
+    for number, items in enumerate(_blocks(benchmark, block_bytes)):
+        docs = (materialize(docs) if number else docs).where(_is_clean(text_col, items, matching))
+    return docs

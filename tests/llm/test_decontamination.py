@@ -14,6 +14,7 @@ from bytetally.llm.queries import benchmark_contamination
 from bytetally.llm.tables import BENCHMARK, DOCUMENTS
 from tests.compare import assert_same_rows
 from tests.llm.corpus import CLASHING, DOCS, ODD_TEXTS, prose, table, with_clashing_columns
+from tests.physical import physical_plan
 
 
 def plain_words(text: str) -> list[str]:
@@ -109,6 +110,18 @@ def test_only_contaminated_rows_go(spark, items):
     assert_same_rows(kept, [(*row, *CLASHING) for row in stays])
 
 
+@pytest.mark.parametrize("block_bytes", [2**20, 150])
+def test_filtering_moves_no_text_and_holds_one_block_at_a_time(spark, block_bytes):
+    random = Random(5)
+    items = [prose(random, 30) for _ in range(3)]
+    clean = [*enumerate(ODD_TEXTS), (None, prose(random, 200))]
+    leaked = [(number, f"{prose(random, 40)} {item}") for number, item in enumerate(items)]
+    docs = with_clashing_columns(table(spark, DOCS, leaked + clean + leaked))
+    kept = drop_contaminated(docs, table(spark, BENCHMARK.schema, enumerate(items)), block_bytes=block_bytes)
+    assert re.findall("Exchange|Join|ArrowEvalPython", physical_plan(kept)) == ["ArrowEvalPython"]
+    assert_same_rows(kept, [(*row, *CLASHING) for row in clean])
+
+
 def test_the_sample_is_flagged_exactly_where_it_quotes_an_item(spark, sample_dir):
     def spelled(rows) -> dict[int, str]:
         return {row[0]: f" {' '.join(plain_words(row.text))} " for row in rows.collect()}
