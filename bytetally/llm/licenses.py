@@ -1,7 +1,9 @@
 """Licence detection: the Dice coefficient between the word bigrams of a passage and those of a template.
 
 A licence may be a whole file, a paragraph of a header, or a line or sentence amid other text, so each of
-these is a passage. Everything happens inside the document's own row, with built-in functions and no shuffle.
+these is a passage. It may also run over several of them, or begin and end inside one, so each template is
+compared with every window of as many words as it has, too. Everything happens inside the document's own row,
+with built-in functions and no shuffle.
 """
 
 import json
@@ -23,6 +25,8 @@ _WORD = r"[a-z\p{L}\p{N}]++(?:\.[0-9]++)*+"
 _SPELLINGS = {"licence": "license", "https:": "http:", "&": " and "}
 # Bounds are widened by this much, so that rounding cannot prune a passage that lies exactly on the threshold.
 _SLACK = 1e-9
+# The rank of a match is its coefficient negated, so that the closest sorts first.
+_MATCHES = "array<struct<rank double, license_id string>>"
 
 
 def _normalised(text: Column) -> Column:
@@ -37,14 +41,15 @@ def _words(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(_WORD), 0)
 
 
-def _bigrams(passage: Column) -> Column:
-    """The distinct pairs of neighbouring words."""
+def _pairs(words: Column) -> Column:
+    """The pairs of neighbouring words, in order and with repeats."""
+    count = F.greatest(F.size(words) - 1, F.lit(0))
+    return F.zip_with(F.slice(words, 1, count), F.slice(words, 2, count), lambda a, b: F.concat(a, F.lit(" "), b))
 
-    def pairs(words: Column) -> Column:
-        count = F.greatest(F.size(words) - 1, F.lit(0))
-        return F.zip_with(F.slice(words, 1, count), F.slice(words, 2, count), lambda a, b: F.concat(a, F.lit(" "), b))
 
-    return F.array_distinct(bind(_words(passage), pairs))
+def _bigrams(passage: Column) -> Column:
+    """The distinct pairs of neighbouring words."""
+    return F.array_distinct(bind(_words(passage), _pairs))
 
 
 def _passages(text: Column) -> Column:
@@ -56,12 +61,16 @@ def _constant(value: list, data_type: str) -> Column:
 
 
 def _compile(spark: SparkSession, templates: Sequence[LicenseTemplate]) -> list[dict]:
-    """Each template's ``license_id`` and ``bigrams``, made by the same steps as those of the documents."""
+    """Each template's ``license_id``, ``bigrams`` and ``length`` in pairs, made by the same steps as a document's."""
     if sum(len(template.text) for template in templates) > MAX_TEMPLATE_CHARS:
         raise ValueError(f"scan for at most {MAX_TEMPLATE_CHARS} characters of templates at a time")
     texts = _constant([template.text for template in templates], "array<string>")
-    (bigrams,) = spark.range(1).select(F.transform(texts, lambda text: _bigrams(_normalised(text)))).collect()[0]
-    return [{"license_id": template.license_id, "bigrams": own} for template, own in zip(templates, bigrams)]
+    paired = F.transform(texts, lambda text: bind(_words(_normalised(text)), _pairs))
+    (pairs,) = spark.range(1).select(paired).collect()[0]
+    return [
+        {"license_id": template.license_id, "bigrams": list(dict.fromkeys(own)), "length": len(own)}
+        for template, own in zip(templates, pairs)
+    ]
 
 
 def _anchor_words(bigrams: list[str], least_share: float) -> Iterator[str]:
@@ -87,6 +96,93 @@ def _closest(bigrams: Column, templates: Column, least_share: float) -> Column:
     return F.array_min(F.transform(F.filter(templates, within_bounds), scored))
 
 
+def _window_starts(places: Column, needed: Column, length: Column, last_start: Column) -> Column:
+    """The start of every window that holds at least ``needed`` of the ascending ``places``, each once."""
+
+    def led_by(place: Column, index: Column) -> Column:
+        farthest = F.get(places, index + needed - 1)
+        first = F.greatest(farthest - length + 1, F.get(places, index - 1) + 1, F.lit(0))
+        last = F.least(place, last_start)
+        return F.when(farthest.isNotNull() & (first <= last), F.sequence(first, last)).otherwise(F.array())
+
+    return F.flatten(F.transform(places, led_by))
+
+
+def _in_order(shared: Column, wanted: Column) -> Column:
+    """Whether the earlier half of a window's ``shared`` bigrams is mostly the earlier half in its template too.
+
+    The end of one licence and the beginning of the next can have all the bigrams of a third, the other way round.
+    """
+    half = F.floor(F.size(shared) / 2).cast("int")
+    early = F.array_intersect(F.slice(shared, 1, half), F.slice(F.array_intersect(wanted, shared), 1, half))
+    return 2 * F.size(early) >= half
+
+
+def _windows(pairs: Column, familiar: Column, templates: Column, threshold: float, least_share: float) -> Column:
+    """The windows that reach the threshold with a template of their length, in the order of the text.
+
+    ``familiar`` lists the places of the pairs that any template has. A text shorter than a template is one window.
+    """
+
+    def of_template(template: Column, number: Column) -> Column:
+        wanted, length = template["bigrams"], template["length"]
+
+        def scored(start: Column, bigrams: Column) -> Column:
+            return bind(F.array_intersect(bigrams, wanted), lambda shared: if_close(start, bigrams, shared))
+
+        def if_close(start: Column, bigrams: Column, shared: Column) -> Column:
+            dice = 2 * F.size(shared) / (F.size(bigrams) + F.size(wanted))
+            order = F.struct((-dice).alias("rank"), -length, template["license_id"].alias("license_id"))
+            fields = start.alias("start"), (start + length).alias("end"), order.alias("order"), number.alias("template")
+            return F.when((dice >= threshold) & _in_order(shared, wanted), F.struct(*fields))
+
+        def window(start: Column) -> Column:
+            return bind(F.array_distinct(F.slice(pairs, start + 1, length)), lambda bigrams: scored(start, bigrams))
+
+        places = F.filter(familiar, lambda place: F.array_contains(wanted, pairs[place]))
+        needed = F.ceil(least_share * F.size(wanted)).cast("int")
+        last_start = F.greatest(F.size(pairs) - length, F.lit(0))
+        starts = bind(places, lambda own: _window_starts(own, F.greatest(needed, F.lit(1)), length, last_start))
+        return F.when(F.size(familiar) >= needed, F.array_compact(F.transform(starts, window))).otherwise(F.array())
+
+    return F.sort_array(F.flatten(F.transform(templates, of_template)))
+
+
+def _unbeaten(windows: Column, pairs: Column, templates: Column) -> Column:
+    """Each licence's best window, leaving out those of which a better one matches most of the same words.
+
+    Rivals are tried from the nearest outwards, and none once a licence is found, so that a text full of
+    notices does not have each of its windows compared with all others.
+    """
+
+    def matched(window: Column, start: Column, end: Column) -> Column:
+        return F.array_intersect(F.slice(pairs, start + 1, end - start), templates[window["template"]]["bigrams"])
+
+    def beats(rival: Column, window: Column) -> Column:
+        start, end = F.greatest(rival["start"], window["start"]), F.least(rival["end"], window["end"])
+        contested = F.array_intersect(matched(window, start, end), matched(rival, start, end))
+        own = matched(window, window["start"], window["end"])
+        is_rival = (start < end) & (rival["order"] < window["order"])
+        return F.when(is_rival, 2 * F.size(contested) > F.size(own)).otherwise(False)
+
+    def ranked(window: Column, index: Column) -> Column:
+        match = F.struct(*(window["order"][name].alias(name) for name in ("rank", "license_id")))
+        return F.struct(match.alias("match"), index.alias("index"))
+
+    def gather(distances: Column) -> Column:
+        def add(found: Column, each: Column) -> Column:
+            def is_beaten_from(distance: Column) -> Column:
+                return beats(F.get(windows, each["index"] + distance), windows[each["index"]])
+
+            is_found = F.array_contains(found["license_id"], each["match"]["license_id"])
+            is_beaten = F.exists(distances, lambda distance: is_beaten_from(-distance) | is_beaten_from(distance))
+            return F.when(is_found | is_beaten, found).otherwise(F.concat(found, F.array(each["match"])))
+
+        return F.aggregate(F.sort_array(F.transform(windows, ranked)), _constant([], _MATCHES), add)
+
+    return bind(F.sequence(F.lit(1), F.size(windows)), gather)
+
+
 def _best_per_license(ranked: Column) -> Column:
     def best(license_id: Column) -> Column:
         rank = F.element_at(ranked["rank"], F.array_position(ranked["license_id"], license_id).cast("int"))
@@ -104,9 +200,14 @@ def scan_licenses(
 ) -> DataFrame:
     """Add the licences of each text: an array of (``license_id``, its best ``dice``), the closest first.
 
-    Each passage counts for its closest template, if the coefficient reaches ``threshold``. Two sets can
-    do so only if they share ``threshold / (2 - threshold)`` of each. Without losing a match, that prunes
-    templates by size, passages by how many of their bigrams any template has, and texts by anchor words.
+    Each passage counts for its closest template, if the coefficient reaches ``threshold``. So does each window
+    for the template that it was cut for, unless a closer window (of two as close, the longer) matches over half
+    of its matching bigrams in the same place: one notice is not also taken for the licences worded like it.
+    Nor does a window count that has the template's end before its beginning, as where two licences meet.
+
+    Two sets can reach the threshold only if they share ``threshold / (2 - threshold)`` of each. Without losing a
+    match, that prunes templates by size, passages by how many of their bigrams any template has, windows by how
+    many their own template has, and texts by anchor words.
 
     Null and empty texts have no licences, and long ones are read whole. Ties go to the smaller id. Each row
     is treated alone, so repeats stay. A column named ``output_col`` is replaced, and all others pass through.
@@ -116,18 +217,24 @@ def scan_licenses(
     compiled, least_share = _compile(docs.sparkSession, templates), threshold / (2 - threshold) - _SLACK
     known = sorted({bigram for template in compiled for bigram in template["bigrams"]})
     anchors = sorted({word for template in compiled for word in _anchor_words(template["bigrams"], least_share)})
-    candidates = _constant(compiled, "array<struct<license_id string, bigrams array<string>>>")
+    candidates = _constant(compiled, "array<struct<license_id string, bigrams array<string>, length int>>")
 
     def match(bigrams: Column) -> Column:
         familiar = F.size(F.filter(bigrams, lambda bigram: bigram.isin(known)))
         possible = familiar >= F.greatest(least_share * F.size(bigrams), F.lit(1))
         return F.when(possible, _closest(bigrams, candidates, least_share))
 
-    def anchored_passages(text: Column) -> Column:
-        is_anchored = F.arrays_overlap(_words(text), _constant(anchors, "array<string>"))
-        return F.when(is_anchored, _passages(text)).otherwise(F.array())
+    def in_windows(pairs: Column) -> Column:
+        places = F.array_compact(F.transform(pairs, lambda pair, place: F.when(pair.isin(known), place)))
+        windows = bind(places, lambda familiar: _windows(pairs, familiar, candidates, threshold, least_share))
+        return bind(windows, lambda close: _unbeaten(close, pairs, candidates))
+
+    def matches(text: Column, words: Column) -> Column:
+        is_anchored = F.arrays_overlap(words, _constant(anchors, "array<string>"))
+        in_passages = F.transform(_passages(text), lambda passage: bind(_bigrams(passage), match))
+        return F.when(is_anchored, F.concat(in_passages, bind(_pairs(words), in_windows))).otherwise(F.array())
 
-    passages = bind(_normalised(F.coalesce(text_col, F.lit(""))), anchored_passages)
-    closest = F.transform(passages, lambda passage: bind(_bigrams(passage), match))
+    normalised = _normalised(F.coalesce(text_col, F.lit("")))
+    closest = bind(normalised, lambda text: bind(_words(text), lambda words: matches(text, words)))
     found = F.sort_array(F.filter(closest, lambda each: -each["rank"] >= threshold))
     return docs.withColumn(output_col, bind(found, _best_per_license))

@@ -1,6 +1,7 @@
 """Licence detection by hand, and against a comparison with every template that prunes nothing."""
 
 import re
+from itertools import pairwise
 from random import Random
 
 import pytest
@@ -37,6 +38,42 @@ def test_files_headers_and_notices_are_recognised(spark):
     assert [[name for name, _ in found] for found in found_in(spark, cases)] == list(cases.values())
 
 
+def amid_prose(text: str) -> str:
+    """The text inside a long document that is made up for the test."""
+    return f"{prose(Random(3), 400)} {text} {prose(Random(4), 400)}"
+
+
+def test_a_licence_of_several_paragraphs_is_found_in_a_long_document(spark):
+    paragraphs = re.sub(r"\n+(?=\d\. |THIS SOFTWARE)", "\n\n", longest("BSD-2-Clause"))
+    assert found_in(spark, [paragraphs, amid_prose(f"\n{paragraphs}\n")]) == [[("BSD-2-Clause", 1.0)]] * 2
+
+
+def test_a_notice_is_found_in_the_middle_of_a_sentence(spark):
+    sentence = "This project is licensed under the MIT License - see the LICENSE file for details."
+    assert found_in(spark, [sentence, amid_prose(sentence)]) == [[("MIT", 1.0)]] * 2
+
+
+def test_no_template_amid_other_words_is_taken_for_a_similar_one(spark):
+    texts = [amid_prose(" ".join(template.text.split()).rstrip(".")) for template in DEFAULT_TEMPLATES]
+    assert found_in(spark, texts) == [[(template.license_id, 1.0)] for template in DEFAULT_TEMPLATES]
+
+
+def test_neighbouring_and_repeated_licences_do_not_hide_each_other(spark):
+    interrupted = longest("BSD-2-Clause").replace("distribution.", "distribution, all rights reserved.")
+    edited = longest("BSD-3-Clause").replace("the copyright holder", "Invented Ltd").replace("HOLDER OR", "OWNER OR")
+    bulleted = "Copyright 2020 Invented Ltd.\n" + re.sub(r"\n\d\. ", "\n * ", edited)
+    cases = {
+        edited * 2: ["BSD-3-Clause"],
+        bulleted * 2: ["BSD-3-Clause"],
+        interrupted: ["LicenseRef-All-Rights-Reserved", "BSD-2-Clause"],
+        "offered under the Apache License, Version 2.0 or " + longest("MIT").strip(): ["MIT", "Apache-2.0"],
+        longest("BSD-3-Clause") * 20: ["BSD-3-Clause"],
+        longest("BSD-3-Clause") * 20 + longest("BSD-2-Clause"): ["BSD-2-Clause", "BSD-3-Clause"],
+        "this work is licensed under CC BY-NC 4.0 and " * 3000: ["CC-BY-NC-4.0"],
+    }
+    assert [[name for name, _ in found] for found in found_in(spark, map(amid_prose, cases))] == list(cases.values())
+
+
 def test_a_coefficient_exactly_on_the_threshold_counts_and_ties_go_to_the_smaller_id(spark):
     templates = [LicenseTemplate("y", "a b c d"), LicenseTemplate("x", "a b c d"), LicenseTemplate("wordless", "")]
     assert found_in(spark, ["a b c", "a b c", "a b"], templates=templates) == [[("x", 0.8)], [("x", 0.8)], []]
@@ -53,6 +90,34 @@ def test_pruning_loses_no_match(spark, threshold):
         rank, name = min((-2 * len(own & bigrams(t)) / (len(own) + len(bigrams(t))), name) for name, t in templates)
         return [(name, -rank)] if -rank >= threshold else []
 
+    def in_order(own: list, wanted: list) -> bool:
+        shared = set(own) & set(wanted)
+        here, there = (set(sorted(shared, key=each.index)[: len(shared) // 2]) for each in (own, wanted))
+        return 2 * len(here & there) >= len(here)
+
+    def in_windows(text: str) -> list[tuple]:
+        pairs, windows = list(pairwise(text.split())), []
+        for name, wording in templates:
+            wanted, length = bigrams(wording), len(wording.split()) - 1
+            for start in range(max(len(pairs) - length, 0) + 1):
+                own = pairs[start : start + length]
+                dice = 2 * len(set(own) & wanted) / (len(set(own)) + len(wanted))
+                if dice >= threshold and in_order(own, list(pairwise(wording.split()))):
+                    windows.append(((-dice, -length, name), {hit for hit in enumerate(own, start) if hit[1] in wanted}))
+
+        def count(hits: set) -> int:
+            return len({pair for _, pair in hits})
+
+        return [
+            (order[2], -order[0])
+            for order, hits in windows
+            if not any(rival < order and 2 * count(hits & taken) > count(hits) for rival, taken in windows)
+        ]
+
+    def licences(text: str) -> list[tuple]:
+        best = dict(sorted(closest(text) + in_windows(text)))
+        return sorted(best.items(), key=lambda each: (-each[1], each[0]))
+
     random = Random(2)
     templates = [
         LicenseTemplate(f"t{size:02}", " ".join(random.choices("abcdefghij", k=size))) for size in range(2, 40, 3)
@@ -61,7 +126,7 @@ def test_pruning_loses_no_match(spark, threshold):
     for _ in range(400):
         words = [word for word in random.choice(templates).text.split() if random.random() < 0.93]
         texts.append(" ".join(words[random.randrange(6) :] + random.choices("ijklmn", k=random.randrange(9))))
-    expected = list(map(closest, texts))
+    expected = list(map(licences, texts))
     assert 20 < sum(map(bool, expected)) < 380
     assert found_in(spark, texts, templates=templates, threshold=threshold) == expected
 
