@@ -12,7 +12,7 @@ from os.path import commonprefix
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bytetally.llm.chat_templates import Template, Turn, chatml
+from bytetally.llm.chat_templates import Template, Turn, Turnwise, chatml
 from bytetally.llm.frames import per_row, with_offsets
 from bytetally.operators.skew import store_for_join
 
@@ -21,6 +21,8 @@ _RENDERING = """
     spans array<struct<role string, start long, end long, text_start long, text_end long, in_loss boolean>>,
     rewritten_at int
 """
+# Prefixes of a turnwise template begin anew after so many turns, which keeps the work linear and changes no output.
+_TURNS_AT_ONCE = 256
 
 
 def _text_span(template: Template, turns: Sequence[Turn], index: int, rendered: str, start: int) -> tuple:
@@ -49,8 +51,22 @@ def _render(listed: list[dict], template: Template, loss_roles: Collection[str])
     return rendered, [(role, *place, role in loss_roles) for (role, _), place in zip(turns, places)], rewritten_at
 
 
+def _render_turnwise(listed: list[dict], template: Turnwise, loss_roles: Collection[str]) -> tuple:
+    texts, spans, length = [], [], 0
+    for at in range(0, len(listed), _TURNS_AT_ONCE):
+        text, own, _ = _render(listed[at : at + _TURNS_AT_ONCE], template, loss_roles)
+        for role, *places, in_loss in own:
+            spans.append((role, *(None if place is None else length + place for place in places), in_loss))
+        texts.append(text)
+        length += len(text)
+    return "".join(texts), spans, None
+
+
 def format_conversations(
-    turns: DataFrame, template: Template = chatml, loss_roles: Collection[str] = ("assistant",), max_turns: int = 256
+    turns: DataFrame,
+    template: Template = chatml,
+    loss_roles: Collection[str] = ("assistant",),
+    max_turns: int | None = None,
 ) -> DataFrame:
     """Render rows (``conv_id``, ``turn``, ``role``, ``text``) as training examples with a loss mask.
 
@@ -61,8 +77,13 @@ def format_conversations(
     If a turn makes the template change earlier output, ``rewritten_at`` is that turn's index. No stretch
     then belongs to one turn, so ``start`` and ``end`` are null and texts are located in the final output.
 
-    A conversation of over ``max_turns`` turns is not ``whole``: it becomes parts 0, 1, ... of that many,
-    each rendered as an example of its own. No turn is lost, and no task holds an unbounded conversation.
+    A conversation of any length is one ``whole`` example, rendered by one task. The work grows in proportion to
+    its turns with a ``Turnwise`` template, and with their square otherwise, since every prefix is rendered.
+
+    For readers that stream a conversation, ``max_turns`` keeps any task from holding all of a longer one. It
+    comes as parts 0, 1, ... of that many turns, which are not ``whole`` and no examples by themselves: their
+    texts join into the whole text, and positions count from the part's start. Only a ``Turnwise`` template is
+    sure to allow that, so with any other every conversation stays whole.
 
     A null role or text is empty, and long texts are kept whole. Turns are ordered by ``turn``, null last,
     then by role and text; repeated rows are repeated turns. Null ids form one conversation. Other columns
@@ -70,15 +91,21 @@ def format_conversations(
     """
     role, text = (F.coalesce(F.make_valid_utf8(name), F.lit("")).alias(name) for name in ("role", "text"))
     rows = turns.select(F.struct("conv_id").alias("key"), F.struct(F.isnull("turn"), "turn", role, text).alias("turn"))
-    oversized = store_for_join(rows.groupBy("key").count().where(F.col("count") > max_turns).select("key"))
-    numbered = with_offsets(rows.join(oversized, "key", "left_semi"), ["key"], ["turn"], F.lit(1))
-    render = per_row(partial(_render, template=template, loss_roles=frozenset(loss_roles)), _RENDERING)
+    is_turnwise = isinstance(template, Turnwise)
+    renderer = _render_turnwise if is_turnwise else _render
+    render = per_row(partial(renderer, template=template, loss_roles=frozenset(loss_roles)), _RENDERING)
 
     def examples(parts: DataFrame, whole: bool) -> DataFrame:
         gathered = parts.groupBy("key", "part").agg(F.sort_array(F.collect_list("turn")).alias("turns"))
         rendered = gathered.select("key.conv_id", "part", render("turns").alias("rendering"))
         return rendered.select("conv_id", "part", F.lit(whole).alias("whole"), "rendering.*")
 
-    ordinary = rows.join(oversized, "key", "left_anti").withColumn("part", F.lit(0).cast("long"))
+    uncut = rows.withColumn("part", F.lit(0).cast("long"))
+    if max_turns is None or not is_turnwise:
+        return examples(uncut, True)
+
+    oversized = store_for_join(rows.groupBy("key").count().where(F.col("count") > max_turns).select("key"))
+    numbered = with_offsets(rows.join(oversized, "key", "left_semi"), ["key"], ["turn"], F.lit(1))
+    ordinary = uncut.join(oversized, "key", "left_anti")
     cut = numbered.withColumn("part", F.floor(F.col("offset") / max_turns))
     return examples(ordinary, True).union(examples(cut, False))

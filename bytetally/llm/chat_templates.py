@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 
@@ -13,6 +14,16 @@ class Turn(NamedTuple):
     text: str
 
 
+@dataclass(frozen=True)
+class Turnwise:
+    """A template that shows ``render_turn`` one turn at a time, so that no turn can affect another's output."""
+
+    render_turn: Callable[[Turn], str]
+
+    def __call__(self, turns: Sequence[Turn]) -> str:
+        return "".join(map(self.render_turn, turns))
+
+
 Template = Callable[[Sequence[Turn]], str]
 
 _OPENER = re.compile(r"<(?=\\*\|)")
@@ -30,9 +41,13 @@ def unescape(text: str) -> str:
     return _ESCAPED_OPENER.sub("<", text)
 
 
-def chatml(turns: Sequence[Turn]) -> str:
-    """Render turns between markers that neither a text nor a role, which is percent-encoded, can forge."""
-    return "".join(f"<|im_start|>{quote(role)}\n{escape(text)}<|im_end|>\n" for role, text in turns)
+def _chatml_turn(turn: Turn) -> str:
+    """Render a turn between markers that neither a text nor a role, which is percent-encoded, can forge."""
+    role, text = turn
+    return f"<|im_start|>{quote(role)}\n{escape(text)}<|im_end|>\n"
+
+
+chatml = Turnwise(_chatml_turn)
 
 
 def read_chatml(formatted: str) -> list[Turn]:

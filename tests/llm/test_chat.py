@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from bytetally.llm.chat import format_conversations
 from bytetally.llm.chat_audit import conversation_digests
-from bytetally.llm.chat_templates import Turn, chatml, escape, read_chatml
+from bytetally.llm.chat_templates import Turn, Turnwise, chatml, escape, read_chatml
 from bytetally.llm.tables import CONVERSATIONS
 from tests.compare import assert_same_rows
 from tests.llm.corpus import table, with_clashing_columns
@@ -82,6 +82,57 @@ def test_a_template_that_drops_earlier_reasoning_is_detected(spark):
     ] == [(None, 1, 5), (None, 7, 8), (None, 10, 13)]
 
 
+def long_conversation(spark, count: int):
+    """Turns made up for the test, as a list and as a table. The assistant speaks at every even turn from 2 on."""
+    turns = [Turn("system", "be brief")]
+    turns += [Turn("user" if n % 2 else "assistant", f"<think>hm</think>say {n}") for n in range(1, count)]
+    return turns, table(spark, CONVERSATIONS.schema, [(1, n, *turn) for n, turn in enumerate(turns)])
+
+
+@pytest.mark.parametrize("options", [{}, {"max_turns": 256}])
+@pytest.mark.parametrize("changed, arrival", [(255, 256), (0, 520)])
+def test_a_rewrite_is_detected_however_late_it_comes_and_far_back_it_reaches(spark, changed, arrival, options):
+    def template(turns):
+        shown = [text for _, text in turns]
+        if len(turns) > arrival:
+            shown[changed] = shown[changed].upper()
+        return "".join(f"[{text}]" for text in shown)
+
+    turns, rows = long_conversation(spark, arrival + 2)
+    (row,) = format_conversations(rows, template, **options).collect()
+    assert (row.whole, row.text, row.rewritten_at) == (True, template(turns), arrival)
+    assert row.text[row.spans[changed].text_start : row.spans[changed].text_end] == turns[changed].text.upper()
+
+
+@pytest.mark.parametrize("options", [{}, {"max_turns": 256}])
+def test_a_preamble_and_turn_numbers_do_not_restart_in_a_long_conversation(spark, options):
+    def template(turns):
+        return "BEGIN " + "".join(f"{n}.{role}: {text};" for n, (role, text) in enumerate(turns))
+
+    turns, rows = long_conversation(spark, 300)
+    (row,) = format_conversations(rows, template, **options).collect()
+    assert (row.text, row.rewritten_at) == (template(turns), None)
+    assert [(span.role, row.text[span.text_start : span.text_end]) for span in row.spans] == turns
+
+
+def test_every_answer_of_a_long_conversation_stays_with_its_prompt(spark):
+    turns, rows = long_conversation(spark, 600)
+    (row,) = format_conversations(rows).collect()
+    assert (row.whole, row.text, row.rewritten_at) == (True, chatml(turns), None)
+    assert [row.text[span.start : span.end] for span in row.spans] == [chatml([turn]) for turn in turns]
+    assert [(span.role, row.text[span.text_start : span.text_end]) for span in row.spans] == turns
+    assert [span.in_loss for span in row.spans] == [role == "assistant" for role, _ in turns]
+    parts = format_conversations(rows, max_turns=256).orderBy("part").collect()
+    assert (len(parts), "".join(part.text for part in parts)) == (3, row.text)
+
+
+def test_a_turnwise_template_gives_the_same_as_rendering_every_prefix(spark):
+    template = Turnwise(lambda turn: "" if turn.role == "user" else f"{turn.role}: {turn.text};")
+    _, rows = long_conversation(spark, 300)
+    by_every_prefix = format_conversations(rows, lambda turns: template(turns))
+    assert format_conversations(rows, template).collect() == by_every_prefix.collect()
+
+
 def test_a_huge_conversation_is_rendered_by_several_tasks(spark):
     turns = spark.range(400).selectExpr("7L AS conv_id", "id AS turn", "'user' AS role", "string(id) AS text")
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
