points_missed_by_runs: sort an ordinary series in one shuffle

Symptom: The audit shuffled 571 MB for 0.03 GB of input.
Evidence: Every series took the hour-by-hour route meant for hot ones. Its summaries had as many rows as the readings (993,943), and joining them back computed the readings twice: eight shuffles of fully labelled rows, 464 MB in all.
Fix: Count the rows per series first. An ordinary series drops its repeats and finds its next readings in one shuffle and one sort; one that would fill over a tenth of a task still goes hour by hour. Nothing new is broadcast, and there are at most ten hot hashes per shuffle partition.
Effect: at 1 GB of input CPU 994 -> 610 s, shuffle 6.36 -> 2.12 GB, spill 0.00 -> 0.00 GB, read 0.84 -> 0.82 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 487 -> 285 MB; at 6 GB of input CPU 3647 -> 2059 s, shuffle 39.04 -> 13.09 GB, spill 0.00 -> 0.00 GB, read 5.04 -> 4.92 GB, longest task 17 -> 13 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 998 -> 651 s, shuffle 6.36 -> 2.12 GB, spill 0.00 -> 0.00 GB, read 0.84 -> 0.82 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 487 -> 285 MB.

@@ -3,15 +3,17 @@
 One project can have both very many runs and very many readings, so they are never simply paired.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from bytetally.functions.times import MICROS_PER_DAY, MICROS_PER_HOUR, MICROS_PER_SECOND, epoch_hour, utc_date
 from bytetally.operators.points import READING, clean_readings, with_held_until
-from bytetally.operators.skew import store_for_join, with_running_sums
+from bytetally.operators.skew import has_hot_key, store_for_join, with_running_sums
 from bytetally.schemas import DAY, RUN, SERIES
 from bytetally.sources.scratch import materialize
 
+_SERIES_DAY = [*SERIES, "poll_day"]
+
 
 def _with_lookback_days(polls: DataFrame, day: Column) -> DataFrame:
     # A look-back of 24 hours touches two UTC days, which turns the range join into one on equal days.
@@ -36,24 +38,44 @@ def readings_for_runs(runs: DataFrame, deliveries: DataFrame) -> DataFrame:
     )
 
 
+def _newer(partition: list[str], order: str) -> WindowSpec:
+    return Window.partitionBy(*partition).orderBy(F.desc(order)).rowsBetween(Window.unboundedPreceding, -1)
+
+
 def _with_least_of_newer(readings: DataFrame, values: dict[str, Column]) -> DataFrame:
     """Add the least of each value among the newer readings of the same series and poll day.
 
     A series is sorted hour by hour, and each hour learns of the later ones from their summaries alone.
     """
-
-    def newer(partition: list[str], order: str):
-        return Window.partitionBy(*partition).orderBy(F.desc(order)).rowsBetween(Window.unboundedPreceding, -1)
-
-    day, hour = [*SERIES, "poll_day"], [*SERIES, "poll_day", "hour"]
-    hourly = readings.withColumn("hour", F.floor(F.col("observed") / MICROS_PER_HOUR))
+    day, hour = _SERIES_DAY, [*_SERIES_DAY, "hour"]
+    # Rows of one series compress so well that adaptive execution would merge its hours into one task again.
+    tasks = int(readings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hourly = readings.withColumn("hour", F.floor(F.col("observed") / MICROS_PER_HOUR)).repartition(tasks, *hour)
     summaries = hourly.groupBy(*hour).agg(*(F.min(value).alias(name) for name, value in values.items()))
-    later_hours = summaries.select(*hour, *(F.min(name).over(newer(day, "hour")).alias(name) for name in values))
-    return hourly.join(later_hours, hour).withColumns(
-        {name: F.least(name, F.min(value).over(newer(hour, "observed"))) for name, value in values.items()}
+    later_hours = summaries.select(*hour, *(F.min(name).over(_newer(day, "hour")).alias(name) for name in values))
+    return hourly.join(later_hours, hour, "left").withColumns(
+        {name: F.least(name, F.min(value).over(_newer(hour, "observed"))) for name, value in values.items()}
     )
 
 
+def _linked_readings(deliveries: DataFrame, is_hot: Column) -> DataFrame:
+    """Each poll day's readings, as first ``received``, and when a newer one was next observed and next readable.
+
+    One shuffle and one sort serve an ordinary series for dropping repeats and for linking. A hot one would
+    overload its task that way, so its repeats collapse before the shuffle, and it is sorted in pieces.
+    """
+    observed, reading = F.col("observed"), [*_SERIES_DAY, "first_poll", "last_poll", "observed"]
+    links = {"next_observed": observed, "next_readable": F.greatest(observed, "received")}
+
+    in_order = Window.partitionBy(*_SERIES_DAY).orderBy(observed.desc(), F.asc_nulls_last("received"))
+    marked = deliveries.where(~is_hot).withColumn("is_repeat", observed.eqNullSafe(F.lag(observed).over(in_order)))
+    ordinary = marked.where(~F.col("is_repeat")).select(*reading, "received")
+    hot = deliveries.where(is_hot).groupBy(*reading).agg(F.min("received").alias("received"))
+    return ordinary.withColumns(
+        {name: F.min(value).over(_newer(_SERIES_DAY, "observed")) for name, value in links.items()}
+    ).unionByName(_with_least_of_newer(hot, links).drop("hour"))
+
+
 def _poll_count_changes(readings: DataFrame) -> DataFrame:
     """How each count that a poll would make changes with the poll's time ``at``, per project and poll day.
 
@@ -62,7 +84,7 @@ def _poll_count_changes(readings: DataFrame) -> DataFrame:
     """
     observed, received = F.col("observed"), F.col("received")
     expired, readable = observed + MICROS_PER_DAY, F.greatest(observed, received)
-    ranked = _with_least_of_newer(readings, {"next_observed": observed, "next_readable": readable}).withColumns(
+    ranked = readings.withColumns(
         {"newest_until": F.least(expired, "next_observed"), "newest_readable_until": F.least(expired, "next_readable")}
     )
     stretches = {
@@ -98,13 +120,13 @@ def points_missed_by_runs(runs: DataFrame, deliveries: DataFrame) -> DataFrame:
         F.min("at").alias("first_poll"), F.max("at").alias("last_poll")
     )
     observed = F.unix_micros("observed_at")
-    readings = (
+    looked_back_on = (
         deliveries.withColumn(DAY, utc_date("observed_at"))
         .join(store_for_join(_with_lookback_days(poll_days, F.col("poll_day"))), ["gcp_project", DAY])
         .where((observed > F.col("first_poll") - MICROS_PER_DAY) & (observed <= F.col("last_poll")))
-        .groupBy(*SERIES, "poll_day", "first_poll", "last_poll", observed.alias("observed"))
-        .agg(F.min(F.unix_micros("received_at")).alias("received"))
+        .withColumns({"observed": observed, "received": F.unix_micros("received_at")})
     )
+    readings = _linked_readings(looked_back_on, has_hot_key(deliveries, SERIES))
 
     timeline = materialize(_poll_count_changes(readings).unionByName(polls, allowMissingColumns=True))
     counts = ("series_count", "late_readings", "newest_is_late", "seen_series")

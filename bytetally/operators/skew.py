@@ -11,6 +11,8 @@ from bytetally.sources.scratch import materialize
 MAX_PINNED_ROWS = 10_000
 MAX_BROADCAST_BYTES = 32 * 2**20
 COPIES_PER_CHUNK = 100_000
+# A key is hot if it alone would fill more than this share of an average shuffle partition.
+HOT_SHARE_OF_TASK = 0.1
 ALWAYS_SPLIT_HOT_KEYS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
 
 
@@ -60,6 +62,20 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     return store_for_join(lookup) if pinned is None else F.broadcast(pinned)
 
 
+def has_hot_key(rows: DataFrame, key: Sequence[str]) -> Column:
+    """Count the rows per key now, and give a test for the keys that are too large to leave to one task.
+
+    There can be only a few of them per shuffle partition, however many rows there are. Only hashes are
+    counted, so an ordinary key may rarely pass for a hot one, but never the reverse.
+    """
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    key_hash = F.xxhash64(*key)
+    counts = rows.groupBy(key_hash.alias("key_hash")).count()
+    rows_per_task = counts.select(F.sum("count") / tasks).scalar()
+    hot = counts.where(F.col("count") > rows_per_task * HOT_SHARE_OF_TASK)
+    return key_hash.isin([row.key_hash for row in hot.collect()])
+
+
 def sort_spreading_ties(rows: DataFrame, *order: Column) -> DataFrame:
     """Sort globally, letting a huge run of equal sort keys span several partitions."""
     return rows.orderBy(*order, F.spark_partition_id())
