repair_snapshot_history: compare labels only around faulty rows

Symptom: Repairing 0.05 GB of history shuffled 329 MB.
Evidence: Every bucket and day went through an aggregate and a window (2.3 million rows twice, 168 MB) to find labels for 41,202 of them. Once those outgrow a broadcast, the plan also shuffles the whole history for the join, for each of its two outputs. Another 160 MB cluster the published table by day.
Fix: Set the faulty rows aside once, and join and quarantine only those; repair_labels marks the others in a new column, was_sound. They serve as neighbours with just the first and last day of their labels in each block of days near a fault, which gives the same answers. Nothing new is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2199 -> 1010 s, shuffle 9.27 -> 2.41 GB, spill 0.00 -> 0.00 GB, read 2.39 -> 2.58 GB, longest task 28 -> 17 s, peak JVM execution memory of a task 570 -> 336 MB; at 6 GB of input CPU 12959 -> 3580 s, shuffle 60.60 -> 14.52 GB, spill 0.00 -> 0.00 GB, read 14.69 -> 15.50 GB, longest task 38 -> 20 s, peak JVM execution memory of a task 738 -> 369 MB; with hot keys, at 1 GB of input CPU 2580 -> 921 s, shuffle 9.45 -> 2.96 GB, spill 0.00 -> 0.00 GB, read 2.35 -> 2.55 GB, longest task 34 -> 14 s, peak JVM execution memory of a task 570 -> 369 MB.

@@ -55,8 +55,9 @@ class RepairedHistory(VersionedTable):
     def publish(self, snapshots: DataFrame, report_dir: str, reach_days: int = 3) -> DataFrame:
         """Replace the table by the repaired snapshots that are valid. Quarantine the others, and return those."""
         repaired = repair_labels(snapshots, reach_days)
-        quarantined = write_report(invalid_records(repaired), f"{report_dir}/quarantine")
-        self.replace(valid_records(repaired))
+        sound, mended = repaired.where("was_sound"), repaired.where(~F.col("was_sound"))
+        quarantined = write_report(invalid_records(mended).drop("was_sound"), f"{report_dir}/quarantine")
+        self.replace(sound.unionByName(valid_records(mended)))
         return quarantined
 
 

@@ -6,10 +6,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bytetally.functions.metrics import MISSING_LABEL
-from bytetally.functions.records import is_blank
+from bytetally.functions.records import is_blank, is_valid
 from bytetally.functions.times import utc_date
 from bytetally.operators.skew import store_for_join
 from bytetally.schemas import DAY, SNAPSHOT_COLUMNS
+from bytetally.sources.scratch import materialize
 
 _LABELS = ("gcp_project", "region", "storage_class")
 
@@ -18,6 +19,15 @@ def _is_missing(name: str) -> Column:
     return is_blank(F.col(name)) | (F.col(name) == MISSING_LABEL)
 
 
+def _is_sound() -> Column:
+    """Whether a row is valid and has no label that reads ``unknown`` in upper or lower case. Never null."""
+    return is_valid() & F.least(*(F.lower(name) != MISSING_LABEL for name in _LABELS))
+
+
+def _has_neighbours() -> Column:
+    return ~_is_missing("bucket_name") & F.col(DAY).isNotNull()
+
+
 def _respell(snapshots: DataFrame) -> DataFrame:
     """Regions and classes as the price list spells them."""
     storage_class = F.col("storage_class")
@@ -29,6 +39,27 @@ def _respell(snapshots: DataFrame) -> DataFrame:
     )
 
 
+def _labels_near(faulty: DataFrame, others: DataFrame, reach_days: int) -> DataFrame:
+    """The dated labels of ``others`` around the ``faulty`` rows, without days that tell nothing new.
+
+    Days are cut into blocks so short that no row's reach fits strictly inside one. A row that reaches any day
+    on which a block has certain labels thus reaches the first or the last such day, and these two suffice.
+    """
+
+    def block(days_later: int = 0) -> Column:
+        return F.floor((F.unix_date(DAY) + days_later) / (2 * reach_days + 2))
+
+    blocks = others.where(_has_neighbours()).groupBy("bucket_name", block().alias("block"), *_LABELS)
+    spans = blocks.agg(F.min(DAY).alias("first_day"), F.max(DAY).alias("last_day"))
+    reached = faulty.where(_has_neighbours()).select(
+        "bucket_name", F.explode(F.sequence(block(-reach_days), block(reach_days))).alias("block")
+    )
+    # These blocks grow with the history, so they are not broadcast. Stored, they let a hot name be split.
+    # A semi-join would give the same rows, but the optimizer may move it before the aggregate.
+    near = spans.join(materialize(reached.distinct()).hint("merge"), ["bucket_name", "block"])
+    return near.select("bucket_name", *_LABELS, F.explode(F.array("first_day", "last_day")).alias(DAY))
+
+
 def _agreed_labels(snapshots: DataFrame, reach_days: int) -> DataFrame:
     """For each bucket name and day that lacks a label, the labels on which all its neighbours are ``agreed``.
 
@@ -39,7 +70,7 @@ def _agreed_labels(snapshots: DataFrame, reach_days: int) -> DataFrame:
         known = F.when(~_is_missing(name), F.col(name))
         return F.struct(F.min(known).alias("least"), F.max(known).alias("most")).alias(name)
 
-    days = snapshots.where(~_is_missing("bucket_name") & F.col(DAY).isNotNull()).groupBy("bucket_name", DAY)
+    days = snapshots.where(_has_neighbours()).groupBy("bucket_name", DAY)
     extremes = days.agg(*map(extremes_of, _LABELS), F.bool_or(F.greatest(*map(_is_missing, _LABELS))).alias("lacking"))
     near = Window.partitionBy("bucket_name").orderBy(F.unix_date(DAY)).rangeBetween(-reach_days, reach_days)
 
@@ -56,12 +87,20 @@ def repair_labels(snapshots: DataFrame, reach_days: int = 3) -> DataFrame:
 
     A blank or ``unknown`` project, region or class takes the value that the rows of the same bucket name
     within ``reach_days`` have, if they have exactly one. Filled values are no evidence for other rows.
+
+    ``was_sound`` marks the rows that were valid and lacked no label. They are only respelled, and pass no shuffle.
+    The others are stored, so they can be read without the rest of the history.
     """
     dated = snapshots.select(*SNAPSHOT_COLUMNS, utc_date("observed_at").alias(DAY), F.struct(*_LABELS).alias("before"))
-    respelled = _respell(dated)
-    filled = respelled.join(store_for_join(_agreed_labels(respelled, reach_days)), ["bucket_name", DAY], "left")
-    repaired = filled.withColumns(
-        {name: F.coalesce(F.when(_is_missing(name), F.col("agreed")[name]), name) for name in _LABELS}
+    sound, faulty = dated.where(_is_sound()), materialize(dated.where(~_is_sound()))
+    neighbours = faulty.select("bucket_name", *_LABELS, DAY).unionByName(_labels_near(faulty, sound, reach_days))
+    agreed = store_for_join(_agreed_labels(_respell(neighbours), reach_days))
+    filled = (
+        _respell(faulty)
+        .join(agreed, ["bucket_name", DAY], "left")
+        .withColumns({name: F.coalesce(F.when(_is_missing(name), F.col("agreed")[name]), name) for name in _LABELS})
     )
     changed = F.array(*(F.when(~F.col(name).eqNullSafe(F.col("before")[name]), name) for name in _LABELS))
-    return repaired.select(*SNAPSHOT_COLUMNS, F.array_compact(changed).alias("repaired_columns"), DAY)
+    columns = (*SNAPSHOT_COLUMNS, F.array_compact(changed).alias("repaired_columns"), DAY)
+    respelled = _respell(sound).select(*columns, F.lit(True).alias("was_sound"))
+    return respelled.unionByName(filled.select(*columns, F.lit(False).alias("was_sound")))
